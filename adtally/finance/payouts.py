@@ -14,7 +14,7 @@ from adtally.operators.joins import join_lookup, join_skewed, measured
 from adtally.operators.ranking import with_positions
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
-from adtally.sources.tables import replace_partitions
+from adtally.sources.tables import read_table, replace_partitions
 from adtally.sources.workspace import materialize, new_target
 
 
@@ -38,7 +38,9 @@ def developer_statements(
         )
         .withColumn("settled_to_date", F.sum("settled").over(Window.partitionBy("app_id", "space_id").orderBy("month")))
     )
-    return replace_partitions(statements, target or new_target(spark, "developer-statements"), "month")
+    target = target or new_target(spark, "developer-statements")
+    replace_partitions(statements, target, "month")
+    return read_table(spark, target, statements.schema)
 
 
 def platform_share_scenarios(

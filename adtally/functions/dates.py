@@ -14,6 +14,11 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def parse_date(text: str | None) -> date | None:
+    """The date in ISO text, as kept in a job's journal."""
+    return date.fromisoformat(text) if text else None
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

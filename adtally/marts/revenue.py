@@ -8,31 +8,19 @@ from pyspark.sql import functions as F
 
 from adtally.functions.dates import date_literal
 from adtally.functions.measures import sums
+from adtally.marts.schemas import REVENUE_SCHEMA
 from adtally.operators import allocation, billing, rates
 from adtally.operators.allocation import ACTUALS, PRICE_KEY
 from adtally.operators.joins import fits_broadcast, measured
 from adtally.operators.rates import BLENDED, FORECASTS, LAST_RATES, MONTHLY_RATES, RATE_KEY
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
-from adtally.sources.schemas import DELIVERY_COUNTS
+from adtally.sources.schemas import DELIVERY, FORMATS, MODELS, PAYMENTS, TERMS
 from adtally.sources.workspace import materialize
 
+REVENUE_INPUTS = (DELIVERY, TERMS, PAYMENTS, MODELS, FORMATS)
 MONEY = (*ACTUALS, *FORECASTS, *BLENDED)
 
-REVENUE_COLUMNS = (
-    *("id", "date", "pad_id", "block_id", "adv_format", "eid2", "app_id", "space_id"),
-    *("flight_id", "income_source", "campaign", *DELIVERY_COUNTS),
-    *("month", "measure", "billable_units", "platform_share", "app_name"),
-    *("campaign_units", "campaign_net", "revenue_actual"),
-    *("format", "format_group", "model", "surface_group", "bp_format"),
-    *("developer_actual", "campaign_gross", "campaign_seller", "gross_actual", "seller_actual", "paying_units"),
-    *MONTHLY_RATES,
-    *("forecast_unit_price", "forecast_seller_share", "is_paid"),
-    *("revenue_forecast", "developer_forecast", "gross_forecast", "seller_forecast"),
-    *("revenue_blended", "developer_blended", "seller_blended", "gross_blended"),
-    *("sum_app", "client", "channel"),
-)
-
 
 class RevenueMart:
     """Prices delivery from the whole history of delivery and invoices.
@@ -78,7 +66,7 @@ class RevenueMart:
         """
         # Readers of the mart expect these two columns, which no source fills.
         reserved = {"sum_app": F.lit(None).cast("double"), "client": F.lit(None).cast("string")}
-        return self._price(self._labelled(where)).withColumns(reserved).selectExpr(*REVENUE_COLUMNS, "billing_format")
+        return self._price(self._labelled(where)).withColumns(reserved).selectExpr(*REVENUE_SCHEMA.names, "billing_format")
 
     def summable(self, *dimensions: str, where: Column | None = None) -> DataFrame:
         """Rows whose sums by ``dimensions`` equal those of ``rows``: counts, ``row_count`` and money.

@@ -5,28 +5,15 @@ from pyspark.sql import functions as F
 
 from adtally.functions.labels import channel, filled
 from adtally.functions.measures import sum_where, whole_count
+from adtally.marts.schemas import TRAFFIC_SCHEMA
 from adtally.operators import traffic
 from adtally.operators.dimensions import with_format, with_single_model
 from adtally.operators.joins import join_lookup, union_all
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Inputs, Source, open_inputs
+from adtally.sources.schemas import AUDIENCE, DELIVERY, FORMATS, MODELS, REQUESTS
 
-TRAFFIC_COLUMNS = (
-    "date",
-    "format",
-    "pad_id",
-    "block_id",
-    "format_group",
-    "bp_format",
-    "model",
-    "surface_group",
-    "app_id",
-    "space_id",
-    "requests",
-    "impressions",
-    "clicks",
-    "channel",
-)
+TRAFFIC_INPUTS = (REQUESTS, DELIVERY, MODELS, FORMATS, AUDIENCE)
 TRAFFIC_COUNTS = ("requests", "impressions", "clicks")
 
 
@@ -65,7 +52,7 @@ def assemble_traffic_mart(requests: DataFrame, delivery: DataFrame, lookups: Inp
     shares = traffic.audience_shares(lookups.audience, rules)
     split = traffic.split_shared_requests(requests, shares, rules, whole=True)
     paired = traffic.pair_requests_with_delivery(split, delivery)
-    return with_format(paired, lookups.formats).withColumn("channel", channel(rules)).select(*TRAFFIC_COLUMNS)
+    return with_format(paired, lookups.formats).withColumn("channel", channel(rules)).selectExpr(*TRAFFIC_SCHEMA.names)
 
 
 def traffic_mart_conserving(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

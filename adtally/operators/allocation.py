@@ -56,22 +56,26 @@ def with_distinct_terms(summary: DataFrame, terms: DataFrame) -> DataFrame:
     return join_lookup(summary, distinct, TERMS_KEY).withColumn("term_rows", F.coalesce("term_rows", F.lit(1)))
 
 
-def sum_campaign_units(labelled: DataFrame, terms: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """``delivery_rows`` and ``campaign_units`` per campaign key, for work that needs no prices."""
+def sum_billed_delivery(labelled: DataFrame, terms: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+    """``delivery_rows`` and ``campaign_units`` per campaign key and ``measure``; ``flight_id`` becomes text."""
     summary = labelled.groupBy(*CAMPAIGN_KEY, *by).agg(
         F.count("*").alias("source_rows"), *sums("impressions", "complete_views")
     )
-    return (
-        with_distinct_terms(summary, terms)
-        .groupBy(*CAMPAIGN_KEY, *by)
-        .agg(
-            F.sum(F.col("term_rows") * F.col("source_rows")).alias("delivery_rows"),
-            F.sum(F.col("term_rows") * billed_count(rules)).alias("campaign_units"),
-        )
-        .withColumn("flight_id", F.col("flight_id").cast("string"))
+    return with_distinct_terms(summary, terms).withColumns(
+        {
+            "flight_id": F.col("flight_id").cast("string"),
+            "delivery_rows": F.col("term_rows") * F.col("source_rows"),
+            "campaign_units": F.col("term_rows") * billed_count(rules),
+        }
     )
 
 
+def sum_campaign_units(labelled: DataFrame, terms: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+    """``delivery_rows`` and ``campaign_units`` per campaign key, for work that needs no prices."""
+    billed = sum_billed_delivery(labelled, terms, rules, by)
+    return billed.groupBy(*CAMPAIGN_KEY, *by).agg(*sums("delivery_rows", "campaign_units"))
+
+
 def build_ledger(
     summary: DataFrame, terms: DataFrame, invoices: DataFrame, rules: Rules, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -89,6 +89,6 @@ def filter_revenue(
     for dimension, labels in (filters or {}).items():
         if dimension not in DIMENSIONS:
             raise ValueError(f"cannot filter on {dimension!r}; choose among {DIMENSIONS}")
-        chosen = F.col(dimension).isin(labels)
+        chosen = F.col(dimension).isin(*labels)
         revenue = revenue.where(chosen | F.col(dimension).isNull() if NO_DATA in labels else chosen)
     return revenue

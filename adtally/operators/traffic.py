@@ -1,5 +1,7 @@
 """Daily requests and delivery, and the split of the request log that two device models share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +18,18 @@ DAILY_KEY = (*TRAFFIC_KEY, "surface_group")
 
 def sum_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Requests per day, placement, app and device model."""
-    return _daily_totals(requests, models, "requests")
+    return daily_totals(requests, models, ["requests"])
 
 
 def sum_delivery(delivery: DataFrame, models: DataFrame) -> DataFrame:
     """Impressions and clicks per day, placement, app and device model, over all campaigns."""
-    return _daily_totals(delivery, models, "impressions", "clicks")
+    return daily_totals(delivery, models, ["impressions", "clicks"])
 
 
-def _daily_totals(facts: DataFrame, models: DataFrame, *counts: str) -> DataFrame:
+def daily_totals(facts: DataFrame, models: DataFrame, counts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Sums per daily key. Missing labels are filled first, so that both sides can meet on them."""
     labelled = with_model(facts, models).withColumns(filled("app_id", "space_id", "surface_group"))
-    return labelled.groupBy(*DAILY_KEY).agg(*sums(*counts))
+    return labelled.groupBy(*DAILY_KEY, *by).agg(*sums(*counts))
 
 
 def split_audience(audience: DataFrame, rules: Rules) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 def _path(spark: SparkSession, location: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(location)
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -43,32 +45,39 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._system, _ = _resolve(spark, folder)
+
+    def __len__(self) -> int:
+        """Records are numbered without gaps, so a binary search counts them without listing the folder."""
+
+        def is_unused(number: int) -> bool:
+            return not self._system.exists(self._record(number))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_unused)
 
     def records(self) -> list[dict[str, Any]]:
         """All records, oldest first."""
-        return [self._read(name) for name in list_names(self._spark, self._folder)]
+        return [self._read(number) for number in range(len(self))]
 
     def last(self) -> dict[str, Any]:
         """The newest record; empty before the first."""
-        names = list_names(self._spark, self._folder)
-        return self._read(names[-1]) if names else {}
+        count = len(self)
+        return self._read(count - 1) if count else {}
 
     def add(self, record: dict[str, Any]) -> None:
-        """Write the record under a hidden name, then reveal it by renaming."""
-        name = f"{len(list_names(self._spark, self._folder)):010d}.json"
-        system, draft = _resolve(self._spark, f"{self._folder}/_{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        if not system.rename(draft, _path(self._spark, f"{self._folder}/{name}")):
-            raise OSError(f"could not add {name} to {self._folder}; is another job writing there?")
-
-    def _read(self, name: str) -> dict[str, Any]:
-        system, path = _resolve(self._spark, f"{self._folder}/{name}")
-        stream = system.open(path)
-        try:
+        """Write the record under a hidden name, then reveal it by renaming. Dates become ISO text."""
+        draft = _path(self._spark, f"{self._folder}/_{uuid.uuid4().hex}")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(json.dumps(record, default=str).encode())
+        if not self._system.rename(draft, self._record(len(self))):
+            raise OSError(f"could not add a record to {self._folder}; is another job writing there?")
+
+    def _record(self, number: int):
+        return _path(self._spark, f"{self._folder}/{number:010d}.json")
+
+    def _read(self, number: int) -> dict[str, Any]:
+        with closing(self._system.open(self._record(number))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()

@@ -16,12 +16,13 @@ MODELS = "model_mapping"
 _DATE, _LONG, _TEXT, _MONEY = DateType(), LongType(), StringType(), DecimalType(18, 2)
 
 
-def _schema(**columns: DataType) -> StructType:
+def schema_of(**columns: DataType) -> StructType:
+    """A schema of nullable columns."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
 SCHEMAS = {
-    REQUESTS: _schema(
+    REQUESTS: schema_of(
         date=_DATE,
         pad_id=_LONG,
         block_id=_LONG,
@@ -32,7 +33,7 @@ SCHEMAS = {
         requests=_LONG,
         load_date=_DATE,
     ),
-    DELIVERY: _schema(
+    DELIVERY: schema_of(
         id=_LONG,
         date=_DATE,
         income_source=_TEXT,
@@ -52,7 +53,7 @@ SCHEMAS = {
         load_date=_DATE,
     ),
     # ``amount`` is the gross; ``gross_revenue``, despite its name, is net of the selling agency's cut.
-    PAYMENTS: _schema(
+    PAYMENTS: schema_of(
         period1=_DATE,
         number1=_TEXT,
         id_im=_TEXT,
@@ -63,11 +64,11 @@ SCHEMAS = {
         end_date=_DATE,
         load_date=_DATE,
     ),
-    TERMS: _schema(flight_id=_LONG, month_=_DATE, measure=_TEXT),
-    AUDIENCE: _schema(
+    TERMS: schema_of(flight_id=_LONG, month_=_DATE, measure=_TEXT),
+    AUDIENCE: schema_of(
         server_received_date=_DATE, model=_TEXT, surface_group=_TEXT, active_users=_LONG, metric=_TEXT
     ),
-    FORMATS: _schema(
+    FORMATS: schema_of(
         pad_id=_LONG,
         block_id=_LONG,
         adv_format1=_TEXT,
@@ -75,7 +76,7 @@ SCHEMAS = {
         bp_format=_TEXT,
         adv_format_com=_TEXT,
     ),
-    MODELS: _schema(eid2=_TEXT, model=_TEXT, surface_group=_TEXT),
+    MODELS: schema_of(eid2=_TEXT, model=_TEXT, surface_group=_TEXT),
 }
 
 # The columns that are meant to identify one row of each lookup.

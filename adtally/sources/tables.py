@@ -18,6 +18,11 @@ def catalog_name(location: str) -> str | None:
     return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
 
 
+def table_in(location: str, name: str) -> str:
+    """The location of a table inside a folder or a catalog database."""
+    return f"{location}.{name}" if catalog_name(location) else f"{location}/{name}"
+
+
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read a stored result. ``schema`` fixes the column order and makes an empty folder readable."""
     if name := catalog_name(location):
@@ -42,12 +47,11 @@ def write_table(
     return read_table(frame.sparkSession, target, frame.schema)
 
 
-def replace_partitions(frame: DataFrame, folder: str, partition_by: str) -> DataFrame:
-    """Replace only the partitions that ``frame`` has rows for, and return the table as stored."""
+def replace_partitions(frame: DataFrame, folder: str, partition_by: str) -> None:
+    """Replace only the partitions that ``frame`` has rows for."""
     _require_same_table(frame, folder, [partition_by])
     writer = cluster_for_writing(frame, partition_by).write.partitionBy(partition_by)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
-    return read_table(frame.sparkSession, folder, frame.schema)
 
 
 def cluster_for_writing(frame: DataFrame, partition_by: str) -> DataFrame:
