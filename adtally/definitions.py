@@ -7,9 +7,15 @@ A first line ``-- uses: a, b`` names the other definitions that a statement sele
 
 from pathlib import Path
 
+_ROOT = Path(__file__).parent
 _USES = "-- uses:"
 
 
+def definition_names() -> list[str]:
+    """The results, and the steps towards them, that have a definition."""
+    return sorted(path.stem for path in _ROOT.glob("*/sql/*.sql"))
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement for the named result."""
     steps: dict[str, str] = {}
@@ -21,7 +27,7 @@ def sql_definition(name: str) -> str:
 def _gather(name: str, steps: dict[str, str]) -> None:
     if name in steps:
         return
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
+    path = next(_ROOT.glob(f"*/sql/{name}.sql"), None)
     if path is None:
         raise LookupError(f"there is no SQL definition of {name}")
     text = path.read_text(encoding="utf-8")

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import or_zero, sum_where, sums
@@ -66,51 +66,52 @@ def app_segments(
 
 
 def app_format_recommendations(
-    spark: SparkSession,
-    source: Source,
-    *,
-    size: int = 3,
-    segments: int = 8,
-    seed: int = 0,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, source: Source, *, size: int = 3, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Up to ``size`` formats that each app does not show yet, in the order of what they would pay it.
 
-    Similar apps are those of one segment by format mix. The ones that show a format tell how much it earns
-    per impression of their other formats, and that rate is applied to the app's own impressions. Formats
-    that pay developers nothing follow in the order of their gross.
+    The apps that show a format tell how much it earns per impression of their other formats. Each counts
+    by how far its mix of those overlaps with this app's mix, and the resulting rate is applied to this
+    app's impressions. Formats that pay developers nothing follow in the order of their gross.
     """
-    mart = RevenueMart(spark, source, rules)
     known = F.col("app_id").isNotNull() & (F.col("format") != NO_DATA) & (F.col("impressions") > 0)
-    usage = materialize(mart.totals(["app_id", "format"], ["impressions", "gross_blended", "developer_blended"], known))
-    names = display_formats(mart.inputs.formats)
-    apps = with_segment(format_profiles(usage, "impressions", names), segments, seed)
-    own_share = F.map_from_arrays(F.lit(names), "profile")[F.col("format")]
+    measures = ("impressions", "gross_blended", "developer_blended")
+    mix = F.map_from_entries(F.collect_list(F.struct("format", "impressions")).over(Window.partitionBy("app_id")))
+    usage = materialize(
+        RevenueMart(spark, source, rules)
+        .totals(["app_id", "format"], measures, known)
+        .withColumns({"mix": mix, "app_impressions": F.sum("impressions").over(Window.partitionBy("app_id"))})
+    )
+
+    def expected(money: str) -> Column:
+        overlap = F.col("impressions")
+        return F.max("app_impressions") * F.sum(overlap * F.col(money)) / F.sum(overlap * F.col("peer_impressions"))
+
     offers = (
-        join_skewed(apps, materialize(_peer_yields(usage, apps)), ["segment"], "inner")
-        .where((own_share == 0) & (F.col("gross_yield") > 0))
-        .withColumns(
-            {
-                "expected_payout": F.col("payout_yield") * F.col("impressions"),
-                "expected_gross": F.col("gross_yield") * F.col("impressions"),
-            }
-        )
+        join_skewed(usage, materialize(_peer_earnings(usage)), ["format"], "inner")
+        .where(~F.map_contains_key("mix", F.col("offered")))
+        .groupBy("app_id", F.col("offered").alias("format"))
+        .agg(expected("peer_payout").alias("expected_payout"), expected("peer_gross").alias("expected_gross"))
+        .where("expected_gross > 0")
     )
     best = top_per_group(offers, ["app_id"], [F.desc("expected_payout"), F.desc("expected_gross"), "format"], size)
-    return best.select("app_id", "place", "format", "expected_payout", "expected_gross", "similar_apps")
+    return best.select("app_id", "place", "format", "expected_payout", "expected_gross")
+
 
+def _peer_earnings(usage: DataFrame) -> DataFrame:
+    """What the ``offered`` format earns its apps, credited to each other ``format`` by its share of their mix.
 
-def _peer_yields(usage: DataFrame, apps: DataFrame) -> DataFrame:
-    """Per segment and format, the money that its users earn with it per impression of their other formats."""
-    totals = apps.select("app_id", "segment", F.col("impressions").alias("app_impressions"))
-    others = F.col("app_impressions") - F.col("impressions")
+    The overlap of two mixes is a sum over formats, so this small table replaces comparing app with app.
+    """
+    share = F.col("beside") / (F.col("app_impressions") - F.col("impressions"))
     return (
-        join_lookup(usage, totals, ["app_id"], "inner")
-        .where(others > 0)
-        .groupBy("segment", "format")
+        usage.withColumnRenamed("format", "offered")
+        .select("*", F.explode("mix").alias("format", "beside"))
+        .where("format <> offered")
+        .groupBy("format", "offered")
         .agg(
-            F.count("*").alias("similar_apps"),
-            (or_zero(F.sum("developer_blended")) / F.sum(others)).alias("payout_yield"),
-            (or_zero(F.sum("gross_blended")) / F.sum(others)).alias("gross_yield"),
+            F.sum("beside").cast("double").alias("peer_impressions"),
+            or_zero(F.sum(share * F.col("developer_blended"))).alias("peer_payout"),
+            or_zero(F.sum(share * F.col("gross_blended"))).alias("peer_gross"),
         )
     )

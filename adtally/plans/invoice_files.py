@@ -4,25 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import month_of
-from adtally.sources.invoice_csv import UNPARSED, stream_invoice_files
+from adtally.operators.joins import join_lookup
+from adtally.sources import invoice_csv
 from adtally.sources.schemas import PAYMENTS, SCHEMAS
 from adtally.sources.versioned import VersionedTable
+from adtally.sources.workspace import new_target
 from adtally.streaming.sinks import append, start_stream
 
 
-def load_invoice_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Load the reports in ``folder`` that have not been loaded yet, and return the whole invoice table.
+def load_invoice_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load the CSV reports in the folder ``source`` that are not loaded yet, and return the invoice table.
 
-    ``target`` holds the versioned tables ``invoices`` and ``quarantine``, the latter with the raw text and
-    file of each record that did not parse, and in ``progress`` Spark's list of the files already taken.
+    ``target`` holds the versioned tables ``invoices`` and ``quarantine``, the latter with the text, file and
+    ``problem`` of each record that was refused, and in ``progress`` Spark's list of the files already taken.
     """
+    target = target or new_target(spark, "invoices")
     invoices = VersionedTable(spark, f"{target}/invoices", month_of("load_date"), SCHEMAS[PAYMENTS])
     quarantine = VersionedTable(spark, f"{target}/quarantine", F.col("batch"))
 
     def store(records: DataFrame, batch: int) -> None:
-        parsed = F.col(UNPARSED).isNull()
-        append(invoices, records.where(parsed).select(*SCHEMAS[PAYMENTS].names), batch)
-        append(quarantine, records.where(~parsed).select(F.lit(batch).alias("batch"), "source_file", UNPARSED), batch)
+        checked = _with_problem(records)
+        append(invoices, checked.where("problem IS NULL").select(*invoice_csv.typed_columns()), batch)
+        append(quarantine, checked.where("problem IS NOT NULL").withColumn("batch", F.lit(batch)), batch)
 
-    start_stream(stream_invoice_files(spark, folder), target, store).awaitTermination()
+    start_stream(invoice_csv.stream_invoice_records(spark, source), target, store).awaitTermination()
     return invoices.read()
+
+
+def _with_problem(records: DataFrame) -> DataFrame:
+    """A file without the right header may have its columns swapped, so all of its records are refused."""
+    header = invoice_csv.is_header()
+    sound_files = records.where(header).select("source_file", F.lit(True).alias("has_header")).distinct()
+    problem = (
+        F.when(F.col("has_header").isNull(), "wrong_header")
+        .when(F.col("raw_record").isNotNull(), "wrong_field_count")
+        .when(invoice_csv.has_bad_value(), "bad_value")
+    )
+    lines = join_lookup(records.where(~header), sound_files, ["source_file"])
+    return lines.withColumn("problem", problem).drop("has_header")

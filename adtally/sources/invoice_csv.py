@@ -1,46 +1,72 @@
 """The CSV dialect of the finance reports.
 
-Files are UTF-8 with a header. Quotes inside a field are doubled, and a quoted field may span lines. A field
-with nothing in it is null, whereas ``""`` is empty text. Spaces and backslashes are ordinary characters.
+Files are UTF-8 with a header, and lines end in LF or CRLF. Quotes inside a field are doubled, and a quoted
+field may span lines. A field with nothing in it is null, whereas ``""`` is empty text. Spaces and
+backslashes are ordinary characters. Dates are ISO, and money has a decimal point and at most two decimals.
 """
 
 import uuid
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, StructField
 
 from adtally.sources.schemas import PAYMENTS, SCHEMAS
 
-UNPARSED = "unparsed"
-
 CSV_DIALECT = {
-    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "dateFormat": "yyyy-MM-dd",
+    # Were the line ending detected, CRLF inside a quoted name would be changed to LF as well.
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_SCHEMA = SCHEMAS[PAYMENTS]
+
+# Spark's own conversions are too lenient for money: they round 1.005 and read 1,50 as 150.
+_SPELLINGS = {DateType: r"\A\d{4}-\d\d-\d\d\z", DecimalType: r"\A[+-]?\d+(\.\d{1,2}0*)?\z"}
+
 
-def stream_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every ``*.csv`` file at any depth of ``folder``, with the ``source_file`` of each.
+def stream_invoice_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of every ``*.csv`` file at any depth of ``folder``, headers included, as text.
 
-    A record that does not fit the payment schema has its raw text in ``unparsed``. A file whose header
-    names other columns stops the stream, so that values are never loaded into the wrong ones.
+    Each has its ``source_file``, and ``raw_record`` if it has too few or too many fields.
     """
-    schema = StructType([*SCHEMAS[PAYMENTS], StructField(UNPARSED, StringType())])
-    records = spark.readStream.schema(schema).options(
+    reader = spark.readStream.schema(", ".join(f"{name} string" for name in [*_SCHEMA.names, "raw_record"])).options(
         **CSV_DIALECT,
         multiLine=True,
         # Spark reads both a bare empty field and this text as null; left at "", empty text would be lost.
         nullValue=uuid.uuid4().hex,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=UNPARSED,
-        enforceSchema=False,
+        columnNameOfCorruptRecord="raw_record",
         recursiveFileLookup=True,
         pathGlobFilter="*.csv",
         # By default a file is ignored if it was last changed a week before the newest one.
         maxFileAge="36500d",
     )
-    return records.csv(folder).selectExpr("*", "_metadata.file_path AS source_file")
+    last = _SCHEMA.names[-1]
+    return reader.csv(folder).withColumns(
+        {"source_file": F.col("_metadata.file_path"), last: F.nullif(F.btrim(last, F.lit("\r")), F.lit(""))}
+    )
+
+
+def is_header() -> Column:
+    """Whether a record names the declared columns in their order, after a byte order mark if there is one."""
+    return F.btrim(F.concat_ws(",", *_SCHEMA.names), F.lit("﻿")) == ",".join(_SCHEMA.names)
+
+
+def typed_columns() -> list[Column]:
+    """A record's fields as the declared payment columns."""
+    return [_typed(field).alias(field.name) for field in _SCHEMA]
+
+
+def has_bad_value() -> Column:
+    """Whether some field holds text that is not exactly a value of its type."""
+    return reduce(or_, (F.col(field.name).isNotNull() & _typed(field).isNull() for field in _SCHEMA))
+
+
+def _typed(field: StructField) -> Column:
+    text, spelling = F.col(field.name), _SPELLINGS.get(type(field.dataType))
+    return F.when(text.rlike(spelling), text.try_cast(field.dataType)) if spelling else text

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -65,7 +66,7 @@ def _require_same_table(frame: DataFrame, folder: str, partition_by: Sequence[st
         return
     try:
         stored = frame.sparkSession.read.parquet(folder).schema
-    except AnalysisException as error:
+    except (AnalysisException, Py4JJavaError) as error:
         raise SchemaError(f"{folder} is not empty and holds no Parquet table") from error
     if set(stored.names) != set(frame.columns):
         raise SchemaError(f"{folder} holds another table, with the columns {', '.join(stored.names)}")

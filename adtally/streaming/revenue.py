@@ -27,25 +27,25 @@ def keep_invoice_totals(payments: DataFrame, target: str, *, interval: str | Non
     return start_stream(totals, target, lambda changed, batch: upsert(table, changed, batch, key), interval=interval)
 
 
-def freeze_rates(spark: SparkSession, history: Source, target: str, *, rules: Rules = DEFAULT_RULES) -> VersionedTable:
+def freeze_rates(spark: SparkSession, source: Source, target: str, *, rules: Rules = DEFAULT_RULES) -> VersionedTable:
     """Store the last known rates and the forecast cutoff in ``target``, unless they are there already."""
     frozen = VersionedTable(spark, f"{target}/rates", F.lit(0))
     if not frozen.exists():
-        mart = RevenueMart(spark, history, rules)
+        mart = RevenueMart(spark, source, rules)
         frozen.overwrite(mart.last_rates, forecast_cutoff=mart.cutoffs.forecast)
     return frozen
 
 
 def keep_revenue_accrual(
-    delivery: DataFrame, history: Source, target: str, *, interval: str | None = None, rules: Rules = DEFAULT_RULES
+    delivery: DataFrame, source: Source, target: str, *, interval: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep the forecast money of the open months per day, format and channel.
 
-    Rates and cutoff are taken from ``history`` at the first start and then held, so that a restart cannot
+    Rates and cutoff are taken from the stored tables in ``source`` at the first start and then held, so that a restart cannot
     price two parts of one total differently. Use a new target after each finance report.
     """
     spark = delivery.sparkSession
-    inputs = open_inputs(spark, history)
+    inputs = open_inputs(spark, source)
     frozen = freeze_rates(spark, inputs, target, rules=rules)
     cutoff = date_literal(parse_date(frozen.notes()["forecast_cutoff"]))
     labelled = billing.with_billing_labels(delivery.where(F.col("date") > cutoff), inputs.formats, rules)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from adtally.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SLICE_SETTING
 from adtally.session import build_session
-from tests.support.sessions import settings
+from tests.support.sessions import session_with
 from tests.support.tables import messy_rows, write_tables
 
 
@@ -21,7 +21,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run many short queries, so quick compilation matters more than quick code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -30,17 +34,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Plan as for very large tables: nothing fits a broadcast, hot keys are sliced and tasks stay apart."""
+@pytest.fixture(scope="session")
+def scaled_spark(spark: SparkSession) -> SparkSession:
+    """Plans as for very large tables: nothing fits a broadcast, hot keys are sliced and tasks stay apart."""
     large_scale = {
         BROADCAST_BYTES_SETTING: "-1",
         ROWS_PER_SLICE_SETTING: "20",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "32k",
+        "spark.sql.shuffle.partitions": "4",
     }
-    with settings(spark, large_scale):
-        yield
+    return session_with(spark, large_scale)
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import duckdb
 import pyarrow as pa
@@ -12,16 +12,17 @@ from adtally.definitions import sql_definition
 from adtally.sources.schemas import SCHEMAS
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB, in process, over the raw tables of a folder."""
-    with duckdb.connect() as connection:
+def run_sql(folder: str, statement: str, only: Mapping[str, str] | None = None) -> pa.Table:
+    """Run a statement in DuckDB, in process, over the raw tables of a folder. ``only`` filters some of them."""
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+            condition = (only or {}).get(table, "true")
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet' WHERE {condition}")
         return connection.sql(statement).to_arrow_table()
 
 
-def sql_rows(folder: str, statement: str) -> list[tuple]:
-    return _tuples(run_sql(folder, statement))
+def sql_rows(folder: str, statement: str, only: Mapping[str, str] | None = None) -> list[tuple]:
+    return _tuples(run_sql(folder, statement, only))
 
 
 def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:

@@ -1,28 +1,18 @@
-"""Temporary settings and the plans that Spark ends up running."""
+"""Sessions with other settings, and the plans that Spark ends up running."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def final_plan(frame: DataFrame) -> str:
     """Run ``frame`` and return its physical plan after adaptive execution has had its say."""
     frame.collect()
-    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]

@@ -42,7 +42,7 @@ def write_tables(folder: Path, rows: Rows) -> str:
     """Write all seven tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in SCHEMAS:
-        pq.write_table(arrow_table(table, rows.get(table, [])), folder / f"{table}.parquet")
+        pq.write_table(arrow_table(table, rows.get(table, [])), folder / f"{table}.parquet", row_group_size=500)
     return str(folder)
 
 
