@@ -101,8 +101,8 @@ def revenue_vintages(spark: SparkSession, source: Source, *, rules: Rules = DEFA
     ledger = allocation.build_ledger(per_vintage(summary), inputs.terms, materialize(invoices), rules, by)
     dated = allocation.with_floating_totals(materialize(join_lookup(ledger, cutoffs, by)))
     actuals = allocation.with_actuals(dated, F.col("settlement_cutoff"), rules)
-    known_rates = measured(rates.with_last_rates(rates.realised_rates(actuals, rules, by), by))
-    priced = rates.with_forecast(rates.with_rates(actuals, known_rates, by), F.col("forecast_cutoff"), rules)
+    known_rates = measured(rates.last_rates(rates.realised_rates(actuals, rules, by), by))
+    priced = rates.with_forecast(join_lookup(actuals, known_rates, [*by, "format"]), F.col("forecast_cutoff"), rules)
     return (
         rates.with_blend(priced)
         .groupBy("vintage", "month", "format")

@@ -11,8 +11,8 @@ from adtally.functions.measures import sums
 from adtally.marts.schemas import REVENUE_SCHEMA
 from adtally.operators import allocation, billing, rates
 from adtally.operators.allocation import ACTUALS, PRICE_KEY
-from adtally.operators.joins import fits_broadcast, measured
-from adtally.operators.rates import BLENDED, FORECASTS, LAST_RATES, MONTHLY_RATES, RATE_KEY
+from adtally.operators.joins import fits_broadcast, join_lookup, measured
+from adtally.operators.rates import BLENDED, FORECASTS, MONTHLY_RATES, RATE_KEY
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.schemas import DELIVERY, FORMATS, MODELS, PAYMENTS, TERMS
@@ -31,8 +31,9 @@ class RevenueMart:
     """
 
     def __init__(self, spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> None:
-        self.inputs = open_inputs(spark, source)
+        self.inputs = open_inputs(spark, source, REVENUE_INPUTS)
         self.rules = rules
+        self._delivery = billing.with_billing_labels(self.inputs.delivery, self.inputs.formats, rules)
 
     @cached_property
     def cutoffs(self) -> billing.Cutoffs:
@@ -46,27 +47,30 @@ class RevenueMart:
 
     @cached_property
     def rates(self) -> DataFrame:
-        """Monthly and last known rates, per billing format, month, measure and display format."""
-        return measured(rates.with_last_rates(rates.realised_rates(self.actuals, self.rules)))
+        """The realised rates per billing format, month, measure and display format."""
+        return measured(rates.realised_rates(self.actuals, self.rules))
 
-    @property
+    @cached_property
     def monthly_rates(self) -> DataFrame:
         """The realised rates, once per billing format, month and measure."""
         return self.rates.select(*RATE_KEY, *MONTHLY_RATES).distinct()
 
-    @property
+    @cached_property
     def last_rates(self) -> DataFrame:
         """The rates of the forecast, once per display format."""
-        return self.rates.select("format", *LAST_RATES).distinct()
+        return rates.last_rates(self.rates)
 
     def rows(self, where: Column | None = None) -> DataFrame:
         """One priced row per delivery row, with the mart's columns and ``billing_format``.
 
         ``where`` chooses rows by their source columns or labels. It never changes a price.
         """
+        priced = self._price(self._labelled(where))
+        # Rows without a billing format or a measure have monthly rates too.
+        rated = join_lookup(priced, self.monthly_rates, RATE_KEY, match_nulls=True)
         # Readers of the mart expect these two columns, which no source fills.
         reserved = {"sum_app": F.lit(None).cast("double"), "client": F.lit(None).cast("string")}
-        return self._price(self._labelled(where)).withColumns(reserved).selectExpr(*REVENUE_SCHEMA.names, "billing_format")
+        return rated.withColumns(reserved).selectExpr(*REVENUE_SCHEMA.names, "billing_format")
 
     def summable(self, *dimensions: str, where: Column | None = None) -> DataFrame:
         """Rows whose sums by ``dimensions`` equal those of ``rows``: counts, ``row_count`` and money.
@@ -86,32 +90,25 @@ class RevenueMart:
         """The mart's ``measures`` summed per ``by``."""
         return self.summable(*by, where=where).groupBy(*by).agg(*sums(*measures))
 
-    @cached_property
-    def _billing_labelled(self) -> DataFrame:
-        return billing.with_billing_labels(self.inputs.delivery, self.inputs.formats, self.rules)
-
     @cached_property
     def _ledger(self) -> DataFrame:
         passed = billing.cutoffs_passed(self.cutoffs)
-        summary = allocation.summarise_delivery(self._billing_labelled, self.inputs.models, passed)
+        summary = allocation.summarise_delivery(self._delivery, self.inputs.models, passed)
         invoices = billing.sum_invoices(self.inputs.payments)
         return materialize(allocation.build_ledger(summary, self.inputs.terms, invoices, self.rules))
 
     def _labelled(self, where: Column | None) -> DataFrame:
-        labelled = billing.with_dashboard_labels(self._billing_labelled, self.inputs.models, self.rules)
+        labelled = billing.with_dashboard_labels(self._delivery, self.inputs.models, self.rules)
         return labelled if where is None else labelled.where(where)
 
     def _price(self, labelled: DataFrame) -> DataFrame:
-        billed = allocation.with_campaign_totals(labelled, self._ledger, self.rules)
-        return self._with_forecast(self._with_actuals(billed))
+        allocated = self._with_actuals(allocation.with_campaign_totals(labelled, self._ledger, self.rules))
+        rated = join_lookup(allocated, self.last_rates, ["format"])
+        return rates.with_blend(rates.with_forecast(rated, date_literal(self.cutoffs.forecast), self.rules))
 
     def _with_actuals(self, billed: DataFrame) -> DataFrame:
         return allocation.with_actuals(billed, date_literal(self.cutoffs.settlement), self.rules)
 
-    def _with_forecast(self, allocated: DataFrame) -> DataFrame:
-        rated = rates.with_rates(allocated, self.rates)
-        return rates.with_blend(rates.with_forecast(rated, date_literal(self.cutoffs.forecast), self.rules))
-
 
 def revenue_mart(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of the revenue mart, computed but not stored."""

@@ -43,7 +43,7 @@ def split_requests(spark: SparkSession, source: Source, *, rules: Rules = DEFAUL
 
 def traffic_mart(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of the traffic mart, computed but not stored."""
-    inputs = open_inputs(spark, source)
+    inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
     return assemble_traffic_mart(daily_requests(spark, inputs), daily_delivery(spark, inputs), inputs, rules)
 
 
@@ -61,7 +61,7 @@ def traffic_mart_conserving(spark: SparkSession, source: Source, *, rules: Rules
     Every device has one model, null keys equal each other, and the hidden model receives whatever the
     logged model does not keep. Both models are summed in one group, so the whole mart takes one shuffle.
     """
-    inputs = open_inputs(spark, source)
+    inputs = open_inputs(spark, source, [REQUESTS, DELIVERY, MODELS, AUDIENCE])
     requests = inputs.requests.withColumn("is_request", F.lit(True))
     facts = with_single_model(union_all([requests, inputs.delivery]), inputs.models)
     hidden = F.col("model") == rules.hidden_model

@@ -110,18 +110,19 @@ def with_campaign_totals(labelled: DataFrame, ledger: DataFrame, rules: Rules) -
 
     The ledger carries the terms together with the totals, so the delivery takes part in one join, not three.
     """
-    campaigns = ledger.select(*CAMPAIGN_KEY, "measure", "term_rows", "campaign_units", *INVOICED).distinct()
+    numbered = ledger.withColumn("flight_id", F.col("flight_id").cast("long"))
+    campaigns = numbered.select(*CAMPAIGN_KEY, "measure", "term_rows", "campaign_units", *INVOICED).distinct()
     joined = join_skewed(
-        labelled.withColumn("flight_id", F.col("flight_id").cast("string")),
+        labelled,
         with_floating_totals(campaigns),
         CAMPAIGN_KEY,
         match_nulls=True,
-        key_counts=ledger.select(*CAMPAIGN_KEY, F.col("source_rows").alias("row_count")),
+        key_counts=numbered.withColumn("row_count", F.col("source_rows")),
     )
     once_per_term = F.explode_outer(F.array_repeat(F.lit(True), F.col("term_rows").cast("int")))
-    return joined.select("*", once_per_term.alias("_term"), billed_count(rules).alias("billable_units")).drop(
-        "_term", "term_rows"
-    )
+    return joined.withColumns(
+        {"flight_id": F.col("flight_id").cast("string"), "billable_units": billed_count(rules), "_term": once_per_term}
+    ).drop("_term", "term_rows")
 
 
 def with_floating_totals(campaigns: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.adtally.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 ROWS_PER_SLICE_SETTING = "spark.adtally.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 1_000_000

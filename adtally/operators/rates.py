@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import repeatable_sum, sums
-from adtally.operators.joins import join_lookup
 from adtally.rules import Rules
 
 RATE_KEY = ("billing_format", "month", "measure")
@@ -19,7 +18,6 @@ MONTHLY_RATES = (
     "seller_share",
     "paying_ratio",
 )
-LAST_RATES = ("last_unit_price", "price_date", "last_seller_share", "share_date")
 FORECASTS = ("gross_forecast", "revenue_forecast", "developer_forecast", "seller_forecast")
 BLENDED = ("gross_blended", "revenue_blended", "developer_blended", "seller_blended")
 
@@ -73,25 +71,17 @@ def latest_known(rate: str) -> Column:
     return F.max(F.when(F.col(rate).isNotNull(), candidate))
 
 
-def with_last_rates(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the display format's last known price and seller share, however old, each found by itself."""
-    history = Window.partitionBy(*by, "format")
-    price, share = latest_known("unit_price").over(history), latest_known("seller_share").over(history)
-    return rates.withColumns(
-        {
-            "last_unit_price": price["value"],
-            "price_date": price["date"],
-            "last_seller_share": share["value"],
-            "share_date": share["date"],
-        }
+def last_rates(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each display format's last known price and seller share, however old, each found by itself."""
+    price, share = latest_known("unit_price"), latest_known("seller_share")
+    return rates.groupBy(*by, "format").agg(
+        price["value"].alias("last_unit_price"),
+        price["date"].alias("price_date"),
+        share["value"].alias("last_seller_share"),
+        share["date"].alias("share_date"),
     )
 
 
-def with_rates(rows: DataFrame, rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the monthly and the last known rates. Rows without a billing format or measure have rates too."""
-    return join_lookup(rows, rates.drop("date"), [*by, *RATE_KEY, "format"], match_nulls=True)
-
-
 def with_forecast(rows: DataFrame, forecast_cutoff: Column, rules: Rules) -> DataFrame:
     """Price the units delivered after the cutoff at the last known rates. Self-promotion earns 0."""
     is_open = F.col("date") > forecast_cutoff

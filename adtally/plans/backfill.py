@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from adtally.functions.dates import in_month, month_of, parse_date
 from adtally.functions.measures import sums
-from adtally.marts.revenue import REVENUE_INPUTS, RevenueMart
+from adtally.marts.revenue import RevenueMart
 from adtally.marts.schemas import REVENUE_SCHEMA, TRAFFIC_SCHEMA
 from adtally.marts.traffic import TRAFFIC_INPUTS, traffic_mart
 from adtally.operators.joins import join_on, union_all
@@ -18,7 +18,7 @@ from adtally.rules import DEFAULT_RULES, Rules
 from adtally.session import run_together
 from adtally.sources.files import Journal
 from adtally.sources.inputs import Source, open_inputs
-from adtally.sources.schemas import DELIVERY, REQUESTS
+from adtally.sources.schemas import DELIVERY, REQUESTS, SCHEMAS
 from adtally.sources.tables import read_table, replace_partitions
 from adtally.sources.workspace import new_target
 
@@ -80,8 +80,7 @@ class Backfill:
 
 def traffic_backfill(spark: SparkSession, source: Source, target: str, *, rules: Rules = DEFAULT_RULES) -> Backfill:
     """The backfill of the traffic mart. Days are independent, so a month reads only its own source rows."""
-    inputs = open_inputs(spark, source)
-    inputs.check(*TRAFFIC_INPUTS)
+    inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
     facts = {REQUESTS: inputs.requests, DELIVERY: inputs.delivery}
 
     def build(days: Column) -> DataFrame:
@@ -93,7 +92,6 @@ def traffic_backfill(spark: SparkSession, source: Source, target: str, *, rules:
 def revenue_backfill(spark: SparkSession, source: Source, target: str, *, rules: Rules = DEFAULT_RULES) -> Backfill:
     """The backfill of the revenue mart. Prices come from the whole history, worked out once per run."""
     mart = RevenueMart(spark, source, rules)
-    mart.inputs.check(*REVENUE_INPUTS)
     return Backfill(target, REVENUE_SCHEMA, "month", mart.inputs.delivery, mart.rows)
 
 
@@ -101,8 +99,7 @@ def backfill_marts(
     spark: SparkSession, source: Source, target: str | None = None, *, runs: int = 2, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Backfill both marts in ``runs`` separate runs of about equal length, and return their progress."""
-    inputs = open_inputs(spark, source)
-    inputs.check()
+    inputs = open_inputs(spark, source, SCHEMAS)
     target = target or new_target(spark, "backfill")
 
     def fill(mart: str, start: Callable[..., Backfill]) -> DataFrame:

@@ -15,6 +15,7 @@ from adtally.plans.loads import load_revenue_mart, load_traffic_mart
 from adtally.rules import DEFAULT_RULES, DIRECT_CHANNEL, Rules
 from adtally.session import run_together
 from adtally.sources.inputs import Source, open_inputs
+from adtally.sources.schemas import SCHEMAS
 from adtally.sources.tables import table_in, write_table
 from adtally.sources.workspace import new_target
 
@@ -25,8 +26,7 @@ def refresh_dashboard(
     spark: SparkSession, source: Source, target: str | None = None, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Replace ``traffic_mart``, ``revenue_mart`` and ``metrics`` in ``target``, and return the metrics."""
-    inputs = open_inputs(spark, source)
-    inputs.check()
+    inputs = open_inputs(spark, source, SCHEMAS)
     target = target or new_target(spark, "dashboard")
     traffic, revenue = run_together(
         spark,

@@ -27,8 +27,7 @@ def update_traffic_mart(
     A touched day is rebuilt from all of its source rows, however late the new one is. Progress is recorded
     last, so an update that stops halfway is simply done again. A load date must be complete when it is read.
     """
-    inputs = open_inputs(spark, source)
-    inputs.check(*TRAFFIC_INPUTS)
+    inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
     journal = _journal(spark, target)
     done = parse_date(journal.last().get("loaded_through"))
     arrivals = _arrivals(inputs)

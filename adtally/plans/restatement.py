@@ -33,8 +33,7 @@ def revenue_mart_restatement(
 
     An empty target is first given the mart as it stood without the latest month's finance report.
     """
-    inputs = open_inputs(spark, source)
-    inputs.check(*REVENUE_INPUTS)
+    inputs = open_inputs(spark, source, REVENUE_INPUTS)
     target = target or new_target(spark, "revenue-mart")
     table = VersionedTable(spark, target)
     if not table.exists():

@@ -21,8 +21,7 @@ def source_validation(spark: SparkSession, source: Source, target: str | None =
 
     A missing or mistyped column raises ``SchemaError``. Bad values are only counted.
     """
-    inputs = open_inputs(spark, source)
-    inputs.check()
+    inputs = open_inputs(spark, source, SCHEMAS)
     report = union_all(_column_counts(table, inputs.table(table)) for table in SCHEMAS)
     return write_table(report, target or new_target(spark, "source-validation"))
 

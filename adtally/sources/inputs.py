@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.session import run_together
 from adtally.sources import schemas
 from adtally.sources.tables import catalog_name
 
@@ -32,9 +34,8 @@ class Inputs:
         return self._frames[name]
 
     def check(self, *names: str) -> None:
-        """Open the named tables, or all seven, so that a bad schema stops a job before it writes."""
-        for name in names or schemas.SCHEMAS:
-            self.table(name)
+        """Open the named tables side by side, so that a bad schema stops a job before it does any work."""
+        run_together(self.spark, *(partial(self.table, name) for name in names if name not in self._frames))
 
     def replace(self, frames: Mapping[str, DataFrame]) -> Inputs:
         """The same inputs with some tables swapped, for example for their state on an earlier day."""
@@ -89,9 +90,11 @@ class Inputs:
 Source = str | Inputs
 
 
-def open_inputs(spark: SparkSession, source: Source) -> Inputs:
-    """Accept either a location or inputs that are already open."""
-    return source if isinstance(source, Inputs) else Inputs(spark, str(source))
+def open_inputs(spark: SparkSession, source: Source, tables: Iterable[str] = ()) -> Inputs:
+    """Accept either a location or inputs that are already open, and check ``tables`` straight away."""
+    inputs = source if isinstance(source, Inputs) else Inputs(spark, str(source))
+    inputs.check(*tables)
+    return inputs
 
 
 def _conform(name: str, frame: DataFrame) -> DataFrame:

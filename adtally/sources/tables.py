@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -61,13 +59,19 @@ def cluster_for_writing(frame: DataFrame, partition_by: str) -> DataFrame:
 
 
 def _require_same_table(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """Refuse a folder that holds anything but an earlier write of this table, such as a mistyped target."""
-    if not list_names(frame.sparkSession, folder):
-        return
-    try:
-        stored = frame.sparkSession.read.parquet(folder).schema
-    except (AnalysisException, Py4JJavaError) as error:
-        raise SchemaError(f"{folder} is not empty and holds no Parquet table") from error
-    if set(stored.names) != set(frame.columns):
+    """Refuse a folder that holds anything but an earlier write of this table, such as a mistyped target.
+
+    Only one path from the folder to a file is followed, so a large table is not listed.
+    """
+    spark, path = frame.sparkSession, folder
+    for prefix in [*(f"{column}=" for column in partition_by), "part-"]:
+        names = list_names(spark, path)
+        if not names:
+            return
+        if strangers := [name for name in names if not name.startswith(prefix)]:
+            raise SchemaError(f"{path} holds {strangers[0]}, which is not part of this table")
+        path = f"{path}/{names[0]}"
+    stored, written = spark.read.parquet(path).schema, frame.drop(*partition_by).schema
+    if set(stored.names) != set(written.names):
         raise SchemaError(f"{folder} holds another table, with the columns {', '.join(stored.names)}")
-    check_schema(folder, stored, frame.drop(*partition_by).schema)
+    check_schema(folder, stored, written)
