@@ -3,9 +3,9 @@
 from adtally.finance import forecasts, payouts, prices, reconciliation, sampling
 from adtally.marts import revenue, traffic
 from adtally.models import apps as app_models
-from adtally.models import clicks, invoices, request_split, requests
+from adtally.models import clicks, invoices, late_delivery, request_split, requests
 from adtally.plans import backfill, dashboard, incremental, intake, invoice_files, latest_delivery, loads, restatement
-from adtally.quality import lookups
+from adtally.quality import billing, lookups
 from adtally.quality import marts as mart_checks
 from adtally.quality import sources as source_checks
 from adtally.quality import traffic as traffic_checks
@@ -77,6 +77,7 @@ BATCH_JOBS = (
     payouts.platform_share_scenarios,
     payouts.allocation_in_cents,
     forecasts.revenue_forecast_corrected,
+    forecasts.forecast_rule_impact,
     forecasts.forecast_backtest,
     forecasts.revenue_vintages,
     sampling.revenue_audit_sample,
@@ -86,6 +87,9 @@ BATCH_JOBS = (
     lookups.lookup_key_conflicts,
     lookups.unmapped_keys,
     lookups.placement_mapping_suggestions,
+    billing.suspect_invoice_lines,
+    billing.billing_terms_gaps,
+    billing.campaign_booking_status,
     mart_checks.mart_totals_audit,
     mart_checks.audience_split_check,
     traffic_checks.request_anomalies,
@@ -96,6 +100,7 @@ BATCH_JOBS = (
     invoices.unit_price_model,
     invoices.invoice_likelihood_model,
     requests.request_volume_forecast,
+    late_delivery.delivery_nowcast,
     app_models.app_segments,
     app_models.app_format_recommendations,
 )

@@ -59,7 +59,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--rules", type=_read_rules, metavar="FILE", help="JSON object of the rules to change")
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY and name != "rules":
-            command.add_argument(f"--{name.replace('_', '-')}", type=_value, help=f"default: {json.dumps(parameter.default)}")
+            option = f"--{name.replace('_', '-')}"
+            command.add_argument(option, type=_value, help=f"default: {json.dumps(parameter.default)}")
 
 
 def _value(text: str) -> Any:

@@ -9,7 +9,7 @@ from adtally.functions.dates import date_literal, month_of
 from adtally.functions.measures import sums
 from adtally.marts.revenue import RevenueMart
 from adtally.operators import allocation, billing, rates
-from adtally.operators.joins import join_lookup, measured
+from adtally.operators.joins import join_lookup, measured, union_all
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.workspace import materialize
@@ -43,6 +43,30 @@ def revenue_forecast_corrected(spark: SparkSession, source: Source, *, rules: Ru
     )
 
 
+def forecast_rule_impact(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How much blended money each month and format would gain or lose under the two seller corrections.
+
+    They are ``seller_share_by_measure`` and ``gate_seller_forecast``. Both forecasts are made from one
+    ledger, so delivery is read once.
+    """
+    mart = RevenueMart(spark, source, rules)
+    corrected = replace(rules, seller_share_by_measure=True, gate_seller_forecast=True)
+    kinds = ("revenue", "developer", "seller")
+
+    def priced(variant: Rules, suffix: str) -> DataFrame:
+        last = measured(rates.last_rates(rates.realised_rates(mart.actuals, variant)))
+        rated = join_lookup(mart.actuals, last, ["format"])
+        blended = rates.with_blend(rates.with_forecast(rated, date_literal(mart.cutoffs.forecast), variant))
+        return blended.selectExpr("month", "format", *(f"{kind}_blended AS {kind}_{suffix}" for kind in kinds))
+
+    totals = (
+        union_all([priced(rules, "blended"), priced(corrected, "corrected")])
+        .groupBy("month", "format")
+        .agg(*sums(*(f"{kind}_{suffix}" for kind in kinds for suffix in ("blended", "corrected"))))
+    )
+    return totals.withColumn("revenue_ratio", F.try_divide("revenue_corrected", "revenue_blended"))
+
+
 def forecast_backtest(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What the last price known before each invoiced month would have forecast for it, and its error.
 
@@ -51,7 +75,7 @@ def forecast_backtest(spark: SparkSession, source: Source, *, rules: Rules = DEF
     mart = RevenueMart(spark, source, rules)
     key = ["month", "format"]
     earlier = Window.partitionBy("format").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    prior = mart.rates.groupBy(*key).agg(
+    prior = mart.format_rates.groupBy(*key).agg(
         F.max(rates.latest_known("unit_price")).over(earlier)["value"].alias("prior_price")
     )
     campaigns = (

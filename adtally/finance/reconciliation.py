@@ -9,7 +9,7 @@ from adtally.functions.text import first_number, format_code, name_key
 from adtally.marts.revenue import campaign_delivery, campaign_invoices
 from adtally.operators.billing import CAMPAIGN_KEY, INVOICED, has_campaign_key, with_campaign_key
 from adtally.operators.dimensions import with_format
-from adtally.operators.joins import join_lookup, join_skewed, union_all
+from adtally.operators.joins import join_skewed, union_all
 from adtally.operators.similarity import close_pairs
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs

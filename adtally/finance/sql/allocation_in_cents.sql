@@ -13,7 +13,8 @@ WITH apps AS (
     FROM apps
     WINDOW campaign AS (PARTITION BY flight_id, billing_format, month)
 ), settled AS (
-    SELECT *, row_number() OVER (campaign ORDER BY remainder DESC, app_name) <= cents - sum(whole) OVER campaign AS extra
+    SELECT *, row_number() OVER (campaign ORDER BY remainder DESC, app_name)
+              <= cents - sum(whole) OVER campaign AS extra
     FROM shares
     WINDOW campaign AS (PARTITION BY flight_id, billing_format, month)
 )

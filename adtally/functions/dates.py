@@ -51,5 +51,6 @@ def in_month(day: str, month: date | None) -> Column:
 
 def on_days(day: str, days: Collection[date | None]) -> Column:
     """A filter on some days that Parquet can push down. ``None`` among them selects the undated rows."""
-    listed = F.col(day).isin([date_literal(value) for value in days if value is not None])
+    literals = ", ".join(f"DATE '{value}'" for value in days if value is not None)
+    listed = F.expr(f"{day} IN ({literals})") if literals else F.lit(False)
     return listed | F.col(day).isNull() if None in days else listed

@@ -1,12 +1,13 @@
 """The revenue mart: every delivery row with its invoiced, forecast and blended money."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import date_literal
+from adtally.functions.dates import date_literal, in_month
 from adtally.functions.measures import sums
 from adtally.marts.schemas import REVENUE_SCHEMA
 from adtally.operators import allocation, billing, rates
@@ -46,31 +47,31 @@ class RevenueMart:
         return self._with_actuals(allocation.with_floating_totals(self._ledger))
 
     @cached_property
-    def rates(self) -> DataFrame:
+    def format_rates(self) -> DataFrame:
         """The realised rates per billing format, month, measure and display format."""
         return measured(rates.realised_rates(self.actuals, self.rules))
 
     @cached_property
     def monthly_rates(self) -> DataFrame:
         """The realised rates, once per billing format, month and measure."""
-        return self.rates.select(*RATE_KEY, *MONTHLY_RATES).distinct()
+        return self.format_rates.select(*RATE_KEY, *MONTHLY_RATES).distinct()
 
     @cached_property
     def last_rates(self) -> DataFrame:
         """The rates of the forecast, once per display format."""
-        return rates.last_rates(self.rates)
+        return rates.last_rates(self.format_rates)
 
     def rows(self, where: Column | None = None) -> DataFrame:
         """One priced row per delivery row, with the mart's columns and ``billing_format``.
 
         ``where`` chooses rows by their source columns or labels. It never changes a price.
         """
-        priced = self._price(self._labelled(where))
-        # Rows without a billing format or a measure have monthly rates too.
-        rated = join_lookup(priced, self.monthly_rates, RATE_KEY, match_nulls=True)
-        # Readers of the mart expect these two columns, which no source fills.
-        reserved = {"sum_app": F.lit(None).cast("double"), "client": F.lit(None).cast("string")}
-        return rated.withColumns(reserved).selectExpr(*REVENUE_SCHEMA.names, "billing_format")
+        return self._with_mart_columns(self._price(self._labelled(where), self._ledger))
+
+    def month(self, first_day: date | None) -> DataFrame:
+        """The ``rows`` of one month, or the undated ones. They are joined only to that month's campaigns."""
+        days = in_month("date", first_day)
+        return self._with_mart_columns(self._price(self._labelled(days), self._ledger.where(days)))
 
     def summable(self, *dimensions: str, where: Column | None = None) -> DataFrame:
         """Rows whose sums by ``dimensions`` equal those of ``rows``: counts, ``row_count`` and money.
@@ -84,7 +85,7 @@ class RevenueMart:
             delivery = delivery.groupBy(*keys, billing.cutoffs_passed(self.cutoffs).alias("cutoffs_passed")).agg(
                 *sums("row_count", "impressions", "complete_views", "clicks"), *last_day
             )
-        return self._price(delivery).selectExpr(*dimensions, "row_count", "impressions", "clicks", *MONEY)
+        return self._price(delivery, self._ledger).selectExpr(*dimensions, "row_count", "impressions", "clicks", *MONEY)
 
     def totals(self, by: Sequence[str], measures: Sequence[str], where: Column | None = None) -> DataFrame:
         """The mart's ``measures`` summed per ``by``."""
@@ -101,11 +102,18 @@ class RevenueMart:
         labelled = billing.with_dashboard_labels(self._delivery, self.inputs.models, self.rules)
         return labelled if where is None else labelled.where(where)
 
-    def _price(self, labelled: DataFrame) -> DataFrame:
-        allocated = self._with_actuals(allocation.with_campaign_totals(labelled, self._ledger, self.rules))
+    def _price(self, labelled: DataFrame, ledger: DataFrame) -> DataFrame:
+        allocated = self._with_actuals(allocation.with_campaign_totals(labelled, ledger, self.rules))
         rated = join_lookup(allocated, self.last_rates, ["format"])
         return rates.with_blend(rates.with_forecast(rated, date_literal(self.cutoffs.forecast), self.rules))
 
+    def _with_mart_columns(self, priced: DataFrame) -> DataFrame:
+        # Rows without a billing format or a measure have monthly rates too.
+        rated = join_lookup(priced, self.monthly_rates, RATE_KEY, match_nulls=True)
+        # Readers of the mart expect these two columns, which no source fills.
+        reserved = {"sum_app": F.lit(None).cast("double"), "client": F.lit(None).cast("string")}
+        return rated.withColumns(reserved).selectExpr(*REVENUE_SCHEMA.names, "billing_format")
+
     def _with_actuals(self, billed: DataFrame) -> DataFrame:
         return allocation.with_actuals(billed, date_literal(self.cutoffs.settlement), self.rules)
 
@@ -121,10 +129,10 @@ def billable_delivery(spark: SparkSession, source: Source, *, rules: Rules = DEF
     labelled = billing.with_billing_labels(inputs.delivery, inputs.formats, rules)
     billed = billing.with_billable_units(labelled, inputs.terms, rules)
     return billing.with_dashboard_labels(billed, inputs.models, rules).select(
-        *("id", "date", "month", "flight_id", "app_name", "model", "surface_group", "channel"),
-        *("format", "format_group", "bp_format", "billing_format"),
+        *("id", "date", "month", F.col("flight_id").cast("string"), "app_name"),
+        *("model", "surface_group", "channel", "format", "format_group", "bp_format", "billing_format"),
         *("measure", "billable_units", "platform_share", "is_paid"),
-    ).withColumn("flight_id", F.col("flight_id").cast("string"))
+    )
 
 
 def campaign_delivery(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -146,7 +154,8 @@ def payment_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
 
 def payment_allocation(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every delivery row with its campaign's invoices and its own part of them."""
-    return RevenueMart(spark, source, rules).rows().select(
+    rows = RevenueMart(spark, source, rules).rows()
+    return rows.select(
         *("id", "date", "month", "flight_id", "billing_format", "format", "measure", "billable_units"),
         *("campaign_units", *billing.INVOICED),
         *("gross_actual", "seller_actual", "revenue_actual", "developer_actual", "paying_units"),
@@ -165,7 +174,8 @@ def last_known_rates(spark: SparkSession, source: Source, *, rules: Rules = DEFA
 
 def revenue_forecast(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every delivery row with its forecast, and with the blend of actual and forecast."""
-    return RevenueMart(spark, source, rules).rows().select(
+    rows = RevenueMart(spark, source, rules).rows()
+    return rows.select(
         *("id", "date", "flight_id", "format", "billing_format", "measure", "billable_units"),
         *("forecast_unit_price", "forecast_seller_share", *FORECASTS, *BLENDED),
     )

@@ -37,11 +37,10 @@ def with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return apps.withColumn("segment", F.lit(0))
     vectors = apps.withColumn("features", array_to_vector("profile"))
     for attempt in range(_ATTEMPTS):
-        means = KMeans(k=wanted, seed=seed + attempt, initSteps=2 + attempt, maxIter=50, tol=1e-3, predictionCol="segment")
-        model = means.fit(vectors)
+        model = KMeans(k=wanted, seed=seed + attempt, initSteps=2 + attempt, maxIter=50, tol=1e-3).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
-    return model.transform(vectors).drop("features")
+    return model.transform(vectors).select(*apps.columns, F.col("prediction").alias("segment"))
 
 
 def app_segments(

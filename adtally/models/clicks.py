@@ -7,11 +7,17 @@ from adtally.functions.dates import date_literal
 from adtally.functions.measures import sums
 from adtally.models.effects import EffectModel
 from adtally.operators.dimensions import PLACEMENT
-from adtally.operators.joins import join_lookup, join_skewed, measured, union_all
+from adtally.operators.joins import join_skewed, measured, union_all
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.workspace import materialize, new_target
 
-CLICK_LEVELS = {"overall": (), "placement": PLACEMENT, "device": ("eid2",), "app": ("app_id",), "campaign": ("flight_id",)}
+CLICK_LEVELS = {
+    "overall": (),
+    "placement": PLACEMENT,
+    "device": ("eid2",),
+    "app": ("app_id",),
+    "campaign": ("flight_id",),
+}
 
 # Every factor is drawn towards 1 as if it had met this many clicks that came exactly as expected.
 PRIOR_CLICKS = 10
@@ -29,6 +35,8 @@ def click_rate_factors(spark: SparkSession, source: Source, *, sweeps: int = 10)
 
     Campaign and app factors are renewed in turn, each given the other, on one row per campaign and app.
     """
+    if sweeps < 1:
+        raise ValueError(f"sweeps must be at least 1, not {sweeps}")
     cells = materialize(
         open_inputs(spark, source)
         .delivery.where(_PLAUSIBLE)
@@ -42,25 +50,28 @@ def click_rate_factors(spark: SparkSession, source: Source, *, sweeps: int = 10)
         .groupBy("flight_id", "app_id")
         .agg(*sums("impressions", "clicks"), F.sum(F.col("impressions") * F.col("ctr")).alias("base"))
     )
-    totals = (*sums("impressions", "clicks"), _shrunk_factor(F.col("base") * F.col("factor")).alias("factor"))
-
-    def renew(entity: str, partner: str, partners: DataFrame | None) -> DataFrame:
-        if partners is None:
-            weighted = pairs.withColumn("factor", F.lit(1.0))
-        else:
-            weighted = join_skewed(pairs, partners.select(partner, "factor"), [partner], "inner")
-        return materialize(weighted.groupBy(entity).agg(*totals))
-
     apps = None
     for _ in range(sweeps):
-        campaigns = renew("flight_id", "app_id", apps)
-        apps = renew("app_id", "flight_id", campaigns)
+        campaigns = _renew_factors(pairs, "flight_id", "app_id", apps)
+        apps = _renew_factors(pairs, "app_id", "flight_id", campaigns)
     return union_all(
-        factors.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("entity"), "impressions", "clicks", "factor")
+        factors.selectExpr(f"'{kind}' AS kind", f"string({key}) AS entity", "impressions", "clicks", "factor")
         for kind, key, factors in (("campaign", "flight_id", campaigns), ("app", "app_id", apps))
     )
 
 
+def _renew_factors(pairs: DataFrame, key: str, partner_key: str, partners: DataFrame | None) -> DataFrame:
+    """One side's factors given the other's, which all start at 1. Storing them keeps the lineage short."""
+    if partners is None:
+        weighted = pairs.withColumn("factor", F.lit(1.0))
+    else:
+        weighted = join_skewed(pairs, partners.select(partner_key, "factor"), [partner_key], key_counts=partners)
+    factor = _shrunk_factor(F.col("base") * F.col("factor")).alias("factor")
+    return materialize(
+        weighted.groupBy(key).agg(F.count("*").alias("row_count"), *sums("impressions", "clicks"), factor)
+    )
+
+
 def train_click_model(cells: DataFrame, target: str) -> EffectModel:
     """Learn and save one multiplier of the click rate per placement, device, app and campaign."""
     estimate = F.log(_shrunk_factor(F.col("impressions") * F.exp("score")))

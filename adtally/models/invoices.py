@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import date_literal
@@ -99,7 +99,7 @@ def with_invoicing_features(examples: DataFrame) -> DataFrame:
     """Add volume and, from earlier months only, how often the campaign was invoiced, from -1 to 1."""
     outcome = F.when(F.col("invoiced"), 1).otherwise(-1)
 
-    def earlier(*key: str):
+    def earlier(*key: str) -> WindowSpec:
         return Window.partitionBy(*key).orderBy(F.unix_date("month")).rangeBetween(Window.unboundedPreceding, -1)
 
     return examples.withColumns(
@@ -119,8 +119,8 @@ def train_likelihood_model(examples: DataFrame, target: str) -> PipelineModel:
         F.col("id").cast("double").alias("label"), *(F.lit(0.0).alias(name) for name in _LIKELIHOOD_FEATURES)
     )
     labelled = examples.withColumn("label", F.col("invoiced").cast("double"))
-    features = FeatureHasher(inputCols=["billing_format", *_LIKELIHOOD_FEATURES], outputCol="features", numFeatures=4096)
-    pipeline = Pipeline(stages=[features, LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4)])
+    hasher = FeatureHasher(inputCols=["billing_format", *_LIKELIHOOD_FEATURES], outputCol="features", numFeatures=4096)
+    pipeline = Pipeline(stages=[hasher, LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4)])
     model = pipeline.fit(labelled.unionByName(neutral, allowMissingColumns=True))
     model.save(target)
     return model

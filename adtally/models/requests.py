@@ -1,6 +1,6 @@
 """Forecasting ad requests, to plan how much can be sold."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import date_literal
@@ -37,12 +37,17 @@ def request_volume_forecast(
             {"requests": or_zero("requests"), "weekday": F.weekday("date")}
         )
     )
-    curved = _with_common_curve(series, level_days)
-    is_recent = F.col("day").between(-level_days, -1)
-    requests, curve = (F.sum(F.when(is_recent, F.col(name))).over(Window.partitionBy("format")) for name in ("requests", "curve"))
-    predicted = F.greatest(F.try_divide(requests, curve) * F.col("curve"), F.lit(0.0))
-    return curved.withColumn("predicted_requests", predicted).where("day >= 0").select(
-        "format", "date", "requests", "predicted_requests"
+
+    def recent(column: str) -> Column:
+        return F.sum(F.when(F.col("day").between(-level_days, -1), F.col(column))).over(Window.partitionBy("format"))
+
+    # ``greatest`` skips nulls, so a format without history is forecast as 0.
+    predicted = F.greatest(F.try_divide(recent("requests"), recent("curve")) * F.col("curve"), F.lit(0.0))
+    return (
+        _with_common_curve(series, level_days)
+        .withColumn("predicted_requests", predicted)
+        .where("day >= 0")
+        .select("format", "date", "requests", "predicted_requests")
     )
 
 

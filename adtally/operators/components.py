@@ -38,4 +38,5 @@ def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    return ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(F.sum("is_high").alias("smaller"), F.count("*").alias("neighbours"))
+    return nodes.where("smaller > 0 AND neighbours > 1").isEmpty()

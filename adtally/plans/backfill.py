@@ -4,22 +4,22 @@ from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.functions.dates import in_month, month_of, parse_date
+from adtally.functions.dates import date_literal, in_month, month_of, parse_date
 from adtally.functions.measures import sums
 from adtally.marts.revenue import RevenueMart
 from adtally.marts.schemas import REVENUE_SCHEMA, TRAFFIC_SCHEMA
 from adtally.marts.traffic import TRAFFIC_INPUTS, traffic_mart
-from adtally.operators.joins import join_on, union_all
+from adtally.operators.joins import union_all
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.session import run_together
 from adtally.sources.files import Journal
 from adtally.sources.inputs import Source, open_inputs
-from adtally.sources.schemas import DELIVERY, REQUESTS, SCHEMAS
-from adtally.sources.tables import read_table, replace_partitions
+from adtally.sources.schemas import FACTS, SCHEMAS
+from adtally.sources.tables import cluster_for_writing, read_table, replace_partitions
 from adtally.sources.workspace import new_target
 
 
@@ -31,11 +31,16 @@ class Backfill:
 
     Args:
         dates: The source rows whose ``date`` decides which months there are.
-        build: Gives the mart rows that meet a condition on ``date``.
+        build: Gives the mart rows of a month.
     """
 
     def __init__(
-        self, target: str, schema: StructType, partition_by: str, dates: DataFrame, build: Callable[[Column], DataFrame]
+        self,
+        target: str,
+        schema: StructType,
+        partition_by: str,
+        dates: DataFrame,
+        build: Callable[[date | None], DataFrame],
     ) -> None:
         self._spark = dates.sparkSession
         self._target = target
@@ -43,7 +48,7 @@ class Backfill:
         self._partition_by = partition_by
         self._dates = dates
         self._build = build
-        self._record_folder = f"{target}/_backfill"
+        self._journal = Journal(self._spark, f"{target}/_backfill")
 
     @cached_property
     def months(self) -> list[date | None]:
@@ -53,15 +58,14 @@ class Backfill:
 
     def run(self, max_months: int | None = None) -> list[date | None]:
         """Publish the unfinished months, or only the next ``max_months`` of them, and return them."""
-        journal = Journal(self._spark, self._record_folder)
-        finished = {parse_date(record["month"]) for record in journal.records() if record["finished"]}
-        run_number = journal.last().get("run_number", 0) + 1
-        journal.add({"run_number": run_number, "finished": False})
+        finished = self._finished()
+        run_number = self._journal.last().get("run_number", 0) + 1
+        self._journal.add({"run_number": run_number, "finished": False})
         pending = [month for month in self.months if month not in finished][:max_months]
         for month in pending:
-            rows = self._build(in_month("date", month)).selectExpr(*self._schema.names)
+            rows = self._build(month).selectExpr(*self._schema.names)
             replace_partitions(rows, self._target, self._partition_by)
-            journal.add({"run_number": run_number, "finished": True, "month": month})
+            self._journal.add({"run_number": run_number, "finished": True, "month": month})
         return pending
 
     def read(self) -> DataFrame:
@@ -70,29 +74,38 @@ class Backfill:
 
     def progress(self) -> DataFrame:
         """The finished months, each with the run that published it and the totals of its stored rows."""
-        records = Journal(self._spark, self._record_folder).records()
-        finished = [(parse_date(record["month"]), record["run_number"]) for record in records if record["finished"]]
+        run_number = F.lit(None).cast("int")
+        for month, run in self._finished().items():
+            run_number = F.when(F.col("month").eqNullSafe(date_literal(month)), run).otherwise(run_number)
         measures = [name for name in ("impressions", "clicks", "gross_blended") if name in self._schema.names]
-        totals = self.read().groupBy(month_of("date").alias("month")).agg(F.count("*").alias("row_count"), *sums(*measures))
-        runs = self._spark.createDataFrame(finished, "month date, run_number int")
-        return join_on(runs, totals, ["month"], "inner", match_nulls=True)
+        return (
+            self.read()
+            .groupBy(month_of("date").alias("month"))
+            .agg(F.count("*").alias("row_count"), *sums(*measures))
+            .select("month", run_number.alias("run_number"), "row_count", *measures)
+            .where(F.col("run_number").isNotNull())
+        )
+
+    def _finished(self) -> dict[date | None, int]:
+        records = self._journal.records()
+        return {parse_date(record["month"]): record["run_number"] for record in records if record["finished"]}
 
 
 def traffic_backfill(spark: SparkSession, source: Source, target: str, *, rules: Rules = DEFAULT_RULES) -> Backfill:
     """The backfill of the traffic mart. Days are independent, so a month reads only its own source rows."""
     inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
-    facts = {REQUESTS: inputs.requests, DELIVERY: inputs.delivery}
 
-    def build(days: Column) -> DataFrame:
-        return traffic_mart(spark, inputs.replace({name: rows.where(days) for name, rows in facts.items()}), rules=rules)
+    def build(month: date | None) -> DataFrame:
+        rows = traffic_mart(spark, inputs.restrict(FACTS, in_month("date", month)), rules=rules)
+        return cluster_for_writing(rows, "date")
 
-    return Backfill(target, TRAFFIC_SCHEMA, "date", union_all(facts.values()), build)
+    return Backfill(target, TRAFFIC_SCHEMA, "date", union_all(map(inputs.table, FACTS)), build)
 
 
 def revenue_backfill(spark: SparkSession, source: Source, target: str, *, rules: Rules = DEFAULT_RULES) -> Backfill:
     """The backfill of the revenue mart. Prices come from the whole history, worked out once per run."""
     mart = RevenueMart(spark, source, rules)
-    return Backfill(target, REVENUE_SCHEMA, "month", mart.inputs.delivery, mart.rows)
+    return Backfill(target, REVENUE_SCHEMA, "month", mart.inputs.delivery, mart.month)
 
 
 def backfill_marts(

@@ -12,12 +12,10 @@ from adtally.operators.joins import union_all
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.files import Journal
 from adtally.sources.inputs import Inputs, Source, open_inputs
-from adtally.sources.schemas import DELIVERY, REQUESTS
-from adtally.sources.tables import read_table, replace_partitions
+from adtally.sources.schemas import FACTS
+from adtally.sources.tables import cluster_for_writing, read_table, replace_partitions
 from adtally.sources.workspace import new_target
 
-_FACTS = (REQUESTS, DELIVERY)
-
 
 def update_traffic_mart(
     spark: SparkSession, source: Source, target: str, *, through: date | None = None, rules: Rules = DEFAULT_RULES
@@ -39,8 +37,8 @@ def update_traffic_mart(
     if last_arrivals:
         done = max(last_arrivals.values())
         needed = on_days("date", last_arrivals) & (F.col("load_date") <= date_literal(done))
-        touched = inputs.replace({table: inputs.table(table).where(needed) for table in _FACTS})
-        replace_partitions(traffic_mart(spark, touched, rules=rules), target, "date")
+        rows = traffic_mart(spark, inputs.restrict(FACTS, needed), rules=rules)
+        replace_partitions(cluster_for_writing(rows, "date"), target, "date")
     if last_arrivals or not journal:
         journal.add({"loaded_through": done, "days": list(last_arrivals)})
     return list(last_arrivals)
@@ -68,4 +66,4 @@ def _journal(spark: SparkSession, target: str) -> Journal:
 
 
 def _arrivals(inputs: Inputs) -> DataFrame:
-    return union_all(inputs.table(table).select("date", "load_date") for table in _FACTS)
+    return union_all(inputs.table(table).select("date", "load_date") for table in FACTS)

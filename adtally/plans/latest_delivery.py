@@ -30,7 +30,7 @@ def merge_delivery(batch: DataFrame, target: str, batch_name: str) -> DataFrame:
     Only the months that hold one of the batch's ids are rewritten, and only two columns of the others are
     read. A batch whose name is on record is skipped, since its rows without an id would be doubled.
     """
-    table = VersionedTable(batch.sparkSession, target, month_of("date"))
+    table = VersionedTable(batch.sparkSession, target, month_of("date"), clustered=False)
     merged = table.notes().get("batches", [])
     if batch_name not in merged:
         contested = []

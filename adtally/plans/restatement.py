@@ -38,8 +38,8 @@ def revenue_mart_restatement(
     table = VersionedTable(spark, target)
     if not table.exists():
         latest_report = inputs.payments.agg(month_of(F.max("load_date"))).first()[0]
-        earlier = inputs.payments.where(F.col("load_date") < date_literal(latest_report))
-        publish_revenue_mart(spark, inputs.replace({PAYMENTS: earlier}), target, rules=rules)
+        earlier = inputs.restrict([PAYMENTS], F.col("load_date") < date_literal(latest_report))
+        publish_revenue_mart(spark, earlier, target, rules=rules)
     before = table.read()
     return compare_versions(before, publish_revenue_mart(spark, inputs, target, rules=rules))
 

@@ -71,7 +71,8 @@ def unmapped_keys(spark: SparkSession, source: Source) -> DataFrame:
         inputs.table(table).withColumns({"table_name": F.lit(table), "volume": F.col(volume)})
         for table, volume in ((REQUESTS, "requests"), (DELIVERY, "impressions"))
     )
-    keys = facts.groupingSets([["table_name", "eid2"], ["table_name", *PLACEMENT]], "table_name", "eid2", *PLACEMENT).agg(
+    by_device, by_placement = ["table_name", "eid2"], ["table_name", *PLACEMENT]
+    keys = facts.groupingSets([by_device, by_placement], "table_name", "eid2", *PLACEMENT).agg(
         F.when(F.grouping("eid2") == 0, "device").otherwise("placement").alias("kind"),
         F.count("*").alias("row_count"),
         *sums("volume"),

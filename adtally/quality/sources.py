@@ -92,7 +92,7 @@ def arrival_lag_profile(spark: SparkSession, source: Source) -> DataFrame:
     lags = union_all(
         inputs.table(table)
         .where(F.col(day).isNotNull())
-        .select(F.lit(table).alias("table_name"), month_of(day).alias("month"), F.datediff("load_date", day).alias("lag"))
+        .withColumns({"table_name": F.lit(table), "month": month_of(day), "lag": F.datediff("load_date", day)})
         for table, day in ((REQUESTS, "date"), (DELIVERY, "date"), (PAYMENTS, "month_end"))
     )
     month = Window.partitionBy("table_name", "month")

@@ -18,6 +18,7 @@ def request_anomalies(
     days = F.size("history")
     lower, upper = (F.get("history", ((days - offset) / 2).cast("int")) for offset in (1, 0))
     requests, baseline = F.col("requests"), F.col("baseline")
+    direction = F.when(requests > factor * baseline, "spike").when(requests < baseline / factor, "drop")
     return (
         open_inputs(spark, source)
         .requests.where("app_id IS NOT NULL AND date IS NOT NULL AND requests IS NOT NULL")
@@ -25,12 +26,14 @@ def request_anomalies(
         .agg(*sums("requests"))
         .withColumn("history", F.sort_array(F.collect_list("requests").over(recent)))
         .select("app_id", "date", "requests", days.alias("history_days"), (lower / 2 + upper / 2).alias("baseline"))
-        .withColumn("direction", F.when(requests > factor * baseline, "spike").when(requests < baseline / factor, "drop"))
+        .withColumn("direction", direction)
         .where((F.col("history_days") >= min_history) & (baseline > 0) & F.col("direction").isNotNull())
     )
 
 
-def click_outlier_apps(spark: SparkSession, source: Source, *, factor: float = 3, min_expected: float = 10) -> DataFrame:
+def click_outlier_apps(
+    spark: SparkSession, source: Source, *, factor: float = 3, min_expected: float = 10
+) -> DataFrame:
     """Each app's clicks against those that other apps' click rates predict on its placements and devices."""
     cell = [*PLACEMENT, "eid2"]
     apps = materialize(

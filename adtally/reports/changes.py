@@ -45,7 +45,7 @@ def explain_weekly_changes(revenue: DataFrame, segments: int = 3, depth: int = 3
     regression tree would gain. Its revenue is then set aside, so a week's segments never overlap and
     their ``change`` can be added up and compared with ``week_change``.
     """
-    cells = materialize(_week_on_week(revenue))
+    cells = _week_on_week(revenue)
     weeks = _compared_weeks(cells, min_share)
     remaining = materialize(_merge_minor_labels(join_lookup(cells, weeks, ["week_start"], "left_semi"), weeks))
     chosen = []
@@ -66,16 +66,17 @@ def _change() -> Column:
 
 
 def _week_on_week(revenue: DataFrame) -> DataFrame:
-    """Each row counts as this week's revenue, and as the next week's previous revenue."""
-    week, money, nothing = week_of("date"), F.col("revenue_blended"), F.lit(0.0)
-    entries = F.stack(F.lit(2), week, nothing, money, F.date_add(week, 7), money, nothing)
-    return (
-        revenue.where(F.col("date").isNotNull() & (money != 0))
+    """Each weekly sum counts as that week's revenue, and again as the next week's previous revenue."""
+    weekly = materialize(
+        revenue.where("date IS NOT NULL AND revenue_blended <> 0")
         .withColumns(filled(*SEGMENT))
-        .select(*SEGMENT, entries.alias("week_start", "previous_revenue", "revenue"))
-        .groupBy("week_start", *SEGMENT)
-        .agg(*sums("previous_revenue", "revenue"))
-        .withColumn("weight", F.abs("previous_revenue") + F.abs("revenue"))
+        .groupBy(week_of("date").alias("week"), *SEGMENT)
+        .agg(*sums("revenue_blended"))
+    )
+    week, money, nothing = F.col("week"), F.col("revenue_blended"), F.lit(0.0)
+    entries = F.stack(F.lit(2), week, nothing, money, F.date_add(week, 7), money, nothing)
+    return weekly.select(
+        *SEGMENT, entries.alias("week_start", "previous_revenue", "revenue"), F.abs(money).alias("weight")
     )
 
 

@@ -78,10 +78,10 @@ def approx_cpm_quantiles(
     fractions = [percent / 100 for percent in percents]
     spread = invoiced.groupBy("month", "format").agg(
         F.count("*").alias("row_count"),
-        F.percentile_approx(per_thousand("gross_actual", "impressions"), fractions, 1000).alias("cpm"),
+        F.percentile_approx(per_thousand("gross_actual", "impressions"), fractions, 1000).alias("cpms"),
     )
-    points = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "cpm"))
-    return spread.select("month", "format", "row_count", points).select("month", "format", "percent", "row_count", "cpm")
+    points = F.inline(F.arrays_zip(F.lit(list(percents)), "cpms")).alias("percent", "cpm")
+    return spread.select("*", points).select("month", "format", "percent", "row_count", "cpm")
 
 
 def approx_heavy_slots(spark: SparkSession, source: Source, *, min_share: float = 0.002) -> DataFrame:

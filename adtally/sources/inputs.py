@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from adtally.session import run_together
 from adtally.sources import schemas
@@ -38,9 +38,13 @@ class Inputs:
         run_together(self.spark, *(partial(self.table, name) for name in names if name not in self._frames))
 
     def replace(self, frames: Mapping[str, DataFrame]) -> Inputs:
-        """The same inputs with some tables swapped, for example for their state on an earlier day."""
+        """The same inputs with some tables swapped for other DataFrames."""
         return Inputs(self.spark, self._location, {**self._frames, **frames})
 
+    def restrict(self, names: Iterable[str], condition: Column) -> Inputs:
+        """The same inputs with the named tables filtered, for example to their state on an earlier day."""
+        return self.replace({name: self.table(name).where(condition) for name in names})
+
     @property
     def requests(self) -> DataFrame:
         """Ad requests by day, placement, device and app."""

@@ -26,7 +26,7 @@ CSV_DIALECT = {
 
 _SCHEMA = SCHEMAS[PAYMENTS]
 
-# Spark's own conversions are too lenient for money: they round 1.005 and read 1,50 as 150.
+# Spark's own conversions are too lenient for money: they read 1.005 as 1.01 and 1,50 as 150.
 _SPELLINGS = {DateType: r"\A\d{4}-\d\d-\d\d\z", DecimalType: r"\A[+-]?\d+(\.\d{1,2}0*)?\z"}
 
 
@@ -54,7 +54,7 @@ def stream_invoice_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def is_header() -> Column:
     """Whether a record names the declared columns in their order, after a byte order mark if there is one."""
-    return F.btrim(F.concat_ws(",", *_SCHEMA.names), F.lit("﻿")) == ",".join(_SCHEMA.names)
+    return F.btrim(F.concat_ws(",", *_SCHEMA.names), F.lit("\ufeff")) == ",".join(_SCHEMA.names)
 
 
 def typed_columns() -> list[Column]:

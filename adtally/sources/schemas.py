@@ -13,6 +13,9 @@ AUDIENCE = "xau_b2b2c"
 FORMATS = "adv_format_mapping"
 MODELS = "model_mapping"
 
+# The two large tables, which have a row for everything that happened on a day.
+FACTS = (REQUESTS, DELIVERY)
+
 _DATE, _LONG, _TEXT, _MONEY = DateType(), LongType(), StringType(), DecimalType(18, 2)
 
 

@@ -49,8 +49,7 @@ def write_table(
 def replace_partitions(frame: DataFrame, folder: str, partition_by: str) -> None:
     """Replace only the partitions that ``frame`` has rows for."""
     _require_same_table(frame, folder, [partition_by])
-    writer = cluster_for_writing(frame, partition_by).write.partitionBy(partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+    frame.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
 
 def cluster_for_writing(frame: DataFrame, partition_by: str) -> DataFrame:

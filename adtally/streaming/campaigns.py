@@ -74,6 +74,10 @@ def join_runs(runs: DataFrame, max_gap_days: int) -> DataFrame:
         runs.withColumn("follows_gap", F.datediff("run_start", reached) > max_gap_days)
         .withColumn("run", F.count_if("follows_gap").over(in_order))
         .groupBy("flight_id", "run")
-        .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), *sums("row_count", "impressions"))
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            *sums("row_count", "impressions"),
+        )
         .drop("run")
     )

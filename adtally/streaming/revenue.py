@@ -41,8 +41,8 @@ def keep_revenue_accrual(
 ) -> StreamingQuery:
     """Keep the forecast money of the open months per day, format and channel.
 
-    Rates and cutoff are taken from the stored tables in ``source`` at the first start and then held, so that a restart cannot
-    price two parts of one total differently. Use a new target after each finance report.
+    Rates and cutoff are taken from the tables in ``source`` at the first start and then held, so that a
+    restart cannot price two parts of one total differently. Use a new target after each finance report.
     """
     spark = delivery.sparkSession
     inputs = open_inputs(spark, source)

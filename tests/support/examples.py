@@ -74,7 +74,8 @@ def invoice(flight: str, billing_format: str, gross: int | str, net: int | str,
 
 
 def february_invoice() -> dict:
-    return invoice("10", "RV", 260, 200, period1=day(2, 1), month_end=day(2, 29), end_date=day(2, 29), load_date=day(3, 22))
+    dates = {"period1": day(2, 1), "month_end": day(2, 29), "end_date": day(2, 29), "load_date": day(3, 22)}
+    return invoice("10", "RV", 260, 200, **dates)
 
 
 def revenue_example() -> dict[str, list[dict]]:

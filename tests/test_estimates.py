@@ -9,7 +9,12 @@ import pytest
 from adtally import Inputs
 from adtally.definitions import sql_definition
 from adtally.reports.changes import SEGMENT, explain_weekly_changes, revenue_change_drivers
-from adtally.reports.estimates import approx_active_apps, approx_campaign_reach, approx_cpm_quantiles, estimate_active_apps
+from adtally.reports.estimates import (
+    approx_active_apps,
+    approx_campaign_reach,
+    approx_cpm_quantiles,
+    estimate_active_apps,
+)
 from adtally.sources.schemas import DELIVERY
 from tests.support.compare import assert_same_rows, run_sql, sql_rows
 from tests.support.tables import day, frame_of, records
@@ -37,11 +42,13 @@ def test_large_reach_does_not_depend_on_repeats_or_partitioning(spark):
         "bigint(log10(id + 1)) AS flight_id", "string(id) AS app_id", "1L AS impressions"
     )
     delivery = rows.unionByName(frame_of(spark, DELIVERY, []), allowMissingColumns=True)
-    once, repeated = (
-        dict(approx_campaign_reach(spark, Inputs(spark, frames={DELIVERY: frame})).select("flight_id", "apps").collect())
-        for frame in (delivery, delivery.union(delivery).repartition(7))
-    )
-    assert once == repeated
+
+    def reach(frame) -> dict:
+        result = approx_campaign_reach(spark, Inputs(spark, frames={DELIVERY: frame}))
+        return dict(result.select("flight_id", "apps").collect())
+
+    once = reach(delivery)
+    assert once == reach(delivery.union(delivery).repartition(7))
     assert_estimates(once, {0: 9, 1: 90, 2: 900, 3: 9000, 4: 50_001})
 
 
@@ -53,7 +60,8 @@ def test_active_apps_come_from_the_stored_sketches_alone(spark, sample_tables, t
         WHERE date IS NOT NULL AND app_id IS NOT NULL AND requests > 0 GROUP BY 1, 2, 3
     """
     estimates = approx_active_apps(spark, sample_tables, str(tmp_path)).collect()
-    assert_estimates({row[:3]: row[3] for row in estimates}, {row[:3]: row[3] for row in sql_rows(sample_tables, exact)})
+    counted = {row[:3]: row[3] for row in sql_rows(sample_tables, exact)}
+    assert_estimates({row[:3]: row.active_apps for row in estimates}, counted)
     assert_same_rows(estimate_active_apps(spark.read.parquet(str(tmp_path))), estimates)
 
 
@@ -64,7 +72,7 @@ def test_cpm_percentiles_have_nearly_their_rank(spark, sample_tables):
     """
     groups = {row[:2]: row[2] for row in sql_rows(sample_tables, exact)}
     result = approx_cpm_quantiles(spark, sample_tables).collect()
-    assert sorted(row[:3] for row in result) == sorted((*key, percent) for key in groups for percent in (10, 50, 90, 99))
+    assert_same_rows([row[:3] for row in result], [(*key, percent) for key in groups for percent in (10, 50, 90, 99)])
     for row in result:
         values, noise = groups[row.month, row.format], 1e-9 * abs(row.cpm)
         assert row.row_count == len(values)
@@ -77,12 +85,11 @@ def test_planted_changes_are_found_as_the_simplest_segments(spark):
         return 60.0 * (format_name == "Video" and app == "app 1") + 9.0 * (flight == "7" and app != "app 1")
 
     cells = list(product(["Video", "Banner", "Tile"], "XY", [f"app {n}" for n in range(6)], "5678"))
-    rows = [
-        (date, *cell, 10 + change * growth(*cell)) for cell in cells for date, change in ((day(1, 2), 0), (day(1, 9), 1))
-    ]
-    revenue = pa.Table.from_pylist(records("date format model app_name flight_id revenue_blended", *rows, channel="b2c"))
+    rows = [(day(1, 2), *cell, 10.0) for cell in cells] + [(day(1, 9), *cell, 10 + growth(*cell)) for cell in cells]
+    revenue = records("date format model app_name flight_id revenue_blended", *rows, channel="b2c")
+    result = explain_weekly_changes(spark.createDataFrame(pa.Table.from_pylist(revenue)))
     assert_same_rows(
-        explain_weekly_changes(spark.createDataFrame(revenue)).select("week_start", "place", *SEGMENT, "change", "week_change"),
+        result.select("week_start", "place", *SEGMENT, "change", "week_change"),
         [
             (day(1, 8), 1, "Video", None, None, "app 1", None, 480.0, 750.0),
             (day(1, 8), 2, None, None, None, None, "7", 270.0, 750.0),

@@ -4,7 +4,6 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from adtally import Rules
 from adtally.definitions import sql_definition
@@ -25,11 +24,10 @@ def test_every_vintage_equals_the_mart_of_the_rows_loaded_by_then(spark, scaled_
         SELECT month, format, count(*), sum(gross_actual), sum(gross_blended), sum(revenue_blended)
         FROM ({sql_definition("revenue_mart")}) GROUP BY 1, 2
     """
-    expected = [
-        (last_day.replace(day=1), *row)
-        for (last_day,) in sql_rows(messy_tables, "SELECT DISTINCT last_day(load_date) FROM payment")
-        for row in sql_rows(messy_tables, totals, only=dict.fromkeys((DELIVERY, PAYMENTS), f"load_date <= '{last_day}'"))
-    ]
+    expected = []
+    for (last_day,) in sql_rows(messy_tables, "SELECT DISTINCT last_day(load_date) FROM payment"):
+        loaded = dict.fromkeys((DELIVERY, PAYMENTS), f"load_date <= '{last_day}'")
+        expected += [(last_day.replace(day=1), *row) for row in sql_rows(messy_tables, totals, only=loaded)]
     for session in (spark, scaled_spark):
         assert_same_rows(revenue_vintages(session, messy_tables), expected)
 
@@ -43,7 +41,7 @@ def test_cents_are_exact_at_the_limits_of_the_column_types(spark, tmp_path):
     for app in sorted(units, key=lambda app: -(cents * units[app] % total))[: cents - sum(shares.values())]:
         shares[app] += 1
     result = allocation_in_cents(spark, write_tables(tmp_path, lookups() | {DELIVERY: delivery, PAYMENTS: payments}))
-    assert_same_rows(result.select("app_name", "gross"), [(app, Decimal(-share) / 100) for app, share in shares.items()])
+    assert {row.app_name: -100 * row.gross for row in result.collect()} == shares
 
 
 def test_leftover_cents_go_to_the_first_names_and_none_to_apps_without_units(spark, tmp_path):
@@ -110,16 +108,17 @@ def test_scenarios_take_their_formats_and_shares(spark, tmp_path):
 
 
 def test_the_audit_sample_is_drawn_from_invoiced_rows_and_estimates_their_total(spark, sample_tables):
-    population = sql_rows(
-        sample_tables,
-        f"SELECT id, date, flight_id, format, gross_actual FROM ({sql_definition('payment_allocation')}) WHERE gross_actual > 0",
-    )
+    invoiced = f"""
+        SELECT id, date, flight_id, format, gross_actual FROM ({sql_definition("payment_allocation")})
+        WHERE gross_actual > 0
+    """
+    population = sql_rows(sample_tables, invoiced)
     total = sum(row[4] for row in population)
     sample = revenue_audit_sample(spark, sample_tables).collect()
     assert Counter(row[:4] for row in sample) <= Counter(row[:4] for row in population)
     assert len(sample) == pytest.approx(sum(min(1, 1000 * row[4] / total) for row in population), abs=120)
     assert sum(row.weighted_gross for row in sample) == pytest.approx(total, rel=0.12)
-    assert [row.probability for row in sample] == pytest.approx([min(1, 1000 * row.gross_actual / total) for row in sample])
+    assert all(row.probability == pytest.approx(min(1, 1000 * row.gross_actual / total)) for row in sample)
 
 
 def test_the_sample_treats_copies_fairly_and_depends_only_on_the_seed(spark):

@@ -36,7 +36,8 @@ def load(spark, tmp_path):
 
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_no_character_or_cent_is_lost(report, load, newline):
-    names = ["", " padded ", 'the "big", draw', "back\\slash\\", "a\nb", "a\r\nb", "a\rb", "зима 🎈", "null", "\\N", "#", '"']
+    names = ["", " padded ", 'the "big", draw', "back\\slash\\", "зима 🎈", "null", "\\N", "#", '"']
+    names += ["a\nb", "a\r\nb", "a\rb"]
     quoted = ['"' + name.replace('"', '""') + '"' for name in names]
     lines = [line("007", name, "-9999999999999999.99") for name in [*quoted, "", " bare "]]
     report("january/a.csv", *lines, newline=newline)

@@ -14,6 +14,7 @@ from adtally import Inputs
 from adtally.definitions import sql_definition
 from adtally.models import clicks, invoices
 from adtally.models.apps import app_format_recommendations, app_segments
+from adtally.models.late_delivery import delivery_nowcast
 from adtally.models.request_split import balanced_request_split
 from adtally.models.requests import request_volume_forecast
 from adtally.sources.schemas import AUDIENCE, DELIVERY, FORMATS, PAYMENTS, REQUESTS
@@ -64,8 +65,9 @@ def test_the_balanced_split_equals_bisection_over_all_cells(spark, messy_tables)
 def test_the_balanced_split_copes_with_extreme_mixes(spark, tmp_path):
     common = {"date": day(1, 1), "pad_id": 1, "block_id": 1}
     cells = {"a": (10**12, 10**15, 0), "b": (3, 0, 10**17), "c": (10**6, 7, 9)}
+    users = [("Model X", 1), ("Model X02", 999)]
     rows = lookups() | {
-        AUDIENCE: records("model active_users", ("Model X", 1), ("Model X02", 999), server_received_date=day(1, 1), metric="dau"),
+        AUDIENCE: records("model active_users", *users, server_received_date=day(1, 1), metric="dau"),
         REQUESTS: [{"app_id": app, "eid2": "ex", "requests": counts[0], **common} for app, counts in cells.items()],
         DELIVERY: [
             {"app_id": app, "eid2": device, "impressions": count, **common}
@@ -112,7 +114,8 @@ def test_the_click_model_beats_the_overall_rate_and_can_be_loaded(spark, sample_
 
 def test_held_out_clicks_do_not_reach_the_click_model(spark, scaled_spark, messy_tables):
     inputs = Inputs(scaled_spark, messy_tables)
-    changed = inputs.delivery.withColumn("clicks", F.expr(f"if(date > '2024-04-01' AND {PLAUSIBLE}, impressions, clicks)"))
+    all_clicked_in_april = F.expr(f"if(date > '2024-04-01' AND {PLAUSIBLE}, impressions, clicks)")
+    changed = inputs.delivery.withColumn("clicks", all_clicked_in_april)
     result = clicks.click_rate_model(scaled_spark, inputs.replace({DELIVERY: changed}))
     assert_same_rows(result.drop("clicks"), clicks.click_rate_model(spark, messy_tables).drop("clicks"))
     assert all(0 < row.predicted_ctr < 1 for row in result.collect())
@@ -135,7 +138,8 @@ def test_the_price_model_beats_the_last_known_price_and_can_be_loaded(spark, sam
         for guess in (rows["predicted_price"], rows["billing_format"].map(last_price))
     )
     assert error < 0.8 * baseline
-    scored = invoices.predict_prices(invoices.load_price_model(spark, str(tmp_path)), invoices.campaign_months(spark, sample_tables))
+    saved = invoices.load_price_model(spark, str(tmp_path))
+    scored = invoices.predict_prices(saved, invoices.campaign_months(spark, sample_tables))
     assert result.join(scored, [*CAMPAIGN_KEY, "predicted_price"]).count() == len(rows)
 
 
@@ -148,7 +152,8 @@ def test_the_invoicing_model_ranks_invoiced_campaigns_higher_and_can_be_loaded(s
     """
     assert_same_rows(result.drop("probability"), sql_rows(sample_tables, held_out))
     rows = result.toPandas()
-    margins = np.subtract.outer(*(rows["probability"][rows["invoiced"] == outcome].to_numpy() for outcome in (True, False)))
+    chances = rows["probability"].to_numpy()
+    margins = np.subtract.outer(chances[rows["invoiced"]], chances[~rows["invoiced"]])
     assert (1 + np.sign(margins).mean()) / 2 > 0.8
     examples = invoices.with_invoicing_features(invoices.campaign_months(spark, sample_tables))
     scored = invoices.predict_invoicing(PipelineModel.load(str(tmp_path / "model")), examples)
@@ -163,7 +168,8 @@ def test_held_out_invoices_do_not_reach_the_models(spark, small_tables, model):
         "amount", F.when(april, 7).otherwise(F.col("amount"))
     )
     original, altered = (
-        {row[:3]: row[-1] for row in model(spark, source).collect()} for source in (inputs, inputs.replace({PAYMENTS: changed}))
+        {row[:3]: row[-1] for row in model(spark, source).collect()}
+        for source in (inputs, inputs.replace({PAYMENTS: changed}))
     )
     common = original.keys() & altered.keys()
     assert len(common) > 10
@@ -178,7 +184,8 @@ def test_the_request_forecast_beats_the_recent_mean(spark, large_tables):
     actual = sql_frame(large_tables, daily).pivot(index="date", columns="format", values="requests").fillna(0)
     result = request_volume_forecast(spark, large_tables).toPandas().pivot(index="date", columns="format")
     assert (result["requests"] == actual[-14:]).all(axis=None)
-    error, baseline = ((actual[-14:] - guess).abs().sum().sum() for guess in (result["predicted_requests"], actual[-42:-14].mean()))
+    error = (actual[-14:] - result["predicted_requests"]).abs().sum().sum()
+    baseline = (actual[-14:] - actual[-42:-14].mean()).abs().sum().sum()
     assert error < 0.65 * baseline
 
 
@@ -192,6 +199,24 @@ def test_the_request_forecast_continues_trend_and_weekdays_without_seeing_the_da
         assert row.predicted_requests == pytest.approx(pattern[row.date] if row.format != "Banner" else 0, rel=0.01)
 
 
+def test_the_nowcast_recovers_days_that_always_arrive_in_the_same_proportions(spark, tmp_path):
+    arrivals = [(day(1, n), day(1, n + lag), n * part) for n in range(2, 10) for lag, part in ((-1, 1), (1, 7), (3, 2))]
+    arrivals = [row for row in arrivals if row[1] <= day(1, 10)] + [(None, day(1, 5), 99), (day(1, 2), day(1, 4), None)]
+    rows = lookups() | {DELIVERY: records("date load_date impressions", *arrivals, pad_id=2, block_id=1)}
+    assert_same_rows(
+        delivery_nowcast(spark, write_tables(tmp_path, rows), settle_days=4).drop("format"),
+        [(day(1, 7), 70, 1.0, 70.0), (day(1, 8), 64, 0.8, 80.0), (day(1, 9), 72, 0.8, 90.0)],
+    )
+
+
+def test_the_nowcast_is_closer_to_the_final_figures_than_what_has_arrived(spark, large_tables):
+    known = Inputs(spark, large_tables).restrict([DELIVERY], F.col("load_date") <= day(3, 31))
+    days = delivery_nowcast(spark, known).toPandas().groupby("date").sum(numeric_only=True)
+    final = sql_frame(large_tables, "SELECT date, sum(impressions)::BIGINT AS total FROM impressions_report GROUP BY 1")
+    errors = days.sub(final.set_index("date")["total"].reindex(days.index), axis=0).abs().sum()
+    assert errors["expected_impressions"] < 0.5 * errors["impressions"]
+
+
 def test_app_segments_are_tight_and_their_means_are_stored(spark, sample_tables, tmp_path):
     mix = """
         SELECT app_id, ifnull(format, 'no data') AS format, sum(requests)::BIGINT AS requests FROM requests_report
@@ -241,8 +266,8 @@ def test_a_format_hidden_from_some_apps_is_recommended_back_to_them(spark, tmp_p
         DELIVERY: records("app_id pad_id impressions", *delivery, block_id=1, flight_id=1, date=day(1, 5)),
         PAYMENTS: [invoice("1", formats[pad], count, count) for _, pad, count in delivery],
     }
-    result = app_format_recommendations(spark, write_tables(tmp_path, rows), size=1).where(F.col("app_id").isin(*hidden))
+    result = app_format_recommendations(spark, write_tables(tmp_path, rows), size=1)
     assert_same_rows(
-        result.select("app_id", "format", "expected_gross", "expected_payout"),
+        result.where(F.col("app_id").isin(*hidden)).select("app_id", "format", "expected_gross", "expected_payout"),
         [(app, name, float(size), 0.8 * size) for app, (name, size) in hidden.items()],
     )

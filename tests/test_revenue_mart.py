@@ -123,7 +123,8 @@ def test_a_repeated_device_doubles_money_but_repeated_terms_share_it(rows, mart)
 
 def test_the_corrections_keep_measures_apart_and_pay_no_seller_on_self_promotion(mart):
     corrected = mart(seller_share_by_measure=True, gate_seller_forecast=True).where("id IN (6, 7)")
-    assert_same_rows(corrected.select("id", "forecast_seller_share", "seller_forecast"), [(6, 0.2, 40.0), (7, 0.1, 0.0)])
+    sellers = corrected.select("id", "forecast_seller_share", "seller_forecast")
+    assert_same_rows(sellers, [(6, 0.2, 40.0), (7, 0.1, 0.0)])
 
 
 def test_the_shared_formats_and_their_share_can_be_changed(mart):
@@ -184,4 +185,5 @@ def test_allocation_neither_loses_nor_invents_money(spark, tmp_path_factory, uni
     for row in result:
         campaign = [other.gross_actual for other in result if other.flight_id == row.flight_id]
         assert sum(campaign) == pytest.approx(float(row.campaign_gross))
-        assert row.revenue_actual + row.developer_actual + row.seller_actual == pytest.approx(row.gross_actual, abs=1e-6)
+        parts = row.revenue_actual + row.developer_actual + row.seller_actual
+        assert parts == pytest.approx(row.gross_actual, abs=1e-6)

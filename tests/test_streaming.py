@@ -101,6 +101,15 @@ def test_distinct_delivery(spark, replay, messy_tables):
     assert_same_rows(result, Inputs(spark, messy_tables).delivery.drop("load_date").distinct())
 
 
+def test_a_partition_that_many_batches_appended_to_is_compacted(spark, tmp_path):
+    feed = Feed(spark, tmp_path, keep_distinct_delivery, [DELIVERY], max_pieces=2)
+    for number, pieces in enumerate([1, 2, 1]):
+        feed.land(DELIVERY, records("id", (0,), (number,), date=day(1, 1)))
+        result = feed.catch_up()
+        assert len({Path(file).parent for file in result.inputFiles()}) == pieces
+    assert_same_rows(result.select("id"), [(0,), (1,), (2,)])
+
+
 def test_invoice_totals(spark, replay, messy_tables):
     result = replay(keep_invoice_totals, [PAYMENTS])
     assert_same_rows(result.drop("last_load_date"), campaign_invoices(spark, messy_tables))
@@ -134,7 +143,8 @@ def test_sliding_click_rate_in_a_time_zone_that_changes_its_clocks(spark, replay
         WHERE flight_id IS NOT NULL AND date IS NOT NULL
         GROUP BY 1, 2
     """
-    assert_same_rows(replay(keep_sliding_click_rate, [DELIVERY], session, grain="month"), sql_rows(messy_tables, expected))
+    result = replay(keep_sliding_click_rate, [DELIVERY], session, grain="month")
+    assert_same_rows(result, sql_rows(messy_tables, expected))
 
 
 def test_campaign_runs(replay, messy_tables):
@@ -145,7 +155,8 @@ def test_campaign_runs(replay, messy_tables):
             runs[flight].append((date, date, 0, 0))
         start, _, count, total = runs[flight].pop()
         runs[flight].append((start, date, count + 1, total + impressions))
-    assert_same_rows(replay(keep_campaign_runs, [DELIVERY]), [(flight, *run) for flight in runs for run in runs[flight]])
+    expected = [(flight, *run) for flight in runs for run in runs[flight]]
+    assert_same_rows(replay(keep_campaign_runs, [DELIVERY]), expected)
 
 
 def test_a_late_row_joins_two_runs_while_the_job_keeps_running(spark, tmp_path):

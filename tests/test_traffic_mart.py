@@ -88,10 +88,10 @@ def test_every_surface_group_of_a_model_meets_every_other(rows, mart):
 
 
 def test_other_models_can_share_the_log(mart):
-    result = mart(logged_model="Model Y", hidden_model="Model X", hidden_model_group="Moved", partner_models=("Model X",))
+    result = mart(logged_model="Model Y", hidden_model="Model X", hidden_model_group="Box", partner_models=("Model X",))
     assert_same_rows(
         result.where("date = '2024-01-01' AND pad_id = 2").select("model", "surface_group", "requests", "channel"),
-        [("Model Y", "Mobile", 185, "b2c"), ("Model X", "Moved", 15, "b2b2c")],
+        [("Model Y", "Mobile", 185, "b2c"), ("Model X", "Box", 15, "b2b2c")],
     )
 
 
