@@ -18,6 +18,8 @@ from adtally.sources.schemas import PAYMENTS, SCHEMAS
 CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    # Its default is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     # Were the line ending detected, CRLF inside a quoted name would be changed to LF as well.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
