@@ -83,7 +83,7 @@ def invoice_name_matching(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("invoice_lines"), *sums("amount"))
         .withColumn("probe", name_key("rk_name"))
     )
-    probes = unknown.where("month IS NOT NULL AND probe <> ''").select("month", "probe")
+    probes = unknown.where("month IS NOT NULL AND probe <> ''").select("month", "probe").distinct()
     candidates = (
         campaigns.withColumn("candidate", name_key("campaign"))
         .where("month IS NOT NULL AND candidate <> ''")

@@ -66,12 +66,13 @@ class RevenueMart:
 
         ``where`` chooses rows by their source columns or labels. It never changes a price.
         """
-        return self._with_mart_columns(self._price(self._labelled(where), self._ledger))
+        return self._with_mart_columns(self._price(self._labelled(where), self._campaigns))
 
     def month(self, first_day: date | None) -> DataFrame:
         """The ``rows`` of one month, or the undated ones. They are joined only to that month's campaigns."""
         days = in_month("date", first_day)
-        return self._with_mart_columns(self._price(self._labelled(days), self._ledger.where(days)))
+        campaigns = allocation.campaign_totals(self._ledger.where(days))
+        return self._with_mart_columns(self._price(self._labelled(days), campaigns))
 
     def summable(self, *dimensions: str, where: Column | None = None) -> DataFrame:
         """Rows whose sums by ``dimensions`` equal those of ``rows``: counts, ``row_count`` and money.
@@ -79,13 +80,14 @@ class RevenueMart:
         Where the campaigns are too many to broadcast, delivery is summed before it is shuffled to them.
         """
         delivery = self._labelled(where).withColumn("row_count", F.lit(1).cast("long"))
-        if not fits_broadcast(self._ledger):
+        if not fits_broadcast(self._campaigns):
             keys = dict.fromkeys((*PRICE_KEY, *dimensions))
             last_day = [] if "date" in keys else [F.max("date").alias("date")]
             delivery = delivery.groupBy(*keys, billing.cutoffs_passed(self.cutoffs).alias("cutoffs_passed")).agg(
                 *sums("row_count", "impressions", "complete_views", "clicks"), *last_day
             )
-        return self._price(delivery, self._ledger).selectExpr(*dimensions, "row_count", "impressions", "clicks", *MONEY)
+        priced = self._price(delivery, self._campaigns)
+        return priced.selectExpr(*dimensions, "row_count", "impressions", "clicks", *MONEY)
 
     def totals(self, by: Sequence[str], measures: Sequence[str], where: Column | None = None) -> DataFrame:
         """The mart's ``measures`` summed per ``by``."""
@@ -98,12 +100,16 @@ class RevenueMart:
         invoices = billing.sum_invoices(self.inputs.payments)
         return materialize(allocation.build_ledger(summary, self.inputs.terms, invoices, self.rules))
 
+    @cached_property
+    def _campaigns(self) -> DataFrame:
+        return allocation.campaign_totals(self._ledger)
+
     def _labelled(self, where: Column | None) -> DataFrame:
         labelled = billing.with_dashboard_labels(self._delivery, self.inputs.models, self.rules)
         return labelled if where is None else labelled.where(where)
 
-    def _price(self, labelled: DataFrame, ledger: DataFrame) -> DataFrame:
-        allocated = self._with_actuals(allocation.with_campaign_totals(labelled, ledger, self.rules))
+    def _price(self, labelled: DataFrame, campaigns: DataFrame) -> DataFrame:
+        allocated = self._with_actuals(allocation.with_campaign_totals(labelled, campaigns, self.rules))
         rated = join_lookup(allocated, self.last_rates, ["format"])
         return rates.with_blend(rates.with_forecast(rated, date_literal(self.cutoffs.forecast), self.rules))
 

@@ -105,20 +105,21 @@ def build_ledger(
     return join_lookup(billed, invoices.select(*key, *INVOICED), key)
 
 
-def with_campaign_totals(labelled: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``measure``, ``billable_units`` and the campaign's totals to delivery that has its billing labels.
+def campaign_totals(ledger: DataFrame) -> DataFrame:
+    """The ledger reduced to what prices a delivery row: one row per campaign key and measure."""
+    return with_floating_totals(
+        ledger.withColumn("flight_id", F.col("flight_id").cast("long"))
+        .groupBy(*CAMPAIGN_KEY, "measure", "term_rows", "campaign_units", *INVOICED)
+        .agg(F.sum("source_rows").alias("row_count"))
+    )
+
 
-    The ledger carries the terms together with the totals, so the delivery takes part in one join, not three.
+def with_campaign_totals(labelled: DataFrame, campaigns: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``measure``, ``billable_units`` and the ``campaign_totals`` to delivery that has its billing labels.
+
+    They carry the terms together with the units and invoices, so the delivery takes part in one join, not three.
     """
-    numbered = ledger.withColumn("flight_id", F.col("flight_id").cast("long"))
-    campaigns = numbered.select(*CAMPAIGN_KEY, "measure", "term_rows", "campaign_units", *INVOICED).distinct()
-    joined = join_skewed(
-        labelled,
-        with_floating_totals(campaigns),
-        CAMPAIGN_KEY,
-        match_nulls=True,
-        key_counts=numbered.withColumn("row_count", F.col("source_rows")),
-    )
+    joined = join_skewed(labelled, campaigns.drop("row_count"), CAMPAIGN_KEY, match_nulls=True, key_counts=campaigns)
     once_per_term = F.explode_outer(F.array_repeat(F.lit(True), F.col("term_rows").cast("int")))
     return joined.withColumns(
         {"flight_id": F.col("flight_id").cast("string"), "billable_units": billed_count(rules), "_term": once_per_term}

@@ -25,7 +25,9 @@ def close_pairs(probes: DataFrame, candidates: DataFrame, within: Sequence[str],
     columns of either side are kept. ``bucket_size`` decides only when to cut again, never what is found.
     """
     key = [*within, "_bucket"]
-    left = probes.withColumns({"_bucket": F.lit(0), "_rest": F.col("probe")})
+    # Every probe becomes up to 195 rows, so even a few are worth spreading over all tasks.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = probes.repartition(tasks, "probe").withColumns({"_bucket": F.lit(0), "_rest": F.col("probe")})
     right = candidates.withColumns({"_bucket": F.lit(0), "_rest": F.col("candidate")})
     pairs = []
     while True:

@@ -9,7 +9,7 @@ from adtally.sources import invoice_csv
 from adtally.sources.schemas import PAYMENTS, SCHEMAS
 from adtally.sources.versioned import VersionedTable
 from adtally.sources.workspace import new_target
-from adtally.streaming.sinks import append, start_stream
+from adtally.streaming.sinks import append, cached, start_stream
 
 
 def load_invoice_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -19,16 +19,17 @@ def load_invoice_files(spark: SparkSession, source: str, target: str | None = No
     ``problem`` of each record that was refused, and in ``progress`` Spark's list of the files already taken.
     """
     target = target or new_target(spark, "invoices")
-    invoices = VersionedTable(spark, f"{target}/invoices", month_of("load_date"), SCHEMAS[PAYMENTS])
+    invoices = VersionedTable(spark, f"{target}/invoices", month_of("load_date"))
     quarantine = VersionedTable(spark, f"{target}/quarantine", F.col("batch"))
 
     def store(records: DataFrame, batch: int) -> None:
-        checked = _with_problem(records)
-        append(invoices, checked.where("problem IS NULL").select(*invoice_csv.typed_columns()), batch)
-        append(quarantine, checked.where("problem IS NOT NULL").withColumn("batch", F.lit(batch)), batch)
+        with cached(records):
+            checked = _with_problem(records)
+            append(invoices, checked.where("problem IS NULL").select(*invoice_csv.typed_columns()), batch)
+            append(quarantine, checked.where("problem IS NOT NULL").withColumn("batch", F.lit(batch)), batch)
 
     start_stream(invoice_csv.stream_invoice_records(spark, source), target, store).awaitTermination()
-    return invoices.read()
+    return invoices.read(schema=SCHEMAS[PAYMENTS])
 
 
 def _with_problem(records: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Charts and filter lists of the revenue dashboard."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,17 +62,25 @@ def revenue_subtotals(
     """Monthly revenue and campaigns under every combination of filters, so a dashboard only looks it up.
 
     A null dimension means all of its labels. ``totalled`` has one bit per such dimension, the first highest.
+
+    A cube with a distinct count would shuffle every campaign once per combination. Here a campaign's few
+    monthly sums are brought together first, so its combinations are generated and merged in place.
     """
     measures = ("impressions", "gross_blended", "revenue_blended")
-    campaigns = RevenueMart(spark, source, rules).totals(
-        ["month", "flight_id", *dimensions], measures, where=F.col("date").isNotNull()
-    )
-    subsets = [["month", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
-    return campaigns.groupingSets(subsets, "month", *dimensions).agg(
-        F.grouping_id().cast("int").alias("totalled"),
-        *sums("impressions"),
-        F.count_distinct("flight_id").alias("campaigns"),
-        *sums("gross_blended", "revenue_blended"),
+    campaign = ("month", "flight_id")
+    totals = RevenueMart(spark, source, rules).totals([*campaign, *dimensions], measures, F.col("date").isNotNull())
+    kept = {
+        name: F.when(F.getbit("totalled", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return (
+        totals.repartition(*campaign)
+        .withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
+        .withColumns(kept)
+        .groupBy(*campaign, *dimensions, "totalled")
+        .agg(*sums(*measures))
+        .groupBy("month", *dimensions, "totalled")
+        .agg(*sums("impressions"), F.count("flight_id").alias("campaigns"), *sums("gross_blended", "revenue_blended"))
     )
 
 

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.dates import month_of, period_start
 from adtally.functions.measures import sums
-from adtally.operators.joins import join_on
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.sinks import append, result_folder, start_stream, upsert
+from adtally.streaming.sinks import append, cached, result_folder, start_stream, upsert
 
 
 def keep_sliding_click_rate(
@@ -36,7 +35,7 @@ def keep_sliding_click_rate(
     )
     table = VersionedTable(delivery.sparkSession, result_folder(target), period_start("window_start", grain))
     key = ("flight_id", "window_start")
-    return start_stream(windows, target, lambda changed, batch: upsert(table, changed, batch, key), interval=interval)
+    return start_stream(windows, target, lambda changed, batch: upsert(table, changed, batch, key), interval)
 
 
 def keep_campaign_runs(
@@ -49,21 +48,15 @@ def keep_campaign_runs(
     """
     table = VersionedTable(delivery.sparkSession, result_folder(target), month_of("run_end"))
 
-    def store(runs: DataFrame, batch: int) -> None:
-        touched = []
-        if table.exists():
-            touched = table.partitions_of(join_on(table.read(), runs, ["flight_id"], "left_semi"))
-            runs = table.read(touched).unionByName(runs)
-        append(table, join_runs(runs, max_gap_days), batch, replacing=touched)
+    def store(rows: DataFrame, batch: int) -> None:
+        days = rows.groupBy("flight_id", F.col("date").alias("run_start"), F.col("date").alias("run_end"))
+        with cached(days.agg(F.count("*").alias("row_count"), *sums("impressions"))) as arrived:
+            touched = table.partitions_of(table.read(schema=arrived.schema).join(arrived, "flight_id", "left_semi"))
+            runs = table.read(touched, arrived.schema).unionByName(arrived)
+            append(table, join_runs(runs, max_gap_days), batch, replacing=touched)
 
-    return start_stream(delivery, target, store, reduce=single_day_runs, interval=interval)
-
-
-def single_day_runs(delivery: DataFrame) -> DataFrame:
-    """One run per campaign and day on which it was shown."""
     shown = delivery.where("flight_id IS NOT NULL AND date IS NOT NULL AND impressions > 0")
-    days = shown.groupBy("flight_id", F.col("date").alias("run_start"), F.col("date").alias("run_end"))
-    return days.agg(F.count("*").alias("row_count"), *sums("impressions"))
+    return start_stream(shown.select("flight_id", "date", "impressions"), target, store, interval)
 
 
 def join_runs(runs: DataFrame, max_gap_days: int) -> DataFrame:

@@ -24,7 +24,7 @@ def keep_invoice_totals(payments: DataFrame, target: str, *, interval: str | Non
         .agg(*billing.invoice_sums(), F.max("load_date").alias("last_load_date"))
     )
     table = VersionedTable(payments.sparkSession, result_folder(target), F.col("month"))
-    return start_stream(totals, target, lambda changed, batch: upsert(table, changed, batch, key), interval=interval)
+    return start_stream(totals, target, lambda changed, batch: upsert(table, changed, batch, key), interval)
 
 
 def freeze_rates(spark: SparkSession, source: Source, target: str, *, rules: Rules = DEFAULT_RULES) -> VersionedTable:
@@ -54,4 +54,4 @@ def keep_revenue_accrual(
     key = ("date", "format", "channel")
     accrued = rates.with_forecast(rated, cutoff, rules).groupBy(*key).agg(*sums("billable_units", *rates.FORECASTS))
     table = VersionedTable(spark, result_folder(target), month_of("date"))
-    return start_stream(accrued, target, lambda changed, batch: upsert(table, changed, batch, key), interval=interval)
+    return start_stream(accrued, target, lambda changed, batch: upsert(table, changed, batch, key), interval)
