@@ -11,7 +11,7 @@ from adtally.functions.dates import date_literal, month_of
 from adtally.functions.labels import channel, or_no_data, paid_flag, platform_share
 from adtally.functions.measures import MONEY_TOTAL
 from adtally.operators.dimensions import with_format, with_model
-from adtally.operators.joins import join_lookup, join_skewed
+from adtally.operators.joins import join_skewed
 from adtally.rules import Rules
 
 # Invoices are issued per campaign, billing format and month; billing terms per campaign and month.
@@ -62,9 +62,7 @@ def billed_count(rules: Rules, impressions: str = "impressions", views: str = "c
 
 def with_billable_units(labelled: DataFrame, terms: DataFrame, rules: Rules) -> DataFrame:
     """Add ``measure``, ``billable_units`` and ``platform_share`` to delivery that has its billing labels."""
-    # Hot keys are found by counting the rows first, which a stream does not allow.
-    join = join_lookup if labelled.isStreaming else join_skewed
-    return join(labelled, terms.withColumnRenamed("month_", "month"), TERMS_KEY).withColumns(
+    return join_skewed(labelled, terms.withColumnRenamed("month_", "month"), TERMS_KEY).withColumns(
         {"billable_units": billed_count(rules), "platform_share": platform_share(rules)}
     )
 

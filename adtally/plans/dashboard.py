@@ -90,4 +90,4 @@ def revenue_filtered_view(
     first_day = last_day and last_day - timedelta(days - 1)
     if filters is None:
         filters = {"format": rules.shared_formats, "channel": [DIRECT_CHANNEL]}
-    return answer_request(revenue, grain, by, first_day, last_day, filters)
+    return answer_request(revenue.where(F.col("date").isNotNull()), grain, by, first_day, last_day, filters)

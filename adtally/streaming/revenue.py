@@ -1,18 +1,22 @@
-"""Invoiced and accrued money, kept current from streams by Spark's stateful aggregation."""
+"""Invoiced and accrued money, kept current from streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.dates import date_literal, month_of, parse_date
+from adtally.functions.labels import channel, platform_share
 from adtally.functions.measures import sums
 from adtally.marts.revenue import RevenueMart
 from adtally.operators import billing, rates
+from adtally.operators.allocation import with_distinct_terms
+from adtally.operators.billing import billed_count
+from adtally.operators.dimensions import PLACEMENT, with_model
 from adtally.operators.joins import join_lookup
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.sinks import result_folder, start_stream, upsert
+from adtally.streaming.sinks import add_up, result_folder, start_stream, upsert
 
 
 def keep_invoice_totals(payments: DataFrame, target: str, *, interval: str | None = None) -> StreamingQuery:
@@ -48,10 +52,25 @@ def keep_revenue_accrual(
     inputs = open_inputs(spark, source)
     frozen = freeze_rates(spark, inputs, target, rules=rules)
     cutoff = date_literal(parse_date(frozen.notes()["forecast_cutoff"]))
-    labelled = billing.with_billing_labels(delivery.where(F.col("date") > cutoff), inputs.formats, rules)
-    billed = billing.with_billable_units(labelled, inputs.terms.where(F.col("month_") >= month_of(cutoff)), rules)
-    rated = join_lookup(billing.with_dashboard_labels(billed, inputs.models, rules), frozen.read(), ["format"])
+    open_terms = inputs.terms.where(F.col("month_") >= month_of(cutoff))
+    last_rates = frozen.read()
     key = ("date", "format", "channel")
-    accrued = rates.with_forecast(rated, cutoff, rules).groupBy(*key).agg(*sums("billable_units", *rates.FORECASTS))
     table = VersionedTable(spark, result_folder(target), month_of("date"))
-    return start_stream(accrued, target, lambda changed, batch: upsert(table, changed, batch, key), interval)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        labelled = billing.with_billing_labels(rows, inputs.formats, rules)
+        # Summing first leaves no campaign large enough to unbalance the join with the terms.
+        campaigns = (
+            with_model(labelled, inputs.models)
+            .withColumn("channel", channel(rules))
+            .groupBy(*key, *billing.TERMS_KEY, "is_paid")
+            .agg(*sums("impressions", "complete_views"))
+        )
+        billed = with_distinct_terms(campaigns, open_terms).withColumns(
+            {"billable_units": F.col("term_rows") * billed_count(rules), "platform_share": platform_share(rules)}
+        )
+        priced = rates.with_forecast(join_lookup(billed, last_rates, ["format"]), cutoff, rules)
+        add_up(table, priced.groupBy(*key).agg(*sums("billable_units", *rates.FORECASTS)), batch, key)
+
+    priced_by = ("date", *PLACEMENT, "eid2", "flight_id", "income_source", "impressions", "complete_views")
+    return start_stream(delivery.where(F.col("date") > cutoff).select(*priced_by), target, store, interval)

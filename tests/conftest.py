@@ -21,10 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests run many short queries, so quick compilation matters more than quick code.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "2000",

@@ -113,6 +113,12 @@ def test_a_versioned_table_adds_replaces_and_empties_partitions(spark, tmp_path)
     assert table.notes() == {"batch": 7}
 
 
+def test_a_versioned_table_refuses_another_partitioning(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), F.col("key")).add(keyed(spark, (1, "a")))
+    with pytest.raises(ValueError, match="partitioned by key"):
+        VersionedTable(spark, str(tmp_path), F.col("key") % 2).add(keyed(spark, (3, "b")))
+
+
 def test_a_failed_update_leaves_the_version_before_it(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), F.col("key"), clustered=False)
     table.overwrite(keyed(spark, (1, "a")))
