@@ -125,7 +125,7 @@ class RevenueMart:
 
 
 def revenue_mart(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of the revenue mart, computed but not stored."""
+    """Every delivery row with its invoiced, forecast and blended money, computed but not stored."""
     return RevenueMart(spark, source, rules).rows().drop("billing_format")
 
 

@@ -42,7 +42,7 @@ def split_requests(spark: SparkSession, source: Source, *, rules: Rules = DEFAUL
 
 
 def traffic_mart(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of the traffic mart, computed but not stored."""
+    """Daily requests beside impressions and clicks by placement, model and app, computed but not stored."""
     inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
     return assemble_traffic_mart(daily_requests(spark, inputs), daily_delivery(spark, inputs), inputs, rules)
 

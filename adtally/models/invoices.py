@@ -29,6 +29,7 @@ PRICE_LEVELS = {
     "campaign": ("flight_id",),
 }
 
+_MIDDLE_QUANTILES = [0.225 + 0.05 * step for step in range(12)]
 _LIKELIHOOD_FEATURES = ("paid_share", "log_rows", "log_paid_rows", "past_invoicing", "past_format_invoicing")
 
 
@@ -64,11 +65,13 @@ def _hold_out_latest_month(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 def train_price_model(examples: DataFrame, target: str) -> EffectModel:
     """Learn and save effects on the logarithm of ``actual_price``.
 
-    An effect is a median, which invoices off by a factor of ten do not move, shrunk where examples are few.
+    An effect is the mean of the middle 60% of its examples, shrunk where they are few. Unlike a plain mean it
+    ignores invoices that are off by a factor of ten, and unlike a median it does not jump between two tariffs.
     """
     examples_seen = F.count("*")
-    median = F.percentile_approx(F.log("actual_price") - F.col("score"), [0.499, 0.501], 2000)
-    estimate = (median[0] + median[1]) / 2 * examples_seen / (examples_seen + 0.5)
+    middle = F.percentile_approx(F.log("actual_price") - F.col("score"), _MIDDLE_QUANTILES, 2000)
+    trimmed_mean = sum(middle[position] for position in range(len(_MIDDLE_QUANTILES))) / len(_MIDDLE_QUANTILES)
+    estimate = trimmed_mean * examples_seen / (examples_seen + 0.5)
     return EffectModel.fit(examples, PRICE_LEVELS, estimate, target)
 
 

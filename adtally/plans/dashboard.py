@@ -25,7 +25,10 @@ VIEW_MEASURES = ("impressions", "revenue_actual", "revenue_forecast", "revenue_b
 def refresh_dashboard(
     spark: SparkSession, source: Source, target: str | None = None, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Replace ``traffic_mart``, ``revenue_mart`` and ``metrics`` in ``target``, and return the metrics."""
+    """Rebuild both marts from the raw tables, then publish the dashboard's metrics from them.
+
+    The tables ``traffic_mart``, ``revenue_mart`` and ``metrics`` in ``target`` are replaced.
+    """
     inputs = open_inputs(spark, source, SCHEMAS)
     target = target or new_target(spark, "dashboard")
     traffic, revenue = run_together(

@@ -47,7 +47,7 @@ def update_traffic_mart(
 def traffic_mart_incremental(
     spark: SparkSession, source: Source, target: str | None = None, *, new_days: int = 7, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Update the mart and return it, with ``refreshed`` marking the days that the latest update replaced.
+    """Bring a stored traffic mart up to date; ``refreshed`` marks the days that the latest update replaced.
 
     An empty target is first given the history up to ``new_days`` before the latest load date.
     """

@@ -45,7 +45,10 @@ def merge_delivery(batch: DataFrame, target: str, batch_name: str) -> DataFrame:
 def delivery_latest_merge(
     spark: SparkSession, source: Source, target: str | None = None, *, recent_days: int = 30
 ) -> DataFrame:
-    """Start the table from the older history, then merge in what arrived over the last ``recent_days``."""
+    """Set up the table of each delivery row's latest version: first the history, then the last ``recent_days``.
+
+    Later arrivals go in through ``merge_delivery``, each under a name of its own.
+    """
     delivery = open_inputs(spark, source).delivery
     target = target or new_target(spark, "latest-delivery")
     newest = delivery.agg(F.max("load_date")).first()[0]

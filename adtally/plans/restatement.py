@@ -29,7 +29,7 @@ def publish_revenue_mart(
 def revenue_mart_restatement(
     spark: SparkSession, source: Source, target: str | None = None, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Restate the mart in ``target`` and return each campaign's months before and after.
+    """Restate the stored revenue mart after a finance report, and return each campaign's months before and after.
 
     An empty target is first given the mart as it stood without the latest month's finance report.
     """

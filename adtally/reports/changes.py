@@ -43,7 +43,8 @@ def explain_weekly_changes(revenue: DataFrame, segments: int = 3, depth: int = 3
     ``min_share`` of the two weeks' revenue. Each choice is the segment that moved in the direction of the
     change still unexplained and whose growth best sets it apart from the rest, by the variance that a
     regression tree would gain. Its revenue is then set aside, so a week's segments never overlap and
-    their ``change`` can be added up and compared with ``week_change``.
+    their ``change`` can be added up and compared with ``week_change``. The first and the last week of the
+    data are taken as they are, even if they are incomplete.
     """
     cells = _week_on_week(revenue)
     weeks = _compared_weeks(cells, min_share)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the jobs. Results never depend on them."""
+"""Starting a session that suits the jobs, and submitting steps to it side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,6 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These affect speed only; no result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -14,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting where every partition of one side has turned out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task that writes a few months keeps a file open for each, instead of sorting wide rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Streaming state lives on disk, since no key is ever too old to be updated.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

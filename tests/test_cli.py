@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +23,7 @@ def source(tmp_path):
 @pytest.mark.parametrize("job", [*BATCH_JOBS, *STREAMING_JOBS], ids=lambda job: job.__name__)
 def test_every_job_explains_itself(job, capsys):
     assert job.__name__ in build_parser().format_help()
+    assert f"`{job.__name__}`" in (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     with pytest.raises(SystemExit, match="0"):
         main([job.__name__, "--help"])
     assert "--target" in capsys.readouterr().out

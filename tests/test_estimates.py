@@ -25,9 +25,12 @@ def assert_estimates(estimates: dict, exact: dict) -> None:
     assert all(estimates[key] == pytest.approx(exact[key], rel=0.04, abs=1) for key in exact)
 
 
-@pytest.mark.parametrize("tables", ["messy_tables", "sample_tables"])
-def test_campaign_reach(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.fixture(params=["messy_tables", "sample_tables"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_campaign_reach(spark, folder):
     exact = """
         SELECT flight_id, sum(impressions)::BIGINT, count(DISTINCT (app_id, space_id)),
                count(DISTINCT (app_id, space_id, pad_id, block_id, eid2))
@@ -52,26 +55,26 @@ def test_large_reach_does_not_depend_on_repeats_or_partitioning(spark):
     assert_estimates(once, {0: 9, 1: 90, 2: 900, 3: 9000, 4: 50_001})
 
 
-def test_active_apps_come_from_the_stored_sketches_alone(spark, sample_tables, tmp_path):
+def test_active_apps_come_from_the_stored_sketches_alone(spark, folder, tmp_path):
     exact = """
         SELECT grain, date_trunc(grain, date)::DATE, ifnull(adv_format1, 'no data'), count(DISTINCT app_id)
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM requests_report)
         LEFT JOIN adv_format_mapping USING (pad_id, block_id)
         WHERE date IS NOT NULL AND app_id IS NOT NULL AND requests > 0 GROUP BY 1, 2, 3
     """
-    estimates = approx_active_apps(spark, sample_tables, str(tmp_path)).collect()
-    counted = {row[:3]: row[3] for row in sql_rows(sample_tables, exact)}
+    estimates = approx_active_apps(spark, folder, str(tmp_path)).collect()
+    counted = {row[:3]: row[3] for row in sql_rows(folder, exact)}
     assert_estimates({row[:3]: row.active_apps for row in estimates}, counted)
     assert_same_rows(estimate_active_apps(spark.read.parquet(str(tmp_path))), estimates)
 
 
-def test_cpm_percentiles_have_nearly_their_rank(spark, sample_tables):
+def test_cpm_percentiles_have_nearly_their_rank(spark, folder):
     exact = f"""
         SELECT month, format, list(1000 * gross_actual / impressions) FROM ({sql_definition("allocated_rows")})
         WHERE gross_actual IS NOT NULL AND impressions > 0 GROUP BY 1, 2
     """
-    groups = {row[:2]: row[2] for row in sql_rows(sample_tables, exact)}
-    result = approx_cpm_quantiles(spark, sample_tables).collect()
+    groups = {row[:2]: row[2] for row in sql_rows(folder, exact)}
+    result = approx_cpm_quantiles(spark, folder).collect()
     assert_same_rows([row[:3] for row in result], [(*key, percent) for key in groups for percent in (10, 50, 90, 99)])
     for row in result:
         values, noise = groups[row.month, row.format], 1e-9 * abs(row.cpm)

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -112,6 +113,21 @@ def test_the_click_model_beats_the_overall_rate_and_can_be_loaded(spark, sample_
     assert_same_rows(clicks.predict_clicks(saved, result.drop("predicted_ctr")), result)
 
 
+def test_the_click_model_predicts_a_combination_that_it_never_saw(spark, tmp_path):
+    def cell(date, flight, app):
+        rate = 0.01 * (3 if flight is None else 1) * (2 if app == "a" else 1)
+        return date, flight, app, 10**6, int(rate * 10**6)
+
+    seen = [cell(day(1, 1), flight, app) for flight in (1, 2, None) for app in ("a", None)] * 2
+    unusable = [(day(1, 1), 1, "a", 5, 10**6), (day(1, 1), 1, "a", -5, 0), (None, 1, "a", 10**9, 0)]
+    held_out = [cell(day(3, 1), None, "a"), cell(day(3, 1), 9, "new")]
+    columns = "date flight_id app_id impressions clicks"
+    delivery = records(columns, *seen, *unusable, eid2="old") + records(columns, *held_out, eid2="new")
+    result = clicks.click_rate_model(spark, write_tables(tmp_path, {DELIVERY: delivery}))
+    predicted = dict(result.select("app_id", "predicted_ctr").collect())
+    assert predicted == pytest.approx({"a": 0.06, "new": 0.025}, rel=0.01)
+
+
 def test_held_out_clicks_do_not_reach_the_click_model(spark, scaled_spark, messy_tables):
     inputs = Inputs(scaled_spark, messy_tables)
     all_clicked_in_april = F.expr(f"if(date > '2024-04-01' AND {PLAUSIBLE}, impressions, clicks)")
@@ -160,6 +176,34 @@ def test_the_invoicing_model_ranks_invoiced_campaigns_higher_and_can_be_loaded(s
     assert result.join(scored, [*CAMPAIGN_KEY, "probability"]).count() == len(rows)
 
 
+@pytest.fixture(scope="module")
+def planted_deals(tmp_path_factory):
+    """Even campaigns pay twice as much, banners half as much, and every fifth campaign is unpaid."""
+    delivery, payments = [], []
+    for flight, month, (pad, billing_format) in product(range(40), (1, 2, 3, 4), ((1, "RV"), (2, "BN"))):
+        delivery.append((flight, day(month, 5), pad, "Com" if flight % 5 else None, 100))
+        if flight % 5:
+            gross = (200 - 100 * (flight % 2)) // pad * (10 if (flight, month, pad) == (1, 3, 1) else 1)
+            dates = {"period1": day(month, 1), "month_end": day(month, 28)}
+            payments.append(invoice(str(flight), billing_format, gross, 0, **dates))
+    delivery += [(None, day(4, 5), 1, "Com", 7), (1, None, 1, "Com", 7), (1, day(4, 5), 1, "Com", None)]
+    payments += [invoice("n/a", "RV", 10**6, 0), invoice("5", "RV", -50, 0)]
+    rows = records("flight_id date pad_id income_source impressions", *delivery, block_id=1)
+    return write_tables(tmp_path_factory.mktemp("deals"), lookups() | {DELIVERY: rows, PAYMENTS: payments})
+
+
+def test_the_price_model_recovers_planted_prices_despite_a_mistyped_invoice(spark, planted_deals):
+    result = invoices.unit_price_model(spark, planted_deals).collect()
+    assert len(result) == 64
+    assert all(row.predicted_price == pytest.approx(row.actual_price, rel=0.06) for row in result)
+
+
+def test_the_invoicing_model_separates_planted_self_promotion(spark, planted_deals):
+    result = invoices.invoice_likelihood_model(spark, planted_deals).collect()
+    assert len(result) == 80
+    assert all(row.probability == pytest.approx(float(row.invoiced), abs=0.1) for row in result)
+
+
 @pytest.mark.parametrize("model", [invoices.unit_price_model, invoices.invoice_likelihood_model])
 def test_held_out_invoices_do_not_reach_the_models(spark, small_tables, model):
     inputs = Inputs(spark, small_tables)
@@ -191,7 +235,8 @@ def test_the_request_forecast_beats_the_recent_mean(spark, large_tables):
 
 def test_the_request_forecast_continues_trend_and_weekdays_without_seeing_the_days_it_predicts(spark, tmp_path):
     pattern = {day(1, 1) + timedelta(n): (1000 + 5 * n) * (2 if n % 7 > 4 else 1) for n in range(84)}
-    rows = [(date, 1, count if date < day(3, 11) else 1) for date, count in pattern.items()] + [(day(3, 20), 2, 50)]
+    rows = [(date, 1, count if date < day(3, 11) else 1) for date, count in pattern.items()]
+    rows += [(day(3, 20), 2, 50), (None, 1, 10**9), (day(2, 1), 1, None)]
     folder = write_tables(tmp_path, lookups() | {REQUESTS: records("date pad_id requests", *rows, block_id=1)})
     result = request_volume_forecast(spark, folder).collect()
     assert len(result) == 28
@@ -261,9 +306,10 @@ def test_a_format_hidden_from_some_apps_is_recommended_back_to_them(spark, tmp_p
             hidden[f"app {number}"] = (formats[extra], size)
         else:
             delivery.append((f"app {number}", extra, size))
+    unusable = [(None, 0, 0), ("app 0", 3, 0), ("app 1", 1, None), ("app 2", None, 50)]
     rows = {
         FORMATS: records("pad_id adv_format1 adv_format_com", *zip(range(4), formats, formats), block_id=1),
-        DELIVERY: records("app_id pad_id impressions", *delivery, block_id=1, flight_id=1, date=day(1, 5)),
+        DELIVERY: records("app_id pad_id impressions", *delivery, *unusable, block_id=1, flight_id=1, date=day(1, 5)),
         PAYMENTS: [invoice("1", formats[pad], count, count) for _, pad, count in delivery],
     }
     result = app_format_recommendations(spark, write_tables(tmp_path, rows), size=1)
