@@ -2,10 +2,10 @@
 
 All money is linear in the units, so the same formulas price one delivery row or a sum of rows. That
 allows a *ledger*: delivery summed to a few rows per campaign and month, with the invoices attached.
-Campaign totals and rates come from the ledger, so finding them shuffles no raw delivery row, and a
+Campaign totals and rates come from the ledger, so finding them shuffles only sums, and a
 campaign with a third of all rows shrinks to a few rows in every task that scans it.
 
-The ``by`` arguments name further key columns, under which several independent ledgers are kept at once.
+The ``by`` arguments name further key columns, for example to keep one ledger per vintage.
 """
 
 from collections.abc import Sequence
@@ -48,20 +48,26 @@ def summarise_delivery(
     )
 
 
-def with_distinct_terms(summary: DataFrame, terms: DataFrame) -> DataFrame:
-    """Give summed delivery one row per distinct ``measure``, with the ``term_rows`` that state it."""
+def with_distinct_terms(summary: DataFrame, terms: DataFrame, *, skewed: bool = False) -> DataFrame:
+    """Give summed delivery one row per distinct ``measure``, with the ``term_rows`` that state it.
+
+    Pass ``skewed`` if a campaign can still have very many rows, as it does when they are summed by app.
+    """
     distinct = terms.groupBy("flight_id", F.col("month_").alias("month"), "measure").agg(
         F.count("*").alias("term_rows")
     )
-    return join_lookup(summary, distinct, TERMS_KEY).withColumn("term_rows", F.coalesce("term_rows", F.lit(1)))
+    join = join_skewed if skewed else join_lookup
+    return join(summary, distinct, TERMS_KEY).withColumn("term_rows", F.coalesce("term_rows", F.lit(1)))
 
 
-def sum_billed_delivery(labelled: DataFrame, terms: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+def sum_billed_delivery(
+    labelled: DataFrame, terms: DataFrame, rules: Rules, by: Sequence[str] = (), *, skewed: bool = False
+) -> DataFrame:
     """``delivery_rows`` and ``campaign_units`` per campaign key and ``measure``; ``flight_id`` becomes text."""
     summary = labelled.groupBy(*CAMPAIGN_KEY, *by).agg(
         F.count("*").alias("source_rows"), *sums("impressions", "complete_views")
     )
-    return with_distinct_terms(summary, terms).withColumns(
+    return with_distinct_terms(summary, terms, skewed=skewed).withColumns(
         {
             "flight_id": F.col("flight_id").cast("string"),
             "delivery_rows": F.col("term_rows") * F.col("source_rows"),
@@ -71,8 +77,8 @@ def sum_billed_delivery(labelled: DataFrame, terms: DataFrame, rules: Rules, by:
 
 
 def sum_campaign_units(labelled: DataFrame, terms: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
-    """``delivery_rows`` and ``campaign_units`` per campaign key, for work that needs no prices."""
-    billed = sum_billed_delivery(labelled, terms, rules, by)
+    """``delivery_rows`` and ``campaign_units`` per campaign key and ``by``, for work that needs no prices."""
+    billed = sum_billed_delivery(labelled, terms, rules, by, skewed=bool(by))
     return billed.groupBy(*CAMPAIGN_KEY, *by).agg(*sums("delivery_rows", "campaign_units"))
 
 

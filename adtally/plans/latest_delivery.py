@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import date_literal, month_of
-from adtally.operators.joins import join_lookup
+from adtally.operators.joins import fits_broadcast, join_lookup
 from adtally.operators.ranking import top_per_group
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.schemas import DELIVERY, SCHEMAS
@@ -33,15 +33,20 @@ def merge_delivery(batch: DataFrame, target: str, batch_name: str) -> DataFrame:
     table = VersionedTable(batch.sparkSession, target, month_of("date"), clustered=False)
     merged = table.notes().get("batches", [])
     if batch_name not in merged:
-        contested = []
-        if table.exists():
-            ids = batch.select("id").distinct()
-            contested = table.partitions_of(join_lookup(table.read().dropna(subset="id"), ids, ["id"], "left_semi"))
-            batch = table.read(contested).unionByName(batch)
-        table.add(latest_versions(batch), replacing=contested, batches=[*merged, batch_name])
+        ids = batch.select("id").dropna().distinct()
+        contested = table.partitions_of(join_lookup(table.read(schema=batch.schema), ids, ["id"], "left_semi"))
+        table.add(_merged(table.read(contested, batch.schema), batch, ids), contested, batches=[*merged, batch_name])
     return table.read()
 
 
+def _merged(stored: DataFrame, batch: DataFrame, ids: DataFrame) -> DataFrame:
+    """If the batch's ids fit a broadcast, the stored rows that it leaves alone are copied without a shuffle."""
+    if not fits_broadcast(ids):
+        return latest_versions(stored.unionByName(batch))
+    untouched, rivals = (join_lookup(stored, ids, ["id"], how) for how in ("left_anti", "left_semi"))
+    return untouched.unionByName(latest_versions(rivals.unionByName(batch)))
+
+
 def delivery_latest_merge(
     spark: SparkSession, source: Source, target: str | None = None, *, recent_days: int = 30
 ) -> DataFrame:

@@ -105,6 +105,7 @@ def _merge_minor_labels(cells: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def _best_segments(cells: DataFrame, weeks: DataFrame, depth: int) -> DataFrame:
+    """Each week's best segment among the cells not yet taken. A merged, null label cannot define one."""
     # A model belongs to one channel, so fixing both says no more than fixing the model.
     shapes = [
         ["week_start", *shape]
@@ -134,6 +135,7 @@ def _best_segments(cells: DataFrame, weeks: DataFrame, depth: int) -> DataFrame:
 
 
 def _outside(cells: DataFrame, segments: DataFrame) -> DataFrame:
+    """The cells that their week's segment did not take. A week that found no segment is finished."""
     chosen = segments.select("week_start", F.struct(*SEGMENT).alias("chosen"))
     differs = " OR ".join(f"(chosen.{name} IS NOT NULL AND NOT chosen.{name} <=> {name})" for name in SEGMENT)
     return join_lookup(cells, chosen, ["week_start"], "inner").where(differs).drop("chosen")
