@@ -49,6 +49,13 @@ def in_month(day: str, month: date | None) -> Column:
     return F.col(day).between(date_literal(month), F.last_day(date_literal(month)))
 
 
+def loaded_between(after: date | None, through: date | None) -> Column:
+    """A filter on ``load_date`` that excludes the first day and includes the second. ``None`` sets no bound."""
+    loaded = F.col("load_date")
+    late_enough = loaded > date_literal(after) if after else F.lit(True)
+    return late_enough & (loaded <= date_literal(through)) if through else late_enough
+
+
 def on_days(day: str, days: Collection[date | None]) -> Column:
     """A filter on some days that Parquet can push down. ``None`` among them selects the undated rows."""
     literals = ", ".join(f"DATE '{value}'" for value in days if value is not None)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import date_literal, on_days, parse_date
+from adtally.functions.dates import loaded_between, on_days, parse_date
 from adtally.marts.schemas import TRAFFIC_SCHEMA
 from adtally.marts.traffic import TRAFFIC_INPUTS, traffic_mart
 from adtally.operators.joins import union_all
@@ -28,15 +28,11 @@ def update_traffic_mart(
     inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
     journal = _journal(spark, target)
     done = parse_date(journal.last().get("loaded_through"))
-    arrivals = _arrivals(inputs)
-    if done:
-        arrivals = arrivals.where(F.col("load_date") > date_literal(done))
-    if through:
-        arrivals = arrivals.where(F.col("load_date") <= date_literal(through))
+    arrivals = _arrivals(inputs).where(loaded_between(done, through))
     last_arrivals = dict(arrivals.groupBy("date").agg(F.max("load_date")).collect())
     if last_arrivals:
         done = max(last_arrivals.values())
-        needed = on_days("date", last_arrivals) & (F.col("load_date") <= date_literal(done))
+        needed = on_days("date", last_arrivals) & loaded_between(None, done)
         rows = traffic_mart(spark, inputs.restrict(FACTS, needed), rules=rules)
         replace_partitions(cluster_for_writing(rows, "date"), target, "date")
     if last_arrivals or not journal:

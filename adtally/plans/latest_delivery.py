@@ -1,11 +1,12 @@
 """A stored delivery table that holds only the latest version of each row id."""
 
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import date_literal, month_of
+from adtally.functions.dates import loaded_between, month_of, parse_date
 from adtally.operators.joins import fits_broadcast, join_lookup
 from adtally.operators.ranking import top_per_group
 from adtally.sources.inputs import Source, open_inputs
@@ -24,18 +25,20 @@ def latest_versions(delivery: DataFrame) -> DataFrame:
     return latest.drop("place").unionByName(delivery.where(~has_id))
 
 
-def merge_delivery(batch: DataFrame, target: str, batch_name: str) -> DataFrame:
+def merge_delivery(batch: DataFrame, target: str, batch_name: str, **notes: Any) -> DataFrame:
     """Update the known ids of the table in ``target``, insert the new ones, and return the table.
 
     Only the months that hold one of the batch's ids are rewritten, and only two columns of the others are
     read. A batch whose name is on record is skipped, since its rows without an id would be doubled.
+    Any ``notes`` are committed together with the batch.
     """
     table = VersionedTable(batch.sparkSession, target, month_of("date"), clustered=False)
     merged = table.notes().get("batches", [])
     if batch_name not in merged:
         ids = batch.select("id").dropna().distinct()
         contested = table.partitions_of(join_lookup(table.read(schema=batch.schema), ids, ["id"], "left_semi"))
-        table.add(_merged(table.read(contested, batch.schema), batch, ids), contested, batches=[*merged, batch_name])
+        record = {**table.notes(), **notes, "batches": [*merged, batch_name]}
+        table.add(_merged(table.read(contested, batch.schema), batch, ids), replacing=contested, **record)
     return table.read()
 
 
@@ -50,13 +53,18 @@ def _merged(stored: DataFrame, batch: DataFrame, ids: DataFrame) -> DataFrame:
 def delivery_latest_merge(
     spark: SparkSession, source: Source, target: str | None = None, *, recent_days: int = 30
 ) -> DataFrame:
-    """Set up the table of each delivery row's latest version: first the history, then the last ``recent_days``.
+    """Merge the delivery loaded since the last run into a table that keeps only each row's latest version.
 
-    Later arrivals go in through ``merge_delivery``, each under a name of its own.
+    An empty target is first given the history up to ``recent_days`` before the latest load date.
     """
     delivery = open_inputs(spark, source).delivery
     target = target or new_target(spark, "latest-delivery")
+    table = VersionedTable(spark, target)
+    done = parse_date(table.notes().get("loaded_through"))
     newest = delivery.agg(F.max("load_date")).first()[0]
-    is_recent = F.col("load_date") > date_literal(newest and newest - timedelta(recent_days))
-    merge_delivery(delivery.where(~is_recent), target, "history")
-    return merge_delivery(delivery.where(is_recent), target, "recent")
+    if newest and not done:
+        done = newest - timedelta(recent_days)
+        merge_delivery(delivery.where(loaded_between(None, done)), target, f"through {done}", loaded_through=done)
+    if newest and newest > done:
+        merge_delivery(delivery.where(loaded_between(done, newest)), target, f"through {newest}", loaded_through=newest)
+    return table.read(schema=delivery.schema)
