@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from adtally.session import run_together
 from adtally.sources import schemas
 from adtally.sources.tables import catalog_name
+from adtally.sources.workspace import materialize
 
 
 class Inputs:
@@ -84,7 +85,9 @@ class Inputs:
         if self._location is None:
             raise LookupError(f"{name} is needed, but neither a DataFrame nor a location was given for it")
         if database := catalog_name(self._location):
-            return _conform(name, self.spark.table(f"{database}.{name}"))
+            table = _conform(name, self.spark.table(f"{database}.{name}"))
+            # A catalog may not know a table's size, and a lookup of unknown size would never be broadcast.
+            return materialize(table) if name in (schemas.MODELS, schemas.FORMATS, schemas.AUDIENCE) else table
         path = f"{self._location.rstrip('/')}/{name}.parquet"
         # A declared schema alone would read a missing column as nulls.
         schemas.check_schema(name, self.spark.read.parquet(path).schema, schemas.SCHEMAS[name])

@@ -15,7 +15,7 @@ from adtally.functions.measures import sums
 from adtally.marts.revenue import RevenueMart, campaign_invoices
 from adtally.operators.rates import FORECASTS
 from adtally.sources.files import Journal
-from adtally.sources.schemas import DELIVERY, PAYMENTS, REQUESTS
+from adtally.sources.schemas import DELIVERY, PAYMENTS, REQUESTS, SchemaError
 from adtally.sources.versioned import VersionedTable
 from adtally.streaming import read_result, read_stream
 from adtally.streaming.campaigns import keep_campaign_runs, keep_sliding_click_rate
@@ -175,6 +175,12 @@ def test_a_late_row_joins_two_runs_while_the_job_keeps_running(spark, tmp_path):
         query.stop()
 
 
+def test_a_stream_refuses_files_of_another_table(spark, tmp_path):
+    pq.write_table(arrow_table(REQUESTS, []), tmp_path / "requests.parquet")
+    with pytest.raises(SchemaError, match="impressions_report.clicks is missing"):
+        read_stream(spark, str(tmp_path), DELIVERY)
+
+
 def test_a_table_refuses_batches_from_other_saved_progress(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), F.col("id"))
     append(table, spark.range(1), batch=5)
