@@ -4,7 +4,8 @@ Delivery comes up to two months late and invoices later still, so no job sets a
 row. Results depend neither on the order of arrival, nor on the size of the batches, nor on restarts.
 
 Each job takes a streaming DataFrame, such as one from ``read_stream``, and a ``target`` folder, and returns
-the running query. ``read_result`` gives the table so far.
+the running query. ``read_result`` gives the table so far. Lookups at a ``source`` location are opened anew
+for every batch, so a job that runs for days sees each day's audience and each new campaign's terms.
 """
 
 from adtally.streaming.sinks import read_result

@@ -15,6 +15,7 @@ from adtally.operators.dimensions import PLACEMENT, with_model
 from adtally.operators.joins import join_lookup
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
+from adtally.sources.schemas import FORMATS, MODELS, TERMS
 from adtally.sources.versioned import VersionedTable
 from adtally.streaming.sinks import add_up, result_folder, start_stream, upsert
 
@@ -49,15 +50,15 @@ def keep_revenue_accrual(
     restart cannot price two parts of one total differently. Use a new target after each finance report.
     """
     spark = delivery.sparkSession
-    inputs = open_inputs(spark, source)
-    frozen = freeze_rates(spark, inputs, target, rules=rules)
+    frozen = freeze_rates(spark, source, target, rules=rules)
     cutoff = date_literal(parse_date(frozen.notes()["forecast_cutoff"]))
-    open_terms = inputs.terms.where(F.col("month_") >= month_of(cutoff))
     last_rates = frozen.read()
     key = ("date", "format", "channel")
     table = VersionedTable(spark, result_folder(target), month_of("date"))
 
     def store(rows: DataFrame, batch: int) -> None:
+        inputs = open_inputs(spark, source, [MODELS, FORMATS, TERMS])
+        open_terms = inputs.terms.where(F.col("month_") >= month_of(cutoff))
         labelled = billing.with_billing_labels(rows, inputs.formats, rules)
         # Summing first leaves no campaign large enough to unbalance the join with the terms.
         campaigns = (

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from adtally.functions.measures import sums
 from adtally.marts.revenue import RevenueMart, campaign_invoices
 from adtally.operators.rates import FORECASTS
 from adtally.sources.files import Journal
-from adtally.sources.schemas import DELIVERY, PAYMENTS, REQUESTS, SchemaError
+from adtally.sources.schemas import AUDIENCE, DELIVERY, PAYMENTS, REQUESTS, SchemaError
 from adtally.sources.versioned import VersionedTable
 from adtally.streaming import read_result, read_stream
 from adtally.streaming.campaigns import keep_campaign_runs, keep_sliding_click_rate
@@ -39,12 +40,22 @@ class Feed:
 
     def land(self, table: str, rows) -> None:
         folder = self.folder / table
-        pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        # A running job must never see a half-written file.
+        pq.write_table(arrow_table(table, rows), folder / "_draft")
+        (folder / "_draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def start(self):
         streams = [read_stream(self.spark, str(self.folder / table), table) for table in self.tables]
         return self.job(*streams, target=self.target, **self.options)
 
+    @contextmanager
+    def running(self):
+        query = self.start()
+        try:
+            yield query
+        finally:
+            query.stop()
+
     def catch_up(self):
         self.start().awaitTermination()
         return read_result(self.spark, self.target)
@@ -96,6 +107,20 @@ def test_a_row_with_one_side_missing_is_replaced_and_split_on_its_complete_sum(s
     assert_same_rows(feed.catch_up().select(*columns), [("Model X", 5, 600), ("Model X02", 5, None)])
 
 
+def test_a_running_job_sees_audience_that_arrives_after_its_start(spark, tmp_path):
+    rows = traffic_example()
+    source = write_tables(tmp_path / "in", rows | {AUDIENCE: rows[AUDIENCE][:2]})
+    feed = Feed(spark, tmp_path, keep_traffic_mart, [REQUESTS, DELIVERY], source=source, interval="0 seconds")
+    with feed.running() as query:
+        feed.land(REQUESTS, [rows[REQUESTS][1]])
+        query.processAllAvailable()
+        write_tables(tmp_path / "in", rows)
+        feed.land(REQUESTS, [rows[REQUESTS][1] | {"date": day(1, 2)}])
+        query.processAllAvailable()
+    hidden = read_result(spark, feed.target).where("model = 'Model X02'")
+    assert_same_rows(hidden.select("date", "requests"), [(day(1, 1), 100), (day(1, 2), 200)])
+
+
 def test_distinct_delivery(spark, replay, messy_tables):
     result = replay(keep_distinct_delivery, [DELIVERY], grain="month")
     assert_same_rows(result, Inputs(spark, messy_tables).delivery.drop("load_date").distinct())
@@ -165,14 +190,11 @@ def test_a_late_row_joins_two_runs_while_the_job_keeps_running(spark, tmp_path):
         ([day(1, 29), day(2, 2)], [(day(1, 29), day(1, 29), 1), (day(2, 2), day(2, 2), 1)]),
         ([day(1, 31)], [(day(1, 29), day(2, 2), 3)]),
     ]
-    query = feed.start()
-    try:
+    with feed.running() as query:
         for days, expected in steps:
             feed.land(DELIVERY, records("date", *zip(days), flight_id=1, impressions=5))
             query.processAllAvailable()
             assert_same_rows(read_result(spark, feed.target).select("run_start", "run_end", "row_count"), expected)
-    finally:
-        query.stop()
 
 
 def test_a_stream_refuses_files_of_another_table(spark, tmp_path):
