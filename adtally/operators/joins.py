@@ -3,15 +3,21 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from adtally.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.adtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
+# In memory, a broadcast table may take this many times the limit on its files.
+DECODED_PER_FILE_BYTE = 4
+_ROW_BYTES = 32
+
 ROWS_PER_SLICE_SETTING = "spark.adtally.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 1_000_000
 
@@ -19,15 +25,26 @@ DEFAULT_ROWS_PER_SLICE = 1_000_000
 # than a ten-thousandth of the rows, and is joined whole or split by adaptive execution.
 SALTED_KEYS = 10_000
 
+_verdicts: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the broadcast limit, judged by the bytes of the files behind it.
+    """Whether ``frame`` is within the broadcast limit, both by the bytes of its files and once decoded.
 
     Spark credits neither filters nor grouping with removing rows, so a table derived from large files
-    does not fit until it has been stored; see ``measured``.
+    does not fit until it has been stored; see ``measured``. Small files can still hold a great many
+    repetitive rows, so those that pass are read, in one task that stops as soon as they are too many.
     """
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    if int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit:
+        return False
+    known = _verdicts.setdefault(frame, {})
+    if limit not in known:
+        room = limit * DECODED_PER_FILE_BYTE
+        values = (_decoded_bytes(_quoted(field.name), field.dataType) for field in frame.schema)
+        head = frame.coalesce(1).limit(min(room // _ROW_BYTES + 1, 2**31 - 1))
+        known[limit] = (head.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(values)})").collect()[0][0] or 0) <= room
+    return known[limit]
 
 
 def measured(frame: DataFrame) -> DataFrame:
@@ -101,3 +118,23 @@ def _hot_keys(counts: DataFrame, on: Sequence[str]) -> DataFrame:
         .orderBy(F.desc("_slices"), *on)
         .limit(SALTED_KEYS)
     )
+
+
+def _decoded_bytes(value: str, kind: DataType) -> str:
+    """SQL for about the memory that one value takes in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"(8L + coalesce(octet_length({value}), 0))"
+    if isinstance(kind, StructType):
+        fields = (_decoded_bytes(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+        return f"({' + '.join(['16L', *fields])})"
+    if isinstance(kind, ArrayType):
+        element = _decoded_bytes("element", kind.elementType)
+        return f"(24L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0))"
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _decoded_bytes(f"map_entries({value})", ArrayType(entry))
+    return "8L"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
