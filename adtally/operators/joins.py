@@ -3,12 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from adtally.operators.sizes import decodes_within, planned_bytes
 from adtally.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.adtally.broadcastBytes"
@@ -16,7 +15,6 @@ DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 # In memory, a broadcast table may take this many times the limit on its files.
 DECODED_PER_FILE_BYTE = 4
-_ROW_BYTES = 32
 
 ROWS_PER_SLICE_SETTING = "spark.adtally.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 1_000_000
@@ -25,26 +23,15 @@ DEFAULT_ROWS_PER_SLICE = 1_000_000
 # than a ten-thousandth of the rows, and is joined whole or split by adaptive execution.
 SALTED_KEYS = 10_000
 
-_verdicts: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
-
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within the broadcast limit, both by the bytes of its files and once decoded.
 
     Spark credits neither filters nor grouping with removing rows, so a table derived from large files
-    does not fit until it has been stored; see ``measured``. Small files can still hold a great many
-    repetitive rows, so those that pass are read, in one task that stops as soon as they are too many.
+    does not fit until it has been stored; see ``measured``.
     """
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit:
-        return False
-    known = _verdicts.setdefault(frame, {})
-    if limit not in known:
-        room = limit * DECODED_PER_FILE_BYTE
-        values = (_decoded_bytes(_quoted(field.name), field.dataType) for field in frame.schema)
-        head = frame.coalesce(1).limit(min(room // _ROW_BYTES + 1, 2**31 - 1))
-        known[limit] = (head.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(values)})").collect()[0][0] or 0) <= room
-    return known[limit]
+    return planned_bytes(frame) <= limit and decodes_within(frame, limit * DECODED_PER_FILE_BYTE)
 
 
 def measured(frame: DataFrame) -> DataFrame:
@@ -57,13 +44,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spare_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``frame`` has."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
     """Join on columns of the same name, keeping the left side's. With ``match_nulls``, null equals null."""
     if not match_nulls:
         return left.join(right, list(on), how)
-    twins = {key: f"_other_{key}" for key in on}
+    twins = {key: spare_name(left, f"_other_{key}") for key in on}
     condition = reduce(and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
@@ -96,17 +91,13 @@ def join_skewed(
     if fits_broadcast(side):
         return join_on(rows, F.broadcast(side), on, how, match_nulls=match_nulls)
     counts = rows.withColumn("row_count", F.lit(1)) if key_counts is None else key_counts
-    hot = F.broadcast(_hot_keys(counts, on))
-    slices = F.coalesce("_slices", F.lit(1))
+    salt, size = spare_name(rows, "_salt"), spare_name(rows, "_slices")
+    hot = F.broadcast(_hot_keys(counts, on).withColumnRenamed("_slices", size))
+    slices = F.coalesce(size, F.lit(1))
     # The input partition makes a salt that a retried task repeats and that also separates equal rows.
-    salted = join_on(rows, hot, on, match_nulls=True).withColumn("_salt", F.spark_partition_id() % slices)
-    repeated = join_on(side, hot, on, match_nulls=True).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    joined = join_on(
-        salted.drop("_slices"), repeated.drop("_slices"), [*on, "_salt"], how, match_nulls=match_nulls
-    )
-    return joined.drop("_salt")
+    salted = join_on(rows, hot, on, match_nulls=True).withColumn(salt, F.spark_partition_id() % slices)
+    repeated = join_on(side, hot, on, match_nulls=True).withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_on(salted.drop(size), repeated.drop(size), [*on, salt], how, match_nulls=match_nulls).drop(salt)
 
 
 def _hot_keys(counts: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -118,23 +109,3 @@ def _hot_keys(counts: DataFrame, on: Sequence[str]) -> DataFrame:
         .orderBy(F.desc("_slices"), *on)
         .limit(SALTED_KEYS)
     )
-
-
-def _decoded_bytes(value: str, kind: DataType) -> str:
-    """SQL for about the memory that one value takes in a row."""
-    if isinstance(kind, (StringType, BinaryType)):
-        return f"(8L + coalesce(octet_length({value}), 0))"
-    if isinstance(kind, StructType):
-        fields = (_decoded_bytes(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
-        return f"({' + '.join(['16L', *fields])})"
-    if isinstance(kind, ArrayType):
-        element = _decoded_bytes("element", kind.elementType)
-        return f"(24L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0))"
-    if isinstance(kind, MapType):
-        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        return _decoded_bytes(f"map_entries({value})", ArrayType(entry))
-    return "8L"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
