@@ -18,8 +18,9 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.rows import in_small_batches, spare_name
+from adtally.llm.rows import in_small_batches
 from adtally.llm.text import whole_text
+from adtally.operators.joins import spare_name
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 

@@ -16,9 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.rows import spare_name
 from adtally.llm.text import BLANK, whole_text
-from adtally.operators.joins import join_skewed
+from adtally.operators.joins import join_skewed, spare_name
 from adtally.sources.workspace import materialize
 
 

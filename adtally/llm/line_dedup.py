@@ -8,9 +8,8 @@ a host count as one site.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.rows import spare_name
 from adtally.llm.text import whole_text
-from adtally.operators.joins import join_skewed
+from adtally.operators.joins import join_skewed, spare_name
 from adtally.sources.workspace import materialize
 
 # When a large host is cut into slices for a join, a page weighs as much as this many narrow rows.

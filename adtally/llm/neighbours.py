@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +35,11 @@ _HITS = "query_id long, vec_id long, score double, leaf int"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A tree, and all usable vectors stored in tiles under its leaves."""
+    """A tree, all usable vectors stored in tiles under its leaves, and the number of vectors in each leaf."""
 
     tree: KMeansTree
     tiles: DataFrame
+    leaf_sizes: dict[int, int]
 
     @staticmethod
     def build(vectors: DataFrame, branching: int = 16, sample_rows: int = 50_000) -> VectorIndex:
@@ -55,22 +55,23 @@ class VectorIndex:
 
         leaf = F.arrow_udf(lambda batch: pa.array(tree.leaves_of(_matrix(batch))), "int")("embedding")
         placed = materialize(usable.select(leaf.alias("cell"), F.struct("vec_id", "embedding").alias("member")))
-        return VectorIndex(tree, into_tiles(placed, _TILE_SIZE))
+        tiles = into_tiles(placed, _TILE_SIZE)
+        return VectorIndex(tree, tiles, dict(tiles.groupBy("cell").agg(F.sum(F.size("members.vec_id"))).collect()))
 
     def search(self, queries: DataFrame, k: int = 10, recall: float = 0.97, sample_queries: int = 500) -> DataFrame:
-        """The ``k`` nearest vectors found for each query, never one of its own id.
+        """The ``k`` nearest vectors found for each query, or all if there are fewer; never one of its own id.
 
         Returns ``query_id``, ``rank`` from 1 with ties to the smaller id, ``vec_id`` and the exact distance
         as ``score``. ``leaf_visits`` is the calibrated effort, and ``measured_recall`` what it achieved
         against brute force on at most ``sample_queries`` of the queries, which is ``recall`` or more.
         """
-        tree = self.tree
+        tree, leaf_sizes = self.tree, self.leaf_sizes
         usable = _usable(queries).where(F.size("embedding") == tree.centres.shape[1])
         asked = materialize(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
         visits, measured = self._calibrate(bounded_sample(asked, sample_queries), k, recall)
 
         def route(batch: pa.Array) -> pa.Array:
-            routes = [list(islice(tree.best_bins(query), visits)) for query in _matrix(batch)]
+            routes = [list(_visit(tree.best_bins(query), leaf_sizes, visits, k)) for query in _matrix(batch)]
             return pa.array(routes, pa.list_(pa.int32()))
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,6 +124,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return in_small_batches(vectors).select(F.col("vec_id").cast("long"), "embedding").where(usable)
 
 
+def _visit(leaves: Iterable[int], leaf_sizes: dict[int, int], visits: int, k: int) -> Iterator[int]:
+    """The first ``visits`` leaves, and further ones until they hold ``k`` vectors besides the query's own."""
+    seen = 0
+    for turn, leaf in enumerate(leaves, 1):
+        yield leaf
+        seen += leaf_sizes.get(leaf, 0)
+        if turn >= visits and seen > k:
+            return
+
+
 def _nearest(hits: DataFrame, k: int) -> DataFrame:
     return top_per_group(hits, ["query_id"], ["score", "vec_id"], k)
 

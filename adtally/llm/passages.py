@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.compact_windows import band_intervals, locate, shingle_hashes, similar_stretches, stretch_sums
-from adtally.llm.rows import in_small_batches, spare_name
+from adtally.llm.rows import in_small_batches
 from adtally.llm.text import BLANK, WORD, matches, splice, text_bytes
-from adtally.operators.joins import join_lookup, join_skewed
+from adtally.operators.joins import join_lookup, join_skewed, spare_name
 from adtally.sources.workspace import materialize
 
 # A section holds the stretches that start at this many consecutive words.

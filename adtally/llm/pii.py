@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.pii_kinds import CANDIDATE, KINDS, TELLTALE, Kind
-from adtally.llm.rows import spare_name
 from adtally.llm.text import bind, matches, splice, whole_text
-from adtally.operators.joins import join_lookup, join_skewed
+from adtally.operators.joins import join_lookup, join_skewed, spare_name
 from adtally.sources.workspace import materialize
 
 _CONTEXT_CHARACTERS = 48

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.rows import bounded_sample, in_small_batches, spare_name
+from adtally.llm.rows import bounded_sample, in_small_batches
 from adtally.llm.text import text_bytes
+from adtally.operators.joins import spare_name
 from adtally.sources.workspace import materialize
 
 # The classes of bytes whose shares of a text are features.
@@ -61,20 +62,17 @@ class QualityModel:
         return F.coalesce(1 / (1 + F.exp(-margin)), F.lit(0.0))
 
 
-def with_features(docs: DataFrame, name: str = "features") -> DataFrame:
-    """Add the ``FEATURES`` of each whole text as an array; null for a text without words."""
-    describe = F.arrow_udf(
-        lambda texts: pa.array(map(_describe, texts.to_pylist()), pa.list_(pa.float32())), "array<float>"
-    )
-    return in_small_batches(docs).withColumn(name, describe(text_bytes()))
+def describe(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash`` and ``features``: an array of ``FEATURES``, null without words."""
+    return in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), _features().alias("features"))
 
 
 def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_examples: int = 20_000) -> QualityModel:
-    """Learn from two tables with ``features``.
+    """Learn from two tables made by ``describe``.
 
     The weights are fitted on at most ``max_examples`` rows of each. The class prior is estimated from all rows.
     """
-    tables = [materialize(rows.select("features").dropna().distinct()) for rows in (trusted, unlabelled)]
+    tables = [materialize(rows.select("text_hash", "features").dropna().distinct()) for rows in (trusted, unlabelled)]
     good, mixed = (_matrix(bounded_sample(table, max_examples)) for table in tables)
     if not len(good) or not len(mixed):
         return QualityModel()
@@ -88,10 +86,18 @@ def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_examples: i
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """The documents that score at least ``threshold``, with all their columns. Nothing is shuffled."""
     features = spare_name(docs, "features")
-    return with_features(docs, features).where(model.score(F.col(features)) >= threshold).drop(features)
+    described = in_small_batches(docs).withColumn(features, _features())
+    return described.where(model.score(F.col(features)) >= threshold).drop(features)
 
 
-def _describe(text: bytes) -> list[float] | None:
+def _features() -> Column:
+    def measure_all(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_measure, texts.to_pylist()), pa.list_(pa.float32()))
+
+    return F.arrow_udf(measure_all, "array<float>")(text_bytes())
+
+
+def _measure(text: bytes) -> list[float] | None:
     words = text.lower().split()
     if not words:
         return None

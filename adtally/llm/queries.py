@@ -12,7 +12,7 @@ from adtally.llm.neighbours import VectorIndex
 from adtally.llm.passages import remove_repeated_passages
 from adtally.llm.pii import find_personal_data
 from adtally.llm.pii_kinds import KINDS
-from adtally.llm.quality import QualityModel, fit_quality_model, with_features
+from adtally.llm.quality import QualityModel, describe, fit_quality_model
 from adtally.llm.simhash import find_near_duplicates
 from adtally.llm.token_counts import length_histogram
 from adtally.operators.joins import join_lookup
@@ -112,7 +112,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Qualit
 
     Labels of the held-out fifth are not used, and neither are those of quality 0 or null.
     """
-    described = materialize(with_features(docs).select("doc_id", "features"))
+    described = materialize(describe(docs))
     trusted_ids = labels.where((F.col("quality") == 1) & ~_held_out()).select("doc_id")
     return described, fit_quality_model(join_lookup(described, trusted_ids, ["doc_id"], "left_semi"), described)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from adtally.operators.joins import join_lookup
+from adtally.operators.joins import join_lookup, spare_name
 from adtally.sources.workspace import materialize
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -22,14 +22,6 @@ def in_small_batches(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def spare_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that no column of ``frame`` has."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def row_key(docs: DataFrame) -> Column:
     """Tells documents apart even if ids are null or repeat. Rows equal in id and all strings share a key."""
     strings = (field.name.replace("`", "``") for field in docs.schema if isinstance(field.dataType, StringType))
