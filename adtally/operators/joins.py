@@ -90,6 +90,19 @@ def join_skewed(
     """
     if fits_broadcast(side):
         return join_on(rows, F.broadcast(side), on, how, match_nulls=match_nulls)
+    return join_salted(rows, side, on, how, match_nulls=match_nulls, key_counts=key_counts)
+
+
+def join_salted(
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffled form of ``join_skewed``, for a side that is always a sizeable share of ``rows``."""
     counts = rows.withColumn("row_count", F.lit(1)) if key_counts is None else key_counts
     salt, size = spare_name(rows, "_salt"), spare_name(rows, "_slices")
     hot = F.broadcast(_hot_keys(counts, on).withColumnRenamed("_slices", size))
