@@ -32,7 +32,8 @@ WITH shown AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM (
         SELECT page_id, host, unnest(parts) AS line, generate_subscripts(parts, 1) AS place, host_pages
-        FROM (SELECT *, string_split(text, chr(10)) AS parts, count(*) OVER (PARTITION BY host) AS host_pages FROM shown)
+        FROM (SELECT *, string_split(text, chr(10)) AS parts, count(*) OVER (PARTITION BY host) AS host_pages
+              FROM shown)
     )
 ), judged AS (
     SELECT *, count(DISTINCT page_id) OVER (PARTITION BY host, content) AS line_pages,

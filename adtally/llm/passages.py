@@ -76,6 +76,10 @@ class PassageSearch:
         """Shingles per stretch."""
         return self.passage_words - self.shingle_words + 1
 
+    def sections(self, words: list[bytes]) -> range:
+        """The numbers of a text's sections; none if it is shorter than a passage."""
+        return range((len(words) - self.passage_words) // SECTION_STARTS + 1)
+
     def section(self, words: list[bytes], number: int) -> list[bytes]:
         """The words of one section, which runs into the next as far as its last stretch does."""
         return words[number * SECTION_STARTS : (number + 1) * SECTION_STARTS + self.passage_words - 1]
@@ -122,7 +126,7 @@ def _sign(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = text.lower().split()
-                for number in range((len(words) - search.passage_words) // SECTION_STARTS + 1):
+                for number in search.sections(words):
                     yield doc_id, number, search.section(words, number)
 
     sections = cut()
@@ -164,10 +168,12 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
             sections = []
             for text, numbers in zip(batch["text"].to_pylist(), batch["sections"].to_pylist()):
                 words = text.lower().split()
-                sections += [b" ".join(search.section(words, number)) for number in numbers]
+                # A shorter text with the same id may lack the section.
+                present = search.sections(words)
+                sections += [b" ".join(search.section(words, n)) if n in present else None for n in numbers]
             owners = batch.select(["doc_id", "text_hash"]).take(batch["sections"].value_parent_indices())
             numbered = owners.append_column("section", batch["sections"].flatten())
-            yield numbered.append_column("words", pa.array(sections, pa.binary()))
+            yield numbered.append_column("words", pa.array(sections, pa.binary())).drop_null()
 
     place = F.struct("doc_id", "section")
     needed = candidates.select(F.inline(F.array(place, "source"))).groupBy("doc_id")

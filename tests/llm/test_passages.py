@@ -62,7 +62,8 @@ def test_planted_passages_and_near_copies_are_found_and_nothing_else(spark):
         return " ".join(word if n % every == every // 2 else old for n, old in enumerate(long.split()))
 
     texts = [among(hot) for _ in range(100)] + [among(part) for part in (short, short.upper(), decoy, decoy)]
-    texts += [long, edited(48, "changed"), edited(48, ""), edited(9, "rewritten"), prose(generator, 200_000) + " " + hot]
+    texts += [long, edited(48, "changed"), edited(48, ""), edited(9, "rewritten")]
+    texts.append(f"{prose(generator, 200_000)} {hot}")
     rows = list(enumerate(texts))
     passages = find_repeated_passages(documents(spark, rows)).collect()
     found, sources = defaultdict(set), defaultdict(set)
@@ -82,9 +83,10 @@ def test_later_occurrences_are_cut_from_odd_rows(spark):
     rows = [(1, passage), (2, f" \t😀 {passage}\n\nmiddle\n{passage} end "), (3, passage), (3, passage), (3, "short")]
     unchanged = [(None, passage), (4, None), (5, ""), (6, loop), (6, loop)]
     result = remove_repeated_passages(documents(spark, [*rows, *unchanged, (7, loop)]))
-    cleaned = [(r["doc_id"], r["text"], r["removed_words"]) for r in carried_rows(result, ["removed_words", "passages"])]
-    expected = [(1, passage, 0), (2, " \t😀 middle\nend ", 100), (3, "", 50), (3, "", 50), (3, "short", 0), (7, "", 3000)]
-    assert_same_rows(cleaned, [*expected, *((*row, 0) for row in unchanged)])
+    carried = carried_rows(result, ["removed_words", "passages"])
+    cleaned = [(row["doc_id"], row["text"], row["removed_words"]) for row in carried]
+    expected = [(1, passage, 0), (2, " \t😀 middle\nend ", 100), (3, "", 50), (3, "", 50), (3, "short", 0)]
+    assert_same_rows(cleaned, [*expected, (7, "", 3000), *((*row, 0) for row in unchanged)])
 
 
 def test_settings_without_sense_are_refused():
