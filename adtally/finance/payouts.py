@@ -14,7 +14,7 @@ from adtally.operators.joins import join_lookup, join_skewed, measured
 from adtally.operators.ranking import with_positions
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
-from adtally.sources.tables import read_table, replace_partitions
+from adtally.sources.tables import write_table
 from adtally.sources.workspace import materialize, new_target
 
 
@@ -23,7 +23,7 @@ def developer_statements(
 ) -> DataFrame:
     """Write each app's monthly payout: settled by invoices, still pending, and settled to date.
 
-    Every month has its own folder in ``target``, which a rerun replaces.
+    Every month has its own folder in ``target``, which a rerun replaces, or empties if the month has no rows left.
     """
     key = ("month", "app_id", "space_id")
     shared = F.col("date").isNotNull() & (platform_share(rules) < 1)
@@ -38,9 +38,7 @@ def developer_statements(
         )
         .withColumn("settled_to_date", F.sum("settled").over(Window.partitionBy("app_id", "space_id").orderBy("month")))
     )
-    target = target or new_target(spark, "developer-statements")
-    replace_partitions(statements, target, "month")
-    return read_table(spark, target, statements.schema)
+    return write_table(statements, target or new_target(spark, "developer-statements"), partition_by=["month"])
 
 
 def platform_share_scenarios(

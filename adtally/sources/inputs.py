@@ -7,14 +7,18 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from adtally.operators.joins import fits_broadcast
 from adtally.session import run_together
 from adtally.sources import schemas
+from adtally.sources.footers import read_checked
 from adtally.sources.tables import catalog_name
-from adtally.sources.workspace import materialize
+
+# A catalog lookup of unknown size is held in memory if it has no more rows than this.
+MAX_LOOKUP_ROWS = 100_000
 
 
 class Inputs:
-    """The seven raw tables. Each is opened on first use and checked against its declared schema.
+    """The seven raw tables. Each is opened on first use, when all its files are checked against its schema.
 
     Args:
         location: A folder that holds ``<table>.parquet`` for each table, or ``catalog:<database>``.
@@ -86,24 +90,28 @@ class Inputs:
             raise LookupError(f"{name} is needed, but neither a DataFrame nor a location was given for it")
         if database := catalog_name(self._location):
             table = _conform(name, self.spark.table(f"{database}.{name}"))
-            # A catalog may not know a table's size, and a lookup of unknown size would never be broadcast.
-            return materialize(table) if name in (schemas.MODELS, schemas.FORMATS, schemas.AUDIENCE) else table
-        path = f"{self._location.rstrip('/')}/{name}.parquet"
-        # A declared schema alone would read a missing column as nulls.
-        schemas.check_schema(name, self.spark.read.parquet(path).schema, schemas.SCHEMAS[name])
-        return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(path)
+            return _sized(table) if name in (schemas.MODELS, schemas.FORMATS, schemas.AUDIENCE) else table
+        return read_checked(self.spark, name, f"{self._location.rstrip('/')}/{name}.parquet")
 
 
 Source = str | Inputs
 
 
-def open_inputs(spark: SparkSession, source: Source, tables: Iterable[str] = ()) -> Inputs:
+def open_inputs(spark: SparkSession, source: Source | None, tables: Iterable[str] = ()) -> Inputs:
     """Accept either a location or inputs that are already open, and check ``tables`` straight away."""
-    inputs = source if isinstance(source, Inputs) else Inputs(spark, str(source))
+    inputs = source if isinstance(source, Inputs) else Inputs(spark, source and str(source))
     inputs.check(*tables)
     return inputs
 
 
+def _sized(lookup: DataFrame) -> DataFrame:
+    """A catalog may not know a table's size, and a lookup of unknown size would never be broadcast."""
+    if fits_broadcast(lookup):
+        return lookup
+    rows = lookup.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    return lookup.sparkSession.createDataFrame(rows, lookup.schema) if len(rows) <= MAX_LOOKUP_ROWS else lookup
+
+
 def _conform(name: str, frame: DataFrame) -> DataFrame:
     declared = schemas.SCHEMAS[name]
     schemas.check_schema(name, frame.schema, declared)

@@ -1,12 +1,14 @@
 """Results stored as plain Parquet, in a folder or as a catalog table."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.sources.files import list_names
 from adtally.sources.schemas import SchemaError, check_schema
+from adtally.sources.workspace import materialize
 
 CATALOG_PREFIX = "catalog:"
 WRITE_MODES = ("append", "overwrite")
@@ -34,22 +36,29 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
 def write_table(
     frame: DataFrame, target: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Append to a table or overwrite it, matching columns by name, and return the table as stored."""
+    """Append to a table or overwrite it, matching columns by name, and return the table as stored.
+
+    An overwrite touches no stored row until all new rows have been computed and written.
+    """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-    writer = frame.write.format("parquet").mode(mode).partitionBy(*partition_by)
-    if name := catalog_name(target):
-        writer.saveAsTable(name)
+    spark, name = frame.sparkSession, catalog_name(target)
+    replaces = mode == "overwrite" and bool(spark.catalog.tableExists(name) if name else list_names(spark, target))
+    if replaces and partition_by and not name:
+        _overwrite_partitions(frame, target, partition_by)
     else:
-        _require_same_table(frame, target, partition_by)
-        writer.option("partitionOverwriteMode", "static").save(target)
-    return read_table(frame.sparkSession, target, frame.schema)
+        if not name:
+            _require_same_table(frame, target, partition_by)
+        # Spark clears such a table before it runs the query, so the query is run first.
+        writer = (materialize(frame) if replaces else frame).write.mode(mode).partitionBy(*partition_by)
+        (writer.saveAsTable if name else writer.save)(name or target, "parquet")
+    return read_table(spark, target, frame.schema)
 
 
-def replace_partitions(frame: DataFrame, folder: str, partition_by: str) -> None:
-    """Replace only the partitions that ``frame`` has rows for."""
-    _require_same_table(frame, folder, [partition_by])
-    frame.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+def replace_partitions(frame: DataFrame, folder: str, *partition_by: str) -> None:
+    """Replace only the partitions that ``frame`` has rows for. Spark stages them and swaps them in at the end."""
+    _require_same_table(frame, folder, partition_by)
+    frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
 
 
 def cluster_for_writing(frame: DataFrame, partition_by: str) -> DataFrame:
@@ -57,6 +66,16 @@ def cluster_for_writing(frame: DataFrame, partition_by: str) -> DataFrame:
     return frame.hint("rebalance", partition_by)
 
 
+def _overwrite_partitions(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that have new rows, and then empty those that have none."""
+    spark = frame.sparkSession
+    old_files = set(read_table(spark, folder, frame.schema).inputFiles())
+    replace_partitions(frame, folder, *partition_by)
+    stale_files = old_files.intersection(read_table(spark, folder, frame.schema).inputFiles())
+    for partition in sorted({unquote(file).rpartition("/")[0] for file in stale_files}):
+        frame.drop(*partition_by).limit(0).write.parquet(partition, "overwrite")
+
+
 def _require_same_table(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Refuse a folder that holds anything but an earlier write of this table, such as a mistyped target.
 

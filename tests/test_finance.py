@@ -99,6 +99,9 @@ def test_a_rerun_replaces_a_months_statements(spark, tmp_path):
     settled = developer_statements(spark, write_tables(tmp_path / "second", rows), str(target))
     assert_same_rows(settled.select(*columns), [(day(1, 1), 1040.0, 0.0, 1040.0), (day(2, 1), 160.0, 0.0, 1200.0)])
     assert sorted(folder.name for folder in target.glob("month=*")) == ["month=2024-01-01", "month=2024-02-01"]
+    del rows[DELIVERY][5]
+    withdrawn = developer_statements(spark, write_tables(tmp_path / "third", rows), str(target))
+    assert_same_rows(withdrawn.select(*columns), [(day(1, 1), 1040.0, 0.0, 1040.0)])
 
 
 def test_scenarios_take_their_formats_and_shares(spark, tmp_path):

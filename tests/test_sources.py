@@ -3,17 +3,24 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adtally import Inputs, Rules
+from adtally.plans.dashboard import refresh_dashboard
+from adtally.plans.loads import load_revenue_mart, load_traffic_mart
+from adtally.quality.sources import source_validation
 from adtally.sources.files import Journal
-from adtally.sources.schemas import MODELS, PAYMENTS, SCHEMAS, SchemaError
+from adtally.sources.schemas import DELIVERY, MODELS, PAYMENTS, SCHEMAS, SchemaError
 from adtally.sources.tables import read_table, replace_partitions, write_table
 from adtally.sources.versioned import VersionedTable
 from adtally.sources.workspace import materialize, shared_folder
+from adtally.streaming import read_stream
 from tests.support.compare import assert_same_rows
+from tests.support.tables import arrow_table
 
 
 def keyed(spark, *rows):
@@ -33,6 +40,41 @@ def test_missing_and_mistyped_columns_are_all_named(spark, small_tables, tmp_pat
         Inputs(spark, str(tmp_path)).check(PAYMENTS)
 
 
+def split_tables(folder: Path, change) -> str:
+    """Every table as two files of one null row, of which the second delivery file has a ``change``."""
+    for table in SCHEMAS:
+        (folder / f"{table}.parquet").mkdir(parents=True)
+        rows = arrow_table(table, [{}])
+        pq.write_table(rows.append_column("extra", pa.array([1])), folder / f"{table}.parquet/a.parquet")
+        pq.write_table(change(rows) if table == DELIVERY else rows, folder / f"{table}.parquet/b [1].parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        *((lambda rows, name=name: rows.drop(name), f"{name} is missing") for name in ("impressions", "date", "eid2")),
+        (lambda rows: rows.drop("clicks").append_column("clicks", pa.array(["7"])), "clicks is string"),
+    ],
+)
+def test_a_misfit_in_a_later_file_stops_every_job_before_it_writes(spark, tmp_path, change, complaint):
+    source, target = split_tables(tmp_path / "source", change), tmp_path / "target"
+
+    def stream(*_):
+        read_stream(spark, f"{source}/{DELIVERY}.parquet", DELIVERY)
+
+    jobs = [load_traffic_mart, load_revenue_mart, refresh_dashboard, source_validation]
+    for job in [stream, *(jobs if complaint.startswith(("impressions", "clicks")) else [])]:
+        with pytest.raises(SchemaError, match=rf"{DELIVERY}\.{complaint}.* in .*/b.+\.parquet"):
+            job(spark, source, str(target))
+    assert not target.exists()
+
+
+def test_files_may_hold_only_nulls_and_disagree_on_further_columns(spark, tmp_path):
+    source = split_tables(tmp_path, lambda rows: rows.append_column("extra", pa.array(["text"])))
+    assert Inputs(spark, source).delivery.count() == 2
+
+
 def test_given_frames_are_checked_and_cut_to_the_declared_columns(spark, small_tables):
     models = Inputs(spark, small_tables).models
     inputs = Inputs(spark, frames={MODELS: models.select(F.lit(1).alias("extra"), *reversed(models.columns))})
@@ -67,6 +109,18 @@ def test_append_matches_columns_by_name_and_overwrite_replaces(spark, tmp_path):
         write_table(keyed(spark, (3, "c")), target, "ignore")
 
 
+@pytest.mark.parametrize(("kind", "partition_by"), [("folder", ["key"]), ("folder", []), ("catalog", ["key"])])
+def test_an_overwrite_that_fails_halfway_leaves_the_old_table(spark, tmp_path, kind, partition_by):
+    target = str(tmp_path / "a table") if kind == "folder" else "catalog:survivor"
+    old = keyed(spark, (1, "a"), (9, "b"))
+    write_table(old, target, partition_by=partition_by)
+    failing = spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('lost'), 'b') AS value")
+    with pytest.raises(PySparkException):
+        write_table(failing, target, partition_by=partition_by)
+    assert_same_rows(read_table(spark, target, old.schema), old)
+    assert_same_rows(write_table(keyed(spark, (1, "c")), target, partition_by=partition_by), [(1, "c")])
+
+
 def test_a_folder_that_holds_something_else_is_never_overwritten(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path / "numbers"))
     for target in (tmp_path / "numbers", tmp_path):
