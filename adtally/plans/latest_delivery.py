@@ -6,13 +6,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import loaded_between, month_of, parse_date
-from adtally.operators.joins import fits_broadcast, join_lookup
+from adtally.functions.dates import loaded_between, parse_date
+from adtally.operators.joins import fits_broadcast, join_lookup, measured
 from adtally.operators.ranking import top_per_group
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.schemas import DELIVERY, SCHEMAS
+from adtally.sources.tables import cluster_for_writing
 from adtally.sources.versioned import VersionedTable
-from adtally.sources.workspace import new_target
+from adtally.sources.workspace import materialize, new_target
 
 # The later arrival wins, then the higher count. The other columns only make the choice repeatable.
 _PRECEDENCE = tuple(dict.fromkeys(["load_date", "impressions", *SCHEMAS[DELIVERY].names]))
@@ -28,26 +29,32 @@ def latest_versions(delivery: DataFrame) -> DataFrame:
 def merge_delivery(batch: DataFrame, target: str, batch_name: str, **notes: Any) -> DataFrame:
     """Update the known ids of the table in ``target``, insert the new ones, and return the table.
 
-    Only the months that hold one of the batch's ids are rewritten, and only two columns of the others are
+    Only the days that hold one of the batch's ids are rewritten, and only two columns of the others are
     read. A batch whose name is on record is skipped, since its rows without an id would be doubled.
     Any ``notes`` are committed together with the batch.
     """
-    table = VersionedTable(batch.sparkSession, target, month_of("date"), clustered=False)
+    table = VersionedTable(batch.sparkSession, target, F.col("date"), clustered=False)
     merged = table.notes().get("batches", [])
     if batch_name not in merged:
-        ids = batch.select("id").dropna().distinct()
-        contested = table.partitions_of(join_lookup(table.read(schema=batch.schema), ids, ["id"], "left_semi"))
+        resent = table.read(schema=batch.schema).select("id", "date")
+        if table.exists():
+            ids = measured(batch.select("id").dropna().distinct())
+            resent = materialize(join_lookup(resent, ids, ["id"], "left_semi"))
+        days = table.partitions_of(resent)
         record = {**table.notes(), **notes, "batches": [*merged, batch_name]}
-        table.add(_merged(table.read(contested, batch.schema), batch, ids), replacing=contested, **record)
+        table.add(merged_rows(table.read(days, batch.schema), batch, resent.select("id")), replacing=days, **record)
     return table.read()
 
 
-def _merged(stored: DataFrame, batch: DataFrame, ids: DataFrame) -> DataFrame:
-    """If the batch's ids fit a broadcast, the stored rows that it leaves alone are copied without a shuffle."""
-    if not fits_broadcast(ids):
-        return latest_versions(stored.unionByName(batch))
-    untouched, rivals = (join_lookup(stored, ids, ["id"], how) for how in ("left_anti", "left_semi"))
-    return untouched.unionByName(latest_versions(rivals.unionByName(batch)))
+def merged_rows(stored: DataFrame, batch: DataFrame, resent_ids: DataFrame) -> DataFrame:
+    """The latest versions among ``stored`` and ``batch``, given the ids that both have.
+
+    Those are few even in a large batch. If they fit a broadcast, the other stored rows are not shuffled.
+    """
+    if not fits_broadcast(resent_ids):
+        return cluster_for_writing(latest_versions(stored.unionByName(batch)), "date")
+    untouched, rivals = (join_lookup(stored, resent_ids, ["id"], how) for how in ("left_anti", "left_semi"))
+    return untouched.unionByName(cluster_for_writing(latest_versions(rivals.unionByName(batch)), "date"))
 
 
 def delivery_latest_merge(

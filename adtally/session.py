@@ -17,11 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task that writes a few months keeps a file open for each, instead of sorting wide rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
-    # Streaming state lives on disk, since no key is ever too old to be updated.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # These can only be given when the session starts.

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.dates import month_of, period_start
+from adtally.functions.dates import period_start
 from adtally.functions.measures import sums
+from adtally.operators.joins import join_lookup
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.sinks import append, cached, result_folder, start_stream, upsert
+from adtally.streaming.sinks import Fold, append, cached, result_folder, start_stream, summed, upsert
 
 
 def keep_sliding_click_rate(
@@ -17,43 +18,52 @@ def keep_sliding_click_rate(
 
     The table is partitioned by the ``grain`` of the window's first day.
     """
-    # A timestamp without a time zone keeps the windows on calendar days in any session.
-    window = F.window(F.col("date").cast("timestamp_ntz"), f"{days} days", "1 day")
-    first_day = F.col("window.start").cast("date")
-    windows = (
-        delivery.where("date IS NOT NULL AND flight_id IS NOT NULL")
-        .groupBy("flight_id", window)
-        .agg(*sums("impressions", "clicks"))
-        .select(
-            "flight_id",
-            first_day.alias("window_start"),
-            F.date_add(first_day, days - 1).alias("window_end"),
-            "impressions",
-            "clicks",
-            F.try_divide("clicks", "impressions").alias("ctr"),
-        )
-    )
     table = VersionedTable(delivery.sparkSession, result_folder(target), period_start("window_start", grain))
-    key = ("flight_id", "window_start")
-    return start_stream(windows, target, lambda changed, batch: upsert(table, changed, batch, key), interval)
+    fold = Fold(
+        ("flight_id", "window_start", "window_end"),
+        summed("impressions", "clicks") | {"ctr": "try_divide(sum(clicks), sum(impressions))"},
+    )
+
+    def store(rows: DataFrame, batch: int) -> None:
+        windows = (
+            rows.groupBy("flight_id", "date")
+            .agg(*sums("impressions", "clicks"))
+            .withColumn("window_start", F.explode(F.array(*(F.date_sub("date", back) for back in range(days)))))
+            .groupBy("flight_id", "window_start", F.date_add("window_start", days - 1).alias("window_end"))
+            .agg(*(F.expr(sql).alias(name) for name, sql in fold.totals.items()))
+        )
+        upsert(table, windows, batch, fold)
+
+    known = delivery.where("date IS NOT NULL AND flight_id IS NOT NULL")
+    return start_stream(known.select("flight_id", "date", "impressions", "clicks"), target, store, interval)
 
 
 def keep_campaign_runs(
-    delivery: DataFrame, target: str, *, max_gap_days: int = 2, interval: str | None = None
+    delivery: DataFrame, target: str, *, max_gap_days: int = 2, grain: str = "day", interval: str | None = None
 ) -> StreamingQuery:
     """Keep each campaign's runs: stretches in which its delivery days lie at most ``max_gap_days`` apart.
 
     A late row may extend a run or join two. Spark's session windows would need a watermark to emit runs,
-    and so would drop such rows; here a batch's days are merged with the stored runs of their campaigns.
+    and so would drop such rows; here a batch's days are merged with the stored runs that lie near them.
+    The table is partitioned by the ``grain`` of a run's last day. Runs that ended before a batch's reach are
+    not read, and only partitions that hold a changed run are rewritten.
     """
-    table = VersionedTable(delivery.sparkSession, result_folder(target), month_of("run_end"))
+    table = VersionedTable(delivery.sparkSession, result_folder(target), period_start("run_end", grain))
+    reach = F.date_sub("run_start", max_gap_days), F.date_add("run_end", max_gap_days)
 
     def store(rows: DataFrame, batch: int) -> None:
         days = rows.groupBy("flight_id", F.col("date").alias("run_start"), F.col("date").alias("run_end"))
         with cached(days.agg(F.count("*").alias("row_count"), *sums("impressions"))) as arrived:
-            touched = table.partitions_of(table.read(schema=arrived.schema).join(arrived, "flight_id", "left_semi"))
-            runs = table.read(touched, arrived.schema).unionByName(arrived)
-            append(table, join_runs(runs, max_gap_days), batch, replacing=touched)
+            (earliest,) = table.partitions_of(arrived.agg(F.min(reach[0]).alias("run_end")))
+            campaigns = arrived.groupBy("flight_id").agg(F.collect_list("run_start").alias("days"))
+            is_near = F.coalesce(F.exists("days", lambda day: day.between(*reach)), F.lit(False))
+
+            reachable = [partition for partition in table.partitions() if earliest and partition >= earliest]
+            candidates = join_lookup(table.read(reachable, arrived.schema), campaigns, ["flight_id"])
+            touched = table.partitions_of(candidates.where(is_near))
+            stored = join_lookup(table.read(touched, arrived.schema), campaigns, ["flight_id"])
+            joined = join_runs(stored.where(is_near).drop("days").unionByName(arrived), max_gap_days)
+            append(table, stored.where(~is_near).drop("days").unionByName(joined), batch, replacing=touched)
 
     shown = delivery.where("flight_id IS NOT NULL AND date IS NOT NULL AND impressions > 0")
     return start_stream(shown.select("flight_id", "date", "impressions"), target, store, interval)

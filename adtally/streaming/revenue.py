@@ -17,19 +17,20 @@ from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.schemas import FORMATS, MODELS, TERMS
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.sinks import add_up, result_folder, start_stream, upsert
+from adtally.streaming.sinks import Fold, result_folder, start_stream, summed, upsert
 
 
 def keep_invoice_totals(payments: DataFrame, target: str, *, interval: str | None = None) -> StreamingQuery:
     """Keep the exact gross, net and seller money per campaign, billing format and month, as typed."""
-    key = ("id_im", "number1", "month")
-    totals = (
-        payments.withColumn("month", month_of("period1"))
-        .groupBy(*key)
-        .agg(*billing.invoice_sums(), F.max("load_date").alias("last_load_date"))
-    )
     table = VersionedTable(payments.sparkSession, result_folder(target), F.col("month"))
-    return start_stream(totals, target, lambda changed, batch: upsert(table, changed, batch, key), interval)
+    totals = summed("invoice_lines", *billing.INVOICED) | {"last_load_date": "max(last_load_date)"}
+    fold = Fold(("id_im", "number1", "month"), totals)
+
+    def store(lines: DataFrame, batch: int) -> None:
+        keys = lines.withColumn("month", month_of("period1")).groupBy(*fold.key)
+        upsert(table, keys.agg(*billing.invoice_sums(), F.max("load_date").alias("last_load_date")), batch, fold)
+
+    return start_stream(payments.drop("rk_name", "month_end", "end_date"), target, store, interval)
 
 
 def freeze_rates(spark: SparkSession, source: Source, target: str, *, rules: Rules = DEFAULT_RULES) -> VersionedTable:
@@ -54,6 +55,7 @@ def keep_revenue_accrual(
     cutoff = date_literal(parse_date(frozen.notes()["forecast_cutoff"]))
     last_rates = frozen.read()
     key = ("date", "format", "channel")
+    fold = Fold(key, summed("billable_units", *rates.FORECASTS))
     table = VersionedTable(spark, result_folder(target), month_of("date"))
 
     def store(rows: DataFrame, batch: int) -> None:
@@ -71,7 +73,7 @@ def keep_revenue_accrual(
             {"billable_units": F.col("term_rows") * billed_count(rules), "platform_share": platform_share(rules)}
         )
         priced = rates.with_forecast(join_lookup(billed, last_rates, ["format"]), cutoff, rules)
-        add_up(table, priced.groupBy(*key).agg(*sums("billable_units", *rates.FORECASTS)), batch, key)
+        upsert(table, priced.groupBy(*key).agg(*sums(*fold.totals)), batch, fold)
 
     priced_by = ("date", *PLACEMENT, "eid2", "flight_id", "income_source", "impressions", "complete_views")
     return start_stream(delivery.where(F.col("date") > cutoff).select(*priced_by), target, store, interval)

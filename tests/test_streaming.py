@@ -18,7 +18,7 @@ from adtally.operators.rates import FORECASTS
 from adtally.sources.files import Journal
 from adtally.sources.schemas import AUDIENCE, DELIVERY, PAYMENTS, REQUESTS, SchemaError
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming import read_result, read_stream
+from adtally.streaming import read_result, read_stream, sinks
 from adtally.streaming.campaigns import keep_campaign_runs, keep_sliding_click_rate
 from adtally.streaming.revenue import freeze_rates, keep_invoice_totals, keep_revenue_accrual
 from adtally.streaming.sinks import append
@@ -121,8 +121,9 @@ def test_a_running_job_sees_audience_that_arrives_after_its_start(spark, tmp_pat
     assert_same_rows(hidden.select("date", "requests"), [(day(1, 1), 100), (day(1, 2), 200)])
 
 
-def test_distinct_delivery(spark, replay, messy_tables):
-    result = replay(keep_distinct_delivery, [DELIVERY], grain="month")
+@pytest.mark.parametrize("session", ["spark", "scaled_spark"])
+def test_distinct_delivery(request, spark, replay, messy_tables, session):
+    result = replay(keep_distinct_delivery, [DELIVERY], request.getfixturevalue(session), grain="month")
     assert_same_rows(result, Inputs(spark, messy_tables).delivery.drop("load_date").distinct())
 
 
@@ -197,6 +198,58 @@ def test_a_late_row_joins_two_runs_while_the_job_keeps_running(spark, tmp_path):
             assert_same_rows(read_result(spark, feed.target).select("run_start", "run_end", "row_count"), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables", "rows_written"),
+    [
+        (keep_daily_delivery, [DELIVERY], 1),
+        (keep_traffic_mart, [REQUESTS, DELIVERY], 2),
+        (keep_sliding_click_rate, [DELIVERY], 7),
+        (keep_campaign_runs, [DELIVERY], 1),
+        (keep_invoice_totals, [PAYMENTS], 1),
+    ],
+)
+def test_a_small_batch_writes_only_what_it_changes_and_keeps_no_state(spark, tmp_path, job, tables, rows_written):
+    def row(number: int, date) -> dict:
+        keys = {"flight_id": number, "id_im": str(number), "app_id": str(number), "date": date, "period1": date}
+        return keys | {"impressions": 5, "load_date": date}
+
+    needs_lookups = job in (keep_daily_delivery, keep_traffic_mart)
+    options = {"source": write_tables(tmp_path / "in", traffic_example())} if needs_lookups else {}
+    feed = Feed(spark, tmp_path, job, tables, **options)
+    feed.land(tables[-1], [row(n, day(month, 10)) for n in range(40) for month in (1, 2, 3)] + [row(0, day(3, 11))])
+    old_files = set(feed.catch_up().inputFiles())
+    on_disk = set(Path(feed.target).rglob("*.parquet"))
+
+    feed.land(tables[-1], [row(0, day(3, 10))])
+    replaced = old_files - set(feed.catch_up().inputFiles())
+    written = set(Path(feed.target).rglob("*.parquet")) - on_disk
+    assert sum(pq.read_metadata(file).num_rows for file in written) == rows_written
+    assert len(replaced) == (job is keep_campaign_runs)
+    assert not Path(feed.target, "progress", "state").exists()
+
+
+def test_compacting_leaves_one_piece_with_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 3)
+    rows = traffic_example()
+    feed = Feed(spark, tmp_path, keep_traffic_mart, [REQUESTS, DELIVERY], source=write_tables(tmp_path / "in", rows))
+    for batches, pieces in enumerate([1, 2, 1], 1):
+        feed.land(REQUESTS, [rows[REQUESTS][1]])
+        result = feed.catch_up()
+        assert len({Path(file).parent for file in result.inputFiles()}) == pieces
+        assert_same_rows(result.select("model", "requests"), [("Model X", 300 * batches), ("Model X02", 100 * batches)])
+
+
+def test_a_file_that_lands_later_without_a_column_stops_the_job_before_its_batch(spark, tmp_path):
+    feed = Feed(spark, tmp_path, keep_invoice_totals, [PAYMENTS], interval="0 seconds")
+    with feed.running() as query:
+        pq.write_table(arrow_table(PAYMENTS, [february_invoice()]).drop("amount"), tmp_path / "draft")
+        (tmp_path / "draft").rename(tmp_path / PAYMENTS / "late.parquet")
+        with pytest.raises(StreamingQueryException, match=r"payment.amount is missing in \S+late.parquet"):
+            query.processAllAvailable()
+    with pytest.raises(FileNotFoundError):
+        read_result(spark, feed.target)
+
+
 def test_a_stream_refuses_files_of_another_table(spark, tmp_path):
     pq.write_table(arrow_table(REQUESTS, []), tmp_path / "requests.parquet")
     with pytest.raises(SchemaError, match="impressions_report.clicks is missing"):
