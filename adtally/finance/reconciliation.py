@@ -10,7 +10,7 @@ from adtally.marts.revenue import campaign_delivery, campaign_invoices
 from adtally.operators.billing import CAMPAIGN_KEY, INVOICED, has_campaign_key, with_campaign_key
 from adtally.operators.dimensions import with_format
 from adtally.operators.joins import join_skewed, union_all
-from adtally.operators.similarity import close_pairs
+from adtally.operators.similarity import closest_pairs
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.workspace import materialize
@@ -30,14 +30,15 @@ def invoice_reconciliation(spark: SparkSession, source: Source, *, rules: Rules
             *(F.max(total).alias(total) for total in ("campaign_units", *INVOICED)),
         )
     )
-    return both.withColumn("status", _status())
+    return both.withColumn("status", reconciliation_status(F.col("invoice_lines") > 0))
 
 
-def _status() -> Column:
+def reconciliation_status(invoiced: Column | bool = True) -> Column:
+    """Whether the money of a campaign key with its delivery totals is ``allocated``, or else why not."""
     return (
         F.when(~has_campaign_key(), "incomplete_key")
         .when(F.col("delivery_rows") == 0, "no_delivery")
-        .when(F.col("invoice_lines") == 0, "not_invoiced")
+        .when(~F.lit(invoiced), "not_invoiced")
         .when(or_zero("campaign_units") == 0, "no_units")
         .otherwise("allocated")
     )
@@ -84,14 +85,14 @@ def invoice_name_matching(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("probe", name_key("rk_name"))
     )
     probes = unknown.where("month IS NOT NULL AND probe <> ''").select("month", "probe").distinct()
-    candidates = (
+    candidates = materialize(
         campaigns.withColumn("candidate", name_key("campaign"))
         .where("month IS NOT NULL AND candidate <> ''")
         .groupBy("month", "candidate")
         .agg(F.min("flight_id").alias("flight_id"))
     )
     closest = (
-        close_pairs(probes, candidates, within=["month"])
+        closest_pairs(probes, candidates, within=["month"])
         .groupBy("month", "probe")
         .agg(F.min(F.struct("distance", "flight_id")).alias("best"))
     )

@@ -1,9 +1,9 @@
 """An exact join of texts that are at most two edits apart, which never compares all pairs.
 
-Cut a text into six pieces. Two edits touch at most two of them, so the other four appear unchanged in any
-text that close, shifted by what the edits inserted or deleted. Those four pieces name a bucket, and only
-texts of one bucket are compared. Where many texts share a bucket, as after a long common prefix, the two
-pieces left out are cut again in the same way, until the bucket is small or its texts all but coincide.
+Cut a text into three pieces per edit allowed. Each edit touches one piece, so the other two thirds appear
+unchanged in any text that close, shifted by what the edits inserted or deleted. Those pieces name a bucket,
+and only texts of one bucket are compared. Where both sides have many texts in a bucket, as after a long common
+prefix, the pieces left out are cut again in the same way, until the bucket is small or its texts all but coincide.
 """
 
 from collections.abc import Sequence
@@ -15,49 +15,77 @@ from adtally.operators.joins import join_lookup, union_all
 from adtally.sources.workspace import materialize
 
 MAX_EDITS = 2
-_PIECES = 6
 
 
-def close_pairs(probes: DataFrame, candidates: DataFrame, within: Sequence[str], bucket_size: int = 64) -> DataFrame:
-    """Pair each ``probe`` with every ``candidate`` of the same ``within`` values and a ``distance`` up to 2.
+def closest_pairs(probes: DataFrame, candidates: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The ``close_pairs`` of each probe at its least distance. Only probes still unmatched try the next one."""
+    key = [*within, "probe"]
+    same = candidates.withColumns({"probe": F.col("candidate"), "distance": F.lit(0)})
+    found = [join_lookup(same, probes, key, "inner")]
+    for edits in range(1, MAX_EDITS + 1):
+        probes = materialize(join_lookup(probes, found[-1].select(*key), key, "left_anti"))
+        if probes.isEmpty():
+            break
+        found.append(materialize(close_pairs(probes, candidates, within, edits=edits)))
+    return union_all(found)
+
 
-    Distance counts insertions, deletions and substitutions of code points over the whole text. Further
-    columns of either side are kept. ``bucket_size`` decides only when to cut again, never what is found.
+def close_pairs(
+    probes: DataFrame, candidates: DataFrame, within: Sequence[str], bucket_size: int = 64, edits: int = MAX_EDITS
+) -> DataFrame:
+    """Pair each ``probe`` with every ``candidate`` of the same ``within`` values and a ``distance`` up to ``edits``.
+
+    Distance counts insertions, deletions and substitutions of code points over the whole text; ``edits`` is
+    1 or 2. Further columns of either side are kept. A bucket is cut again if it would make more than
+    ``bucket_size`` comparisons per text, which never changes what is found.
     """
-    key = [*within, "_bucket"]
+    # Buckets carry a hash in place of the text. Texts that share one are told apart by their distance.
+    probes = probes.withColumn("_probe", F.xxhash64(*within, "probe"))
+    candidates = candidates.withColumn("_candidate", F.xxhash64(*within, "candidate"))
+    bucket = F.xxhash64(F.lit(0), *within).alias("_bucket")
     # Every probe becomes up to 195 rows, so even a few are worth spreading over all tasks.
     tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = probes.repartition(tasks, "probe").withColumns({"_bucket": F.lit(0), "_rest": F.col("probe")})
-    right = candidates.withColumns({"_bucket": F.lit(0), "_rest": F.col("candidate")})
+    left = probes.select("_probe", bucket, F.col("probe").alias("_rest")).repartition(tasks, "_probe")
+    right = candidates.select("_candidate", bucket, F.col("candidate").alias("_rest"))
     pairs = []
     while True:
-        left = materialize(_cut(left, slack=MAX_EDITS).distinct())
-        right = materialize(join_lookup(_cut(right, slack=0), left.select(*key), key, "left_semi"))
-        crowded = (
-            right.where(F.length("_rest") > MAX_EDITS).groupBy(*key).count().where(F.col("count") > bucket_size)
-        )
-        pairs.append(join_lookup(left, join_lookup(right.drop("_rest"), crowded, key, "left_anti"), key, "inner"))
+        left = materialize(_cut(left, edits, slack=edits).distinct())
+        right = materialize(join_lookup(_cut(right, edits, slack=0), left.select("_bucket"), ["_bucket"], "left_semi"))
+        crowded = materialize(_crowded(left, right.where(F.length("_rest") > edits), bucket_size))
+        settled = join_lookup(right.drop("_rest"), crowded, ["_bucket"], "left_anti")
+        pairs.append(join_lookup(left, settled, ["_bucket"], "inner").select("_probe", "_candidate"))
         if crowded.isEmpty():
             break
-        left, right = (join_lookup(side, crowded, key, "left_semi") for side in (left, right))
-    compared = union_all(pairs).drop("_bucket", "_rest").distinct()
-    return compared.withColumn("distance", F.levenshtein("probe", "candidate", MAX_EDITS)).where("distance >= 0")
+        left, right = (join_lookup(side, crowded, ["_bucket"], "left_semi") for side in (left, right))
+    named = join_lookup(union_all(pairs).distinct(), probes, ["_probe"], "inner")
+    compared = join_lookup(named, candidates, ["_candidate", *within], "inner").drop("_probe", "_candidate")
+    return compared.withColumn("distance", F.levenshtein("probe", "candidate", edits)).where("distance >= 0")
 
 
-def _cut(texts: DataFrame, slack: int) -> DataFrame:
-    """One row per way of leaving out two pieces of ``_rest`` that grew or shrank by ``slack`` at most."""
+def _crowded(left: DataFrame, right: DataFrame, bucket_size: int) -> DataFrame:
+    probes, candidates = F.count("_probe"), F.count("_candidate")
+    too_many = (probes * candidates > bucket_size * (probes + candidates)).alias("too_many")
+    return union_all([left, right]).groupBy("_bucket").agg(too_many).where("too_many").select("_bucket")
+
+
+def _cut(texts: DataFrame, edits: int, slack: int) -> DataFrame:
+    """One row per way of leaving out ``edits`` pieces of ``_rest`` that grew or shrank by ``slack`` at most."""
+    pieces = 3 * edits
+    i, j, i_growth, j_growth = (F.col(name) for name in ("_i", "_j", "_i_growth", "_j_growth"))
+    # For one edit, the second piece left out is an empty one after the end.
+    seconds = F.sequence(i + 1, F.lit(pieces - 1)) if edits > 1 else F.array(F.lit(pieces))
+    slack_left = slack - F.abs(i_growth) if edits > 1 else F.lit(0)
     choices = (
-        texts.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(_PIECES - 2))))
-        .withColumn("_j", F.explode(F.sequence(F.col("_i") + 1, F.lit(_PIECES - 1))))
+        texts.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(pieces - edits))))
+        .withColumn("_j", F.explode(seconds))
         .withColumn("_i_growth", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
-        .withColumn("_j_growth", F.explode(F.sequence(F.abs("_i_growth") - slack, slack - F.abs("_i_growth"))))
+        .withColumn("_j_growth", F.explode(F.sequence(-slack_left, slack_left)))
     )
-    i, j, i_growth, j_growth = (F.col(name) for name in ("_i", "_j", "_i_growth", "_j_growth"))
     length = F.length("_rest")
     unedited_length = length - i_growth - j_growth
 
     def start(piece: Column) -> Column:
-        return (piece * unedited_length / _PIECES).cast("int")
+        return (piece * unedited_length / pieces).cast("int")
 
     def text(first: Column, end: Column) -> Column:
         return F.substring("_rest", first + 1, end - first)

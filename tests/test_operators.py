@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adtally.operators import similarity
 from adtally.operators.components import smallest_connected
-from adtally.operators.joins import fits_broadcast, join_lookup, join_on, join_skewed, measured
+from adtally.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, join_lookup, join_on, join_skewed, measured
 from adtally.operators.ranking import top_per_group, with_positions
-from adtally.operators.similarity import close_pairs
+from adtally.operators.similarity import close_pairs, closest_pairs
+from adtally.operators.sizes import planned_bytes
+from adtally.sources.workspace import materialize
 from tests.support.brute_force import component_roots, edit_distance
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import final_plan, session_with
@@ -46,6 +49,17 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
     assert "Broadcast" in final_plan(join_lookup(skewed_rows(session), measured(few_of_many), ["key"], "inner"))
 
 
+@pytest.mark.parametrize(
+    ("rows", "value", "fits"),
+    [(2_000_000, "7", False), (100, "array(named_struct('name', repeat('x', 50000)))", False), (100, "'x'", True)],
+)
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, rows, value, fits):
+    session = session_with(spark, {BROADCAST_BYTES_SETTING: "200000"})
+    stored = materialize(session.range(rows, numPartitions=1).selectExpr(f"{value} AS value"))
+    assert planned_bytes(stored) < 200_000
+    assert fits_broadcast(stored) == fits
+
+
 @pytest.mark.parametrize("group_by", [[], ["key"]])
 def test_positions_equal_those_of_a_window(scaled_spark, group_by):
     rows, order = skewed_rows(scaled_spark), [F.desc("value"), "id"]
@@ -87,7 +101,8 @@ def misspell(generator: random.Random, text: str, letters: str) -> str:
 
 
 @pytest.mark.parametrize("bucket_size", [2, 64])
-def test_close_pairs_equal_a_comparison_of_all_pairs(spark, bucket_size):
+@pytest.mark.parametrize("edits", [1, 2])
+def test_close_pairs_equal_a_comparison_of_all_pairs(spark, bucket_size, edits):
     generator, letters = random.Random(5), "abя𐐨"
     stems = ["".join(generator.choices(letters, k=length)) for length in (1, 2, 3, 4, 5, 6, 7, 9, 13, 25, 60)]
     candidates = {misspell(generator, stem, letters) for stem in stems * 8}
@@ -98,7 +113,32 @@ def test_close_pairs_equal_a_comparison_of_all_pairs(spark, bucket_size):
         spark.createDataFrame(pa.table({"candidate": sorted(candidates)})),
         within=[],
         bucket_size=bucket_size,
+        edits=edits,
     )
     comparable = [(a, b) for a in probes for b in candidates if abs(len(a) - len(b)) <= 2]
-    expected = [(a, b, distance) for a, b in comparable if (distance := edit_distance(a, b)) <= 2]
+    expected = [(a, b, distance) for a, b in comparable if (distance := edit_distance(a, b)) <= edits]
+    assert_same_rows(found.select("probe", "candidate", "distance"), expected)
+
+
+def test_numbered_names_are_settled_at_their_least_distance_with_few_stored_rows(spark, monkeypatch):
+    names = [f"springsalecampaign{number:04d}" for number in range(3000)]
+    misspelt = {"springsalecampaig0123": 1, "sprngsalecampagn0456": 2}
+    searched, stored = {}, []
+
+    def search(probes, *others, edits):
+        searched[edits] = {row.probe for row in probes.collect()}
+        return close_pairs(probes, *others, edits=edits)
+
+    def store(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(similarity, "close_pairs", search)
+    monkeypatch.setattr(similarity, "materialize", store)
+    probes = spark.createDataFrame(pa.table({"probe": [*names[::30], *misspelt]}))
+    found = closest_pairs(probes, spark.createDataFrame(pa.table({"candidate": names})), within=[])
+    expected = [(name, name, 0) for name in names[::30]]
+    expected += [(name, names[int(name[-4:])], distance) for name, distance in misspelt.items()]
     assert_same_rows(found.select("probe", "candidate", "distance"), expected)
+    assert searched == {1: set(misspelt), 2: {"sprngsalecampagn0456"}}
+    assert sum(frame.count() for frame in stored) < 5 * len(names)
