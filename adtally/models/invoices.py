@@ -3,6 +3,8 @@
 Both train on all months but the latest and are judged on that one, whose invoices they never see.
 """
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -17,6 +19,7 @@ from adtally.operators import allocation, billing
 from adtally.operators.billing import CAMPAIGN_KEY
 from adtally.operators.joins import join_lookup
 from adtally.rules import DEFAULT_RULES, Rules
+from adtally.sources.files import Journal
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.workspace import materialize, new_target
 
@@ -116,7 +119,10 @@ def with_invoicing_features(examples: DataFrame) -> DataFrame:
 
 
 def train_likelihood_model(examples: DataFrame, target: str) -> PipelineModel:
-    """Fit a logistic regression to examples with their invoicing features, and save it in a new folder."""
+    """Fit a logistic regression to examples with their invoicing features, and save it in ``target``.
+
+    Each fit gets a folder of its own there, so the model before it stays in use until the new one is whole.
+    """
     # One neutral example of each outcome keeps the fit defined when history is empty or all alike.
     neutral = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), *(F.lit(0.0).alias(name) for name in _LIKELIHOOD_FEATURES)
@@ -125,10 +131,19 @@ def train_likelihood_model(examples: DataFrame, target: str) -> PipelineModel:
     hasher = FeatureHasher(inputCols=["billing_format", *_LIKELIHOOD_FEATURES], outputCol="features", numFeatures=4096)
     pipeline = Pipeline(stages=[hasher, LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4)])
     model = pipeline.fit(labelled.unionByName(neutral, allowMissingColumns=True))
-    model.save(target)
+    version = uuid.uuid4().hex
+    model.save(f"{target}/{version}")
+    Journal(examples.sparkSession, f"{target}/_versions").add({"folder": version})
     return model
 
 
+def load_likelihood_model(spark: SparkSession, location: str) -> PipelineModel:
+    """The model that ``train_likelihood_model`` saved last."""
+    if not (version := Journal(spark, f"{location}/_versions").last()):
+        raise FileNotFoundError(f"no model has been saved in {location}")
+    return PipelineModel.load(f"{location}/{version['folder']}")
+
+
 def predict_invoicing(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add ``probability``, the chance of being invoiced, to examples with their invoicing features."""
     return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias("probability"))

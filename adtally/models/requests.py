@@ -12,12 +12,12 @@ from adtally.sources.workspace import materialize
 
 
 def request_volume_forecast(
-    spark: SparkSession, source: Source, *, horizon_days: int = 14, level_days: int = 28, history_days: int = 112
+    spark: SparkSession, source: Source, *, horizon_days: int = 14, level_days: int = 28
 ) -> DataFrame:
     """Forecast each format's daily requests over the last ``horizon_days`` from the days before them.
 
     Formats share their viewers, so the weekday pattern and the trend are learnt from all formats together
-    over ``history_days``. Each format then takes the share of that curve that it had over ``level_days``.
+    over all earlier days. Each format then takes the share of that curve that it had over ``level_days``.
     """
     inputs = open_inputs(spark, source)
     dated = with_format(inputs.requests.where(F.col("date").isNotNull()), inputs.formats)
@@ -25,7 +25,7 @@ def request_volume_forecast(
     first_day, last_day = map(date_literal, daily.agg(F.min("date"), F.max("date")).first())
     start = F.date_sub(last_day, horizon_days - 1)
     # ``day`` counts from the first forecast day, so history is negative.
-    earliest = F.least(F.greatest(F.datediff(first_day, start), F.lit(-history_days)), F.lit(0))
+    earliest = F.least(F.datediff(first_day, start), F.lit(0))
     calendar = (
         daily.select("format")
         .distinct()

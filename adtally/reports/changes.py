@@ -2,10 +2,10 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import week_of
+from adtally.functions.dates import date_literal, week_of
 from adtally.functions.labels import filled
 from adtally.functions.measures import sums
 from adtally.marts.revenue import RevenueMart
@@ -21,44 +21,53 @@ SEGMENT = ("format", "model", "channel", "app_name", "flight_id")
 _MEASURES = ("previous_revenue", "revenue", "weight")
 _HALF_CENT = 0.005
 
+# Gains this close to the best could still tie with it in single precision.
+_TIE_MARGIN = 0.999
+
 
 def revenue_change_drivers(
-    spark: SparkSession,
-    source: Source,
-    *,
-    segments: int = 3,
-    depth: int = 3,
-    min_share: float = 0.01,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, source: Source, *, segments: int = 3, depth: int = 3, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The segments of format, model, channel, app and campaign behind each week's change in revenue."""
-    revenue = RevenueMart(spark, source, rules).summable("date", *SEGMENT, where=F.col("date").isNotNull())
-    return explain_weekly_changes(revenue, segments, depth, min_share)
+    mart = RevenueMart(spark, source, rules)
+    return explain_weekly_changes(mart.summable("date", *SEGMENT), segments, depth, mart.inputs.delivery)
 
 
-def explain_weekly_changes(revenue: DataFrame, segments: int = 3, depth: int = 3, min_share: float = 0.01) -> DataFrame:
+def explain_weekly_changes(
+    revenue: DataFrame, segments: int = 3, depth: int = 3, dated: DataFrame | None = None
+) -> DataFrame:
     """Choose up to ``segments`` segments per week from revenue mart rows, one after the other.
 
-    A segment fixes up to ``depth`` dimensions and leaves the others null, and it holds at least
-    ``min_share`` of the two weeks' revenue. Each choice is the segment that moved in the direction of the
-    change still unexplained and whose growth best sets it apart from the rest, by the variance that a
-    regression tree would gain. Its revenue is then set aside, so a week's segments never overlap and
-    their ``change`` can be added up and compared with ``week_change``. The first and the last week of the
-    data are taken as they are, even if they are incomplete.
+    A segment fixes up to ``depth`` dimensions and leaves the others null. Each choice is the segment, of any
+    size, that moved in the direction of the change still unexplained and whose growth best sets it apart from
+    the rest, by the variance that a regression tree would gain. Its revenue is then set aside, so a week's
+    segments never overlap and their ``change`` can be added up and compared with ``week_change``.
+
+    Where the data begin or end within a week, only the ``days_compared`` weekdays that both weeks have count.
+    ``dated`` may name a table with the same dates as ``revenue`` that is cheaper to read.
     """
-    cells = _week_on_week(revenue)
-    weeks = _compared_weeks(cells, min_share)
-    remaining = materialize(_merge_minor_labels(join_lookup(cells, weeks, ["week_start"], "left_semi"), weeks))
+    span = (revenue if dated is None else dated).agg(F.min("date"), F.max("date")).first()
+    first_day, last_day = map(date_literal, span)
+    remaining = _week_on_week(revenue, first_day, last_day)
     chosen = []
     for place in range(1, segments + 1):
-        best = materialize(_best_segments(remaining, weeks, depth))
+        weeks = materialize(
+            remaining.groupBy("week_start").agg(
+                F.sum(_change()).alias("open_change"), F.sum("weight").alias("open_weight")
+            )
+        )
+        contenders = _merge_minor_labels(remaining, materialize(_weights_to_win(remaining, weeks)))
+        best = materialize(_best_segments(contenders, weeks, depth))
         chosen.append(best.withColumn("place", F.lit(place)))
         remaining = _outside(remaining, best)
+    week_change = F.first("open_change").over(Window.partitionBy("week_start").orderBy("place"))
+    compared = F.least(F.date_add("week_start", 6), last_day), F.greatest("week_start", F.date_add(first_day, 7))
     return union_all(chosen).select(
         *("week_start", "place", *SEGMENT, "previous_revenue", "revenue"),
         _change().alias("change"),
-        "week_change",
-        F.try_divide(_change(), "week_change").alias("share_of_change"),
+        week_change.alias("week_change"),
+        F.try_divide(_change(), week_change).alias("share_of_change"),
+        (F.datediff(*compared) + 1).alias("days_compared"),
     )
 
 
@@ -66,35 +75,37 @@ def _change() -> Column:
     return F.col("revenue") - F.col("previous_revenue")
 
 
-def _week_on_week(revenue: DataFrame) -> DataFrame:
-    """Each weekly sum counts as that week's revenue, and again as the next week's previous revenue."""
+def _week_on_week(revenue: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """A day counts for its own week if the data reach back a week from it, and for the next if they reach on."""
+    money = F.col("revenue_blended")
     weekly = materialize(
         revenue.where("date IS NOT NULL AND revenue_blended <> 0")
         .withColumns(filled(*SEGMENT))
         .groupBy(week_of("date").alias("week"), *SEGMENT)
-        .agg(*sums("revenue_blended"))
-    )
-    week, money, nothing = F.col("week"), F.col("revenue_blended"), F.lit(0.0)
-    entries = F.stack(F.lit(2), week, nothing, money, F.date_add(week, 7), money, nothing)
-    return weekly.select(
-        *SEGMENT, entries.alias("week_start", "previous_revenue", "revenue"), F.abs(money).alias("weight")
+        .agg(
+            F.sum(F.when(F.date_sub("date", 7) >= first_day, money)).alias("as_current"),
+            F.sum(F.when(F.date_add("date", 7) <= last_day, money)).alias("as_previous"),
+        )
     )
+    week, nothing = F.col("week"), F.lit(0.0)
+    entries = F.stack(F.lit(2), week, nothing, "as_current", F.date_add(week, 7), "as_previous", nothing)
+    cells = weekly.select(*SEGMENT, entries.alias("week_start", "previous_revenue", "revenue"))
+    return cells.withColumn("weight", F.abs(_change())).where("weight IS NOT NULL")
 
 
-def _compared_weeks(cells: DataFrame, min_share: float) -> DataFrame:
-    """The first week has nothing before it, and the one after the last has not happened."""
-    weeks = cells.groupBy("week_start").agg(
-        F.sum(_change()).alias("week_change"), (F.sum("weight") * min_share).alias("min_weight")
-    )
-    first, beyond = (weeks.agg(end("week_start")).scalar() for end in (F.min, F.max))
-    return materialize(weeks.where((F.col("week_start") > first) & (F.col("week_start") < beyond)))
+def _weights_to_win(cells: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Each week's ``min_weight``, below which no segment can match the best one of a single dimension.
 
+    A segment's excess is at most twice its weight w, so its gain is at most 4w / (1 - w / open_weight).
+    """
+    gain = F.col("gain") * _TIE_MARGIN
+    rivals = _best_segments(cells, weeks, depth=1).select("week_start", "gain")
+    min_weight = F.coalesce(gain / (4 + gain / F.col("open_weight")), F.lit(0.0))
+    return join_lookup(weeks, rivals, ["week_start"]).select("week_start", min_weight.alias("min_weight"))
 
-def _merge_minor_labels(cells: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Sum the apps and campaigns that are too small to be in any segment under a null label.
 
-    No segment is lost, and what is left of a week no longer grows with the number of apps or campaigns.
-    """
+def _merge_minor_labels(cells: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Sum the apps and campaigns that are too small to be in the best segment under a null label."""
     merged = cells
     for dimension in ("app_name", "flight_id"):
         key = ["week_start", dimension]
@@ -118,19 +129,16 @@ def _best_segments(cells: DataFrame, weeks: DataFrame, depth: int) -> DataFrame:
         .agg((len(SEGMENT) - F.bit_count(F.grouping_id())).alias("fixed"), *sums(*_MEASURES))
         .where(F.col("fixed") == F.size(F.array_compact(F.array(*SEGMENT))))
     )
-    left_over = cells.groupBy("week_start").agg(
-        F.sum(_change()).alias("open_change"), F.sum("weight").alias("open_weight")
-    )
     part = F.try_divide("weight", "open_weight")
     direction = F.when(F.col("open_change") < -_HALF_CENT, -1).otherwise(1)
     excess = (_change() - part * F.col("open_change")) * direction
     gain = F.try_divide(excess * excess, F.col("weight") * (1 - part))
-    stands_out = (F.col("weight") >= F.col("min_weight")) & (F.least(excess, _change() * direction) > _HALF_CENT)
-    eligible = join_lookup(join_lookup(candidates, left_over, ["week_start"]), weeks, ["week_start"]).where(stands_out)
+    stands_out = F.least(excess, _change() * direction) > _HALF_CENT
+    eligible = join_lookup(candidates, weeks, ["week_start"]).where(stands_out).withColumn("gain", gain)
     # Single precision lets segments that cover the same cells tie, and then the simplest wins.
-    order = [gain.cast("float").desc(), "fixed", *SEGMENT]
+    order = [F.col("gain").cast("float").desc(), "fixed", *SEGMENT]
     return top_per_group(eligible, ["week_start"], order, 1).select(
-        "week_start", *SEGMENT, "previous_revenue", "revenue", "week_change"
+        "week_start", *SEGMENT, "previous_revenue", "revenue", "open_change", "gain"
     )
 
 

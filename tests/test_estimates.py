@@ -1,7 +1,8 @@
 """Estimates against exact counts, and the search for what changed revenue against planted changes."""
 
+import random
 from collections import defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -100,15 +101,56 @@ def test_planted_changes_are_found_as_the_simplest_segments(spark):
     )
 
 
+def changes_in(spark, rows, **options):
+    revenue = records("date format model app_name flight_id revenue_blended", *rows, channel="b2c")
+    return explain_weekly_changes(spark.createDataFrame(pa.Table.from_pylist(revenue)), **options)
+
+
+def test_one_changed_campaign_is_found_among_hundreds_and_a_part_week_meets_the_same_weekdays(spark):
+    rows = [
+        (day(1, date), "AB"[flight % 2], "XY"[flight % 3 % 2], "app", str(flight), 100.0)
+        for date, flight in product(range(1, 11), range(400))
+    ]
+    result = changes_in(spark, [*rows, (day(1, 9), "B", "Y", "app", "7", 500.0)], segments=2)
+    expected = [(None, None, None, None, "7", 300.0, 800.0, 500.0, 3)]
+    assert_same_rows(result.select(*SEGMENT, "previous_revenue", "revenue", "week_change", "days_compared"), expected)
+
+
+def test_each_weeks_first_choice_is_the_best_of_all_segments(spark):
+    generator = random.Random(3)
+    cells = list(product("ABC", "XY", map(str, range(8)), map(str, range(30))))
+    weeks = [{cell: generator.paretovariate(1.5) for cell in generator.sample(cells, 500)} for _ in range(5)]
+    expected = []
+    for number, (before, after) in enumerate(zip(weeks, weeks[1:]), 1):
+        totals = defaultdict(lambda: [0.0, 0.0])
+        for cell, size in product({*before, *after}, range(4)):
+            for fixed in combinations(range(4), size):
+                total = totals[tuple(cell[place] if place in fixed else None for place in range(4))]
+                total[0] += after.get(cell, 0) - before.get(cell, 0)
+                total[1] += after.get(cell, 0) + before.get(cell, 0)
+        all_change, all_weight = totals.pop((None,) * 4)
+        gains = {
+            change: excess**2 / (weight * (1 - weight / all_weight))
+            for change, weight in totals.values()
+            if (excess := change - all_change * weight / all_weight) * all_change > 0 and change * all_change > 0
+        }
+        expected.append((day(1, 1 + 7 * number), max(gains, key=gains.get)))
+    rows = [(day(1, 1 + 7 * n), *cell, money) for n, week in enumerate(weeks) for cell, money in week.items()]
+    assert_same_rows(changes_in(spark, rows, segments=1).select("week_start", "change"), expected)
+
+
 def test_each_segments_revenue_is_that_of_the_rows_which_no_earlier_segment_took(spark, messy_tables):
     mart = run_sql(messy_tables, sql_definition("revenue_mart")).to_pandas().dropna(subset=["date", "revenue_blended"])
     mart["flight_id"] = mart["flight_id"].fillna("no data")
     weeks = defaultdict(list)
-    for segment in revenue_change_drivers(spark, messy_tables, min_share=0.05).orderBy("place").collect():
+    for segment in revenue_change_drivers(spark, messy_tables).orderBy("place").collect():
         weeks[segment.week_start].append(segment)
     assert len(weeks) > 10
     for week, segments in weeks.items():
         rows = mart.assign(age=[(date - week).days // 7 for date in mart["date"]])
+        weekdays = min((max(mart["date"]) - week).days + 1, 7)
+        assert {segment.days_compared for segment in segments} == {weekdays}
+        rows = rows[[date.weekday() < weekdays for date in rows["date"]]]
         total = rows.groupby("age")["revenue_blended"].sum()
         for segment in segments:
             inside = rows.eval(" and ".join(f"{name} == {segment[name]!r}" for name in SEGMENT if segment[name]))

@@ -8,7 +8,6 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from adtally import Inputs
@@ -19,6 +18,7 @@ from adtally.models.late_delivery import delivery_nowcast
 from adtally.models.request_split import balanced_request_split
 from adtally.models.requests import request_volume_forecast
 from adtally.sources.schemas import AUDIENCE, DELIVERY, FORMATS, PAYMENTS, REQUESTS
+from adtally.sources.workspace import materialize
 from tests.support.compare import assert_same_rows, run_sql, sql_rows
 from tests.support.examples import invoice, lookups
 from tests.support.tables import day, records, write_tables
@@ -172,7 +172,7 @@ def test_the_invoicing_model_ranks_invoiced_campaigns_higher_and_can_be_loaded(s
     margins = np.subtract.outer(chances[rows["invoiced"]], chances[~rows["invoiced"]])
     assert (1 + np.sign(margins).mean()) / 2 > 0.8
     examples = invoices.with_invoicing_features(invoices.campaign_months(spark, sample_tables))
-    scored = invoices.predict_invoicing(PipelineModel.load(str(tmp_path / "model")), examples)
+    scored = invoices.predict_invoicing(invoices.load_likelihood_model(spark, str(tmp_path / "model")), examples)
     assert result.join(scored, [*CAMPAIGN_KEY, "probability"]).count() == len(rows)
 
 
@@ -220,6 +220,14 @@ def test_held_out_invoices_do_not_reach_the_models(spark, small_tables, model):
     assert [altered[key] for key in common] == pytest.approx([original[key] for key in common])
 
 
+def test_the_invoicing_model_can_be_trained_again_into_the_same_target(spark, planted_deals, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        invoices.load_likelihood_model(spark, str(tmp_path))
+    examples = materialize(invoices.with_invoicing_features(invoices.campaign_months(spark, planted_deals)))
+    first, second = (invoices.train_likelihood_model(examples, str(tmp_path)) for _ in range(2))
+    assert invoices.load_likelihood_model(spark, str(tmp_path)).uid == second.uid != first.uid
+
+
 def test_the_request_forecast_beats_the_recent_mean(spark, large_tables):
     daily = """
         SELECT ifnull(adv_format1, 'no data') AS format, date, sum(requests)::BIGINT AS requests
