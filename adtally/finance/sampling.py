@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import repeatable_sum
 from adtally.marts.revenue import payment_allocation
+from adtally.operators.joins import join_lookup
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source
 from adtally.sources.workspace import materialize
 
+_BUCKETS = 1 << 17
+_ROUNDING = 1e-9
+
 
 def revenue_audit_sample(
     spark: SparkSession, source: Source, *, size: int = 1000, seed: int = 0, rules: Rules = DEFAULT_RULES
@@ -23,14 +27,23 @@ def sample_by_gross(rows: DataFrame, size: int, seed: int) -> DataFrame:
 
     The draw hashes the row's values, so neither row order nor partitioning nor a retry can change it. Equal
     rows hash alike and are drawn together: of n copies, n times the probability on average, and n at most.
+
+    To count copies without grouping every row, a first pass sums the gross into a fixed number of hash
+    buckets. No set of copies has more than its bucket, so a filter can discard nearly all rows as not drawn.
     """
-    distinct = materialize(rows.where("gross_actual > 0").groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-    total = distinct.selectExpr("gross_actual * copies AS gross").agg(repeatable_sum("gross").cast("double")).scalar()
+    population = rows.where("gross_actual > 0").withColumn("bucket", F.pmod(F.xxhash64(*rows.columns), _BUCKETS))
+    buckets = materialize(population.groupBy("bucket").agg(repeatable_sum("gross_actual").alias("gross")))
+    total = float(buckets.agg(F.sum("gross")).first()[0] or 1)
+    bounds = buckets.select("bucket", (size * F.col("gross").cast("double") / total + _ROUNDING).alias("bound"))
+
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / 2**53
+    hopeful = join_lookup(population, bounds, ["bucket"], "inner").where(uniform < F.col("bound"))
     expected = F.col("copies") * F.col("probability")
     drawn = F.floor(expected).cast("int") + (uniform < expected % 1).cast("int")
     return (
-        distinct.withColumn("probability", F.least(F.lit(1.0), size * F.col("gross_actual") / total))
+        hopeful.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("probability", F.least(F.lit(1.0), size * F.col("gross_actual") / total))
         .withColumn("weighted_gross", F.explode(F.array_repeat(F.col("gross_actual") / F.col("probability"), drawn)))
         .drop("copies")
     )

@@ -29,11 +29,17 @@ class RevenueMart:
     One pass over the delivery builds the ledger, from which all campaign totals and rates follow. A second
     pass prices either single ``rows`` or, for reports, ``summable`` ones. Keep the object to ask several
     questions of one ledger.
+
+    Args:
+        other_rates: If ``source`` has the delivery of only some whole months, the ``format_rates`` of the rest.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, other_rates: DataFrame | None = None
+    ) -> None:
         self.inputs = open_inputs(spark, source, REVENUE_INPUTS)
         self.rules = rules
+        self._other_rates = other_rates
         self._delivery = billing.with_billing_labels(self.inputs.delivery, self.inputs.formats, rules)
 
     @cached_property
@@ -56,10 +62,15 @@ class RevenueMart:
         """The realised rates, once per billing format, month and measure."""
         return self.format_rates.select(*RATE_KEY, *MONTHLY_RATES).distinct()
 
+    @cached_property
+    def all_rates(self) -> DataFrame:
+        """The ``format_rates`` of the whole history."""
+        return self.format_rates if self._other_rates is None else self.format_rates.unionByName(self._other_rates)
+
     @cached_property
     def last_rates(self) -> DataFrame:
         """The rates of the forecast, once per display format."""
-        return rates.last_rates(self.format_rates)
+        return rates.last_rates(self.all_rates)
 
     def rows(self, where: Column | None = None) -> DataFrame:
         """One priced row per delivery row, with the mart's columns and ``billing_format``.
@@ -77,10 +88,12 @@ class RevenueMart:
     def summable(self, *dimensions: str, where: Column | None = None) -> DataFrame:
         """Rows whose sums by ``dimensions`` equal those of ``rows``: counts, ``row_count`` and money.
 
-        Where the campaigns are too many to broadcast, delivery is summed before it is shuffled to them.
+        Where the campaigns are too many to broadcast, delivery is summed before it is shuffled to them. That is
+        skipped for sums by day and app, which with the campaign are almost as many as the rows.
         """
         delivery = self._labelled(where).withColumn("row_count", F.lit(1).cast("long"))
-        if not fits_broadcast(self._campaigns):
+        nearly_unique = "date" in dimensions and not {"app_name", "app_id", "space_id"}.isdisjoint(dimensions)
+        if not nearly_unique and not fits_broadcast(self._campaigns):
             keys = dict.fromkeys((*PRICE_KEY, *dimensions))
             last_day = [] if "date" in keys else [F.max("date").alias("date")]
             delivery = delivery.groupBy(*keys, billing.cutoffs_passed(self.cutoffs).alias("cutoffs_passed")).agg(

@@ -1,5 +1,7 @@
 """The traffic mart: daily requests, impressions and clicks by placement, device model and app."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from adtally.functions.labels import channel, filled
 from adtally.functions.measures import sum_where, whole_count
 from adtally.marts.schemas import TRAFFIC_SCHEMA
 from adtally.operators import traffic
-from adtally.operators.dimensions import with_format, with_single_model
+from adtally.operators.dimensions import with_format, with_model, with_single_model
 from adtally.operators.joins import join_lookup, union_all
-from adtally.rules import DEFAULT_RULES, Rules
+from adtally.rules import DEFAULT_RULES, NO_DATA, Rules
 from adtally.sources.inputs import Inputs, Source, open_inputs
 from adtally.sources.schemas import AUDIENCE, DELIVERY, FORMATS, MODELS, REQUESTS
 
@@ -55,6 +57,37 @@ def assemble_traffic_mart(requests: DataFrame, delivery: DataFrame, lookups: Inp
     return with_format(paired, lookups.formats).withColumn("channel", channel(rules)).selectExpr(*TRAFFIC_SCHEMA.names)
 
 
+def delivered_traffic(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows with the traffic mart's labels, other than apps, whose impressions and clicks add up to the mart's.
+
+    The mart repeats a key's delivery once per request row, and the lookups tell where a key can have several:
+    on a model with several surface groups, on the hidden model, and on a day whose audience is repeated. Only
+    there are the two sides paired app by app. All other rows are summed over apps before their first shuffle.
+    """
+    inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
+    # Devices that the lookup lacks add the placeholder group to the placeholder model.
+    unlisted = F.when(F.col("model") == NO_DATA, F.array(F.lit(NO_DATA))).otherwise(F.array())
+    several_groups = (
+        inputs.models.withColumns(filled("model", "surface_group"))
+        .groupBy("model")
+        .agg((F.size(F.array_union(F.collect_set("surface_group"), unlisted)) > 1).alias("several_groups"))
+    )
+    audience_rows = traffic.split_audience(inputs.audience, rules).groupBy("date", "model").count().where("count > 1")
+
+    def totals(facts: DataFrame, counts: Sequence[str], by_app: Column) -> DataFrame:
+        apps = {name: F.when(F.col("several_groups") | by_app, F.col(name)) for name in ("app_id", "space_id")}
+        return traffic.sum_by_daily_key(join_lookup(facts, several_groups, ["model"]).withColumns(apps), counts)
+
+    asked = with_model(inputs.requests.withColumn("requests", F.lit(0)), inputs.models)
+    shown = join_lookup(with_model(inputs.delivery, inputs.models), audience_rows, ["date", "model"])
+    return assemble_traffic_mart(
+        totals(asked, ["requests"], F.col("model").isin(*rules.split_models)),
+        totals(shown, ["impressions", "clicks"], (F.col("model") == rules.hidden_model) | F.isnotnull("count")),
+        inputs,
+        rules,
+    ).drop("app_id", "space_id", "surface_group", "requests")
+
+
 def traffic_mart_conserving(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A traffic mart with one row per key, whose counts add up exactly to those of the sources.
 

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from adtally.functions.labels import platform_share
 from adtally.functions.measures import sums
-from adtally.operators.billing import CAMPAIGN_KEY, INVOICED, TERMS_KEY, billed_count, has_campaign_key
+from adtally.operators.billing import (
+    CAMPAIGN_KEY,
+    INVOICED,
+    TERMS_KEY,
+    billed_count,
+    distinct_terms,
+    has_campaign_key,
+    once_per_term,
+)
 from adtally.operators.joins import join_lookup, join_skewed
 from adtally.rules import Rules
 
@@ -53,11 +61,8 @@ def with_distinct_terms(summary: DataFrame, terms: DataFrame, *, skewed: bool =
 
     Pass ``skewed`` if a campaign can still have very many rows, as it does when they are summed by app.
     """
-    distinct = terms.groupBy("flight_id", F.col("month_").alias("month"), "measure").agg(
-        F.count("*").alias("term_rows")
-    )
     join = join_skewed if skewed else join_lookup
-    return join(summary, distinct, TERMS_KEY).withColumn("term_rows", F.coalesce("term_rows", F.lit(1)))
+    return join(summary, distinct_terms(terms), TERMS_KEY).withColumn("term_rows", F.coalesce("term_rows", F.lit(1)))
 
 
 def sum_billed_delivery(
@@ -126,10 +131,8 @@ def with_campaign_totals(labelled: DataFrame, campaigns: DataFrame, rules: Rules
     They carry the terms together with the units and invoices, so the delivery takes part in one join, not three.
     """
     joined = join_skewed(labelled, campaigns.drop("row_count"), CAMPAIGN_KEY, match_nulls=True, key_counts=campaigns)
-    once_per_term = F.explode_outer(F.array_repeat(F.lit(True), F.col("term_rows").cast("int")))
-    return joined.withColumns(
-        {"flight_id": F.col("flight_id").cast("string"), "billable_units": billed_count(rules), "_term": once_per_term}
-    ).drop("_term", "term_rows")
+    billed = {"flight_id": F.col("flight_id").cast("string"), "billable_units": billed_count(rules)}
+    return once_per_term(joined).withColumns(billed)
 
 
 def with_floating_totals(campaigns: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from adtally.functions.dates import date_literal, month_of
 from adtally.functions.labels import channel, or_no_data, paid_flag, platform_share
 from adtally.functions.measures import MONEY_TOTAL
 from adtally.operators.dimensions import with_format, with_model
-from adtally.operators.joins import join_skewed
+from adtally.operators.joins import join_lookup, measured
 from adtally.rules import Rules
 
 # Invoices are issued per campaign, billing format and month; billing terms per campaign and month.
@@ -60,9 +60,24 @@ def billed_count(rules: Rules, impressions: str = "impressions", views: str = "c
     return F.when(F.col("measure") == rules.completed_view_measure, F.col(views)).otherwise(F.col(impressions))
 
 
+def distinct_terms(terms: DataFrame) -> DataFrame:
+    """One row per campaign, ``month`` and ``measure``, with the ``term_rows`` that state it."""
+    return terms.groupBy("flight_id", F.col("month_").alias("month"), "measure").agg(F.count("*").alias("term_rows"))
+
+
+def once_per_term(rows: DataFrame) -> DataFrame:
+    """Repeat each row as a join with the raw terms would have: ``term_rows`` times, and once if that is null."""
+    copies = F.explode_outer(F.array_repeat(F.lit(True), F.col("term_rows").cast("int")))
+    return rows.withColumn("_term", copies).drop("_term", "term_rows")
+
+
 def with_billable_units(labelled: DataFrame, terms: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``measure``, ``billable_units`` and ``platform_share`` to delivery that has its billing labels."""
-    return join_skewed(labelled, terms.withColumnRenamed("month_", "month"), TERMS_KEY).withColumns(
+    """Add ``measure``, ``billable_units`` and ``platform_share`` to delivery that has its billing labels.
+
+    Terms too many to broadcast are stored first. Both sides are then plain shuffles, which lets adaptive
+    execution split a large campaign, and the delivery is read only once.
+    """
+    return once_per_term(join_lookup(labelled, measured(distinct_terms(terms)), TERMS_KEY)).withColumns(
         {"billable_units": billed_count(rules), "platform_share": platform_share(rules)}
     )
 

@@ -20,6 +20,9 @@ PERIOD = ("grain", "period_start")
 # The revenue mart's columns that the dashboard can filter and group by.
 DIMENSIONS = ("format", "format_group", "model", "flight_id", "app_name", "channel")
 
+# The labels to keep, per dimension.
+Filters = Mapping[str, Sequence[str]]
+
 
 def sum_by_period(
     mart: DataFrame, measures: Sequence[str], by: Sequence[str] = (), grains: Sequence[str] = GRAINS
@@ -70,25 +73,57 @@ def dimension_labels(dimensions: Sequence[str] = DIMENSIONS) -> Column:
     return F.stack(F.lit(len(dimensions)), *pairs).alias("dimension", "label")
 
 
-def filter_revenue(
-    revenue: DataFrame,
-    first_day: date | None = None,
-    last_day: date | None = None,
-    filters: Mapping[str, Sequence[str]] | None = None,
+def sum_by_dimension(
+    revenue: DataFrame, measures: Sequence[str], dimensions: Sequence[str] = DIMENSIONS, grains: Sequence[str] = GRAINS
 ) -> DataFrame:
-    """Keep the rows within the dates whose dimensions have one of the listed labels.
+    """Sums per period, ``dimension`` and ``label``, for each of the dimensions in turn.
 
-    The dates are also applied to ``month``, so a stored mart's other months are not opened.
+    Apps multiply with every other dimension, while the others hardly multiply with each other. So a row is
+    summed just twice, by app and by all the rest together, and the single dimensions come from those sums.
     """
+    others = [name for name in dimensions if name != "app_name"]
+    groups = [others, ["app_name"]] if "app_name" in dimensions else [others]
+    by_app = F.grouping("app_name") == 0 if "app_name" in dimensions else F.lit(False)
+    daily = revenue.groupingSets([["date", *group] for group in groups], "date", *dimensions)
+    labelled = daily.agg(by_app.alias("by_app"), *sums(*measures)).select("*", dimension_labels(dimensions))
+    own_sums = labelled.where((F.col("dimension") == "app_name") == F.col("by_app"))
+    return sum_by_period(own_sums, measures, ["dimension", "label"], grains)
+
+
+def selection(first_day: date | None, last_day: date | None, filters: Filters | None) -> Column:
+    """Whether a row lies within the dates, and each filtered dimension has one of the listed labels."""
+    chosen = F.lit(True)
     if first_day:
-        first = date_literal(first_day)
-        revenue = revenue.where((F.col("month") >= month_of(first)) & (F.col("date") >= first))
+        chosen &= F.col("date") >= date_literal(first_day)
     if last_day:
-        last = date_literal(last_day)
-        revenue = revenue.where((F.col("month") <= last) & (F.col("date") <= last))
+        chosen &= F.col("date") <= date_literal(last_day)
     for dimension, labels in (filters or {}).items():
         if dimension not in DIMENSIONS:
             raise ValueError(f"cannot filter on {dimension!r}; choose among {DIMENSIONS}")
-        chosen = F.col(dimension).isin(*labels)
-        revenue = revenue.where(chosen | F.col(dimension).isNull() if NO_DATA in labels else chosen)
-    return revenue
+        listed = F.col(dimension).isin(list(labels))
+        chosen &= listed | F.col(dimension).isNull() if NO_DATA in labels else listed
+    return chosen
+
+
+def filter_traffic(
+    traffic: DataFrame, first_day: date | None = None, last_day: date | None = None, filters: Filters | None = None
+) -> DataFrame:
+    """The ``selection`` of traffic mart rows. Their app is also called ``app_name``, as in the revenue mart."""
+    if "flight_id" in (filters or {}):
+        raise ValueError("cannot filter on 'flight_id': the traffic mart has no campaigns")
+    named = traffic.withColumn("app_name", F.col("app_id")) if "app_id" in traffic.columns else traffic
+    return named.where(selection(first_day, last_day, filters))
+
+
+def filter_revenue(
+    revenue: DataFrame, first_day: date | None = None, last_day: date | None = None, filters: Filters | None = None
+) -> DataFrame:
+    """The ``selection`` of revenue mart rows.
+
+    The dates are also applied to ``month``, so a stored mart's other months are not opened.
+    """
+    if first_day:
+        revenue = revenue.where(F.col("month") >= month_of(date_literal(first_day)))
+    if last_day:
+        revenue = revenue.where(F.col("month") <= date_literal(last_day))
+    return revenue.where(selection(first_day, last_day, filters))

@@ -27,9 +27,14 @@ def sum_delivery(delivery: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def daily_totals(facts: DataFrame, models: DataFrame, counts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Sums per daily key. Missing labels are filled first, so that both sides can meet on them."""
-    labelled = with_model(facts, models).withColumns(filled("app_id", "space_id", "surface_group"))
-    return labelled.groupBy(*DAILY_KEY, *by).agg(*sums(*counts))
+    """Sums of raw rows per daily key."""
+    return sum_by_daily_key(with_model(facts, models), counts, by)
+
+
+def sum_by_daily_key(labelled: DataFrame, counts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Sums of rows that have their model. Missing labels are filled first, so that both sides can meet on them."""
+    keyed = labelled.withColumns(filled("app_id", "space_id", "surface_group"))
+    return keyed.groupBy(*DAILY_KEY, *by).agg(*sums(*counts))
 
 
 def split_audience(audience: DataFrame, rules: Rules) -> DataFrame:

@@ -22,6 +22,16 @@ from adtally.sources.workspace import new_target
 VIEW_MEASURES = ("impressions", "revenue_actual", "revenue_forecast", "revenue_blended", "developer_blended")
 
 
+def load_marts(spark: SparkSession, source: Source, target: str, *, rules: Rules = DEFAULT_RULES) -> list[DataFrame]:
+    """Check all seven inputs, then replace ``traffic_mart`` and ``revenue_mart`` in ``target`` and return them."""
+    inputs = open_inputs(spark, source, SCHEMAS)
+    return run_together(
+        spark,
+        lambda: load_traffic_mart(spark, inputs, table_in(target, "traffic_mart"), "overwrite", rules=rules),
+        lambda: load_revenue_mart(spark, inputs, table_in(target, "revenue_mart"), "overwrite", rules=rules),
+    )
+
+
 def refresh_dashboard(
     spark: SparkSession, source: Source, target: str | None = None, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -29,13 +39,8 @@ def refresh_dashboard(
 
     The tables ``traffic_mart``, ``revenue_mart`` and ``metrics`` in ``target`` are replaced.
     """
-    inputs = open_inputs(spark, source, SCHEMAS)
-    target = target or new_target(spark, "dashboard")
-    traffic, revenue = run_together(
-        spark,
-        lambda: load_traffic_mart(spark, inputs, table_in(target, "traffic_mart"), "overwrite", rules=rules),
-        lambda: load_revenue_mart(spark, inputs, table_in(target, "revenue_mart"), "overwrite", rules=rules),
-    )
+    inputs, target = open_inputs(spark, source), target or new_target(spark, "dashboard")
+    traffic, revenue = load_marts(spark, inputs, target, rules=rules)
     return write_table(dashboard_metrics(traffic, revenue, inputs.audience), table_in(target, "metrics"))
 
 

@@ -1,37 +1,66 @@
 """Whether the marts agree with their sources, and whether the request split can be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.dates import month_of
 from adtally.functions.measures import or_zero, sum_where, sums, sums_or_zero
-from adtally.marts.revenue import RevenueMart
 from adtally.marts.traffic import traffic_mart
-from adtally.operators.dimensions import with_split_flags
+from adtally.operators.dimensions import PLACEMENT, with_split_flags
 from adtally.operators.joins import join_lookup, union_all
 from adtally.operators.traffic import split_audience
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Inputs, Source, open_inputs
+from adtally.sources.schemas import LOOKUP_KEYS, TERMS
 
 
 def mart_totals_audit(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each day's counts in both marts beside those of the sources, to show what the marts gain or lose."""
+    """Each day's counts in both marts beside those of the sources, to show what the marts gain or lose.
+
+    The revenue mart repeats a delivery row once per combination of its lookup rows, so its counts come from
+    the same pass as the source's, and nothing is priced.
+    """
     inputs = open_inputs(spark, source)
-    revenue = RevenueMart(spark, inputs, rules).summable("date")
-    return compare_with_sources(inputs, traffic_mart(spark, inputs, rules=rules), revenue)
+
+    def repeats(lookup: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        return lookup.groupBy(*key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+
+    def times(name: str) -> Column:
+        return F.coalesce(name, F.lit(1))
+
+    listed = join_lookup(inputs.delivery, repeats(inputs.models, ["eid2"], "models"), ["eid2"])
+    listed = join_lookup(listed, repeats(inputs.formats, PLACEMENT, "formats"), PLACEMENT)
+    campaign_days = listed.groupBy("date", "flight_id", month_of("date").alias("month_")).agg(
+        F.count("*").alias("source_rows"),
+        F.sum("impressions").alias("source_impressions"),
+        F.sum(times("models") * times("formats")).alias("revenue_rows"),
+        F.sum(times("models") * times("formats") * F.col("impressions")).alias("revenue_impressions"),
+    )
+    billed = join_lookup(campaign_days, repeats(inputs.terms, LOOKUP_KEYS[TERMS], "terms"), LOOKUP_KEYS[TERMS])
+    counts = {name: F.col(name) * times("terms") for name in ("revenue_rows", "revenue_impressions")}
+    return _balance(inputs.requests, traffic_mart(spark, inputs, rules=rules), billed.withColumns(counts))
 
 
 def compare_with_sources(inputs: Inputs, traffic: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Audit two given marts, such as the stored ones. Summed revenue rows state their ``row_count``."""
-    revenue_rows = "row_count" if "row_count" in revenue.columns else "1"
-    entries = union_all(
-        [
-            inputs.requests.selectExpr("date", "requests AS source_requests"),
-            inputs.delivery.selectExpr("date", "impressions AS source_impressions", "1 AS source_rows"),
-            traffic.selectExpr("date", "requests AS traffic_requests", "impressions AS traffic_impressions"),
-            revenue.selectExpr("date", "impressions AS revenue_impressions", f"{revenue_rows} AS revenue_rows"),
-        ]
+    """The same audit of two given marts, such as the stored ones."""
+    return _balance(
+        inputs.requests,
+        traffic,
+        inputs.delivery.selectExpr("date", "impressions AS source_impressions", "1 AS source_rows"),
+        revenue.selectExpr("date", "impressions AS revenue_impressions", "1 AS revenue_rows"),
     )
-    totals = entries.groupBy("date").agg(
+
+
+def _balance(requests: DataFrame, traffic: DataFrame, *delivery_counts: DataFrame) -> DataFrame:
+    entries = [
+        requests.selectExpr("date", "requests AS source_requests"),
+        traffic.selectExpr("date", "requests AS traffic_requests", "impressions AS traffic_impressions"),
+        *delivery_counts,
+    ]
+    days = union_all(entries).groupBy("date")
+    totals = days.agg(
         *sums_or_zero("source_requests", "traffic_requests"),
         *sums_or_zero("source_impressions", "traffic_impressions", "revenue_impressions"),
         *sums_or_zero("source_rows", "revenue_rows"),

@@ -1,6 +1,7 @@
 """Charts and filter lists of the revenue dashboard."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,48 +9,75 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import GRAINS, month_of
 from adtally.functions.measures import or_zero, per_thousand, sums, sums_or_zero
 from adtally.marts.revenue import MONEY, RevenueMart
+from adtally.marts.schemas import REVENUE_SCHEMA
 from adtally.marts.traffic import traffic_mart
 from adtally.operators import billing, metrics
 from adtally.operators.dimensions import with_format
 from adtally.operators.joins import join_lookup
-from adtally.operators.metrics import DIMENSIONS
+from adtally.operators.metrics import DIMENSIONS, Filters
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
+from adtally.sources.tables import read_table
 from adtally.sources.workspace import materialize
 
 
 def revenue_timeseries(
-    spark: SparkSession, source: Source, *, grains: Sequence[str] = GRAINS, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: Source | None = None,
+    *,
+    grains: Sequence[str] = GRAINS,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    filters: Filters | None = None,
+    mart: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Actual, forecast and blended gross, revenue and payouts by day, week and month."""
-    return metrics.sum_by_period(RevenueMart(spark, source, rules).summable("date"), MONEY, grains=grains)
+    """Actual, forecast and blended gross, revenue and payouts by day, week and month.
+
+    With ``mart``, the location of a stored revenue mart, that is read instead of the raw tables.
+    """
+    revenue = _revenue(spark, source, mart, rules, (), first_day, last_day, filters)
+    return metrics.sum_by_period(revenue, MONEY, grains=grains)
 
 
 def effective_cpm(
     spark: SparkSession,
-    source: Source,
+    source: Source | None = None,
     *,
     by: Sequence[str] = ("format", "channel"),
     grains: Sequence[str] = GRAINS,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    filters: Filters | None = None,
+    mart: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Gross money per thousand impressions by day, week and month."""
-    return metrics.cpms(RevenueMart(spark, source, rules).summable("date", *by), by, grains)
+    """Gross money per thousand impressions by day, week and month.
+
+    With ``mart``, the location of a stored revenue mart, that is read instead of the raw tables.
+    """
+    return metrics.cpms(_revenue(spark, source, mart, rules, by, first_day, last_day, filters), by, grains)
 
 
 def revenue_breakdown(
     spark: SparkSession,
-    source: Source,
+    source: Source | None = None,
     *,
     dimensions: Sequence[str] = DIMENSIONS,
     grains: Sequence[str] = GRAINS,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    filters: Filters | None = None,
+    mart: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Revenue by day, week and month for every label of each dashboard dimension in turn."""
+    """Revenue by day, week and month for every label of each dashboard dimension in turn.
+
+    With ``mart``, the location of a stored revenue mart, that is read instead of the raw tables.
+    """
     measures = ("revenue_actual", "revenue_forecast", "revenue_blended", "gross_blended")
-    revenue = RevenueMart(spark, source, rules).summable("date", *dimensions)
-    labelled = revenue.select("date", metrics.dimension_labels(dimensions), *measures)
-    return metrics.sum_by_period(labelled, measures, ["dimension", "label"], grains)
+    revenue = _revenue(spark, source, mart, rules, dimensions, first_day, last_day, filters)
+    return metrics.sum_by_dimension(revenue, measures, dimensions, grains)
 
 
 def revenue_subtotals(
@@ -145,3 +173,20 @@ def unfilled_request_value(spark: SparkSession, source: Source, *, rules: Rules
             "unfilled_value": F.col("unfilled") * F.col("cpm") / 1000,
         }
     )
+
+
+def _revenue(
+    spark: SparkSession,
+    source: Source | None,
+    mart: str | None,
+    rules: Rules,
+    by: Sequence[str],
+    first_day: date | None,
+    last_day: date | None,
+    filters: Filters | None,
+) -> DataFrame:
+    """The chosen rows of the stored mart, or rows priced from the raw tables that have the same sums ``by``."""
+    if mart:
+        return metrics.filter_revenue(read_table(spark, mart, REVENUE_SCHEMA), first_day, last_day, filters)
+    chosen = metrics.selection(first_day, last_day, filters)
+    return RevenueMart(spark, source, rules).summable("date", *by, where=chosen)

@@ -1,6 +1,7 @@
 """Charts of requests, impressions and clicks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,45 +9,76 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import GRAINS, month_of, week_of
 from adtally.functions.labels import paid_flag
 from adtally.functions.measures import sum_where, sums
-from adtally.marts.traffic import traffic_mart
+from adtally.marts.schemas import TRAFFIC_SCHEMA
+from adtally.marts.traffic import TRAFFIC_INPUTS, delivered_traffic, traffic_mart
 from adtally.operators import metrics
 from adtally.operators.dimensions import PLACEMENT, with_format
 from adtally.operators.joins import union_all
+from adtally.operators.metrics import Filters
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.inputs import Source, open_inputs
-from adtally.sources.schemas import DELIVERY_COUNTS
+from adtally.sources.schemas import DELIVERY_COUNTS, FACTS
+from adtally.sources.tables import read_table
 
 
 def click_through_rate(
     spark: SparkSession,
-    source: Source,
+    source: Source | None = None,
     *,
     by: Sequence[str] = ("format", "model"),
     grains: Sequence[str] = GRAINS,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    filters: Filters | None = None,
+    mart: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Clicks per impression by day, week and month."""
-    return metrics.click_rates(traffic_mart(spark, source, rules=rules), by, grains)
+    """Clicks per impression by day, week and month.
+
+    With ``mart``, the location of a stored traffic mart, that is read instead of the raw tables.
+    """
+    traffic = _traffic(spark, source, mart, rules, [*by, *(filters or ())], first_day, last_day)
+    return metrics.click_rates(metrics.filter_traffic(traffic, first_day, last_day, filters), by, grains)
 
 
 def fill_rate(
     spark: SparkSession,
-    source: Source,
+    source: Source | None = None,
     *,
     by: Sequence[str] = ("format_group", "format", "channel"),
     grains: Sequence[str] = GRAINS,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    filters: Filters | None = None,
+    mart: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The share of ad requests that became impressions, by day, week and month."""
-    return metrics.fill_rates(traffic_mart(spark, source, rules=rules), by, grains)
+    """The share of ad requests that became impressions, by day, week and month.
+
+    With ``mart``, the location of a stored traffic mart, that is read instead of the raw tables.
+    """
+    traffic = _traffic(spark, source, mart, rules, ["requests"], first_day, last_day)
+    return metrics.fill_rates(metrics.filter_traffic(traffic, first_day, last_day, filters), by, grains)
 
 
 def impression_frequency(
-    spark: SparkSession, source: Source, *, grains: Sequence[str] = GRAINS, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: Source | None = None,
+    *,
+    grains: Sequence[str] = GRAINS,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    filters: Filters | None = None,
+    mart: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Impressions per active user of each device model, by day, week and month."""
+    """Impressions per active user of each device model, by day, week and month.
+
+    With ``mart``, the location of a stored traffic mart, only the audience is read from ``source``.
+    """
     inputs = open_inputs(spark, source)
-    dated = traffic_mart(spark, inputs, rules=rules).where(F.col("date").isNotNull())
+    traffic = _traffic(spark, inputs, mart, rules, filters or (), first_day, last_day)
+    dated = metrics.filter_traffic(traffic, first_day, last_day, filters).where(F.col("date").isNotNull())
     return metrics.with_frequency(metrics.sum_by_period(dated, ["impressions"], ["model"], grains), inputs.audience)
 
 
@@ -83,3 +115,20 @@ def paid_inventory_mix(spark: SparkSession, source: Source, *, rules: Rules = DE
     )
     paid = F.col("commercial") + F.col("special")
     return totals.withColumn("paid_share", F.try_divide(paid, paid + F.col("unpaid")))
+
+
+def _traffic(
+    spark: SparkSession,
+    source: Source | None,
+    mart: str | None,
+    rules: Rules,
+    columns: Iterable[str],
+    first_day: date | None,
+    last_day: date | None,
+) -> DataFrame:
+    """The stored mart, or the cheapest rows made from the raw days that have the ``columns``."""
+    if mart:
+        return read_table(spark, mart, TRAFFIC_SCHEMA)
+    inputs = open_inputs(spark, source, TRAFFIC_INPUTS).restrict(FACTS, metrics.selection(first_day, last_day, None))
+    coarse = {"requests", "app_name", "app_id", "space_id", "surface_group"}.isdisjoint(columns)
+    return (delivered_traffic if coarse else traffic_mart)(spark, inputs, rules=rules)
