@@ -16,8 +16,14 @@ from adtally.sources.workspace import materialize
 def suspect_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The invoice lines that finance should look at again, each with the first ``problem`` that it has.
 
-    Wrong dates matter beyond their own line: they move the cutoffs of every campaign.
+    Wrong dates matter beyond their own line: they move the cutoffs of every campaign. A ``future_month`` ends
+    after the line was loaded, and closes months that nobody has invoiced. An ``outlasting_booking`` ends later
+    than any of the latest month's, and pulls the forecast cutoff back before the settlement cutoff.
     """
+    lines = open_inputs(spark, source).payments
+    is_future = F.col("month_end") > F.col("load_date")
+    booking = F.struct("month_end", F.isnull("end_date"), "end_date")
+    latest = lines.where(~is_future).agg(F.max(booking)).scalar()
     gross, net = F.col("amount"), F.col("gross_revenue")
     problem = (
         F.when(F.col("id_im").isNull() | F.col("number1").isNull() | F.col("period1").isNull(), "incomplete_key")
@@ -25,16 +31,19 @@ def suspect_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.signum(gross) * F.signum(net) < 0, "opposite_signs")
         .when(F.abs(net) > F.abs(gross), "net_above_gross")
         .when(~F.col("month_end").eqNullSafe(F.last_day("period1")), "wrong_month_end")
+        .when(is_future, "future_month")
         .when(F.col("end_date").isNull(), "no_end_date")
+        .when(F.col("end_date") > latest["end_date"], "outlasting_booking")
     )
-    return open_inputs(spark, source).payments.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return lines.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
 def billing_terms_gaps(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Months of paid campaigns whose billing unit is in doubt, with both counts that might be the right one.
 
-    Terms are ``missing``, ``conflicting``, or ``ignored``: they bill by completed views, but a mid-month
-    date or a loose spelling makes the marts bill impressions.
+    Terms are ``conflicting`` if the marts bill the month both ways, as they do when a second row has a null or
+    misspelt measure, or if they name different units. They are ``ignored`` if they mean completed views but a
+    mid-month date or a loose spelling makes the marts bill impressions, and ``missing`` if they name no unit.
     """
     inputs = open_inputs(spark, source)
     delivered = (
@@ -43,18 +52,16 @@ def billing_terms_gaps(spark: SparkSession, source: Source, *, rules: Rules = DE
         .agg(*sums("impressions", "complete_views"))
     )
     means_views = F.lower(F.trim("measure")) == rules.completed_view_measure.lower()
-    bills_views = (F.col("measure") == rules.completed_view_measure) & (F.dayofmonth("month_") == 1)
-    stated = (
-        inputs.terms.where(F.col("measure").isNotNull())
-        .groupBy("flight_id", month_of("month_").alias("month"))
-        .agg(
-            F.bool_or(means_views).alias("some_mean_views"),
-            F.bool_and(means_views).alias("all_mean_views"),
-            F.bool_or(bills_views).alias("bills_views"),
-        )
+    applies, says_views = F.dayofmonth("month_") == 1, F.col("measure").eqNullSafe(rules.completed_view_measure)
+    stated = inputs.terms.groupBy("flight_id", month_of("month_").alias("month")).agg(
+        F.bool_or(means_views).alias("some_mean_views"),
+        F.bool_and(means_views).alias("all_mean_views"),
+        F.bool_or(applies & says_views).alias("bills_views"),
+        F.bool_or(applies & ~says_views).alias("bills_impressions"),
     )
     status = (
         F.when(F.col("some_mean_views").isNull(), "missing")
+        .when(F.col("bills_views") & F.col("bills_impressions"), "conflicting")
         .when(F.col("some_mean_views") & ~F.col("all_mean_views"), "conflicting")
         .when(F.col("all_mean_views") & ~F.col("bills_views"), "ignored")
     )
@@ -69,7 +76,8 @@ def campaign_booking_status(spark: SparkSession, source: Source, *, max_idle_day
     """Each invoiced campaign's delivery against the last day booked on its invoices.
 
     ``idle_days`` are the booked days that have passed since it was last shown. A campaign with too many has
-    ``stalled`` or ``ended_early``, and one shown after its booking ``overran``.
+    ``stalled`` or ``ended_early``, and one shown after its booking ``overran``. A campaign is
+    ``never_delivered`` if its id, as typed, was never shown, and ``open_ended`` if no invoice names its last day.
     """
     inputs = open_inputs(spark, source)
     bookings = inputs.payments.groupBy(F.col("id_im").alias("flight_id")).agg(F.max("end_date").alias("booked_until"))
@@ -80,15 +88,17 @@ def campaign_booking_status(spark: SparkSession, source: Source, *, max_idle_day
         .withColumn("flight_id", F.col("flight_id").cast("string"))
     )
     today = date_literal(shown.agg(F.max("last_date")).first()[0])
-    idle_days = F.greatest(F.datediff(F.least("booked_until", today), "last_date"), F.lit(0))
+    idle_days = F.datediff(F.greatest(F.least("booked_until", today), "last_date"), "last_date")
     is_idle, is_booked = idle_days > max_idle_days, F.col("booked_until") > today
     status = (
-        F.when(F.col("last_date") > F.col("booked_until"), "overran")
+        F.when(F.col("last_date").isNull(), "never_delivered")
+        .when(F.col("booked_until").isNull(), "open_ended")
+        .when(F.col("last_date") > F.col("booked_until"), "overran")
         .when(is_booked & is_idle, "stalled")
         .when(is_booked, "running")
         .when(is_idle, "ended_early")
         .otherwise("completed")
     )
-    return join_lookup(shown, bookings.dropna(), ["flight_id"], "inner").select(
+    return join_lookup(bookings.dropna(subset="flight_id"), shown, ["flight_id"]).select(
         "flight_id", "booked_until", "last_date", "impressions", idle_days.alias("idle_days"), status.alias("status")
     )

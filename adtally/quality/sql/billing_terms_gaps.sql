@@ -10,6 +10,7 @@ WITH delivered AS (
 )
 SELECT flight_id, month,
        CASE WHEN count(measure) = 0 THEN 'missing'
+            WHEN count(DISTINCT measure IS DISTINCT FROM '100% досмотр') FILTER (month_ = month) = 2 THEN 'conflicting'
             WHEN count(DISTINCT means_views) = 2 THEN 'conflicting'
             WHEN max(means_views) AND count(*) FILTER (measure = '100% досмотр' AND month_ = month) = 0 THEN 'ignored'
        END AS status,
