@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import loaded_between, on_days, parse_date
@@ -10,6 +10,7 @@ from adtally.marts.schemas import TRAFFIC_SCHEMA
 from adtally.marts.traffic import TRAFFIC_INPUTS, traffic_mart
 from adtally.operators.joins import union_all
 from adtally.operators.traffic import split_audience
+from adtally.plans.revisions import lookup_checksums, revised_days
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.sources.files import Journal
 from adtally.sources.inputs import Inputs, Source, open_inputs
@@ -17,8 +18,6 @@ from adtally.sources.schemas import FACTS
 from adtally.sources.tables import cluster_for_writing, read_table, replace_partitions
 from adtally.sources.workspace import new_target
 
-_MAPPINGS = "mappings"
-
 
 def update_traffic_mart(
     spark: SparkSession, source: Source, target: str, *, through: date | None = None, rules: Rules = DEFAULT_RULES
@@ -26,16 +25,17 @@ def update_traffic_mart(
     """Take in the rows loaded since the last update, or only up to ``through``; return the days replaced.
 
     A touched day is rebuilt from all of its source rows, however late the new one is. So is a day whose
-    audience was revised, and every day after a change to a mapping. Progress is recorded last, so an update
-    that stops halfway is simply done again. A load date must be complete when it is read.
+    audience was revised, and every day after a change to a mapping or a rule. Progress is recorded last, so an
+    update that stops halfway is simply done again. A load date must be complete when it is read.
     """
     inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
     journal = _journal(spark, target)
-    last, lookups = journal.last(), _lookup_checksums(inputs, rules)
+    last, lookups = journal.last(), lookup_checksums(inputs, rules, split_audience(inputs.audience, rules), "date")
     done = parse_date(last.get("loaded_through"))
     if done and through and through < done:
         raise ValueError(f"{target} already holds the rows loaded through {done}")
-    due = loaded_between(done, None) | _affected_by_lookups(last.get("lookups", {}), lookups)
+    revised = revised_days(last.get("lookups", {}), lookups)
+    due = F.lit(True) if revised is None else loaded_between(done, None) | on_days("date", revised)
     arrivals = _arrivals(inputs).where(due & loaded_between(None, through))
     last_arrivals = dict(arrivals.groupBy("date").agg(F.max("load_date")).collect())
     if last_arrivals:
@@ -71,16 +71,3 @@ def _journal(spark: SparkSession, target: str) -> Journal:
 
 def _arrivals(inputs: Inputs) -> DataFrame:
     return union_all(inputs.table(table).select("date", "load_date") for table in FACTS)
-
-
-def _lookup_checksums(inputs: Inputs, rules: Rules) -> dict[str, str]:
-    """One checksum of both mappings, and one of each day's audience. None depends on the order of rows."""
-    mappings = union_all([inputs.models, inputs.formats]).withColumn("scope", F.lit(_MAPPINGS))
-    users = split_audience(inputs.audience, rules).withColumn("scope", F.col("date").cast("string"))
-    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")).cast("string")
-    return dict(union_all([mappings, users]).dropna(subset="scope").groupBy("scope").agg(checksum).collect())
-
-
-def _affected_by_lookups(before: dict[str, str], now: dict[str, str]) -> Column:
-    changed = {scope for scope, _ in before.items() ^ now.items()}
-    return F.lit(True) if _MAPPINGS in changed else on_days("date", [parse_date(day) for day in sorted(changed)])
