@@ -1,10 +1,21 @@
 """Everything that can be run by name from the command line."""
 
-from adtally.finance import forecasts, payouts, prices, reconciliation, sampling
+from adtally.finance import close, forecasts, payouts, prices, reconciliation, sampling
 from adtally.marts import revenue, traffic
 from adtally.models import apps as app_models
 from adtally.models import clicks, invoices, late_delivery, request_split, requests
-from adtally.plans import backfill, dashboard, incremental, intake, invoice_files, latest_delivery, loads, restatement
+from adtally.plans import (
+    backfill,
+    dashboard,
+    incremental,
+    intake,
+    invoice_files,
+    latest_delivery,
+    loads,
+    restatement,
+    revenue_update,
+    serving,
+)
 from adtally.quality import billing, lookups
 from adtally.quality import marts as mart_checks
 from adtally.quality import sources as source_checks
@@ -23,10 +34,12 @@ BATCH_JOBS = (
     loads.load_revenue_mart,
     dashboard.refresh_dashboard,
     dashboard.revenue_filtered_view,
+    serving.dashboard_serving,
     intake.delivery_intake,
     invoice_files.load_invoice_files,
     latest_delivery.delivery_latest_merge,
     incremental.traffic_mart_incremental,
+    revenue_update.revenue_mart_daily_update,
     restatement.revenue_mart_restatement,
     backfill.backfill_marts,
     traffic.daily_requests,
@@ -67,6 +80,7 @@ BATCH_JOBS = (
     estimates.approx_active_apps,
     estimates.approx_cpm_quantiles,
     estimates.approx_heavy_slots,
+    close.month_end_close,
     reconciliation.invoice_reconciliation,
     reconciliation.invoice_key_repair,
     reconciliation.invoice_name_matching,
@@ -105,6 +119,9 @@ BATCH_JOBS = (
     app_models.app_format_recommendations,
 )
 
+# These read marts that another job has stored, whose locations they must be told.
+SERVING_JOBS = (serving.dashboard_request,)
+
 # Each streaming job with the tables that it reads as streams.
 STREAMING_JOBS = {
     traffic_streams.keep_daily_delivery: (DELIVERY,),

@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from adtally.catalogue import BATCH_JOBS, STREAMING_JOBS
+from adtally.catalogue import BATCH_JOBS, SERVING_JOBS, STREAMING_JOBS
 from adtally.rules import Rules
 from adtally.session import build_session
 from adtally.sources.tables import WRITE_MODES, write_table
@@ -32,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job. Its options are the keyword parameters of the job's function."""
     parser = argparse.ArgumentParser(prog="adtally", description="Advertising delivery and revenue analytics.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*BATCH_JOBS, *STREAMING_JOBS):
+    for job in (*BATCH_JOBS, *SERVING_JOBS, *STREAMING_JOBS):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,
@@ -51,7 +51,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if is_stream:
         command.add_argument("--landing", required=True, help="folder in which new files arrive under <table>/")
     if "source" in parameters:
-        command.add_argument("--source", required=True, help="folder of the input, or catalog:<database>")
+        needed = parameters["source"].default is inspect.Parameter.empty
+        command.add_argument("--source", required=needed, help="folder of the input, or catalog:<database>")
     command.add_argument("--target", required=is_stream or "target" in parameters, help="where to store the result")
     if "mode" in parameters:
         command.add_argument("--mode", choices=WRITE_MODES, help=f"default: {parameters['mode'].default}")
@@ -60,7 +61,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY and name != "rules":
             option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, type=_value, help=f"default: {json.dumps(parameter.default)}")
+            if parameter.default is parameter.empty:
+                command.add_argument(option, required=True)
+            else:
+                command.add_argument(option, type=_value, help=f"default: {json.dumps(parameter.default)}")
 
 
 def _value(text: str) -> Any:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from adtally.catalogue import BATCH_JOBS, STREAMING_JOBS
+from adtally.catalogue import BATCH_JOBS, SERVING_JOBS, STREAMING_JOBS
 from adtally.cli import build_parser, main
 from adtally.sources.schemas import PAYMENTS
 from adtally.streaming import read_result
@@ -20,7 +20,7 @@ def source(tmp_path):
     return write_tables(tmp_path / "source", revenue_example())
 
 
-@pytest.mark.parametrize("job", [*BATCH_JOBS, *STREAMING_JOBS], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*BATCH_JOBS, *SERVING_JOBS, *STREAMING_JOBS], ids=lambda job: job.__name__)
 def test_every_job_explains_itself(job, capsys):
     assert job.__name__ in build_parser().format_help()
     assert f"`{job.__name__}`" in (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
