@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from adtally.llm.compact_windows import band_intervals, locate, shingle_hashes, similar_stretches, stretch_sums
 from adtally.llm.rows import in_small_batches
-from adtally.llm.text import BLANK, WORD, matches, splice, text_bytes
-from adtally.operators.joins import join_lookup, join_skewed, spare_name
+from adtally.llm.text import BLANK, WORD, bind, matches, splice, text_bytes
+from adtally.operators.joins import join_lookup, join_skewed, spare_name, union_all
 from adtally.sources.workspace import materialize
 
 # A section holds the stretches that start at this many consecutive words.
@@ -103,22 +103,36 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Every document with its repeated passages cut from ``text``, so that only the earliest occurrence stays.
 
-    Adds ``removed_words`` and ``passages``, an array of ``start, end, source_ids``. A passage takes the white
-    space after it along. Texts without one, null texts too, stay exactly as they are.
+    Adds ``removed_words``; ``passages``, an array of ``start, end, source_ids``; and ``links``, the number of
+    times that the id has a source or is one. A passage takes the white space after it along. Texts without a
+    passage, null texts too, stay exactly as they are.
     """
-    key, cuts = spare_name(docs, "key"), spare_name(docs, "cuts")
-    found = find_repeated_passages(docs, search).groupBy("doc_id", "text_hash")
-    listed = found.agg(F.sort_array(F.collect_list(F.struct("start", "end", "source_ids"))).alias(cuts))
-    listed = materialize(listed.select(F.struct("doc_id", "text_hash").alias(key), cuts))
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(text_bytes()).alias("text_hash")))
+    key, cuts, links = (spare_name(docs, name) for name in ("key", "cuts", "link_count"))
+    listed = materialize(_by_document(materialize(find_repeated_passages(docs, search)))).toDF(key, cuts, links)
+    own = bind(F.xxhash64(text_bytes()), lambda text_hash: F.filter(cuts, lambda cut: cut["text_hash"] == text_hash))
+    joined = join_lookup(docs.withColumn(key, F.col("doc_id")), listed, [key])
+    marked = joined.withColumn(cuts, F.when(F.isnull(cuts), F.array()).otherwise(own["passage"]))
 
     words = matches(F.col("text"), f"{WORD}{BLANK}*")
-    cut = F.concat(F.regexp_extract("text", f"^{BLANK}*", 0), splice(words, F.col(cuts), lambda _: F.lit("")))
-    passages = F.coalesce(cuts, F.array())
-    removed = F.aggregate(passages, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    text = F.when(F.isnull(cuts), F.col("text")).otherwise(cut)
-    joined = join_lookup(keyed, listed, [key])
-    return joined.withColumns({"text": text, "removed_words": removed, "passages": passages}).drop(key, cuts)
+    rest = F.concat(F.regexp_extract("text", f"^{BLANK}*", 0), splice(words, F.col(cuts), lambda _: F.lit("")))
+    removed = F.aggregate(cuts, F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
+    return marked.withColumns(
+        {
+            "text": F.when(F.size(cuts) > 0, rest).otherwise(F.col("text")),
+            "removed_words": removed,
+            "passages": F.col(cuts),
+            "links": F.coalesce(links, F.lit(0)),
+        }
+    ).drop(key, cuts, links)
+
+
+def _by_document(passages: DataFrame) -> DataFrame:
+    """Each linked id with the passages to cut from its texts, in order, and its number of links."""
+    cut = F.struct(F.struct("start", "end", "source_ids").alias("passage"), "text_hash")
+    repeats = passages.select("doc_id", cut.alias("cut"), F.size("source_ids").alias("links"))
+    sources = passages.select(F.explode("source_ids").alias("doc_id"), F.lit(1).alias("links"))
+    both = union_all([repeats, sources]).groupBy("doc_id")
+    return both.agg(F.sort_array(F.collect_list("cut")).alias("cuts"), F.sum("links").alias("links"))
 
 
 def _sign(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,10 +83,11 @@ def test_later_occurrences_are_cut_from_odd_rows(spark):
     rows = [(1, passage), (2, f" \t😀 {passage}\n\nin the middle\n{passage} end "), (3, passage), (3, passage), (3, "short")]
     unchanged = [(None, passage), (4, None), (5, ""), (6, loop), (6, loop)]
     result = remove_repeated_passages(documents(spark, [*rows, *unchanged, (7, loop)]))
-    carried = carried_rows(result, ["removed_words", "passages"])
+    carried = carried_rows(result, ["removed_words", "passages", "links"])
     cleaned = [(row["doc_id"], row["text"], row["removed_words"]) for row in carried]
     expected = [(1, passage, 0), (2, " \t😀 in the middle\nend ", 100), (3, "", 50), (3, "", 50), (3, "short", 0)]
     assert_same_rows(cleaned, [*expected, (7, "", 3000), *((*row, 0) for row in unchanged)])
+    assert {row["doc_id"]: row["links"] for row in carried if row["links"]} == {1: 3, 2: 2, 3: 1, 6: 1, 7: 1}
 
 
 def test_settings_without_sense_are_refused():
