@@ -49,6 +49,42 @@ def safe_chunks(text: str, length: int) -> Iterator[str]:
         start = end
 
 
+class _Codec:
+    """A task's tiktoken encoding, applied to Arrow batches."""
+
+    def __init__(self, rank_lines: bytes, chunk_length: int) -> None:
+        entries = (line.split() for line in rank_lines.splitlines() if line)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self._encoding = tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._chunk_length = chunk_length
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        return pa.array([sum(map(len, chunks)) for chunks in self._ids(texts)], pa.int64())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        parts, offsets = [np.empty(0, np.uint32)], [0]
+        for chunks in self._ids(texts):
+            parts += chunks
+            offsets.append(offsets[-1] + sum(map(len, chunks)))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(parts).view(np.int32))
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        return pa.array([self._bytes(row.values.to_numpy()) if row.is_valid else b"" for row in rows], pa.binary())
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+
+    def _ids(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+        for text in texts.to_pylist():
+            chunks = safe_chunks(text, self._chunk_length)
+            yield [self._encoding.encode_to_numpy(chunk, disallowed_special=()) for chunk in chunks]
+
+    def _bytes(self, ids: np.ndarray) -> bytes:
+        starts = range(0, len(ids), self._chunk_length)
+        return b"".join(self._encoding.decode_bytes(ids[at : at + self._chunk_length].tolist()) for at in starts)
+
+
 class Tokenizer:
     """A byte-level BPE vocabulary that is applied to DataFrames.
 
@@ -63,73 +99,41 @@ class Tokenizer:
             raise ValueError(f"pass a rank file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_RANK_FILE}")
         if chunk_length < 1:
             raise ValueError("chunk_length must be at least 1")
-        self._ranks = Path(rank_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes()
+        self._rank_lines = Path(rank_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes()
         self._chunk_length = chunk_length
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``. Null and empty texts get no ids; bytes that are not UTF-8 become U+FFFD."""
-        return self._add(docs, "token_ids", "array<int>", self._encode, _valid_text())
+        return in_small_batches(docs).withColumn("token_ids", self._apply(_Codec.encode, _valid_text(), "array<int>"))
 
     def count(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, the length that ``encode`` would give, without passing the ids back to Spark."""
-        return self._add(docs, "n_tokens", "long", self._count, _valid_text())
+        return in_small_batches(docs).withColumn("n_tokens", self._apply(_Codec.count, _valid_text(), "long"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the raw bytes of ``token_ids``. They are not text, as ids may end within a character.
 
         Null arrays and null ids give no bytes. An id outside the vocabulary is an error.
         """
-        return self._add(encoded, "decoded", "binary", self._decode, F.array_compact("token_ids"))
+        decoded = self._apply(_Codec.decode, F.array_compact("token_ids"), "binary")
+        return in_small_batches(encoded).withColumn("decoded", decoded)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """``decode(encode(docs))`` with one Python worker per task instead of two."""
-
-        def both(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
-            ids = self._encode(encoding, texts)
-            return pa.StructArray.from_arrays([ids, self._decode(encoding, ids)], ["token_ids", "decoded"])
-
         pair = spare_name(docs, "pair")
-        paired = self._add(docs, pair, "struct<token_ids: array<int>, decoded: binary>", both, _valid_text())
+        both = self._apply(_Codec.round_trip, _valid_text(), "struct<token_ids: array<int>, decoded: binary>")
+        paired = in_small_batches(docs).withColumn(pair, both)
         return paired.withColumns({name: F.col(pair)[name] for name in ("token_ids", "decoded")}).drop(pair)
 
-    def _add(
-        self,
-        frame: DataFrame,
-        name: str,
-        kind: str,
-        step: Callable[[tiktoken.Encoding, pa.Array], pa.Array],
-        column: Column,
-    ) -> DataFrame:
+    def _apply(self, step: Callable[[_Codec, pa.Array], pa.Array], column: Column, kind: str) -> Column:
+        rank_lines, chunk_length = self._rank_lines, self._chunk_length
+
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lines = map(bytes.split, filter(None, self._ranks.splitlines()))
-            ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            encoding = tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            codec = _Codec(rank_lines, chunk_length)
             for batch in batches:
-                yield step(encoding, batch)
-
-        return in_small_batches(frame).withColumn(name, F.arrow_udf(run, kind)(column))
-
-    def _ids(self, encoding: tiktoken.Encoding, texts: pa.Array) -> Iterator[list[np.ndarray]]:
-        for text in texts.to_pylist():
-            chunks = safe_chunks(text, self._chunk_length)
-            yield [encoding.encode_to_numpy(chunk, disallowed_special=()) for chunk in chunks]
-
-    def _count(self, encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
-        return pa.array([sum(map(len, chunks)) for chunks in self._ids(encoding, texts)], pa.int64())
-
-    def _encode(self, encoding: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
-        parts, offsets = [np.empty(0, np.uint32)], [0]
-        for chunks in self._ids(encoding, texts):
-            parts += chunks
-            offsets.append(offsets[-1] + sum(map(len, chunks)))
-        return pa.ListArray.from_arrays(offsets, np.concatenate(parts).view(np.int32))
-
-    def _decode(self, encoding: tiktoken.Encoding, rows: pa.ListArray) -> pa.Array:
-        def decode(ids: np.ndarray) -> bytes:
-            starts = range(0, len(ids), self._chunk_length)
-            return b"".join(encoding.decode_bytes(ids[at : at + self._chunk_length].tolist()) for at in starts)
+                yield step(codec, batch)
 
-        return pa.array([decode(row.values.to_numpy()) if row.is_valid else b"" for row in rows], pa.binary())
+        return F.arrow_udf(run, kind)(column)
 
 
 def _valid_text() -> Column:

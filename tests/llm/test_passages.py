@@ -80,7 +80,8 @@ def test_planted_passages_and_near_copies_are_found_and_nothing_else(spark):
 
 def test_later_occurrences_are_cut_from_odd_rows(spark):
     passage, loop = prose(random.Random(9), 50), "again " * 3000
-    rows = [(1, passage), (2, f" \t😀 {passage}\n\nin the middle\n{passage} end "), (3, passage), (3, passage), (3, "short")]
+    rows = [(1, passage), (2, f" \t😀 {passage}\n\nin the middle\n{passage} end ")]
+    rows += [(3, passage), (3, passage), (3, "short")]
     unchanged = [(None, passage), (4, None), (5, ""), (6, loop), (6, loop)]
     result = remove_repeated_passages(documents(spark, [*rows, *unchanged, (7, loop)]))
     carried = carried_rows(result, ["removed_words", "passages", "links"])

@@ -2,11 +2,15 @@
 
 import hashlib
 import random
+import subprocess
+import sys
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from adtally.llm import queries
@@ -50,8 +54,19 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         assert row.decoded_sha256 == hashlib.sha256(bodies[row.doc_id].encode()).hexdigest()
 
 
-def test_every_query_gives_no_rows_for_empty_tables(spark, small_tables, tmp_path):
+def test_every_query_takes_empty_tables_and_needs_no_copy_of_the_library_on_executors(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    def keep_task(serializer, task, dumps=CloudPickleSerializer.dumps):
+        (tmp_path / f"{uuid.uuid4()}.task").write_bytes(payload := dumps(serializer, task))
+        return payload
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", keep_task)
     for table in ("documents", "embeddings", "pages", "labels"):
         pq.write_table(pq.read_schema(f"{small_tables}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda query: query(spark, str(tmp_path)).collect(), QUERIES)) == [[]] * len(QUERIES)
+
+    tasks = list(tmp_path.glob("*.task"))
+    load = "import pickle, sys; sys.modules['adtally'] = None; [pickle.load(open(f, 'rb')) for f in sys.argv[1:]]"
+    assert tasks and subprocess.run([sys.executable, "-c", load, *tasks], check=False).returncode == 0
