@@ -3,19 +3,19 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adtally.definitions import sql_definition
-from adtally.sources.schemas import SCHEMAS
 
 
 def run_sql(folder: str, statement: str, only: Mapping[str, str] | None = None) -> pa.Table:
     """Run a statement in DuckDB, in process, over the raw tables of a folder. ``only`` filters some of them."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in SCHEMAS:
+        for table in (path.stem for path in Path(folder).glob("*.parquet")):
             condition = (only or {}).get(table, "true")
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet' WHERE {condition}")
         return connection.sql(statement).to_arrow_table()
