@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from adtally.llm.compact_windows import band_intervals, locate, shingle_hashes, similar_stretches, stretch_sums
 from adtally.llm.rows import in_small_batches
 from adtally.llm.text import BLANK, WORD, bind, matches, splice, text_bytes
-from adtally.operators.joins import join_lookup, join_skewed, spare_name, union_all
+from adtally.operators.joins import join_lookup, join_salted, spare_name, union_all
 from adtally.sources.workspace import materialize
 
 # A section holds the stretches that start at this many consecutive words.
@@ -167,7 +167,7 @@ def _match_earliest(intervals: DataFrame) -> DataFrame:
     )
     shared = materialize(signatures.where("source.doc_id < latest").drop("latest"))
     return (
-        join_skewed(intervals, shared, ["signature"], "inner", key_counts=shared)
+        join_salted(intervals, shared, ["signature"], "inner", key_counts=shared)
         .where(place != F.col("source"))
         .groupBy("doc_id", "section", "source")
         .agg(F.collect_set(F.array("first", "last")).alias("intervals"))
@@ -195,8 +195,8 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
     involved = join_lookup(texts, needed, ["doc_id"], "inner").withColumn("text_hash", F.xxhash64("text"))
     sections = materialize(involved.mapInArrow(cut, _SECTIONS).distinct())
     sources = sections.select(place.alias("source"), F.col("words").alias("source_words"))
-    sourced = join_skewed(candidates, sources, ["source"], "inner")
-    paired = join_lookup(sourced, sections, ["doc_id", "section"], "inner")
+    sourced = join_salted(candidates, sources, ["source"], "inner")
+    paired = sourced.join(sections, ["doc_id", "section"])
     return paired.withColumn("source_id", F.col("source.doc_id")).drop("source")
 
 
@@ -240,7 +240,7 @@ def _settle(verdicts: DataFrame, search: PassageSearch) -> DataFrame:
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"), F.count("*").alias("row_count")
     )
     shared = materialize(holders.where("source_id < latest").drop("latest"))
-    later = join_skewed(stretches, shared, ["stretch"], "inner", key_counts=shared).where("source_id < doc_id")
+    later = join_salted(stretches, shared, ["stretch"], "inner", key_counts=shared).where("source_id < doc_id")
     end = F.col("start") + search.passage_words
     return later.select("doc_id", "text_hash", "source_id", "start", end.alias("end"))
 
