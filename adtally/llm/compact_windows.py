@@ -80,35 +80,40 @@ def stretch_sums(values: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
-def locate(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The first position of each value among ``others``, or -1."""
-    order = np.argsort(others, kind="stable")
-    nearest = order[np.searchsorted(others[order], values).clip(max=len(others) - 1)]
-    return np.where(others[nearest] == values, nearest, -1)
-
-
 def similar_stretches(
-    own: np.ndarray, other: np.ndarray, verbatim: np.ndarray, width: int, similarity: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last shared shingle of each own stretch that has a near copy in the other text.
+    own: np.ndarray, other: np.ndarray, width: int, similarity: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find the own stretches that have a copy or a near copy in the other text.
+
+    A stretch with enough shared shingles that is not there verbatim is laid over the other text at the first
+    and at the last of them, and must reach the Jaccard ``similarity`` in one of the two places.
 
-    Stretches marked ``verbatim`` need no test. The others are laid over the other text at their first and at
-    their last shared shingle, and must reach the Jaccard ``similarity`` in one of the two places.
+    Returns the first and the last shared shingle of every stretch found, and the starts of the verbatim ones.
     """
-    places = locate(own, other)
-    shared = np.flatnonzero(places >= 0)
+    places = _locate(own, other)
     starts = np.flatnonzero(stretch_sums(places >= 0, width) >= similarity * width)
+    if not len(starts):
+        return starts, starts, starts
+    shared = np.flatnonzero(places >= 0)
     first, last = shared[np.searchsorted(shared, starts)], shared[np.searchsorted(shared, starts + width) - 1]
-    similar = verbatim[starts]
+    verbatim = _locate(stretch_sums(own, width)[starts], stretch_sums(other, width)) >= 0
+    similar, tried = verbatim.copy(), -1
     for anchors in (first, last):
-        if similar.all():
-            break
-        start, anchor = starts[~similar], anchors[~similar]
-        mine = sliding_window_view(own, width)[start]
-        theirs = sliding_window_view(other, width)[(start + places[anchor] - anchor).clip(0, len(other) - width)]
-        union = _distinct(np.hstack([mine, theirs]))
-        similar[~similar] = (_distinct(mine) + _distinct(theirs) - union) / union >= similarity
-    return first[similar], last[similar]
+        opposite = (starts + places[anchors] - anchors).clip(0, len(other) - width)
+        pending, tried = ~similar & (opposite != tried), opposite
+        if pending.any():
+            mine = sliding_window_view(own, width)[starts[pending]]
+            theirs = sliding_window_view(other, width)[opposite[pending]]
+            union = _distinct(np.hstack([mine, theirs]))
+            similar[pending] = (_distinct(mine) + _distinct(theirs) - union) / union >= similarity
+    return first[similar], last[similar], starts[verbatim]
+
+
+def _locate(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The first position of each value among ``others``, or -1."""
+    order = np.argsort(others, kind="stable")
+    nearest = order[np.searchsorted(others[order], values) % len(others)]
+    return np.where(others[nearest] == values, nearest, -1)
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.compact_windows import band_intervals, locate, shingle_hashes, similar_stretches, stretch_sums
+from adtally.llm.compact_windows import band_intervals, shingle_hashes, similar_stretches, stretch_sums
 from adtally.llm.rows import in_small_batches
 from adtally.llm.text import BLANK, WORD, bind, matches, splice, text_bytes
 from adtally.operators.joins import join_lookup, join_salted, spare_name, union_all
@@ -160,7 +160,7 @@ def _sign(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[
 
 
 def _match_earliest(intervals: DataFrame) -> DataFrame:
-    """Pairs of a section and an earlier source section, with the ``intervals`` whose signatures they share."""
+    """Pairs of a section and an earlier source section, with the bounds of the intervals that they share."""
     place = F.struct("doc_id", "section")
     signatures = intervals.groupBy("signature").agg(
         F.min(place).alias("source"), F.max("doc_id").alias("latest"), F.count("*").alias("row_count")
@@ -170,7 +170,8 @@ def _match_earliest(intervals: DataFrame) -> DataFrame:
         join_salted(intervals, shared, ["signature"], "inner", key_counts=shared)
         .where(place != F.col("source"))
         .groupBy("doc_id", "section", "source")
-        .agg(F.collect_set(F.array("first", "last")).alias("intervals"))
+        .agg(F.collect_set(F.struct("first", "last")).alias("shared"))
+        .selectExpr("doc_id", "section", "source", "shared.first AS firsts", "shared.last AS lasts")
     )
 
 
@@ -204,23 +205,27 @@ def _verify(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterato
     """For each pair, the passages that its source confirms and the candidate stretches that it leaves open."""
     lists = {"starts": pa.int32(), "ends": pa.int32(), "open_starts": pa.int32(), "open_hashes": pa.int64()}
     for batch in batches:
-        verdicts = [_compare(search, pair) for pair in batch.to_pylist()]
+        pairs = batch.to_pylist()
+        sections = {pair[side] for pair in pairs for side in ("words", "source_words")}
+        shingles = {words: shingle_hashes(words.split(), search.shingle_words) for words in sections}
+        verdicts = [_compare(search, pair, shingles) for pair in pairs]
         result = batch.select(["doc_id", "text_hash", "source_id"])
         for place, (name, kind) in enumerate(lists.items()):
             result = result.append_column(name, pa.array([row[place].tolist() for row in verdicts], pa.list_(kind)))
         yield result
 
 
-def _compare(search: PassageSearch, pair: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    own, other = (shingle_hashes(pair[name].split(), search.shingle_words) for name in ("words", "source_words"))
+def _compare(search: PassageSearch, pair: dict, shingles: dict[bytes, np.ndarray]) -> tuple[np.ndarray, ...]:
+    own, other = shingles[pair["words"]], shingles[pair["source_words"]]
+    starts, lasts, verbatim = similar_stretches(own, other, search.width, search.similarity)
+
     stretches = stretch_sums(own, search.width)
-    verbatim = locate(stretches, stretch_sums(other, search.width)) >= 0
-    candidate = np.zeros(len(stretches), bool)
-    for first, last in pair["intervals"]:
-        candidate[first : last + 1] = True
-    unsettled = np.flatnonzero(candidate & ~verbatim)
+    is_open = np.zeros(len(stretches), bool)
+    for first, last in zip(pair["firsts"], pair["lasts"]):
+        is_open[first : last + 1] = True
+    is_open[verbatim] = False
+    unsettled = np.flatnonzero(is_open)
 
-    starts, lasts = similar_stretches(own, other, verbatim, search.width, search.similarity)
     ends = lasts + search.shingle_words
     breaks = np.flatnonzero(starts[1:] > ends[:-1])
     starts, ends = np.append(starts[:1], starts[breaks + 1]), np.append(ends[breaks], ends[-1:])
