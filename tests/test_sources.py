@@ -17,7 +17,7 @@ from adtally.sources.files import Journal
 from adtally.sources.schemas import DELIVERY, MODELS, PAYMENTS, SCHEMAS, SchemaError
 from adtally.sources.tables import read_table, replace_partitions, write_table
 from adtally.sources.versioned import VersionedTable
-from adtally.sources.workspace import materialize, shared_folder
+from adtally.sources.workspace import SHUFFLE_CLEANUP_SETTING, materialize, releasing_shuffles, shared_folder
 from adtally.streaming import read_stream
 from tests.support.compare import assert_same_rows
 from tests.support.tables import arrow_table
@@ -190,6 +190,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in file for file in stored.inputFiles())
 
 
+def test_a_stored_step_outlives_its_released_shuffle(spark):
+    with releasing_shuffles(spark):
+        stored = materialize(spark.range(5).repartition(2))
+    assert stored.count() == 5
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
