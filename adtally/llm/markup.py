@@ -24,7 +24,7 @@ def host_of(url: Column) -> Column:
 
 
 def visible_lines(html: Column) -> Column:
-    """The text between the tags, one block to a line. Character references stay as they are written."""
+    """The text between the tags, one block to a line. Entities such as ``&amp;`` stay as they are written."""
     for pattern, replacement in _REWRITES:
         html = F.regexp_replace(html, pattern, replacement)
     return F.btrim(html, F.lit("\n"))

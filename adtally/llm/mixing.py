@@ -26,8 +26,8 @@ class Recipe:
     """What a mix should be made of.
 
     Attributes:
-        weights: A weight per source name, where unnamed sources get nothing; or a sequence that is dealt
-            round the sources in code point order, null last.
+        weights: A weight per source name, where unnamed sources get nothing; or a sequence that repeats
+            over the sources in code point order, null last.
         budget_share: The size of the mix, as a share of all words of the corpus.
         max_epochs: How often a document may be taken. What a source cannot supply within this limit is
             shared among the others by weight.

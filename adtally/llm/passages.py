@@ -41,7 +41,7 @@ _SECTIONS_AT_ONCE = 128
 
 _INTERVALS = "signature long, doc_id long, section int, first short, last short"
 _SECTIONS = "doc_id long, text_hash long, section int, words binary"
-_VERDICTS = (
+_OUTCOMES = (
     "doc_id long, text_hash long, source_id long, starts array<int>, ends array<int>,"
     " open_starts array<int>, open_hashes array<long>"
 )
@@ -94,10 +94,10 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
     intervals = materialize(texts.mapInArrow(partial(_sign, search), _INTERVALS))
     candidates = materialize(_match_earliest(intervals))
-    verdicts = materialize(_with_words(candidates, texts, search).mapInArrow(partial(_verify, search), _VERDICTS))
-    verified = verdicts.select("doc_id", "text_hash", "source_id", F.inline(F.arrays_zip("starts", "ends")))
+    outcomes = materialize(_with_words(candidates, texts, search).mapInArrow(partial(_verify, search), _OUTCOMES))
+    verified = outcomes.select("doc_id", "text_hash", "source_id", F.inline(F.arrays_zip("starts", "ends")))
     spans = verified.withColumnsRenamed({"starts": "start", "ends": "end"})
-    return _merge(spans.unionByName(_settle(verdicts, search)))
+    return _merge(spans.unionByName(_settle(outcomes, search)))
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -208,10 +208,10 @@ def _verify(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterato
         pairs = batch.to_pylist()
         sections = {pair[side] for pair in pairs for side in ("words", "source_words")}
         shingles = {words: shingle_hashes(words.split(), search.shingle_words) for words in sections}
-        verdicts = [_compare(search, pair, shingles) for pair in pairs]
+        outcomes = [_compare(search, pair, shingles) for pair in pairs]
         result = batch.select(["doc_id", "text_hash", "source_id"])
         for place, (name, kind) in enumerate(lists.items()):
-            result = result.append_column(name, pa.array([row[place].tolist() for row in verdicts], pa.list_(kind)))
+            result = result.append_column(name, pa.array([row[place].tolist() for row in outcomes], pa.list_(kind)))
         yield result
 
 
@@ -234,12 +234,12 @@ def _compare(search: PassageSearch, pair: dict, shingles: dict[bytes, np.ndarray
     return offset + starts[counts], offset + ends[counts], offset + unsettled, stretches[unsettled].view(np.int64)
 
 
-def _settle(verdicts: DataFrame, search: PassageSearch) -> DataFrame:
+def _settle(outcomes: DataFrame, search: PassageSearch) -> DataFrame:
     """The verbatim repeats among the open stretches.
 
     Equal stretches have equal signatures and so the same source. If that lacks them, all of them are open.
     """
-    opened = verdicts.select("doc_id", "text_hash", F.inline(F.arrays_zip("open_starts", "open_hashes")))
+    opened = outcomes.select("doc_id", "text_hash", F.inline(F.arrays_zip("open_starts", "open_hashes")))
     stretches = opened.withColumnsRenamed({"open_starts": "start", "open_hashes": "stretch"})
     holders = stretches.groupBy("stretch").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"), F.count("*").alias("row_count")

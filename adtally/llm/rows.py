@@ -29,14 +29,14 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct("doc_id", F.xxhash64(*hashes).alias("content"))
 
 
-def repeat_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def repeat_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Apply decisions made on narrow rows to the documents themselves.
 
-    ``verdicts`` has one row for each row of ``docs``, with its ``row_key`` as ``key`` and the number of
-    ``copies`` wanted; 0 drops it. Texts are not shuffled if the verdicts fit a broadcast and no row repeats.
+    ``decisions`` has one row for each row of ``docs``, with its ``row_key`` as ``key`` and the number of
+    ``copies`` wanted; 0 drops it. Texts are not shuffled if the decisions fit a broadcast and no row repeats.
     """
     key, copies, copy = (spare_name(docs, name) for name in ("key", "copies", "copy"))
-    totals = materialize(verdicts.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
+    totals = materialize(decisions.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
     keyed = docs.withColumn(key, row_key(docs))
     if not totals.where("rows > 1").isEmpty():
         keyed = keyed.dropDuplicates([key])
