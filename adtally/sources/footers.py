@@ -8,6 +8,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -30,14 +31,18 @@ def read_checked(spark: SparkSession, table: str, path: str) -> DataFrame:
     """The declared columns of a table. ``SchemaError`` names the table, column and file of a misfit."""
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
     files = sorted(rows.inputFiles())
-    if files:
-        _check_types(spark, table, files, [path])
+    if not files:
+        return rows
+    # Columns that the table is partitioned by are in the names of its folders, and not in its files.
+    folders = files[0].rpartition(PurePosixPath(path).name)[2]
+    expected = StructType([field for field in SCHEMAS[table] if f"/{field.name}=" not in folders])
+    _check_types(spark, table, expected, files, [path])
     if len(files) > 1:
         # Row groups whose statistics exclude every marker are skipped, so sound files are not read.
         marked = spark.read.schema(marking_schema(table)).parquet(path)
-        suspects = marked.where(reduce(or_, map(_is_marked, SCHEMAS[table]))).select("_metadata.file_path")
+        suspects = marked.where(reduce(or_, map(_is_marked, expected))).select("_metadata.file_path")
         for (file,) in suspects.distinct().collect():
-            _check_types(spark, table, [file])
+            _check_types(spark, table, expected, [file])
     return rows
 
 
@@ -66,11 +71,13 @@ def _is_marked(field: StructField) -> Column:
     return F.col(field.name) == F.expr(_marker(field))
 
 
-def _check_types(spark: SparkSession, table: str, files: Sequence[str], paths: Sequence[str] = ()) -> None:
+def _check_types(
+    spark: SparkSession, table: str, expected: StructType, files: Sequence[str], paths: Sequence[str] = ()
+) -> None:
     """Check the merged schema of ``files``, which ``paths`` may name more briefly; halve them to find a misfit."""
     paths = paths or [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(file)) for file in files]
     try:
-        check_schema(table, spark.read.parquet(*paths, mergeSchema=True).schema, SCHEMAS[table])
+        check_schema(table, spark.read.parquet(*paths, mergeSchema=True).schema, expected)
         return
     except SchemaError as error:
         if len(files) == 1:
@@ -78,5 +85,5 @@ def _check_types(spark: SparkSession, table: str, files: Sequence[str], paths: S
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-    _check_types(spark, table, files[: len(files) // 2])
-    _check_types(spark, table, files[len(files) // 2 :])
+    _check_types(spark, table, expected, files[: len(files) // 2])
+    _check_types(spark, table, expected, files[len(files) // 2 :])

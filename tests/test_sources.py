@@ -75,6 +75,15 @@ def test_files_may_hold_only_nulls_and_disagree_on_further_columns(spark, tmp_pa
     assert Inputs(spark, source).delivery.count() == 2
 
 
+def test_a_table_may_keep_a_column_in_the_names_of_its_folders(spark, small_tables, tmp_path):
+    models = Inputs(spark, small_tables).models
+    models.write.partitionBy("surface_group").parquet(str(tmp_path / f"{MODELS}.parquet"))
+    assert_same_rows(Inputs(spark, str(tmp_path)).models, models)
+    models.drop("model").write.partitionBy("surface_group").parquet(str(tmp_path / f"{MODELS}.parquet"), "append")
+    with pytest.raises(SchemaError, match=r"^model_mapping.model is missing in "):
+        Inputs(spark, str(tmp_path)).check(MODELS)
+
+
 def test_given_frames_are_checked_and_cut_to_the_declared_columns(spark, small_tables):
     models = Inputs(spark, small_tables).models
     inputs = Inputs(spark, frames={MODELS: models.select(F.lit(1).alias("extra"), *reversed(models.columns))})
