@@ -5,7 +5,7 @@ for the summed differences of counts taken over separate segments of the 64 bits
 are tiled by their counts, pairs of tiles whose counts differ by more than r are skipped, and every other pair
 is compared in full by exclusive-or and bit count.
 
-A small corpus needs only the count of all 64 bits. A larger one is counted over more segments, about twelve
+A small corpus needs only the count of all 64 bits. A larger one is counted over more segments, thirteen
 for 30 billion fingerprints, so that each fingerprint still meets only a few hundred tiles. The links found
 do not depend on that choice.
 
