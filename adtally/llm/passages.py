@@ -32,7 +32,7 @@ from adtally.llm.compact_windows import band_intervals, shingle_hashes, similar_
 from adtally.llm.rows import in_small_batches
 from adtally.llm.text import BLANK, WORD, bind, matches, splice, text_bytes
 from adtally.operators.joins import join_lookup, join_salted, spare_name, union_all
-from adtally.sources.workspace import materialize
+from adtally.sources.workspace import materialize, releasing_shuffles
 
 # A section holds the stretches that start at this many consecutive words.
 SECTION_STARTS = 512
@@ -92,9 +92,10 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     the ``source_ids`` of the earlier documents in which it was found.
     """
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
-    intervals = materialize(texts.mapInArrow(partial(_sign, search), _INTERVALS))
-    candidates = materialize(_match_earliest(intervals))
-    outcomes = materialize(_with_words(candidates, texts, search).mapInArrow(partial(_verify, search), _OUTCOMES))
+    with releasing_shuffles(docs.sparkSession):
+        intervals = materialize(texts.mapInArrow(partial(_sign, search), _INTERVALS))
+        candidates = materialize(_match_earliest(intervals))
+        outcomes = materialize(_with_words(candidates, texts, search).mapInArrow(partial(_verify, search), _OUTCOMES))
     verified = outcomes.select("doc_id", "text_hash", "source_id", F.inline(F.arrays_zip("starts", "ends")))
     spans = verified.withColumnsRenamed({"starts": "start", "ends": "end"})
     return _merge(spans.unionByName(_settle(outcomes, search)))
