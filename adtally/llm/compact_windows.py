@@ -109,6 +109,28 @@ def similar_stretches(
     return first[similar], last[similar], starts[verbatim]
 
 
+def distinguishing_shingles(
+    own: np.ndarray, other: np.ndarray, starts: np.ndarray, width: int, similarity: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The least few shingles that the other text lacks, of each own stretch in ``starts``.
+
+    A near copy lacks at most ``1 - similarity`` of a stretch's shingles, and one more than that is taken. So two
+    similar stretches that share any shingle beyond the other text also share one of these.
+
+    Returns the distinct shingles with the first and the last stretch that chose each, and the stretches with none.
+    """
+    known = np.iinfo(np.uint64).max
+    reach = own[starts[0] : starts[-1] + width]
+    rows = np.sort(np.where(_locate(reach, other) < 0, reach, known)[starts[:, None] - starts[0] + np.arange(width)])
+    fresh = rows != known
+    fresh[:, 1:] &= rows[:, 1:] != rows[:, :-1]
+    stretch, column = np.nonzero(fresh & (fresh.cumsum(axis=1) <= (1 - similarity) * width + 1 + 1e-9))
+    chosen = rows[stretch, column]
+    shingles, first = np.unique(chosen, return_index=True)
+    _, from_end = np.unique(chosen[::-1], return_index=True)
+    return shingles, starts[stretch[first]], starts[stretch[-1 - from_end]], starts[~fresh[:, 0]]
+
+
 def _locate(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The first position of each value among ``others``, or -1."""
     order = np.argsort(others, kind="stable")

@@ -6,29 +6,39 @@
 2. Match. Each interval is joined to the earliest place that has its signature, so a passage that a million
    documents hold makes a million candidates and not all their pairs.
 3. Verify. The two texts are compared stretch by stretch, by the Jaccard similarity of their shingles.
-4. Settle. A stretch that the earliest place does not hold may still be in another one. All such stretches
-   are grouped by their own hash, so no verbatim repeat is ever missed.
+4. Look again. The earliest place may share only a phrase with the others. Stretches that it does not hold are
+   signed anew by shingles that it lacks, and are matched and verified among themselves.
+5. Settle. Stretches that are still open are grouped by their own hash, so no verbatim repeat is ever missed.
 
 Near copies are found by chance of their min-hashes: at the defaults, 95% of single stretches that only just
-reach the similarity, and practically all longer or closer passages. Texts are handled in overlapping sections,
-so that no step needs two long documents at once.
+reach the similarity, and practically all longer or closer passages. One can also stay hidden if, in every pass,
+an unlike text comes first for each signature that it shares. Texts are handled in overlapping sections, so that
+no step needs two long documents at once.
 
 Earlier means a smaller ``doc_id``. Words are split at ASCII white space and compared with A-Z in lower case.
 Rows with the same id do not repeat each other, nor does a document repeat itself. Rows without an id take no
 part and stay unchanged.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, islice
+from functools import lru_cache, partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from adtally.llm.compact_windows import band_intervals, shingle_hashes, similar_stretches, stretch_sums
+from xxhash import xxh3_64_intdigest
+
+from adtally.llm.compact_windows import (
+    band_intervals,
+    distinguishing_shingles,
+    shingle_hashes,
+    similar_stretches,
+    stretch_sums,
+)
 from adtally.llm.rows import in_small_batches
 from adtally.llm.text import BLANK, WORD, bind, matches, splice, text_bytes
 from adtally.operators.joins import join_lookup, join_salted, spare_name, union_all
@@ -38,12 +48,24 @@ from adtally.sources.workspace import materialize, releasing_shuffles
 SECTION_STARTS = 512
 
 _SECTIONS_AT_ONCE = 128
+_PAIRS_AT_ONCE = 1024
 
 _INTERVALS = "signature long, doc_id long, section int, first short, last short"
 _SECTIONS = "doc_id long, text_hash long, section int, words binary"
 _OUTCOMES = (
     "doc_id long, text_hash long, source_id long, starts array<int>, ends array<int>,"
-    " open_starts array<int>, open_hashes array<long>"
+    " open_starts array<int>, open_hashes array<long>,"
+    " section int, signature array<long>, first array<short>, last array<short>"
+)
+_OUTCOME_FIELDS = pa.schema(
+    {
+        **dict.fromkeys(("doc_id", "text_hash", "source_id"), pa.int64()),
+        **dict.fromkeys(("starts", "ends", "open_starts"), pa.list_(pa.int32())),
+        "open_hashes": pa.list_(pa.int64()),
+        "section": pa.int32(),
+        "signature": pa.list_(pa.int64()),
+        **dict.fromkeys(("first", "last"), pa.list_(pa.int16())),
+    }
 )
 
 
@@ -57,6 +79,7 @@ class PassageSearch:
         similarity: The least Jaccard similarity of the shingles of two stretches.
         bands: Independent signatures per stretch. Sharing one makes two stretches candidates.
         band_hashes: Min-hashes in a signature. More of them make fewer candidates by chance.
+        passes: How often stretches are matched and verified. Verbatim repeats are all found with any number.
     """
 
     passage_words: int = 50
@@ -64,12 +87,13 @@ class PassageSearch:
     similarity: float = 0.8
     bands: int = 3
     band_hashes: int = 2
+    passes: int = 2
 
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words <= self.passage_words <= 100_000 and 0 < self.similarity <= 1):
             raise ValueError("need 1 <= shingle_words <= passage_words <= 100000 and 0 < similarity <= 1")
-        if min(self.bands, self.band_hashes) < 1:
-            raise ValueError("need at least one band of one hash")
+        if min(self.bands, self.band_hashes, self.passes) < 1:
+            raise ValueError("need at least one pass, and one band of one hash")
 
     @property
     def width(self) -> int:
@@ -93,9 +117,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
     with releasing_shuffles(docs.sparkSession):
-        intervals = materialize(texts.mapInArrow(partial(_sign, search), _INTERVALS))
-        candidates = materialize(_match_earliest(intervals))
-        outcomes = materialize(_with_words(candidates, texts, search).mapInArrow(partial(_verify, search), _OUTCOMES))
+        outcomes = union_all(list(_passes(texts, search)))
     verified = outcomes.select("doc_id", "text_hash", "source_id", F.inline(F.arrays_zip("starts", "ends")))
     spans = verified.withColumnsRenamed({"starts": "start", "ends": "end"})
     return _merge(spans.unionByName(_settle(outcomes, search)))
@@ -136,6 +158,21 @@ def _by_document(passages: DataFrame) -> DataFrame:
     return both.agg(F.sort_array(F.collect_list("cut")).alias("cuts"), F.sum("links").alias("links"))
 
 
+def _passes(texts: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
+    """The stored outcomes of each pass. Later passes need only sections that the first has taken from the texts."""
+    candidates = _match_earliest(materialize(texts.mapInArrow(partial(_sign, search), _INTERVALS)))
+    sections = _cut_sections(texts, candidates, search)
+    for passes_left in reversed(range(search.passes)):
+        verify = partial(_verify, search, passes_left > 0)
+        outcomes = materialize(_with_words(candidates, sections).mapInArrow(verify, _OUTCOMES))
+        yield outcomes
+        intervals = outcomes.select("doc_id", "section", F.inline(F.arrays_zip("signature", "first", "last")))
+        if not passes_left or (candidates := _match_earliest(intervals)).isEmpty():
+            return
+        needed = materialize(_places(candidates).distinct())
+        sections = materialize(join_lookup(sections, needed, ["doc_id", "section"], "left_semi"))
+
+
 def _sign(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def cut() -> Iterator[tuple[int, int, list[bytes]]]:
         for batch in batches:
@@ -161,13 +198,13 @@ def _sign(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[
 
 
 def _match_earliest(intervals: DataFrame) -> DataFrame:
-    """Pairs of a section and an earlier source section, with the bounds of the intervals that they share."""
+    """Stored pairs of a section and an earlier source section, with the bounds of the intervals that they share."""
     place = F.struct("doc_id", "section")
     signatures = intervals.groupBy("signature").agg(
         F.min(place).alias("source"), F.max("doc_id").alias("latest"), F.count("*").alias("row_count")
     )
     shared = materialize(signatures.where("source.doc_id < latest").drop("latest"))
-    return (
+    return materialize(
         join_salted(intervals, shared, ["signature"], "inner", key_counts=shared)
         .where(place != F.col("source"))
         .groupBy("doc_id", "section", "source")
@@ -176,8 +213,12 @@ def _match_earliest(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Attach the words of both sections. Only sections that are in some pair are taken from the texts."""
+def _places(candidates: DataFrame) -> DataFrame:
+    return candidates.select(F.inline(F.array(F.struct("doc_id", "section"), "source")))
+
+
+def _cut_sections(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stored words of those sections that are in some pair."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,54 +232,80 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
             numbered = owners.append_column("section", batch["sections"].flatten())
             yield numbered.append_column("words", pa.array(sections, pa.binary())).drop_null()
 
-    place = F.struct("doc_id", "section")
-    needed = candidates.select(F.inline(F.array(place, "source"))).groupBy("doc_id")
-    needed = materialize(needed.agg(F.collect_set("section").alias("sections")))
+    needed = materialize(_places(candidates).groupBy("doc_id").agg(F.collect_set("section").alias("sections")))
     involved = join_lookup(texts, needed, ["doc_id"], "inner").withColumn("text_hash", F.xxhash64("text"))
-    sections = materialize(involved.mapInArrow(cut, _SECTIONS).distinct())
-    sources = sections.select(place.alias("source"), F.col("words").alias("source_words"))
+    return materialize(involved.mapInArrow(cut, _SECTIONS).distinct())
+
+
+def _with_words(candidates: DataFrame, sections: DataFrame) -> DataFrame:
+    """Attach the words of both sections, and put each section's pairs next to each other."""
+    sources = sections.select(F.struct("doc_id", "section").alias("source"), F.col("words").alias("source_words"))
     sourced = join_salted(candidates, sources, ["source"], "inner")
     paired = sourced.join(sections, ["doc_id", "section"])
-    return paired.withColumn("source_id", F.col("source.doc_id")).drop("source")
-
-
-def _verify(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair, the passages that its source confirms and the candidate stretches that it leaves open."""
-    lists = {"starts": pa.int32(), "ends": pa.int32(), "open_starts": pa.int32(), "open_hashes": pa.int64()}
-    for batch in batches:
-        pairs = batch.to_pylist()
-        sections = {pair[side] for pair in pairs for side in ("words", "source_words")}
-        shingles = {words: shingle_hashes(words.split(), search.shingle_words) for words in sections}
-        outcomes = [_compare(search, pair, shingles) for pair in pairs]
-        result = batch.select(["doc_id", "text_hash", "source_id"])
-        for place, (name, kind) in enumerate(lists.items()):
-            result = result.append_column(name, pa.array([row[place].tolist() for row in outcomes], pa.list_(kind)))
-        yield result
-
-
-def _compare(search: PassageSearch, pair: dict, shingles: dict[bytes, np.ndarray]) -> tuple[np.ndarray, ...]:
-    own, other = shingles[pair["words"]], shingles[pair["source_words"]]
-    starts, lasts, verbatim = similar_stretches(own, other, search.width, search.similarity)
-
-    stretches = stretch_sums(own, search.width)
-    is_open = np.zeros(len(stretches), bool)
-    for first, last in zip(pair["firsts"], pair["lasts"]):
-        is_open[first : last + 1] = True
-    is_open[verbatim] = False
-    unsettled = np.flatnonzero(is_open)
-
-    ends = lasts + search.shingle_words
+    return paired.repartition("doc_id", "section").sortWithinPartitions("doc_id", "section", "text_hash")
+
+
+def _verify(search: PassageSearch, sign_anew: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair, the passages that its source confirms, and new signatures or hashes for what it leaves open."""
+
+    @lru_cache(_PAIRS_AT_ONCE)
+    def shingles(words: bytes) -> np.ndarray:
+        return shingle_hashes(words.split(), search.shingle_words)
+
+    pairs = chain.from_iterable(batch.to_pylist() for batch in batches)
+    sections = groupby(pairs, itemgetter("doc_id", "section", "text_hash"))
+    outcomes = chain.from_iterable(_compare(search, sign_anew, list(group), shingles) for _, group in sections)
+    while rows := list(islice(outcomes, _PAIRS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(rows, _OUTCOME_FIELDS)
+
+
+def _compare(
+    search: PassageSearch, sign_anew: bool, pairs: list[dict], shingles: Callable[[bytes], np.ndarray]
+) -> Iterator[dict]:
+    """The outcomes of one section's pairs. A stretch that any earlier document among them holds is not open."""
+    own, offset = shingles(pairs[0]["words"]), pairs[0]["section"] * SECTION_STARTS
+    stretches = stretch_sums(own, search.width).view(np.int64)
+    is_open = np.zeros((len(pairs), len(stretches)), bool)
+    for flags, pair in zip(is_open, pairs):
+        for first, last in zip(pair["firsts"], pair["lasts"]):
+            flags[first : last + 1] = True
+
+    outcomes = [{} for _ in pairs]
+    for flags, pair, outcome in zip(is_open, pairs, outcomes):
+        other = shingles(pair["source_words"])
+        firsts, lasts, verbatim = similar_stretches(own, other, search.width, search.similarity)
+        flags[verbatim] = False
+        if len(firsts) and pair["source"]["doc_id"] < pair["doc_id"]:
+            is_open[:, verbatim] = False
+            starts, ends = _long_runs(firsts, lasts + search.shingle_words, search.passage_words)
+            outcome.update(starts=offset + starts, ends=offset + ends)
+
+    for flags, pair, outcome in zip(is_open, pairs, outcomes):
+        unsettled = np.flatnonzero(flags)
+        if sign_anew and len(unsettled):
+            other, salt = shingles(pair["source_words"]), np.uint64(xxh3_64_intdigest(pair["source_words"]))
+            marks, first, last, unsettled = distinguishing_shingles(
+                own, other, unsettled, search.width, search.similarity
+            )
+            outcome.update(signature=(marks + salt).view(np.int64), first=first, last=last)
+        outcome.update(open_starts=offset + unsettled, open_hashes=stretches[unsettled])
+        if lists := {name: values.tolist() for name, values in outcome.items() if len(values)}:
+            place = {name: pair[name] for name in ("doc_id", "text_hash", "section")}
+            yield {**place, "source_id": pair["source"]["doc_id"], **lists}
+
+
+def _long_runs(starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge ordered spans that overlap or touch, and keep those of at least ``length``."""
     breaks = np.flatnonzero(starts[1:] > ends[:-1])
     starts, ends = np.append(starts[:1], starts[breaks + 1]), np.append(ends[breaks], ends[-1:])
-    counts = (ends - starts >= search.passage_words) & (pair["source_id"] < pair["doc_id"])
-    offset = pair["section"] * SECTION_STARTS
-    return offset + starts[counts], offset + ends[counts], offset + unsettled, stretches[unsettled].view(np.int64)
+    return starts[ends - starts >= length], ends[ends - starts >= length]
 
 
 def _settle(outcomes: DataFrame, search: PassageSearch) -> DataFrame:
     """The verbatim repeats among the open stretches.
 
-    Equal stretches have equal signatures and so the same source. If that lacks them, all of them are open.
+    Equal stretches have equal signatures in every pass, and so the same sources. If one is left open, then so is
+    the earliest of them.
     """
     opened = outcomes.select("doc_id", "text_hash", F.inline(F.arrays_zip("open_starts", "open_hashes")))
     stretches = opened.withColumnsRenamed({"open_starts": "start", "open_hashes": "stretch"})

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adtally.llm.compact_windows import compact_windows
+from adtally.llm.compact_windows import compact_windows, distinguishing_shingles
 from adtally.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import carried_rows, documents, prose
 from tests.support.compare import assert_same_rows
@@ -41,6 +41,25 @@ def test_every_stretch_lies_in_the_window_of_its_least_hash(texts, width):
             assert start <= centre < start + width and hashes[centre] == hashes[start : start + width].min()
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.integers(0, 30), min_size=12, max_size=12),
+    st.dictionaries(st.integers(0, 11), st.integers(0, 30), max_size=3),
+    st.lists(st.integers(0, 30), min_size=1, max_size=20),
+)
+def test_similar_stretches_choose_a_common_shingle_that_the_source_lacks(one, edits, source):
+    def chosen(stretch):
+        arrays = (np.array(values, np.uint64) for values in (stretch, source))
+        shingles, _, _, without = distinguishing_shingles(*arrays, np.array([0]), 12, 0.7)
+        assert len(shingles) <= 4 and len(without) == (set(stretch) <= set(source))
+        return set(shingles.tolist())
+
+    other = [edits.get(place, shingle) for place, shingle in enumerate(one)]
+    shared = set(one) & set(other)
+    if len(shared) / len({*one, *other}) >= 0.7:
+        assert bool(chosen(one) & chosen(other)) == bool(shared - set(source))
+
+
 def test_no_verbatim_repeat_is_missed_although_unrelated_texts_share_signatures(scaled_spark):
     generator = random.Random(7)
     rows = [(n, prose(generator, generator.randint(5, 700), vocabulary=3)) for n in range(60)]
@@ -78,6 +97,23 @@ def test_planted_passages_and_near_copies_are_found_and_nothing_else(spark):
     assert all(0 in sources[doc_id] for doc_id in range(1, 100))
 
 
+def test_near_copies_are_found_behind_an_earlier_text_that_quotes_part_of_them(spark):
+    generator, rows = random.Random(10), []
+    for n in range(200):
+        words = prose(generator, 50).split()
+        quote = " ".join([prose(generator, 30), *words[:38], prose(generator, 30)])
+        edited = [*words[:41], "changed", *words[42:]]
+        rows += [(n, quote), (1000 + n, " ".join(words)), (2000 + n, " ".join(edited))]
+
+    def links(texts):
+        passages = find_repeated_passages(documents(spark, texts)).collect()
+        return {(row.doc_id, source) for row in passages for source in row.source_ids}
+
+    unquoted = links(row for row in rows if row[0] >= 1000)
+    assert len(unquoted) >= 180
+    assert unquoted <= links(rows) <= {(2000 + n, 1000 + n) for n in range(200)}
+
+
 def test_later_occurrences_are_cut_from_odd_rows(spark):
     passage, loop = prose(random.Random(9), 50), "again " * 3000
     rows = [(1, passage), (2, f" \t😀 {passage}\n\nin the middle\n{passage} end ")]
