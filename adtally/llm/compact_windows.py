@@ -7,7 +7,6 @@ and Deng, "Near-Duplicate Sequence Search at Scale for Large Language Model Memo
 from collections.abc import Sequence
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -23,8 +22,8 @@ _GATHER = pow(_SCATTER, -1, _POSITIONS)
 def shingle_hashes(words: Sequence[bytes], length: int) -> np.ndarray:
     """The hash of every run of ``length`` words, of which there must be at least one."""
     tokens = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    hashes = np.zeros(len(words) - length + 1, np.uint64)
-    for offset in range(length):
+    hashes = tokens[: len(words) - length + 1]
+    for offset in range(1, length):
         hashes = hashes * _GOLDEN + tokens[offset : offset + len(hashes)]
     return _mix(hashes)
 
@@ -76,66 +75,104 @@ def band_intervals(
 
 def stretch_sums(values: np.ndarray, width: int) -> np.ndarray:
     """The sum over each stretch. On shingle hashes it wraps around, and is a hash of the whole stretch."""
-    totals = np.cumsum(np.append(values.dtype.type(0), values))
-    return totals[width:] - totals[:-width]
+    totals = values.cumsum()
+    return totals[width - 1 :] - (totals - values)[: len(values) - width + 1]
+
+
+class Hashes:
+    """A sequence of hashes that is sorted once, for all the comparisons that it takes part in."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self.values = values
+        self._order = values.argsort()
+        self._sorted = values[self._order]
+        self.has_repeats = bool((self._sorted[1:] == self._sorted[:-1]).any())
+        if self.has_repeats:
+            self._order = values.argsort(kind="stable")
+
+    def places_in(self, other: "Hashes") -> np.ndarray:
+        """The first position of each value in ``other``, or -1."""
+        nearest = other._sorted[:-1].searchsorted(self._sorted)
+        places = np.empty(len(self.values), np.int32)
+        places[self._order] = np.where(other._sorted[nearest] == self._sorted, other._order[nearest], -1)
+        return places
 
 
 def similar_stretches(
-    own: np.ndarray, other: np.ndarray, width: int, similarity: float
+    own: Hashes, other: Hashes, places: np.ndarray, width: int, similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Find the own stretches that have a copy or a near copy in the other text.
+    """Find the own stretches that have a copy or a near copy in the other text, given their shingles' ``places``.
 
     A stretch with enough shared shingles that is not there verbatim is laid over the other text at the first
     and at the last of them, and must reach the Jaccard ``similarity`` in one of the two places.
 
     Returns the first and the last shared shingle of every stretch found, and the starts of the verbatim ones.
     """
-    places = _locate(own, other)
-    starts = np.flatnonzero(stretch_sums(places >= 0, width) >= similarity * width)
-    if not len(starts):
-        return starts, starts, starts
-    shared = np.flatnonzero(places >= 0)
-    first, last = shared[np.searchsorted(shared, starts)], shared[np.searchsorted(shared, starts + width) - 1]
-    verbatim = _locate(stretch_sums(own, width)[starts], stretch_sums(other, width)) >= 0
+    (shared,) = (places >= 0).nonzero()
+    if len(shared) < similarity * width:
+        return shared[:0], shared[:0], shared[:0]
+    (starts,) = (stretch_sums(places >= 0, width) >= similarity * width).nonzero()
+    first, last = shared[shared.searchsorted(starts)], shared[shared.searchsorted(starts + width) - 1]
+    own_sums, other_sums = stretch_sums(own.values, width)[starts], stretch_sums(other.values, width)
+    opposites = [np.minimum(np.maximum(starts + places[at] - at, 0), len(other_sums) - 1) for at in (first, last)]
+    if other.has_repeats:
+        verbatim = Hashes(own_sums).places_in(Hashes(other_sums)) >= 0
+    else:
+        verbatim = own_sums == other_sums[opposites[0]]
     similar, tried = verbatim.copy(), -1
-    for anchors in (first, last):
-        opposite = (starts + places[anchors] - anchors).clip(0, len(other) - width)
+    for opposite in opposites:
         pending, tried = ~similar & (opposite != tried), opposite
         if pending.any():
-            mine = sliding_window_view(own, width)[starts[pending]]
-            theirs = sliding_window_view(other, width)[opposite[pending]]
-            union = _distinct(np.hstack([mine, theirs]))
-            similar[pending] = (_distinct(mine) + _distinct(theirs) - union) / union >= similarity
+            similar[pending] = _jaccard(own, other, places, starts[pending], opposite[pending], width) >= similarity
     return first[similar], last[similar], starts[verbatim]
 
 
 def distinguishing_shingles(
-    own: np.ndarray, other: np.ndarray, starts: np.ndarray, width: int, similarity: float
+    own: np.ndarray, lacking: np.ndarray, starts: np.ndarray, width: int, similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The least few shingles that the other text lacks, of each own stretch in ``starts``.
+    """The least few shingles of each stretch in ``starts``, among those that are ``lacking`` in another text.
 
-    A near copy lacks at most ``1 - similarity`` of a stretch's shingles, and one more than that is taken. So two
+    A near copy misses at most ``1 - similarity`` of a stretch's shingles, and one more than that is taken. So two
     similar stretches that share any shingle beyond the other text also share one of these.
 
     Returns the distinct shingles with the first and the last stretch that chose each, and the stretches with none.
     """
-    known = np.iinfo(np.uint64).max
-    reach = own[starts[0] : starts[-1] + width]
-    rows = np.sort(np.where(_locate(reach, other) < 0, reach, known)[starts[:, None] - starts[0] + np.arange(width)])
-    fresh = rows != known
-    fresh[:, 1:] &= rows[:, 1:] != rows[:, :-1]
-    stretch, column = np.nonzero(fresh & (fresh.cumsum(axis=1) <= (1 - similarity) * width + 1 + 1e-9))
-    chosen = rows[stretch, column]
-    shingles, first = np.unique(chosen, return_index=True)
-    _, from_end = np.unique(chosen[::-1], return_index=True)
-    return shingles, starts[stretch[first]], starts[stretch[-1 - from_end]], starts[~fresh[:, 0]]
-
-
-def _locate(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The first position of each value among ``others``, or -1."""
-    order = np.argsort(others, kind="stable")
-    nearest = order[np.searchsorted(others[order], values) % len(others)]
-    return np.where(others[nearest] == values, nearest, -1)
+    positions = starts[0] + lacking[starts[0] : starts[-1] + width].nonzero()[0]
+    shingles = np.sort(own[positions])
+    unranked = len(shingles)
+    ranks = np.full(len(own), unranked, np.int32)
+    ranks[positions] = shingles.searchsorted(own[positions])
+    rows = _stretches(ranks, starts, width)
+    rows.sort()
+    if (shingles[1:] == shingles[:-1]).any():
+        rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = unranked
+        rows.sort()
+    rows = rows[:, : int((1 - similarity) * width + 1e-9) + 1]
+
+    chosen, choosers = rows.ravel().astype(np.intp), starts.repeat(rows.shape[1])
+    first, last = np.full(unranked + 1, len(own)), np.full(unranked + 1, -1)
+    np.minimum.at(first, chosen, choosers)
+    np.maximum.at(last, chosen, choosers)
+    (used,) = (last[:unranked] >= 0).nonzero()
+    return shingles[used], first[used], last[used], starts[rows[:, 0] == unranked]
+
+
+def _jaccard(
+    own: Hashes, other: Hashes, places: np.ndarray, starts: np.ndarray, opposite: np.ndarray, width: int
+) -> np.ndarray:
+    """The similarity of each own stretch to its opposite. Where no shingle repeats, their places tell it."""
+    if own.has_repeats or other.has_repeats:
+        mine, theirs = _stretches(own.values, starts, width), _stretches(other.values, opposite, width)
+        union = _distinct(np.hstack([mine, theirs]))
+        return (_distinct(mine) + _distinct(theirs) - union) / union
+    offsets = _stretches(places, starts, width) - opposite.astype(np.int32)[:, None]
+    common = (offsets.view(np.uint32) < width).sum(axis=1)
+    return common / (2 * width - common)
+
+
+def _stretches(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """One row of ``width`` values for each start."""
+    return np.ndarray((len(values) - width + 1, width), values.dtype, values, strides=values.strides * 2)[starts]
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:

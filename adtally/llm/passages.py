@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from adtally.llm.compact_windows import (
+    Hashes,
     band_intervals,
     distinguishing_shingles,
     shingle_hashes,
@@ -249,46 +250,59 @@ def _verify(search: PassageSearch, sign_anew: bool, batches: Iterable[pa.RecordB
     """For each pair, the passages that its source confirms, and new signatures or hashes for what it leaves open."""
 
     @lru_cache(_PAIRS_AT_ONCE)
-    def shingles(words: bytes) -> np.ndarray:
-        return shingle_hashes(words.split(), search.shingle_words)
+    def shingles(words: bytes) -> Hashes:
+        return Hashes(shingle_hashes(words.split(), search.shingle_words))
 
-    pairs = chain.from_iterable(batch.to_pylist() for batch in batches)
+    pairs = chain.from_iterable(map(_pairs, batches))
     sections = groupby(pairs, itemgetter("doc_id", "section", "text_hash"))
     outcomes = chain.from_iterable(_compare(search, sign_anew, list(group), shingles) for _, group in sections)
     while rows := list(islice(outcomes, _PAIRS_AT_ONCE)):
         yield pa.RecordBatch.from_pylist(rows, _OUTCOME_FIELDS)
 
 
+def _pairs(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch, with their shared intervals turned into an ``is_open`` flag for each stretch."""
+    for start in range(0, len(batch), _PAIRS_AT_ONCE):
+        part = batch.slice(start, _PAIRS_AT_ONCE)
+        owners = np.arange(len(part)).repeat(part["firsts"].value_lengths().to_numpy()) * SECTION_STARTS
+        depth = np.zeros(len(part) * SECTION_STARTS + 1, np.int32)
+        np.add.at(depth, owners + part["firsts"].flatten().to_numpy(), np.int32(1))
+        np.add.at(depth, owners + part["lasts"].flatten().to_numpy() + 1, np.int32(-1))
+        flags = depth.cumsum(dtype=np.int32)[:-1].reshape(len(part), SECTION_STARTS) > 0
+        for pair, is_open in zip(part.drop_columns(["firsts", "lasts"]).to_pylist(), flags):
+            yield {**pair, "is_open": is_open}
+
+
 def _compare(
-    search: PassageSearch, sign_anew: bool, pairs: list[dict], shingles: Callable[[bytes], np.ndarray]
+    search: PassageSearch, sign_anew: bool, pairs: list[dict], shingles: Callable[[bytes], Hashes]
 ) -> Iterator[dict]:
     """The outcomes of one section's pairs. A stretch that any earlier document among them holds is not open."""
     own, offset = shingles(pairs[0]["words"]), pairs[0]["section"] * SECTION_STARTS
-    stretches = stretch_sums(own, search.width).view(np.int64)
-    is_open = np.zeros((len(pairs), len(stretches)), bool)
-    for flags, pair in zip(is_open, pairs):
-        for first, last in zip(pair["firsts"], pair["lasts"]):
-            flags[first : last + 1] = True
-
-    outcomes = [{} for _ in pairs]
-    for flags, pair, outcome in zip(is_open, pairs, outcomes):
-        other = shingles(pair["source_words"])
-        firsts, lasts, verbatim = similar_stretches(own, other, search.width, search.similarity)
-        flags[verbatim] = False
+    unmatched, compared = np.ones(SECTION_STARTS, bool), []
+    # Intervals may come from a longer text with the same id.
+    unmatched[len(own.values) - search.width + 1 :] = False
+    for pair in pairs:
+        other, outcome = shingles(pair["source_words"]), {}
+        places = own.places_in(other)
+        firsts, lasts, verbatim = similar_stretches(own, other, places, search.width, search.similarity)
+        pair["is_open"][verbatim] = False
         if len(firsts) and pair["source"]["doc_id"] < pair["doc_id"]:
-            is_open[:, verbatim] = False
+            unmatched[verbatim] = False
             starts, ends = _long_runs(firsts, lasts + search.shingle_words, search.passage_words)
             outcome.update(starts=offset + starts, ends=offset + ends)
+        compared.append((pair, places, outcome))
 
-    for flags, pair, outcome in zip(is_open, pairs, outcomes):
-        unsettled = np.flatnonzero(flags)
+    for pair, places, outcome in compared:
+        (unsettled,) = (pair["is_open"] & unmatched).nonzero()
         if sign_anew and len(unsettled):
-            other, salt = shingles(pair["source_words"]), np.uint64(xxh3_64_intdigest(pair["source_words"]))
             marks, first, last, unsettled = distinguishing_shingles(
-                own, other, unsettled, search.width, search.similarity
+                own.values, places < 0, unsettled, search.width, search.similarity
             )
-            outcome.update(signature=(marks + salt).view(np.int64), first=first, last=last)
-        outcome.update(open_starts=offset + unsettled, open_hashes=stretches[unsettled])
+            signature = marks + np.uint64(xxh3_64_intdigest(pair["source_words"]))
+            outcome.update(signature=signature.view(np.int64), first=first, last=last)
+        if len(unsettled):
+            hashes = stretch_sums(own.values, search.width)[unsettled]
+            outcome.update(open_starts=offset + unsettled, open_hashes=hashes.view(np.int64))
         if lists := {name: values.tolist() for name, values in outcome.items() if len(values)}:
             place = {name: pair[name] for name in ("doc_id", "text_hash", "section")}
             yield {**place, "source_id": pair["source"]["doc_id"], **lists}
@@ -296,9 +310,10 @@ def _compare(
 
 def _long_runs(starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge ordered spans that overlap or touch, and keep those of at least ``length``."""
-    breaks = np.flatnonzero(starts[1:] > ends[:-1])
-    starts, ends = np.append(starts[:1], starts[breaks + 1]), np.append(ends[breaks], ends[-1:])
-    return starts[ends - starts >= length], ends[ends - starts >= length]
+    (breaks,) = (starts[1:] > ends[:-1]).nonzero()
+    starts, ends = np.concatenate([starts[:1], starts[breaks + 1]]), np.concatenate([ends[breaks], ends[-1:]])
+    long = ends - starts >= length
+    return starts[long], ends[long]
 
 
 def _settle(outcomes: DataFrame, search: PassageSearch) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adtally.llm.compact_windows import compact_windows, distinguishing_shingles
+from adtally.llm.compact_windows import Hashes, compact_windows, distinguishing_shingles, similar_stretches
 from adtally.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import carried_rows, documents, prose
 from tests.support.compare import assert_same_rows
@@ -49,8 +49,8 @@ def test_every_stretch_lies_in_the_window_of_its_least_hash(texts, width):
 )
 def test_similar_stretches_choose_a_common_shingle_that_the_source_lacks(one, edits, source):
     def chosen(stretch):
-        arrays = (np.array(values, np.uint64) for values in (stretch, source))
-        shingles, _, _, without = distinguishing_shingles(*arrays, np.array([0]), 12, 0.7)
+        own, lacking = np.array(stretch, np.uint64), ~np.isin(stretch, source)
+        shingles, _, _, without = distinguishing_shingles(own, lacking, np.array([0]), 12, 0.7)
         assert len(shingles) <= 4 and len(without) == (set(stretch) <= set(source))
         return set(shingles.tolist())
 
@@ -60,6 +60,21 @@ def test_similar_stretches_choose_a_common_shingle_that_the_source_lacks(one, ed
         assert bool(chosen(one) & chosen(other)) == bool(shared - set(source))
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(0, 39), st.integers(0, 200), max_size=8), st.booleans())
+def test_stretches_are_confirmed_only_if_brute_force_finds_them_similar(edits, swapped):
+    texts = [list(range(40)), [edits.get(n, n) for n in range(40)]][:: -1 if swapped else 1]
+    own, other = (Hashes(np.array([random.Random(n).getrandbits(64) for n in text], np.uint64)) for text in texts)
+    firsts, lasts, verbatim = similar_stretches(own, other, own.places_in(other), 10, 0.8)
+
+    mine, theirs = ([text[start : start + 10] for start in range(31)] for text in texts)
+    best = [max(len({*one} & {*two}) / len({*one, *two}) for two in theirs) for one in mine]
+    assert {start for start, one in enumerate(mine) if one in theirs} <= set(verbatim)
+    assert all(max(best[max(last - 9, 0) : first + 1]) >= 0.8 for first, last in zip(firsts, lasts))
+    if min(edits.values(), default=40) >= 40:
+        assert len(firsts) == sum(score >= 0.8 for score in best)
+
+
 def test_no_verbatim_repeat_is_missed_although_unrelated_texts_share_signatures(scaled_spark):
     generator = random.Random(7)
     rows = [(n, prose(generator, generator.randint(5, 700), vocabulary=3)) for n in range(60)]
