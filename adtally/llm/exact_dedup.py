@@ -20,6 +20,9 @@ from adtally.llm.text import BLANK, whole_text
 from adtally.operators.joins import join_skewed, spare_name
 from adtally.sources.workspace import materialize
 
+# Folding stops at this many cells per 64-bit word. A fuller filter would match too many unique rows.
+_CELLS_PER_WORD = 10
+
 
 @dataclass(frozen=True)
 class RepeatFilter:
@@ -28,7 +31,8 @@ class RepeatFilter:
     Attributes:
         cells_per_row: Size of the counting filter. At 16, about 1% of unique rows are shuffled in vain.
         probes: Cells per hash. They lie in one 64-bit word, so that a single lookup finds them all.
-        max_words: Bound on the broadcast. The cells hit twice are folded into at most this many words.
+        max_words: Bound on a broadcast. The cells hit twice are folded into parts of at most this many words,
+            and a larger corpus gets more parts, so the share of rows shuffled in vain does not grow with it.
     """
 
     cells_per_row: int = 16
@@ -39,17 +43,33 @@ class RepeatFilter:
         """The rows whose ``digest`` is certainly unique, and those whose digest may be repeated."""
         word = F.pmod(F.xxhash64(digest), max(1, math.ceil(rows.count() * self.cells_per_row / 64)))
         cells = [word * 64 + F.pmod(F.xxhash64(F.lit(probe), digest), 64) for probe in range(self.probes)]
+        mask = reduce(lambda left, right: left.bitwiseOR(right), map(_bit, cells))
         slot, bits = spare_name(rows, "slot"), spare_name(rows, "bits")
 
         hits = rows.select(F.explode(F.array_distinct(F.array(*cells))).alias("cell")).groupBy("cell").count()
-        twice = hits.where("count > 1").groupBy((F.shiftright("cell", 6) % self.max_words).alias(slot))
-        words = materialize(twice.agg(F.bit_or(_bit(F.col("cell"))).alias(bits)))
+        twice = materialize(hits.where("count > 1").select("cell"))
+        slots = self.max_words * max(1, math.ceil(twice.count() / (self.max_words * _CELLS_PER_WORD)))
+        folded = twice.groupBy((F.shiftright("cell", 6) % slots).alias(slot))
+        words = folded.agg(F.bit_or(_bit(F.col("cell"))).alias(bits))
 
-        probed = rows.join(F.broadcast(words), word % self.max_words == F.col(slot), "left")
-        mask = reduce(lambda left, right: left.bitwiseOR(right), map(_bit, cells))
+        probed = self._with_words(rows.withColumn(slot, word % slots), words, slot, slots)
         suspect = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
         return probed.where(~suspect).drop(slot, bits), probed.where(suspect).drop(slot, bits)
 
+    def _with_words(self, rows: DataFrame, words: DataFrame, slot: str, slots: int) -> DataFrame:
+        """Each row beside its word of the filter, without a shuffle and with one part broadcast at a time.
+
+        For several parts, each task first stores its rows in order of slot. Parquet's page statistics then let
+        every part read only its own rows.
+        """
+        words = materialize(words.sortWithinPartitions(slot))
+        if slots == self.max_words:
+            return rows.join(F.broadcast(words), slot, "left")
+        rows = materialize(rows.sortWithinPartitions(slot))
+        parts = (F.col(slot).between(first, first + self.max_words - 1) for first in range(0, slots, self.max_words))
+        probed = (rows.where(part).join(F.broadcast(words.where(part)), slot, "left") for part in parts)
+        return reduce(DataFrame.union, map(materialize, probed))
+
 
 def mark_exact_duplicates(docs: DataFrame, bloom: RepeatFilter = RepeatFilter()) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept`` and the text's binary ``digest``.

@@ -42,8 +42,9 @@ def test_every_row_is_marked_as_by_brute_force_whatever_the_filter(request, sess
     assert_same_rows(mark_exact_duplicates(documents(request.getfixturevalue(session), ROWS), bloom), expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark):
-    kept = carried_rows(drop_exact_duplicates(documents(spark, ROWS)))
+@pytest.mark.parametrize("bloom", [RepeatFilter(), RepeatFilter(max_words=4)])
+def test_one_whole_row_of_each_group_stays(spark, bloom):
+    kept = carried_rows(drop_exact_duplicates(documents(spark, ROWS), bloom))
     assert_same_rows([(row["doc_id"], row["text"]) for row in kept], [rows[0] for rows in groups().values()])
 
 
@@ -55,5 +56,13 @@ def test_nearly_all_unique_rows_pass_without_a_shuffle(spark):
     assert "hashpartitioning" not in final_plan(unique)
 
 
+def test_a_filter_too_large_for_one_broadcast_still_lets_unique_rows_pass(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") < 1000, F.col("id") % 100).otherwise(F.col("id")).alias("d"))
+    unique, suspects = RepeatFilter(max_words=128).split(rows, "d")
+    passed, suspected = ([row.d for row in part.collect()] for part in (unique, suspects))
+    assert sorted(passed + suspected) == sorted(row.d for row in rows.collect())
+    assert min(passed) >= 1000 and len(suspected) < 1600
+
+
 def test_the_sample_equals_its_sql(spark, sample_tables):
     assert_matches_statement(exact_duplicates(spark, sample_tables), sample_tables, "documents", EXACT_DUPLICATES_SQL)
