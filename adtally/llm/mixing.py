@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.rows import repeat_rows, row_key
+from adtally.llm.rows import pick_rows, row_key
 from adtally.llm.text import whole_text, word_count
 from adtally.operators.joins import join_skewed
 from adtally.operators.ranking import with_positions
@@ -79,8 +79,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The mix itself: each document, with all its columns, once for every time that it is taken."""
-    return repeat_rows(docs, plan_mix(docs, recipe))
+    """The mix itself: each document, with all its columns, once for every time that it is taken.
+
+    Rows come in the order of the queue. So every stretch of them, such as a written file, holds the sources in
+    their target proportions, and a document returns only after all others of its source have had their turn.
+    """
+    return pick_rows(docs, plan_mix(docs, recipe), F.col("positions")).orderBy("pick").select("document.*")
 
 
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

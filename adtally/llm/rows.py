@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from adtally.operators.joins import join_lookup, spare_name
+from adtally.operators.joins import fits_broadcast, join_salted
 from adtally.sources.workspace import materialize
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -23,26 +22,27 @@ def in_small_batches(frame: DataFrame) -> DataFrame:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """Tells documents apart even if ids are null or repeat. Rows equal in id and all strings share a key."""
-    strings = (field.name.replace("`", "``") for field in docs.schema if isinstance(field.dataType, StringType))
-    hashes = (F.xxhash64(F.col(f"`{name}`")) for name in strings)
+    """Tells documents apart even if ids are null or repeat. Only rows equal in every column share a key."""
+    names = (name.replace("`", "``") for name in docs.columns if name != "doc_id")
+    hashes = (F.xxhash64(F.col(f"`{name}`").cast("string")) for name in names)
     return F.struct("doc_id", F.xxhash64(*hashes).alias("content"))
 
 
-def repeat_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+def pick_rows(docs: DataFrame, decisions: DataFrame, picks: Column) -> DataFrame:
     """Apply decisions made on narrow rows to the documents themselves.
 
-    ``decisions`` has one row for each row of ``docs``, with its ``row_key`` as ``key`` and the number of
-    ``copies`` wanted; 0 drops it. Texts are not shuffled if the decisions fit a broadcast and no row repeats.
+    ``decisions`` has one row for each row of ``docs``, with its ``row_key`` as ``key``. Each element of the array
+    ``picks`` gives one row of that ``pick`` and the whole ``document``; an empty or null array gives none.
+    Texts are not shuffled if the decisions fit a broadcast and no row repeats.
     """
-    key, copies, copy = (spare_name(docs, name) for name in ("key", "copies", "copy"))
-    totals = materialize(decisions.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
-    keyed = docs.withColumn(key, row_key(docs))
-    if not totals.where("rows > 1").isEmpty():
-        keyed = keyed.dropDuplicates([key])
-    wanted = totals.where("copies > 0").select(F.col("key").alias(key), F.col("copies").alias(copies))
-    chosen = join_lookup(keyed, wanted, [key], "inner")
-    return chosen.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies, copy)
+    stored = materialize(decisions.select("key", F.posexplode_outer(picks).alias("copy", "pick")))
+    keyed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("document"))
+    if not stored.where("copy IS NULL OR copy = 0").groupBy("key").count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["key"])
+    wanted = stored.where("copy IS NOT NULL").drop("copy")
+    if fits_broadcast(wanted):
+        return keyed.join(F.broadcast(wanted), "key").select("pick", "document")
+    return join_salted(wanted, keyed, ["key"], "inner").select("pick", "document")
 
 
 def bounded_sample(frame: DataFrame, size: int, rows: int | None = None) -> DataFrame:

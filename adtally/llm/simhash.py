@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from adtally.llm.rows import in_small_batches, repeat_rows, row_key
+from adtally.llm.rows import in_small_batches, pick_rows, row_key
 from adtally.llm.text import text_bytes
 from adtally.llm.tiles import into_tiles, pair_tiles
 from adtally.operators.components import smallest_connected
@@ -88,7 +88,8 @@ def find_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
 
 def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """One document of each group of near duplicates, with all its columns: that with the smallest id."""
-    return repeat_rows(docs, find_near_duplicates(docs, method).withColumn("copies", F.col("kept").cast("int")))
+    once = F.when(F.col("kept"), F.array("kept"))
+    return pick_rows(docs, find_near_duplicates(docs, method), once).select("document.*")
 
 
 def link_fingerprints(distinct: DataFrame, method: SimHash = SimHash()) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.llm.mixing import Recipe, mix_documents, plan_mix
 from tests.llm.corpus import carried_rows, documents
@@ -60,9 +61,17 @@ def test_every_source_comes_near_its_target_within_three_epochs(plan):
         assert -longest <= shortfall <= max(row.size for row in rows)
 
 
-def test_the_mix_repeats_whole_rows_as_planned_under_any_partitioning(scaled_spark, plan):
+def test_the_mix_serves_whole_rows_in_the_planned_order_under_any_partitioning(scaled_spark, plan):
     mixed = carried_rows(mix_documents(documents(scaled_spark, ROWS[::-1], partitions=5)))
-    assert Counter(row["doc_id"] for row in mixed) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    served = {position: row.doc_id for row in plan for position in row.positions}
+    assert [row["doc_id"] for row in mixed] == [served[position] for position in sorted(served)]
+
+
+def test_rows_that_differ_only_in_a_number_or_a_map_are_each_served(spark):
+    number, tag = (F.col("id") % 2).alias("number"), F.create_map(F.lit("tag"), F.col("id") % 3).alias("tags")
+    docs = spark.range(12).select(F.lit(1).alias("doc_id"), F.lit("w").alias("text"), number, tag)
+    mixed = mix_documents(docs.withColumn("source", F.lit("a")), Recipe(max_epochs=1)).collect()
+    assert Counter((row.number, row.tags["tag"]) for row in mixed) == Counter((n % 2, n % 3) for n in range(12))
 
 
 def test_named_weights_and_a_smaller_budget(spark):
