@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.sizes import decodes_within, planned_bytes
+from adtally.operators.sizes import decodes_within, looks_small, planned_bytes
 from adtally.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.adtally.broadcastBytes"
@@ -67,8 +67,11 @@ def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
     """Broadcast ``lookup`` if it fits. Otherwise shuffle, leaving large partitions to adaptive execution."""
-    side = F.broadcast(lookup) if fits_broadcast(lookup) else lookup
-    return join_on(rows, side, on, how, match_nulls=match_nulls)
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif looks_small(lookup):
+        lookup = lookup.hint("merge")
+    return join_on(rows, lookup, on, how, match_nulls=match_nulls)
 
 
 def join_skewed(

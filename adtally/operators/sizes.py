@@ -18,6 +18,11 @@ def planned_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def looks_small(frame: DataFrame) -> bool:
+    """Whether the planner, going by files alone, would broadcast ``frame`` unless it is told otherwise."""
+    return planned_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def decodes_within(frame: DataFrame, room: int) -> bool:
     """Whether the tables that ``frame`` is derived from, or failing that its own rows, fit in ``room`` bytes."""
     tables = _scanned_tables(frame)
