@@ -97,6 +97,13 @@ class Hashes:
         places[self._order] = np.where(other._sorted[nearest] == self._sorted, other._order[nearest], -1)
         return places
 
+    def all_places_in(self, other: "Hashes") -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of an own position and a position in ``other`` that hold the same value."""
+        low = other._sorted.searchsorted(self._sorted)
+        counts = other._sorted.searchsorted(self._sorted, "right") - low
+        ranks = np.arange(counts.sum()) + (low + counts - counts.cumsum()).repeat(counts)
+        return self._order.repeat(counts), other._order[ranks]
+
 
 def similar_stretches(
     own: Hashes, other: Hashes, places: np.ndarray, width: int, similarity: float

@@ -5,15 +5,19 @@
    that share a whole signature: a few rows per passage length, instead of one per word.
 2. Match. Each interval is joined to the earliest place that has its signature, so a passage that a million
    documents hold makes a million candidates and not all their pairs.
-3. Verify. The two texts are compared stretch by stretch, by the Jaccard similarity of their shingles.
+3. Verify. The two texts are compared stretch by stretch, by the Jaccard similarity of their shingles. The runs
+   that they share are also joined across gaps shorter than a stretch, and each span is judged as a whole.
 4. Look again. The earliest place may share only a phrase with the others. Stretches that it does not hold are
    signed anew by shingles that it lacks, and are matched and verified among themselves.
 5. Settle. Stretches that are still open are grouped by their own hash, so no verbatim repeat is ever missed.
 
 Near copies are found by chance of their min-hashes: at the defaults, 95% of single stretches that only just
-reach the similarity, and practically all longer or closer passages. One can also stay hidden if, in every pass,
-an unlike text comes first for each signature that it shares. Texts are handled in overlapping sections, so that
-no step needs two long documents at once.
+reach the similarity, and more of the longer or closer passages. One can also stay hidden if, in every pass,
+an unlike text comes first for each signature that it shares.
+
+A passage runs from its first shared shingle to its last; equal words beyond an edit at its edge are added if it
+needs them to be long enough. Texts are handled in overlapping sections, so that no step needs two long documents
+at once. A passage of over twice the least length may therefore be judged in overlapping parts.
 
 Earlier means a smaller ``doc_id``. Words are split at ASCII white space and compared with A-Z in lower case.
 Rows with the same id do not repeat each other, nor does a document repeat itself. Rows without an id take no
@@ -41,6 +45,7 @@ from adtally.llm.compact_windows import (
     stretch_sums,
 )
 from adtally.llm.rows import in_small_batches
+from adtally.llm.shared_runs import similar_spans, widened
 from adtally.llm.text import BLANK, WORD, bind, matches, splice, text_bytes
 from adtally.operators.joins import join_lookup, join_salted, spare_name, union_all
 from adtally.sources.workspace import materialize, releasing_shuffles
@@ -77,7 +82,7 @@ class PassageSearch:
     Attributes:
         passage_words: The shortest passage, and the length of the stretches that are compared.
         shingle_words: Words per shingle.
-        similarity: The least Jaccard similarity of the shingles of two stretches.
+        similarity: The least Jaccard similarity of the shingles of two stretches, or of two longer spans.
         bands: Independent signatures per stretch. Sharing one makes two stretches candidates.
         band_hashes: Min-hashes in a signature. More of them make fewer candidates by chance.
         passes: How often stretches are matched and verified. Verbatim repeats are all found with any number.
@@ -109,6 +114,11 @@ class PassageSearch:
         """The words of one section, which runs into the next as far as its last stretch does."""
         return words[number * SECTION_STARTS : (number + 1) * SECTION_STARTS + self.passage_words - 1]
 
+    def surroundings(self, number: int) -> slice:
+        """A section and a passage length on either side, where a passage that crosses its edge goes on."""
+        start = max(number * SECTION_STARTS - self.passage_words, 0)
+        return slice(start, (number + 1) * SECTION_STARTS + 2 * self.passage_words - 1)
+
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per repeated passage; those that overlap or touch are merged.
@@ -219,7 +229,7 @@ def _places(candidates: DataFrame) -> DataFrame:
 
 
 def _cut_sections(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    """The stored words of those sections that are in some pair."""
+    """The stored words of those sections that are in some pair, with their surroundings."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,7 +238,7 @@ def _cut_sections(texts: DataFrame, candidates: DataFrame, search: PassageSearch
                 words = text.lower().split()
                 # A shorter text with the same id may lack the section.
                 present = search.sections(words)
-                sections += [b" ".join(search.section(words, n)) if n in present else None for n in numbers]
+                sections += [b" ".join(words[search.surroundings(n)]) if n in present else None for n in numbers]
             owners = batch.select(["doc_id", "text_hash"]).take(batch["sections"].value_parent_indices())
             numbered = owners.append_column("section", batch["sections"].flatten())
             yield numbered.append_column("words", pa.array(sections, pa.binary())).drop_null()
@@ -278,36 +288,71 @@ def _compare(
 ) -> Iterator[dict]:
     """The outcomes of one section's pairs. A stretch that any earlier document among them holds is not open."""
     own, offset = shingles(pairs[0]["words"]), pairs[0]["section"] * SECTION_STARTS
-    unmatched, compared = np.ones(SECTION_STARTS, bool), []
+    origin = search.surroundings(pairs[0]["section"]).start
+    lead = offset - origin
+    values, unmatched, compared = own.values[lead:], np.ones(SECTION_STARTS, bool), []
     # Intervals may come from a longer text with the same id.
-    unmatched[len(own.values) - search.width + 1 :] = False
+    unmatched[len(values) - search.width + 1 :] = False
     for pair in pairs:
         other, outcome = shingles(pair["source_words"]), {}
         places = own.places_in(other)
         firsts, lasts, verbatim = similar_stretches(own, other, places, search.width, search.similarity)
+        verbatim = verbatim[verbatim.searchsorted(lead) : verbatim.searchsorted(lead + SECTION_STARTS)] - lead
         pair["is_open"][verbatim] = False
-        if len(firsts) and pair["source"]["doc_id"] < pair["doc_id"]:
+        if pair["source"]["doc_id"] < pair["doc_id"]:
             unmatched[verbatim] = False
-            starts, ends = _long_runs(firsts, lasts + search.shingle_words, search.passage_words)
-            outcome.update(starts=offset + starts, ends=offset + ends)
-        compared.append((pair, places, outcome))
+            if spans := _confirmed(search, pair, own, other, places, firsts, lasts):
+                starts, ends = origin + np.array(spans).T
+                outcome.update(starts=starts, ends=ends)
+        compared.append((pair, places[lead:], outcome))
 
     for pair, places, outcome in compared:
         (unsettled,) = (pair["is_open"] & unmatched).nonzero()
         if sign_anew and len(unsettled):
             marks, first, last, unsettled = distinguishing_shingles(
-                own.values, places < 0, unsettled, search.width, search.similarity
+                values, places < 0, unsettled, search.width, search.similarity
             )
             signature = marks + np.uint64(xxh3_64_intdigest(pair["source_words"]))
             outcome.update(signature=signature.view(np.int64), first=first, last=last)
         if len(unsettled):
-            hashes = stretch_sums(own.values, search.width)[unsettled]
+            hashes = stretch_sums(values, search.width)[unsettled]
             outcome.update(open_starts=offset + unsettled, open_hashes=hashes.view(np.int64))
         if lists := {name: values.tolist() for name, values in outcome.items() if len(values)}:
             place = {name: pair[name] for name in ("doc_id", "text_hash", "section")}
             yield {**place, "source_id": pair["source"]["doc_id"], **lists}
 
 
+def _confirmed(
+    search: PassageSearch,
+    pair: dict,
+    own: Hashes,
+    other: Hashes,
+    places: np.ndarray,
+    firsts: np.ndarray,
+    lasts: np.ndarray,
+) -> list[tuple[int, int]]:
+    """The word bounds of a pair's passages: its similar stretches, and the spans that are similar as a whole."""
+    passages, known, overhang = [], np.zeros(len(places), bool), search.shingle_words - 1
+
+    def add(start: int, end: int) -> None:
+        if not known[start:end].all():
+            known[start:end] = True
+            passages.append((start, end + overhang))
+
+    if len(firsts):
+        for start, end in zip(*_long_runs(firsts, lasts + search.shingle_words, search.passage_words)):
+            add(start, end - overhang)
+    for span in similar_spans(own, other, places, known, search.width, search.similarity):
+        start, end, other_start, other_end = span
+        if min(end - start, other_end - other_start) >= search.width:
+            add(start, end)
+        elif not known[start:end].all():
+            texts = pair["words"].split(), pair["source_words"].split()
+            for bounds in widened(span, own, other, texts, search.width, search.similarity):
+                add(*bounds)
+    return passages
+
+
 def _long_runs(starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge ordered spans that overlap or touch, and keep those of at least ``length``."""
     (breaks,) = (starts[1:] > ends[:-1]).nonzero()

@@ -2,14 +2,16 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adtally.llm.compact_windows import Hashes, compact_windows, distinguishing_shingles, similar_stretches
-from adtally.llm.passages import PassageSearch, find_repeated_passages, remove_repeated_passages
+from adtally.llm.passages import PassageSearch, _sign, find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import carried_rows, documents, prose
 from tests.support.compare import assert_same_rows
 
@@ -25,6 +27,20 @@ def verbatim_words(rows, length):
     return repeated
 
 
+def similar_words(words, source, edge):
+    """The positions in all similar spans of 50 words or more whose first and last ``edge`` words are equal."""
+    mine, theirs = (list(zip(*(text[n:] for n in range(5)))) for text in (words, source))
+    places = product(range(len(words) - edge + 1), range(len(source) - edge + 1))
+    equal = [(i, j) for i, j in places if words[i : i + edge] == source[j : j + edge]]
+    positions = set()
+    for (first, other_first), (last, other_last) in combinations(equal, 2):
+        if min(last - first, other_last - other_first) + edge >= 50:
+            one, two = set(mine[first : last + edge - 4]), set(theirs[other_first : other_last + edge - 4])
+            if len(one & two) / len(one | two) >= 0.8:
+                positions.update(range(first, last + edge))
+    return positions
+
+
 def words_of(passages):
     return {(row.doc_id, position) for row in passages for position in range(row.start, row.end)}
 
@@ -129,6 +145,44 @@ def test_near_copies_are_found_behind_an_earlier_text_that_quotes_part_of_them(s
     assert unquoted <= links(rows) <= {(2000 + n, 1000 + n) for n in range(200)}
 
 
+def share_a_signature(*texts):
+    def signatures(text):
+        batch = pa.record_batch({"doc_id": [0], "text": [text.encode()]})
+        return {value for signed in _sign(PassageSearch(), [batch]) for value in signed["signature"].to_pylist()}
+
+    return bool(set.intersection(*map(signatures, texts)))
+
+
+def test_passages_with_a_two_word_edit_are_judged_whole_also_across_sections(spark):
+    generator, rows, required, allowed = random.Random(11), [], set(), set()
+
+    def among(passage):
+        lead = generator.choice([9, generator.randrange(440, 520)])
+        return lead, " ".join([prose(generator, lead), *passage, prose(generator, 120)])
+
+    for n in range(200):
+        words = prose(generator, 56 + n % 45).split()
+        at = generator.randrange(5, len(words) - 6)
+        edited = [*words[:at], *["other", "name", "added"][: generator.choice([0, 2, 2, 2, 3])], *words[at + 2 :]]
+        (_, source), (lead, copy) = among(words), among(edited)
+        rows += [(n, source), (1000 + n, copy)]
+        allowed.update((1000 + n, lead + position) for position in similar_words(edited, words, 1))
+        if share_a_signature(source, copy):
+            required.update((1000 + n, lead + position) for position in similar_words(edited, words, 5))
+    assert len({doc_id for doc_id, _ in required}) >= 180
+    assert required <= words_of(find_repeated_passages(documents(spark, rows)).collect()) <= allowed
+
+
+def test_equal_words_beyond_an_edit_at_the_edge_count_towards_the_length(spark):
+    generator, rows = random.Random(12), []
+    for n, (at, new) in enumerate([(3, ["changed"]), (49, ["changed"]), (3, []), (49, ["two", "words"])]):
+        words = prose(generator, 53).split()
+        for doc_id, passage in ((n, words), (10 + n, [*words[:at], *new, *words[at + 1 :]])):
+            rows.append((doc_id, " ".join([prose(generator, 20), *passage, prose(generator, 20)])))
+    found = {(row.doc_id, row.start, row.end) for row in find_repeated_passages(documents(spark, rows)).collect()}
+    assert found == {(10, 20, 73), (11, 20, 73), (12, 20, 72), (13, 20, 74)}
+
+
 def test_later_occurrences_are_cut_from_odd_rows(spark):
     passage, loop = prose(random.Random(9), 50), "again " * 3000
     rows = [(1, passage), (2, f" \t😀 {passage}\n\nin the middle\n{passage} end ")]
