@@ -154,7 +154,7 @@ def distinguishing_shingles(
     if (shingles[1:] == shingles[:-1]).any():
         rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = unranked
         rows.sort()
-    rows = rows[:, : int((1 - similarity) * width + 1e-9) + 1]
+    rows = rows[:, : _slack(width, similarity) + 1]
 
     chosen, choosers = rows.ravel().astype(np.intp), starts.repeat(rows.shape[1])
     first, last = np.full(unranked + 1, len(own)), np.full(unranked + 1, -1)
@@ -164,6 +164,46 @@ def distinguishing_shingles(
     return shingles[used], first[used], last[used], starts[rows[:, 0] == unranked]
 
 
+def mostly_held(own: np.ndarray, held: np.ndarray, starts: np.ndarray, width: int, similarity: float) -> np.ndarray:
+    """The stretches in ``starts`` that could have a near copy with which they share only ``held`` shingles."""
+    lacking = np.sort(own[~held])
+    repeats, slack = np.count_nonzero(lacking[1:] == lacking[:-1]), _slack(width, similarity)
+    starts = starts[stretch_sums(~held, width)[starts] <= min(slack + repeats, width - 1)]
+    if repeats and len(starts):
+        rows = _stretches(np.where(held, np.uint64(0), own), starts, width)
+        starts = starts[_distinct(rows) - 1 <= slack]
+    return starts
+
+
+def scattered_stretches(places: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The stretches in ``starts`` whose shingles' ``places`` do not lie within one stretch of the other text."""
+    rows = _stretches(places, starts, width)
+    return starts[((rows >= 0) & (rows <= rows.max(axis=1)[:, None] - width)).any(axis=1)]
+
+
+def covered_by(starts: np.ndarray, width: int, length: int) -> np.ndarray:
+    """Which of ``length`` positions lie in one of the stretches in ``starts``."""
+    depth = np.bincount(starts, minlength=length + 1) - np.bincount(starts + width, minlength=length + 1)
+    return depth[:length].cumsum() > 0
+
+
+def rarest_shingles(
+    own: np.ndarray, counts: np.ndarray, starts: np.ndarray, width: int, similarity: float
+) -> np.ndarray:
+    """The positions of the few shingles with the least ``counts`` in each stretch. Similar stretches share one."""
+    _, positions, inverse = np.unique(own, return_index=True, return_inverse=True)
+    order = counts[positions].argsort(kind="stable")
+    rows = np.sort(_stretches(order.argsort().astype(np.int32)[inverse], starts, width))
+    seen = (np.diff(rows, prepend=-1) != 0).cumsum(axis=1)
+    in_prefix = seen - 1 <= (1 - similarity) * seen[:, -1:] + 1e-9
+    return positions[order[np.bincount(rows[in_prefix]).nonzero()]]
+
+
+def _slack(width: int, similarity: float) -> int:
+    """The most shingles of a stretch that a near copy can miss."""
+    return int((1 - similarity) * width + 1e-9)
+
+
 def _jaccard(
     own: Hashes, other: Hashes, places: np.ndarray, starts: np.ndarray, opposite: np.ndarray, width: int
 ) -> np.ndarray:

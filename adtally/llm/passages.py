@@ -10,10 +10,12 @@
 4. Look again. The earliest place may share only a phrase with the others. Stretches that it does not hold are
    signed anew by shingles that it lacks, and are matched and verified among themselves.
 5. Settle. Stretches that are still open are grouped by their own hash, so no verbatim repeat is ever missed.
+6. Join the rest. Of equal open stretches the earliest stays. Each is verified against all earlier ones that share
+   one of its rarest shingles, so unlike texts that come first in every pass do not hide a similar stretch.
 
 Near copies are found by chance of their min-hashes: at the defaults, 95% of single stretches that only just
-reach the similarity, and more of the longer or closer passages. One can also stay hidden if, in every pass,
-an unlike text comes first for each signature that it shares.
+reach the similarity, and more of the longer or closer passages. Candidates are chosen by stretches, so a passage
+that is similar only as a whole can be missed where still earlier texts hold the stretches that lead to its source.
 
 A passage runs from its first shared shingle to its last; equal words beyond an edit at its edge are added if it
 needs them to be long enough. Texts are handled in overlapping sections, so that no step needs two long documents
@@ -39,7 +41,11 @@ from xxhash import xxh3_64_intdigest
 from adtally.llm.compact_windows import (
     Hashes,
     band_intervals,
+    covered_by,
     distinguishing_shingles,
+    mostly_held,
+    rarest_shingles,
+    scattered_stretches,
     shingle_hashes,
     similar_stretches,
     stretch_sums,
@@ -58,16 +64,26 @@ _PAIRS_AT_ONCE = 1024
 
 _INTERVALS = "signature long, doc_id long, section int, first short, last short"
 _SECTIONS = "doc_id long, text_hash long, section int, words binary"
+_PREFIXES = "doc_id long, section int, seeks boolean, shingle array<long>, row_count array<long>"
+_PREFIX_FIELDS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "section": pa.int32(),
+        "seeks": pa.bool_(),
+        **dict.fromkeys(("shingle", "row_count"), pa.list_(pa.int64())),
+    }
+)
 _OUTCOMES = (
     "doc_id long, text_hash long, source_id long, starts array<int>, ends array<int>,"
-    " open_starts array<int>, open_hashes array<long>,"
+    " open_starts array<int>, untried array<int>, open_hashes array<long>, open_shingles array<long>, words binary,"
     " section int, signature array<long>, first array<short>, last array<short>"
 )
 _OUTCOME_FIELDS = pa.schema(
     {
         **dict.fromkeys(("doc_id", "text_hash", "source_id"), pa.int64()),
-        **dict.fromkeys(("starts", "ends", "open_starts"), pa.list_(pa.int32())),
-        "open_hashes": pa.list_(pa.int64()),
+        **dict.fromkeys(("starts", "ends", "open_starts", "untried"), pa.list_(pa.int32())),
+        **dict.fromkeys(("open_hashes", "open_shingles"), pa.list_(pa.int64())),
+        "words": pa.binary(),
         "section": pa.int32(),
         "signature": pa.list_(pa.int64()),
         **dict.fromkeys(("first", "last"), pa.list_(pa.int16())),
@@ -85,7 +101,7 @@ class PassageSearch:
         similarity: The least Jaccard similarity of the shingles of two stretches, or of two longer spans.
         bands: Independent signatures per stretch. Sharing one makes two stretches candidates.
         band_hashes: Min-hashes in a signature. More of them make fewer candidates by chance.
-        passes: How often stretches are matched and verified. Verbatim repeats are all found with any number.
+        passes: How often stretches are matched to an earliest place, before all that are still open are joined.
     """
 
     passage_words: int = 50
@@ -129,9 +145,9 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
     with releasing_shuffles(docs.sparkSession):
         outcomes = union_all(list(_passes(texts, search)))
-    verified = outcomes.select("doc_id", "text_hash", "source_id", F.inline(F.arrays_zip("starts", "ends")))
-    spans = verified.withColumnsRenamed({"starts": "start", "ends": "end"})
-    return _merge(spans.unionByName(_settle(outcomes, search)))
+        copies = materialize(_settle(outcomes, search))
+        rest = _join_rest(_open_sections(outcomes, copies, search), search)
+    return _merge(union_all([_spans(outcomes), copies, _spans(rest)]))
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -257,7 +273,7 @@ def _with_words(candidates: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def _verify(search: PassageSearch, sign_anew: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair, the passages that its source confirms, and new signatures or hashes for what it leaves open."""
+    """For each pair, the passages that its source confirms and new signatures; for each section, what is left open."""
 
     @lru_cache(_PAIRS_AT_ONCE)
     def shingles(words: bytes) -> Hashes:
@@ -306,21 +322,38 @@ def _compare(
                 outcome.update(starts=starts, ends=ends)
         compared.append((pair, places[lead:], outcome))
 
+    place = {name: pairs[0][name] for name in ("doc_id", "text_hash", "section")}
+    left_open, untried = np.zeros(SECTION_STARTS, bool), np.zeros(len(values), bool)
     for pair, places, outcome in compared:
         (unsettled,) = (pair["is_open"] & unmatched).nonzero()
-        if sign_anew and len(unsettled):
-            marks, first, last, unsettled = distinguishing_shingles(
-                values, places < 0, unsettled, search.width, search.similarity
-            )
-            signature = marks + np.uint64(xxh3_64_intdigest(pair["source_words"]))
-            outcome.update(signature=signature.view(np.int64), first=first, last=last)
         if len(unsettled):
-            hashes = stretch_sums(values, search.width)[unsettled]
-            outcome.update(open_starts=offset + unsettled, open_hashes=hashes.view(np.int64))
-        if lists := {name: values.tolist() for name, values in outcome.items() if len(values)}:
-            place = {name: pair[name] for name in ("doc_id", "text_hash", "section")}
+            # A source stands in for other texts only with shingles that it has together, within one stretch.
+            held = mostly_held(values, places >= 0, unsettled, search.width, search.similarity)
+            if len(held) and len(scattered := scattered_stretches(places, held, search.width)):
+                left_open[scattered] = True
+                untried |= covered_by(scattered, search.width, len(values))
+            if sign_anew:
+                marks, first, last, unsettled = distinguishing_shingles(
+                    values, places < 0, unsettled, search.width, search.similarity
+                )
+                signature = marks + np.uint64(xxh3_64_intdigest(pair["source_words"]))
+                outcome.update(signature=signature.view(np.int64), first=first, last=last)
+            else:
+                untried |= covered_by(unsettled, search.width, len(values)) & (places < 0)
+            left_open[unsettled] = True
+        if lists := {name: column.tolist() for name, column in outcome.items() if len(column)}:
             yield {**place, "source_id": pair["source"]["doc_id"], **lists}
 
+    if len(starts := left_open.nonzero()[0]):
+        yield {
+            **place,
+            "words": pairs[0]["words"],
+            "open_starts": (offset + starts).tolist(),
+            "open_hashes": stretch_sums(values, search.width)[starts].view(np.int64).tolist(),
+            "open_shingles": np.unique(values[covered_by(starts, search.width, len(values))]).view(np.int64).tolist(),
+            "untried": untried.nonzero()[0].tolist(),
+        }
+
 
 def _confirmed(
     search: PassageSearch,
@@ -378,6 +411,107 @@ def _settle(outcomes: DataFrame, search: PassageSearch) -> DataFrame:
     return later.select("doc_id", "text_hash", "source_id", "start", end.alias("end"))
 
 
+def _spans(outcomes: DataFrame) -> DataFrame:
+    verified = outcomes.select("doc_id", "text_hash", "source_id", F.inline(F.arrays_zip("starts", "ends")))
+    return verified.withColumnsRenamed({"starts": "start", "ends": "end"})
+
+
+def _open_sections(outcomes: DataFrame, copies: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stored sections with open stretches, what is already cut from them, and the shingles that others share."""
+    place = ["doc_id", "section"]
+    shingles = outcomes.select(*place, F.explode("open_shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("row_count")
+    )
+    shared = materialize(holders.where("earliest < latest"))
+    counted = join_salted(shingles, shared, ["shingle"], "inner", key_counts=shared).selectExpr(
+        *place, "struct(shingle, row_count, earliest < doc_id AS earlier, latest > doc_id AS later) AS shared"
+    )
+    reached = F.expr(f"sequence((start - {search.passage_words}) DIV {SECTION_STARTS}, end DIV {SECTION_STARTS})")
+    section = F.explode(reached.cast("array<int>")).alias("section")
+    cut = _spans(outcomes).unionByName(copies)
+    facts = [
+        outcomes.where("words IS NOT NULL").select(*place, "text_hash", "words", "open_starts", "untried"),
+        copies.selectExpr("doc_id", "text_hash", f"int(start DIV {SECTION_STARTS}) AS section", "start AS copy"),
+        cut.select("doc_id", "text_hash", section, F.array("start", "end").alias("cut")),
+    ]
+    sections = (
+        union_all(facts)
+        .groupBy(*place, "text_hash")
+        .agg(
+            F.max("words").alias("words"),
+            *(F.flatten(F.collect_list(name)).alias(name) for name in ("open_starts", "untried")),
+            F.collect_set("copy").alias("copies"),
+            F.collect_set("cut").alias("cuts"),
+        )
+        .where("words IS NOT NULL")
+    )
+    listed = counted.groupBy(*place).agg(F.collect_list("shared").alias("shared"))
+    columns = (f"shared.{name}" for name in ("shingle", "row_count", "earlier", "later"))
+    return materialize(sections.join(listed.select(*place, *columns).hint("merge"), place))
+
+
+def _join_rest(sections: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stored outcomes of all pairs of sections whose open stretches have one of their rarest shingles in common."""
+    chosen = materialize(sections.mapInArrow(partial(_choose_prefixes, search), _PREFIXES))
+    prefixes = chosen.select("doc_id", "section", "seeks", F.inline(F.arrays_zip("shingle", "row_count")))
+    seekers = prefixes.where("seeks")
+    sources = prefixes.where("NOT seeks").select("shingle", F.struct("doc_id", "section").alias("source"))
+    # Each seeker counts for all holders of its shingle, so hot keys are sliced by the pairs that they make.
+    pairs = join_salted(seekers, sources.hint("merge"), ["shingle"], "inner", key_counts=seekers)
+    candidates = materialize(pairs.where("source.doc_id < doc_id").select("doc_id", "section", "source").distinct())
+    closed = candidates.withColumns(dict.fromkeys(("firsts", "lasts"), F.array().cast("array<short>")))
+    paired = _with_words(closed, sections.select("doc_id", "text_hash", "section", "words"))
+    return materialize(paired.mapInArrow(partial(_verify, search, False), _OUTCOMES))
+
+
+def _choose_prefixes(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    plain = ["doc_id", "text_hash", "section", "words", "cuts"]
+    for batch in batches:
+        sections = batch.select(plain).to_pylist()
+        for name in batch.drop_columns(plain).column_names:
+            values = batch[name].flatten().to_numpy(zero_copy_only=False)
+            for section, part in zip(sections, np.split(values, batch[name].value_lengths().to_numpy().cumsum())):
+                section[name] = part
+        if rows := [row for section in sections for row in _prefixes(search, section)]:
+            yield pa.RecordBatch.from_pylist(rows, _PREFIX_FIELDS)
+
+
+def _prefixes(search: PassageSearch, section: dict) -> Iterator[dict]:
+    """The shingles by which a section ``seeks`` earlier ones, and those by which later ones find it."""
+    width, offset = search.width, section["section"] * SECTION_STARTS
+    words = section["words"].split()[offset - search.surroundings(section["section"]).start :]
+    values = shingle_hashes(words, search.shingle_words)
+    places = Hashes(values).places_in(Hashes(section["shingle"].view(np.uint64)))
+    counts = np.where(places >= 0, section["row_count"][places], 0)
+    is_open = np.zeros(SECTION_STARTS, bool)
+    is_open[section["open_starts"] - offset] = True
+    is_open[section["copies"] - offset] = False
+    for seeks, holders in ((True, "earlier"), (False, "later")):
+        held = (places >= 0) & section[holders][places]
+        starts = mostly_held(values, held, is_open.nonzero()[0], width, search.similarity)
+        if seeks and len(starts):
+            starts = _promising(search, section, held, starts)
+        if len(starts):
+            chosen = rarest_shingles(values, counts, starts, width, search.similarity)
+            chosen = chosen[held[chosen]]
+            keys = {"shingle": values[chosen].view(np.int64).tolist(), "row_count": counts[chosen].tolist()}
+            yield {"doc_id": section["doc_id"], "section": section["section"], "seeks": seeks, **keys}
+
+
+def _promising(search: PassageSearch, section: dict, held: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The stretches whose ``held`` shingles include an untried one, and enclose a word that is not cut yet."""
+    offset, (shared,) = section["section"] * SECTION_STARTS, held.nonzero()
+    untried, kept = np.zeros(len(held), bool), np.ones(len(held) + search.shingle_words, bool)
+    untried[section["untried"]] = True
+    for start, end in section["cuts"]:
+        kept[max(start - offset, 0) : end - offset] = False
+    first, last = shared[shared.searchsorted(starts)], shared[shared.searchsorted(starts + search.width) - 1]
+    kept_before = kept.cumsum() - kept
+    uncut = kept_before[last + search.shingle_words] > kept_before[first]
+    return starts[uncut & (stretch_sums(untried & held, search.width)[starts] > 0)]
+
+
 def _merge(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -10,7 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adtally.llm.compact_windows import Hashes, compact_windows, distinguishing_shingles, similar_stretches
+from adtally.llm.compact_windows import (
+    Hashes,
+    compact_windows,
+    distinguishing_shingles,
+    rarest_shingles,
+    similar_stretches,
+)
 from adtally.llm.passages import PassageSearch, _sign, find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import carried_rows, documents, prose
 from tests.support.compare import assert_same_rows
@@ -76,6 +82,22 @@ def test_similar_stretches_choose_a_common_shingle_that_the_source_lacks(one, ed
         assert bool(chosen(one) & chosen(other)) == bool(shared - set(source))
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.integers(0, 30), min_size=12, max_size=12),
+    st.dictionaries(st.integers(0, 11), st.integers(0, 30), max_size=3),
+    st.lists(st.integers(1, 3), min_size=31, max_size=31),
+)
+def test_similar_stretches_share_one_of_their_rarest_shingles(one, edits, counts):
+    def chosen(stretch):
+        positions = rarest_shingles(np.array(stretch, np.uint64), np.array(counts)[stretch], np.array([0]), 12, 0.7)
+        return {stretch[position] for position in positions}
+
+    other = [edits.get(place, shingle) for place, shingle in enumerate(one)]
+    if len({*one} & {*other}) / len({*one, *other}) >= 0.7:
+        assert chosen(one) & chosen(other)
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(0, 39), st.integers(0, 200), max_size=8), st.booleans())
 def test_stretches_are_confirmed_only_if_brute_force_finds_them_similar(edits, swapped):
@@ -183,6 +205,29 @@ def test_equal_words_beyond_an_edit_at_the_edge_count_towards_the_length(spark):
     assert found == {(10, 20, 73), (11, 20, 73), (12, 20, 72), (13, 20, 74)}
 
 
+def source_links(spark, rows):
+    passages = find_repeated_passages(documents(spark, rows)).collect()
+    return {(row.doc_id, source) for row in passages for source in row.source_ids}
+
+
+def test_near_copies_are_found_behind_any_number_of_quoting_texts(spark):
+    generator, rows, expected = random.Random(13), [], set()
+    for n in range(200):
+        words = prose(generator, 50 if n < 150 else 70).split()
+        at, new = (generator.randrange(5, 45), ["changed"]) if n < 150 else (34, ["other", "name"])
+        if n % 3:
+            quotes = [words[start : start + 38] for start in generator.choices(range(len(words) - 37), k=12)]
+        else:
+            quotes = [[*words[len(words) // 2 - 4 :], prose(generator, 60), *words[: len(words) // 2]]]
+        texts = [" ".join([prose(generator, 30), *quote, prose(generator, 30)]) for quote in quotes]
+        source, copy = " ".join(words), " ".join([*words[:at], *new, *words[at + len(new) :]])
+        rows += [*enumerate(texts, 20 * n), (10_000 + n, source), (20_000 + n, copy)]
+        if share_a_signature(source, copy):
+            expected.add((20_000 + n, 10_000 + n))
+    assert len(expected) >= 180
+    assert expected <= source_links(spark, rows) <= {(20_000 + n, 10_000 + n) for n in range(200)}
+
+
 def test_later_occurrences_are_cut_from_odd_rows(spark):
     passage, loop = prose(random.Random(9), 50), "again " * 3000
     rows = [(1, passage), (2, f" \t😀 {passage}\n\nin the middle\n{passage} end ")]
