@@ -5,6 +5,7 @@ and Deng, "Near-Duplicate Sequence Search at Scale for Large Language Model Memo
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -90,6 +91,35 @@ class Hashes:
         if self.has_repeats:
             self._order = values.argsort(kind="stable")
 
+    @cached_property
+    def previous(self) -> np.ndarray:
+        """The position at which each value last occurred before, or -1."""
+        previous = np.full(len(self.values), -1)
+        if self.has_repeats:
+            (again,) = (self._sorted[1:] == self._sorted[:-1]).nonzero()
+            previous[self._order[again + 1]] = self._order[again]
+        return previous
+
+    @cached_property
+    def closest_repeat(self) -> float:
+        """The least distance between two equal values."""
+        (again,) = (self.previous >= 0).nonzero()
+        return (again - self.previous[again]).min() if len(again) else np.inf
+
+    def places_from(self, places: np.ndarray, start: int) -> np.ndarray:
+        """How far from ``start`` on the values with these first ``places`` next occur; past the end if never."""
+        beyond = len(self.values)
+        if not self.has_repeats:
+            return np.where(places >= start, places - start, beyond)
+        wanted = places * np.int64(2 * beyond) + start
+        return self._occurrences[self._occurrences.searchsorted(wanted)] - wanted
+
+    @cached_property
+    def _occurrences(self) -> np.ndarray:
+        """Sorted numbers that combine each value's first position with its own, and one larger than all."""
+        size = len(self.values)
+        return np.append(np.sort(self.places_in(self) * np.int64(2 * size) + np.arange(size)), 2 * size * size)
+
     def places_in(self, other: "Hashes") -> np.ndarray:
         """The first position of each value in ``other``, or -1."""
         nearest = other._sorted[:-1].searchsorted(self._sorted)
@@ -208,7 +238,7 @@ def _jaccard(
     own: Hashes, other: Hashes, places: np.ndarray, starts: np.ndarray, opposite: np.ndarray, width: int
 ) -> np.ndarray:
     """The similarity of each own stretch to its opposite. Where no shingle repeats, their places tell it."""
-    if own.has_repeats or other.has_repeats:
+    if other.has_repeats or (own.has_repeats and own.closest_repeat < width):
         mine, theirs = _stretches(own.values, starts, width), _stretches(other.values, opposite, width)
         union = _distinct(np.hstack([mine, theirs]))
         return (_distinct(mine) + _distinct(theirs) - union) / union

@@ -16,10 +16,8 @@ def shared_runs(own: Hashes, other: Hashes) -> tuple[np.ndarray, np.ndarray, np.
 
     Equal shingles in a row count as one. That changes no set, and a repeated word makes one run instead of hundreds.
     """
-    bounds, other_bounds = (
-        np.concatenate([[True], text.values[1:] != text.values[:-1], [True]]).nonzero()[0] for text in (own, other)
-    )
-    mine, theirs = Hashes(own.values[bounds[:-1]]).all_places_in(Hashes(other.values[other_bounds[:-1]]))
+    (bounds, own), (other_bounds, other) = _squeezed(own), _squeezed(other)
+    mine, theirs = own.all_places_in(other)
     order = np.lexsort((mine, theirs - mine))
     mine, theirs = mine[order], theirs[order]
     breaks = (mine[1:] != mine[:-1] + 1) | (theirs[1:] != theirs[:-1] + 1)
@@ -52,10 +50,13 @@ def similar_spans(
         return
 
     # An upper bound on the common shingles and a lower one on the others rule out most spans.
-    is_first = own.places_in(own) == np.arange(len(places))
-    (lacking,) = (is_first & (places < 0)).nonzero()
+    is_first, is_foreign = own.previous < 0, other.previous < 0
+    is_foreign[places[shared]] = False
+    (lacking,), (foreign,) = (is_first & (places < 0)).nonzero(), is_foreign.nonzero()
     common = np.minimum(shared.searchsorted(ends) - shared.searchsorted(starts)[:, None], is_first.sum() - len(lacking))
-    fit &= common >= similarity * (common + lacking.searchsorted(ends) - lacking.searchsorted(starts)[:, None]) - 1e-9
+    before_end = lacking.searchsorted(ends) + foreign.searchsorted(other_ends)
+    before_start = lacking.searchsorted(starts) + foreign.searchsorted(other_starts)
+    fit &= common >= similarity * (common + before_end - before_start[:, None]) - 1e-9
 
     for run in sorted(fit.any(axis=1).nonzero()[0].tolist(), key=starts.__getitem__):
         start, opposite = starts[run], other_starts[run]
@@ -64,7 +65,7 @@ def similar_spans(
         if known[start : (furthest := start + max(lengths)[0])].all():
             continue
         if furthest > ends[run]:
-            similar = _head_jaccard(own.values[start:], other.values[opposite:], *heads) >= similarity
+            similar = _head_jaccard(own, other, places, start, opposite, *heads) >= similarity
             lengths = list(compress(lengths, similar))
         longest = sorted(pair for pair in lengths if min(pair) >= width)[-1:]
         for length, other_length in longest + [pair for pair in lengths if min(pair) < width]:
@@ -85,12 +86,22 @@ def widened(
     before = _resumptions(words[:start][::-1], other_words[:other_start][::-1], slack)
     after = _resumptions(words[end + overhang :], other_words[other_end + overhang :], slack)
     for (back, other_back), (on, other_on) in product(before, after):
-        mine = own.values[start - back : end + on].tolist()
-        theirs = other.values[other_start - other_back : other_end + other_on].tolist()
-        if min(len(mine), len(theirs)) >= width and len({*mine} & {*theirs}) / len({*mine, *theirs}) >= similarity:
+        if min(back + end - start + on, other_back + other_end - other_start + other_on) < width:
+            continue
+        mine = set(own.values[start - back : end + on].tolist())
+        theirs = set(other.values[other_start - other_back : other_end + other_on].tolist())
+        if (common := len(mine & theirs)) / (len(mine) + len(theirs) - common) >= similarity:
             yield start - back, end + on
 
 
+def _squeezed(text: Hashes) -> tuple[np.ndarray, Hashes]:
+    """The bounds of the runs of equal values, and one value for each."""
+    if not text.has_repeats or text.closest_repeat > 1:
+        return np.arange(len(text.values) + 1), text
+    (bounds,) = np.concatenate([[True], text.values[1:] != text.values[:-1], [True]]).nonzero()
+    return bounds, Hashes(text.values[bounds[:-1]])
+
+
 def _resumptions(mine: Sequence[bytes], theirs: Sequence[bytes], reach: int) -> list[tuple[int, int]]:
     """The lengths of heads that end alike: in one word if they are equally long, and otherwise in two."""
     lengths = [(0, 0)]
@@ -100,11 +111,18 @@ def _resumptions(mine: Sequence[bytes], theirs: Sequence[bytes], reach: int) ->
     return lengths
 
 
-def _head_jaccard(mine: np.ndarray, theirs: np.ndarray, lengths: np.ndarray, other_lengths: np.ndarray) -> np.ndarray:
-    """The similarity of the heads of two sequences, for each pair of lengths."""
-    values, firsts = np.unique(mine[: lengths.max()], return_index=True)
-    other_values, other_firsts = np.unique(theirs[: other_lengths.max()], return_index=True)
-    nearest = other_values[:-1].searchsorted(values)
-    both = other_values[nearest] == values
-    common = ((firsts[both] < lengths[:, None]) & (other_firsts[nearest[both]] < other_lengths[:, None])).sum(axis=1)
-    return common / (np.sort(firsts).searchsorted(lengths) + np.sort(other_firsts).searchsorted(other_lengths) - common)
+def _head_jaccard(
+    own: Hashes,
+    other: Hashes,
+    places: np.ndarray,
+    start: int,
+    opposite: int,
+    lengths: np.ndarray,
+    other_lengths: np.ndarray,
+) -> np.ndarray:
+    """The similarity of the spans from ``start`` and ``opposite``, for each pair of lengths. Nothing is sorted."""
+    (firsts,) = (own.previous[start:] < start).nonzero()
+    (other_firsts,) = (other.previous[opposite:] < opposite).nonzero()
+    across = other.places_from(places[start:][firsts], opposite)
+    common = ((firsts < lengths[:, None]) & (across < other_lengths[:, None])).sum(axis=1)
+    return common / (firsts.searchsorted(lengths) + other_firsts.searchsorted(other_lengths) - common)
