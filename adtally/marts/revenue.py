@@ -77,13 +77,15 @@ class RevenueMart:
 
         ``where`` chooses rows by their source columns or labels. It never changes a price.
         """
+        if where is None:
+            return self._mart_rows(self._delivery, self._campaigns)
         return self._with_mart_columns(self._price(self._labelled(where), self._campaigns))
 
     def month(self, first_day: date | None) -> DataFrame:
         """The ``rows`` of one month, or the undated ones. They are joined only to that month's campaigns."""
         days = in_month("date", first_day)
         campaigns = allocation.campaign_totals(self._ledger.where(days))
-        return self._with_mart_columns(self._price(self._labelled(days), campaigns))
+        return self._mart_rows(self._delivery.where(days), campaigns)
 
     def summable(self, *dimensions: str, where: Column | None = None) -> DataFrame:
         """Rows whose sums by ``dimensions`` equal those of ``rows``: counts, ``row_count`` and money.
@@ -92,20 +94,24 @@ class RevenueMart:
         skipped for sums by day and app, which with the campaign are almost as many as the rows.
         """
         delivery = self._labelled(where).withColumn("row_count", F.lit(1).cast("long"))
-        nearly_unique = "date" in dimensions and not {"app_name", "app_id", "space_id"}.isdisjoint(dimensions)
-        if not nearly_unique and not fits_broadcast(self._campaigns):
+        summed = self._sums_first(dimensions)
+        if summed:
             keys = dict.fromkeys((*PRICE_KEY, *dimensions))
             last_day = [] if "date" in keys else [F.max("date").alias("date")]
             delivery = delivery.groupBy(*keys, billing.cutoffs_passed(self.cutoffs).alias("cutoffs_passed")).agg(
                 *sums("row_count", "impressions", "complete_views", "clicks"), *last_day
             )
-        priced = self._price(delivery, self._campaigns)
+        priced = self._price(delivery, self._campaigns, summed=summed)
         return priced.selectExpr(*dimensions, "row_count", "impressions", "clicks", *MONEY)
 
     def totals(self, by: Sequence[str], measures: Sequence[str], where: Column | None = None) -> DataFrame:
         """The mart's ``measures`` summed per ``by``."""
         return self.summable(*by, where=where).groupBy(*by).agg(*sums(*measures))
 
+    def _sums_first(self, dimensions: Sequence[str]) -> bool:
+        nearly_unique = "date" in dimensions and not {"app_name", "app_id", "space_id"}.isdisjoint(dimensions)
+        return not nearly_unique and not fits_broadcast(self._campaigns)
+
     @cached_property
     def _ledger(self) -> DataFrame:
         passed = billing.cutoffs_passed(self.cutoffs)
@@ -121,8 +127,13 @@ class RevenueMart:
         labelled = billing.with_dashboard_labels(self._delivery, self.inputs.models, self.rules)
         return labelled if where is None else labelled.where(where)
 
-    def _price(self, labelled: DataFrame, campaigns: DataFrame) -> DataFrame:
-        allocated = self._with_actuals(allocation.with_campaign_totals(labelled, campaigns, self.rules))
+    def _mart_rows(self, delivery: DataFrame, campaigns: DataFrame) -> DataFrame:
+        """No price depends on the dashboard's labels, so they are added after any shuffle."""
+        priced = self._price(delivery, campaigns)
+        return self._with_mart_columns(billing.with_dashboard_labels(priced, self.inputs.models, self.rules))
+
+    def _price(self, labelled: DataFrame, campaigns: DataFrame, *, summed: bool = False) -> DataFrame:
+        allocated = self._with_actuals(allocation.with_campaign_totals(labelled, campaigns, self.rules, summed=summed))
         rated = join_lookup(allocated, self.last_rates, ["format"])
         return rates.with_blend(rates.with_forecast(rated, date_literal(self.cutoffs.forecast), self.rules))
 

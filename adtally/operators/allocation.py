@@ -24,7 +24,7 @@ from adtally.operators.billing import (
     has_campaign_key,
     once_per_term,
 )
-from adtally.operators.joins import join_lookup, join_skewed
+from adtally.operators.joins import fits_broadcast, join_busiest_in_place, join_lookup, join_skewed
 from adtally.rules import Rules
 
 # Delivery rows that agree on these columns, and lie on the same side of every cutoff, share all prices.
@@ -125,12 +125,17 @@ def campaign_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def with_campaign_totals(labelled: DataFrame, campaigns: DataFrame, rules: Rules) -> DataFrame:
+def with_campaign_totals(labelled: DataFrame, campaigns: DataFrame, rules: Rules, *, summed: bool = False) -> DataFrame:
     """Add ``measure``, ``billable_units`` and the ``campaign_totals`` to delivery that has its billing labels.
 
     They carry the terms together with the units and invoices, so the delivery takes part in one join, not three.
+    Pass ``summed`` for delivery that has been grouped, which must not be computed twice.
     """
-    joined = join_skewed(labelled, campaigns.drop("row_count"), CAMPAIGN_KEY, match_nulls=True, key_counts=campaigns)
+    totals = campaigns.drop("row_count")
+    if summed or fits_broadcast(totals):
+        joined = join_skewed(labelled, totals, CAMPAIGN_KEY, match_nulls=True, key_counts=campaigns)
+    else:
+        joined = join_busiest_in_place(labelled, campaigns, CAMPAIGN_KEY, match_nulls=True)
     billed = {"flight_id": F.col("flight_id").cast("string"), "billable_units": billed_count(rules)}
     return once_per_term(joined).withColumns(billed)
 

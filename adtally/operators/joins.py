@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.sizes import decodes_within, looks_small, planned_bytes
+from adtally.operators.sizes import decodes_within, looks_small, planned_bytes, row_bytes
 from adtally.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.adtally.broadcastBytes"
@@ -24,13 +25,18 @@ DEFAULT_ROWS_PER_SLICE = 1_000_000
 SALTED_KEYS = 10_000
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    """The most bytes of files that the session of ``frame`` broadcasts."""
+    return int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within the broadcast limit, both by the bytes of its files and once decoded.
 
     Spark credits neither filters nor grouping with removing rows, so a table derived from large files
     does not fit until it has been stored; see ``measured``.
     """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_limit(frame)
     return planned_bytes(frame) <= limit and decodes_within(frame, limit * DECODED_PER_FILE_BYTE)
 
 
@@ -96,6 +102,29 @@ def join_skewed(
     return join_salted(rows, side, on, how, match_nulls=match_nulls, key_counts=key_counts)
 
 
+def join_busiest_in_place(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], *, match_nulls: bool = False
+) -> DataFrame:
+    """Left-join ``rows`` that are cheaper to read twice than to shuffle, to a side too large to broadcast.
+
+    As many of the busiest keys as fit the limit are broadcast, and only the rows of the other keys are shuffled.
+    ``side`` has a ``row_count`` of ``rows``, which must be the same on all its rows of one key and is dropped.
+    """
+    stored, room = materialize(side), broadcast_limit(side) * DECODED_PER_FILE_BYTE
+    # Eight levels to each doubling keep the histogram to a few hundred rows.
+    level = F.floor(8 * F.log2(F.greatest("row_count", F.lit(1))))
+    levels = sorted(stored.groupBy(level).agg(F.sum(row_bytes(stored.drop("row_count")))).collect(), reverse=True)
+    fitting = sum(total <= room for total in accumulate(size for _, size in levels))
+    if not fitting:
+        return join_salted(rows, stored.drop("row_count"), on, match_nulls=match_nulls, key_counts=stored)
+
+    is_busy = level >= levels[fitting - 1][0]
+    busy, quiet = stored.where(is_busy).drop("row_count"), stored.where(~is_busy).drop("row_count")
+    in_place = join_on(rows, F.broadcast(busy), on, "inner", match_nulls=match_nulls)
+    others = join_on(rows, F.broadcast(busy.select(*on)), on, "left_anti", match_nulls=match_nulls)
+    return in_place.unionByName(join_lookup(others, quiet, on, match_nulls=match_nulls))
+
+
 def join_salted(
     rows: DataFrame,
     side: DataFrame,

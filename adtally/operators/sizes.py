@@ -3,7 +3,8 @@
 The two can be far apart. Sixty million repetitive rows fit in a Parquet file of under a megabyte.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _ROW_BYTES = 32
@@ -31,6 +32,11 @@ def decodes_within(frame: DataFrame, room: int) -> bool:
     return _decoded_bytes(frame, room) <= room
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """About the memory that each row of ``frame`` takes."""
+    return F.expr(" + ".join([f"{_ROW_BYTES}L", *(_value_bytes(_quoted(f.name), f.dataType) for f in frame.schema)]))
+
+
 def _scanned_tables(frame: DataFrame) -> list[DataFrame]:
     spark, leaves = frame.sparkSession, frame._jdf.queryExecution().optimizedPlan().collectLeaves()
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
@@ -42,10 +48,9 @@ def _decoded_bytes(frame: DataFrame, room: int) -> int:
     key = frame.semanticHash(), planned_bytes(frame), room
     if (size := _decoded_sizes.get(key)) is None:
         head = frame.coalesce(1).limit(min(room // _ROW_BYTES + 1, 2**31 - 1))
-        row = " + ".join([f"{_ROW_BYTES}L", *(_value_bytes(_quoted(f.name), f.dataType) for f in frame.schema)])
         if len(_decoded_sizes) >= _REMEMBERED_TABLES:
             _decoded_sizes.clear()
-        size = _decoded_sizes[key] = head.selectExpr(f"sum({row})").collect()[0][0] or 0
+        size = _decoded_sizes[key] = head.select(F.sum(row_bytes(frame))).collect()[0][0] or 0
     return size
 
 
