@@ -13,11 +13,16 @@ from adtally.operators.dimensions import with_format, with_model, with_single_mo
 from adtally.operators.joins import join_lookup, union_all
 from adtally.rules import DEFAULT_RULES, NO_DATA, Rules
 from adtally.sources.inputs import Inputs, Source, open_inputs
-from adtally.sources.schemas import AUDIENCE, DELIVERY, FORMATS, MODELS, REQUESTS
+from adtally.sources.schemas import AUDIENCE, DELIVERY, FACTS, FORMATS, MODELS, REQUESTS
+from adtally.sources.tables import cluster_for_writing
 
 TRAFFIC_INPUTS = (REQUESTS, DELIVERY, MODELS, FORMATS, AUDIENCE)
 TRAFFIC_COUNTS = ("requests", "impressions", "clicks")
 
+# Whole days are dealt to tasks of about this many source rows, as long as no day alone exceeds the second figure.
+ROWS_PER_TASK = 250_000
+MAX_DAY_ROWS = 5_000_000
+
 
 def daily_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Requests per day, placement, app and device model, as they were logged."""
@@ -49,11 +54,28 @@ def traffic_mart(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_
     return assemble_traffic_mart(daily_requests(spark, inputs), daily_delivery(spark, inputs), inputs, rules)
 
 
-def assemble_traffic_mart(requests: DataFrame, delivery: DataFrame, lookups: Inputs, rules: Rules) -> DataFrame:
+def traffic_mart_by_day(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``traffic_mart`` with each day's rows together, ready to be written by date.
+
+    One shuffle by date serves summing, pairing and writing. If a day is too large for a task, each has its own.
+    """
+    inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
+    days = union_all(map(inputs.table, FACTS)).groupBy("date").count()
+    largest, total = (rows or 0 for rows in days.agg(F.max("count"), F.sum("count")).first())
+    if largest > MAX_DAY_ROWS:
+        return cluster_for_writing(traffic_mart(spark, inputs, rules=rules), "date")
+    tasks = max(total // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    dealt = inputs.replace({name: inputs.table(name).repartition(tasks, "date") for name in FACTS})
+    return assemble_traffic_mart(daily_requests(spark, dealt), daily_delivery(spark, dealt), inputs, rules, by_day=True)
+
+
+def assemble_traffic_mart(
+    requests: DataFrame, delivery: DataFrame, lookups: Inputs, rules: Rules, *, by_day: bool = False
+) -> DataFrame:
     """Build mart rows from complete daily totals. A day's rows depend on no other day."""
     shares = traffic.audience_shares(lookups.audience, rules)
     split = traffic.split_shared_requests(requests, shares, rules, whole=True)
-    paired = traffic.pair_requests_with_delivery(split, delivery)
+    paired = traffic.pair_requests_with_delivery(split, delivery, by_day=by_day)
     return with_format(paired, lookups.formats).withColumn("channel", channel(rules)).selectExpr(*TRAFFIC_SCHEMA.names)
 
 

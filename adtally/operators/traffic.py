@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtally.functions.labels import filled
 from adtally.functions.measures import sums, whole_count
 from adtally.operators.dimensions import with_model
-from adtally.operators.joins import join_lookup
+from adtally.operators.joins import join_lookup, union_all
 from adtally.rules import Rules
 
 # Requests and delivery meet on the traffic key. Each side is summed by surface group as well.
@@ -93,14 +93,33 @@ def _merge_hidden_model(split: DataFrame, rules: Rules) -> DataFrame:
     return regrouped.groupBy(*DAILY_KEY).agg(*sums("requests"))
 
 
-def pair_requests_with_delivery(requests: DataFrame, delivery: DataFrame) -> DataFrame:
+def pair_requests_with_delivery(requests: DataFrame, delivery: DataFrame, *, by_day: bool = False) -> DataFrame:
     """Put the daily totals side by side, keeping the rows that only one side has.
 
     The missing side's counts stay null, and a row with a null in its key is never paired. Both sides are
-    already summed, so no key is large however skewed the raw rows are.
+    already summed, so no key is large however skewed the raw rows are. Pass ``by_day`` if both are
+    partitioned alike by date, and should stay where they are.
     """
+    if by_day:
+        return _pair_in_place(requests, delivery)
     return (
         requests.join(delivery.withColumnRenamed("surface_group", "delivery_group"), list(TRAFFIC_KEY), "full")
         .withColumn("surface_group", F.coalesce("surface_group", "delivery_group"))
         .drop("delivery_group")
     )
+
+
+def _pair_in_place(requests: DataFrame, delivery: DataFrame) -> DataFrame:
+    """A join would shuffle both sides again by the whole key, while a grouping does not."""
+    asked = requests.select(*TRAFFIC_KEY, F.struct("surface_group", "requests").alias("asked"))
+    shown = delivery.select(*TRAFFIC_KEY, F.struct("surface_group", "impressions", "clicks").alias("shown"))
+    lone_side = F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in TRAFFIC_KEY)), F.isnull("asked"))
+    group = F.coalesce("asked.surface_group", "shown.surface_group").alias("surface_group")
+    return (
+        union_all([asked, shown])
+        .groupBy(*TRAFFIC_KEY, lone_side.alias("lone_side"))
+        .agg(*(F.collect_list(side).alias(side) for side in ("asked", "shown")))
+        .withColumn("asked", F.explode_outer("asked"))
+        .withColumn("shown", F.explode_outer("shown"))
+        .select(*TRAFFIC_KEY, group, "asked.requests", "shown.impressions", "shown.clicks")
+    )

@@ -5,12 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.marts.revenue import REVENUE_INPUTS, revenue_mart
-from adtally.marts.traffic import TRAFFIC_INPUTS, traffic_mart
+from adtally.marts.traffic import TRAFFIC_INPUTS, traffic_mart_by_day
 from adtally.quality.lookups import warn_of_repeated_keys
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.session import run_together
 from adtally.sources.inputs import Inputs, Source, open_inputs
-from adtally.sources.tables import cluster_for_writing, write_table
+from adtally.sources.tables import write_table
 from adtally.sources.workspace import new_target
 
 
@@ -29,7 +29,7 @@ def load_traffic_mart(
     inputs = open_inputs(spark, source)
 
     def write() -> DataFrame:
-        rows = cluster_for_writing(traffic_mart(spark, inputs, rules=rules), "date")
+        rows = traffic_mart_by_day(spark, inputs, rules=rules)
         return write_table(rows, target or new_target(spark, "traffic-mart"), mode, ["date"])
 
     return _checked(inputs, TRAFFIC_INPUTS, write)
