@@ -14,6 +14,7 @@ from adtally.marts.revenue import REVENUE_INPUTS, campaign_delivery, revenue_mar
 from adtally.operators.billing import CAMPAIGN_KEY, has_campaign_key, with_campaign_key
 from adtally.operators.joins import join_skewed, union_all
 from adtally.operators.ranking import top_per_group
+from adtally.operators.screening import Screen
 from adtally.plans.intake import ACCEPTED, intake_status
 from adtally.plans.latest_delivery import latest_versions
 from adtally.rules import DEFAULT_RULES, Rules
@@ -104,10 +105,9 @@ def reconcile_lines(payments: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def _clean_delivery(delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Only the rows of ids that repeat are ranked against each other."""
-    repeats = materialize(delivery.groupBy("id").agg(F.count("*").alias("row_count")).where("row_count > 1"))
-    counted = materialize(join_skewed(delivery, repeats, ["id"], key_counts=repeats))
-    single, versions = (counted.where(f"row_count IS {state}").drop("row_count") for state in ("NULL", "NOT NULL"))
+    """Only the rows of ids that may repeat are stored and ranked against each other."""
+    single, suspects = Screen.of_repeats(delivery, ["id"]).split(delivery)
+    versions = materialize(suspects)
     latest = materialize(latest_versions(versions))
     current = single.unionByName(latest).withColumn("reason", intake_status())
     superseded = versions.exceptAll(latest).withColumn("reason", F.lit("superseded"))
