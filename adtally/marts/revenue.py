@@ -15,6 +15,7 @@ from adtally.operators.allocation import ACTUALS, PRICE_KEY
 from adtally.operators.joins import fits_broadcast, join_lookup, measured
 from adtally.operators.rates import BLENDED, FORECASTS, MONTHLY_RATES, RATE_KEY
 from adtally.rules import DEFAULT_RULES, Rules
+from adtally.session import shuffle_partitions
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.schemas import DELIVERY, FORMATS, MODELS, PAYMENTS, TERMS
 from adtally.sources.workspace import materialize
@@ -104,9 +105,19 @@ class RevenueMart:
         priced = self._price(delivery, self._campaigns, summed=summed)
         return priced.selectExpr(*dimensions, "row_count", "impressions", "clicks", *MONEY)
 
-    def totals(self, by: Sequence[str], measures: Sequence[str], where: Column | None = None) -> DataFrame:
-        """The mart's ``measures`` summed per ``by``."""
-        return self.summable(*by, where=where).groupBy(*by).agg(*sums(*measures))
+    def totals(
+        self, by: Sequence[str], measures: Sequence[str], where: Column | None = None, together: Sequence[str] = ()
+    ) -> DataFrame:
+        """The mart's ``measures`` summed per ``by``, and partitioned by those of the keys named in ``together``.
+
+        Such partitions are not merged by their size, which leaves room for a next step that multiplies the rows.
+        """
+        rows, tasks = self.summable(*by, where=where), shuffle_partitions(self.inputs.spark)
+        if together and self._sums_first(by):
+            # These rows are sums already, so one shuffle both gathers them and adds them up.
+            return rows.repartition(tasks, *together).groupBy(*by).agg(*sums(*measures))
+        totals = rows.groupBy(*by).agg(*sums(*measures))
+        return totals.repartition(tasks, *together) if together else totals
 
     def _sums_first(self, dimensions: Sequence[str]) -> bool:
         nearly_unique = "date" in dimensions and not {"app_name", "app_id", "space_id"}.isdisjoint(dimensions)

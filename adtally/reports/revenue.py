@@ -96,14 +96,14 @@ def revenue_subtotals(
     """
     measures = ("impressions", "gross_blended", "revenue_blended")
     campaign = ("month", "flight_id")
-    totals = RevenueMart(spark, source, rules).totals([*campaign, *dimensions], measures, F.col("date").isNotNull())
+    mart = RevenueMart(spark, source, rules)
+    totals = mart.totals([*campaign, *dimensions], measures, F.col("date").isNotNull(), together=campaign)
     kept = {
         name: F.when(F.getbit("totalled", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
     }
     return (
-        totals.repartition(*campaign)
-        .withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
+        totals.withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
         .withColumns(kept)
         .groupBy(*campaign, *dimensions, "totalled")
         .agg(*sums(*measures))

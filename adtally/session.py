@@ -67,6 +67,11 @@ def fit_tasks_to(spark: SparkSession, file_bytes: int) -> None:
         settings.set(_PARTITIONS_SETTING, str(needed))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle before adaptive execution merges any."""
+    return int(spark.conf.get(_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that each uses the executors that the others leave idle.
 
