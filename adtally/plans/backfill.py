@@ -12,14 +12,14 @@ from adtally.functions.dates import date_literal, in_month, month_of, parse_date
 from adtally.functions.measures import sums
 from adtally.marts.revenue import RevenueMart
 from adtally.marts.schemas import REVENUE_SCHEMA, TRAFFIC_SCHEMA
-from adtally.marts.traffic import TRAFFIC_INPUTS, traffic_mart
+from adtally.marts.traffic import TRAFFIC_INPUTS, traffic_mart_by_day
 from adtally.operators.joins import union_all
 from adtally.rules import DEFAULT_RULES, Rules
 from adtally.session import run_together
 from adtally.sources.files import Journal
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.schemas import FACTS, SCHEMAS
-from adtally.sources.tables import cluster_for_writing, read_table, replace_partitions
+from adtally.sources.tables import read_table, replace_partitions
 from adtally.sources.workspace import new_target
 
 
@@ -96,8 +96,7 @@ def traffic_backfill(spark: SparkSession, source: Source, target: str, *, rules:
     inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
 
     def build(month: date | None) -> DataFrame:
-        rows = traffic_mart(spark, inputs.restrict(FACTS, in_month("date", month)), rules=rules)
-        return cluster_for_writing(rows, "date")
+        return traffic_mart_by_day(spark, inputs.restrict(FACTS, in_month("date", month)), rules=rules)
 
     return Backfill(target, TRAFFIC_SCHEMA, "date", union_all(map(inputs.table, FACTS)), build)
 
