@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import loaded_between, parse_date
-from adtally.operators.joins import fits_broadcast, join_lookup, measured
+from adtally.operators.joins import fits_broadcast, join_lookup, measured, union_all
 from adtally.operators.ranking import top_per_group
+from adtally.operators.screening import Screen
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.schemas import DELIVERY, SCHEMAS
 from adtally.sources.tables import cluster_for_writing
@@ -22,8 +23,10 @@ _PRECEDENCE = tuple(dict.fromkeys(["load_date", "impressions", *SCHEMAS[DELIVERY
 def latest_versions(delivery: DataFrame) -> DataFrame:
     """One whole row per id. Rows without an id cannot be versions of each other, so all of them stay."""
     has_id = F.col("id").isNotNull()
-    latest = top_per_group(delivery.where(has_id), ["id"], [F.desc(name) for name in _PRECEDENCE], 1)
-    return latest.drop("place").unionByName(delivery.where(~has_id))
+    identified = delivery.where(has_id)
+    single, rivals = Screen.of_repeats(identified, ["id"]).split(identified)
+    latest = top_per_group(rivals, ["id"], [F.desc(name) for name in _PRECEDENCE], 1)
+    return union_all([latest.drop("place"), single, delivery.where(~has_id)])
 
 
 def merge_delivery(batch: DataFrame, target: str, batch_name: str, **notes: Any) -> DataFrame:
@@ -49,11 +52,13 @@ def merge_delivery(batch: DataFrame, target: str, batch_name: str, **notes: Any)
 def merged_rows(stored: DataFrame, batch: DataFrame, resent_ids: DataFrame) -> DataFrame:
     """The latest versions among ``stored`` and ``batch``, given the ids that both have.
 
-    Those are few even in a large batch. If they fit a broadcast, the other stored rows are not shuffled.
+    Those are few even in a large batch. They are broadcast, or else a screen of them is, so that the other stored
+    rows are not shuffled.
     """
-    if not fits_broadcast(resent_ids):
-        return cluster_for_writing(latest_versions(stored.unionByName(batch)), "date")
-    untouched, rivals = (join_lookup(stored, resent_ids, ["id"], how) for how in ("left_anti", "left_semi"))
+    if fits_broadcast(resent_ids):
+        untouched, rivals = (join_lookup(stored, resent_ids, ["id"], how) for how in ("left_anti", "left_semi"))
+    else:
+        untouched, rivals = Screen.of_keys(resent_ids, ["id"]).split(stored)
     return untouched.unionByName(cluster_for_writing(latest_versions(rivals.unionByName(batch)), "date"))
 
 
