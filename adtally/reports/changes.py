@@ -51,12 +51,13 @@ def explain_weekly_changes(
     remaining = _week_on_week(revenue, first_day, last_day)
     chosen = []
     for place in range(1, segments + 1):
+        margins = materialize(_margins(remaining))
         weeks = materialize(
-            remaining.groupBy("week_start").agg(
-                F.sum(_change()).alias("open_change"), F.sum("weight").alias("open_weight")
-            )
+            margins.where("format IS NOT NULL")
+            .groupBy("week_start")
+            .agg(F.sum(_change()).alias("open_change"), F.sum("weight").alias("open_weight"))
         )
-        contenders = _merge_minor_labels(remaining, materialize(_weights_to_win(remaining, weeks)))
+        contenders = _merge_minor_labels(remaining, margins, materialize(_weights_to_win(margins, weeks)))
         best = materialize(_best_segments(contenders, weeks, depth))
         chosen.append(best.withColumn("place", F.lit(place)))
         remaining = _outside(remaining, best)
@@ -75,6 +76,10 @@ def _change() -> Column:
     return F.col("revenue") - F.col("previous_revenue")
 
 
+def _direction() -> Column:
+    return F.when(F.col("open_change") < -_HALF_CENT, -1).otherwise(1)
+
+
 def _week_on_week(revenue: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """A day counts for its own week if the data reach back a week from it, and for the next if they reach on."""
     money = F.col("revenue_blended")
@@ -93,24 +98,37 @@ def _week_on_week(revenue: DataFrame, first_day: Column, last_day: Column) -> Da
     return cells.withColumn("weight", F.abs(_change())).where("weight IS NOT NULL")
 
 
-def _weights_to_win(cells: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Each week's ``min_weight``, below which no segment can match the best one of a single dimension.
+def _margins(cells: DataFrame) -> DataFrame:
+    """Each week's sums by app, by campaign, and by the other dimensions together. Labels not summed by are null.
 
-    A segment's excess is at most twice its weight w, so its gain is at most 4w / (1 - w / open_weight).
+    The totals of weeks and of single labels all follow from these, so the cells are read once for all of them.
+    """
+    groups = [["format", "model", "channel"], ["app_name"], ["flight_id"]]
+    return cells.groupingSets([["week_start", *by] for by in groups], "week_start", *SEGMENT).agg(*sums(*_MEASURES))
+
+
+def _weights_to_win(margins: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Each week's ``direction``, and the ``min_weight`` that must move in it to match the best single label.
+
+    Where a weight w moves that way, no segment gains more than one that takes all of w and nothing else. That one
+    gains (1 - drift)^2 w / (1 - w / open_weight), the drift being the week's own change per weight.
     """
     gain = F.col("gain") * _TIE_MARGIN
-    rivals = _best_segments(cells, weeks, depth=1).select("week_start", "gain")
-    min_weight = F.coalesce(gain / (4 + gain / F.col("open_weight")), F.lit(0.0))
-    return join_lookup(weeks, rivals, ["week_start"]).select("week_start", min_weight.alias("min_weight"))
+    rivals = _best_segments(margins, weeks, depth=1).select("week_start", "gain")
+    drift = F.try_divide(_direction() * F.col("open_change"), "open_weight")
+    needed = F.try_divide(gain, (1 - drift) ** 2 + F.try_divide(gain, "open_weight"))
+    return join_lookup(weeks, rivals, ["week_start"]).select(
+        "week_start", _direction().alias("direction"), F.coalesce(needed, F.lit(0.0)).alias("min_weight")
+    )
 
 
-def _merge_minor_labels(cells: DataFrame, weeks: DataFrame) -> DataFrame:
+def _merge_minor_labels(cells: DataFrame, margins: DataFrame, weeks: DataFrame) -> DataFrame:
     """Sum the apps and campaigns that are too small to be in the best segment under a null label."""
-    merged = cells
+    merged, moving = cells, (F.col("weight") + F.col("direction") * _change()) / 2
     for dimension in ("app_name", "flight_id"):
         key = ["week_start", dimension]
-        labels = join_lookup(cells.groupBy(*key).agg(*sums("weight")), weeks, ["week_start"], "inner")
-        major = measured(labels.where("weight >= min_weight").select(*key, F.col(dimension).alias("major")))
+        labels = join_lookup(margins.dropna(subset=dimension), weeks, ["week_start"], "inner")
+        major = measured(labels.where(moving >= F.col("min_weight")).select(*key, F.col(dimension).alias("major")))
         merged = join_lookup(merged, major, key).withColumn(dimension, F.col("major")).drop("major")
     return merged.groupBy("week_start", *SEGMENT).agg(*sums(*_MEASURES))
 
@@ -130,7 +148,7 @@ def _best_segments(cells: DataFrame, weeks: DataFrame, depth: int) -> DataFrame:
         .where(F.col("fixed") == F.size(F.array_compact(F.array(*SEGMENT))))
     )
     part = F.try_divide("weight", "open_weight")
-    direction = F.when(F.col("open_change") < -_HALF_CENT, -1).otherwise(1)
+    direction = _direction()
     excess = (_change() - part * F.col("open_change")) * direction
     gain = F.try_divide(excess * excess, F.col("weight") * (1 - part))
     stands_out = F.least(excess, _change() * direction) > _HALF_CENT
