@@ -92,7 +92,7 @@ class RevenueMart:
         """Rows whose sums by ``dimensions`` equal those of ``rows``: counts, ``row_count`` and money.
 
         Where the campaigns are too many to broadcast, delivery is summed before it is shuffled to them. That is
-        skipped for sums by day and app, which with the campaign are almost as many as the rows.
+        skipped for sums by app, which with the campaign are almost as many as the rows.
         """
         delivery = self._labelled(where).withColumn("row_count", F.lit(1).cast("long"))
         summed = self._sums_first(dimensions)
@@ -120,8 +120,7 @@ class RevenueMart:
         return totals.repartition(tasks, *together) if together else totals
 
     def _sums_first(self, dimensions: Sequence[str]) -> bool:
-        nearly_unique = "date" in dimensions and not {"app_name", "app_id", "space_id"}.isdisjoint(dimensions)
-        return not nearly_unique and not fits_broadcast(self._campaigns)
+        return {"app_name", "app_id", "space_id"}.isdisjoint(dimensions) and not fits_broadcast(self._campaigns)
 
     @cached_property
     def _ledger(self) -> DataFrame:
