@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField
 from adtally.functions.dates import month_of
 from adtally.functions.measures import MONEY_TOTAL, or_zero
 from adtally.operators.joins import union_all
+from adtally.operators.screening import Screen
 from adtally.rules import AUDIENCE_METRICS
 from adtally.sources.inputs import Source, open_inputs
 from adtally.sources.schemas import DELIVERY, DELIVERY_COUNTS, PAYMENTS, REQUESTS, SCHEMAS
@@ -62,9 +63,11 @@ def repeated_rows_report(spark: SparkSession, source: Source) -> DataFrame:
         rows = inputs.table(table).drop("load_date")
         extra = F.col("count") - 1
         extra_value = F.when(extra > 0, F.col(value).cast("decimal(21,2)") * extra)
+        single, suspects = Screen.of_repeats(rows, rows.columns).split(rows)
         return (
-            rows.groupBy(*rows.columns)
+            suspects.groupBy(*rows.columns)
             .count()
+            .unionByName(single.withColumn("count", F.lit(1)))
             .groupBy(F.lit(table).alias("table_name"), month_of(day).alias("month"))
             .agg(
                 F.sum("count").alias("row_count"),
