@@ -11,7 +11,7 @@ from adtally.functions.dates import date_literal, month_of
 from adtally.functions.labels import channel, or_no_data, paid_flag, platform_share
 from adtally.functions.measures import MONEY_TOTAL
 from adtally.operators.dimensions import with_format, with_model
-from adtally.operators.joins import join_lookup, measured
+from adtally.operators.joins import fits_broadcast, join_busiest_in_place, join_lookup, measured
 from adtally.rules import Rules
 
 # Invoices are issued per campaign, billing format and month; billing terms per campaign and month.
@@ -74,10 +74,17 @@ def once_per_term(rows: DataFrame) -> DataFrame:
 def with_billable_units(labelled: DataFrame, terms: DataFrame, rules: Rules) -> DataFrame:
     """Add ``measure``, ``billable_units`` and ``platform_share`` to delivery that has its billing labels.
 
-    Terms too many to broadcast are stored first. Both sides are then plain shuffles, which lets adaptive
-    execution split a large campaign, and the delivery is read only once.
+    Where the terms are too many to broadcast, the delivery is counted first, and only that of the quieter
+    campaigns is shuffled.
     """
-    return once_per_term(join_lookup(labelled, measured(distinct_terms(terms)), TERMS_KEY)).withColumns(
+    stated = measured(distinct_terms(terms))
+    if fits_broadcast(stated):
+        joined = join_lookup(labelled, stated, TERMS_KEY)
+    else:
+        delivered = labelled.groupBy(*TERMS_KEY).agg(F.count("*").alias("row_count"))
+        # Keys with a null get no terms here, and are listed so that their rows need no shuffle either.
+        joined = join_busiest_in_place(labelled, join_lookup(delivered, stated, TERMS_KEY), TERMS_KEY, match_nulls=True)
+    return once_per_term(joined).withColumns(
         {"billable_units": billed_count(rules), "platform_share": platform_share(rules)}
     )
 
