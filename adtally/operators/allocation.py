@@ -31,6 +31,12 @@ from adtally.rules import Rules
 PRICE_KEY = (*CAMPAIGN_KEY, "format", "is_paid")
 ACTUALS = ("gross_actual", "revenue_actual", "developer_actual", "seller_actual")
 
+# Columns that vary together are shuffled side by side, where they compress as one value.
+_SHUFFLE_ORDER = (
+    *("pad_id", "block_id", "adv_format", "format", "format_group", "bp_format", "billing_format"),
+    *("income_source", "is_paid", "month", "date", "campaign", "flight_id", "eid2", "app_id", "space_id"),
+)
+
 
 def summarise_delivery(
     labelled: DataFrame, models: DataFrame, cutoffs_passed: Column, by: Sequence[str] = ()
@@ -135,7 +141,9 @@ def with_campaign_totals(labelled: DataFrame, campaigns: DataFrame, rules: Rules
     if summed or fits_broadcast(totals):
         joined = join_skewed(labelled, totals, CAMPAIGN_KEY, match_nulls=True, key_counts=campaigns)
     else:
-        joined = join_busiest_in_place(labelled, campaigns, CAMPAIGN_KEY, match_nulls=True)
+        leading = [name for name in _SHUFFLE_ORDER if name in labelled.columns]
+        arranged = labelled.select(*dict.fromkeys([*leading, *labelled.columns]))
+        joined = join_busiest_in_place(arranged, campaigns, CAMPAIGN_KEY, match_nulls=True)
     billed = {"flight_id": F.col("flight_id").cast("string"), "billable_units": billed_count(rules)}
     return once_per_term(joined).withColumns(billed)
 

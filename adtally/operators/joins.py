@@ -108,6 +108,7 @@ def join_busiest_in_place(
     """Left-join ``rows`` that are cheaper to read twice than to shuffle, to a side too large to broadcast.
 
     As many of the busiest keys as fit the limit are broadcast, and only the rows of the other keys are shuffled.
+    Each task puts a key's rows next to each other, so that what they repeat compresses in the shuffle and in files.
     ``side`` has a ``row_count`` of ``rows``, which must be the same on all its rows of one key and is dropped.
     """
     stored, room = materialize(side), broadcast_limit(side) * DECODED_PER_FILE_BYTE
@@ -120,9 +121,12 @@ def join_busiest_in_place(
 
     is_busy = level >= levels[fitting - 1][0]
     busy, quiet = stored.where(is_busy).drop("row_count"), stored.where(~is_busy).drop("row_count")
-    in_place = join_on(rows, F.broadcast(busy), on, "inner", match_nulls=match_nulls)
-    others = join_on(rows, F.broadcast(busy.select(*on)), on, "left_anti", match_nulls=match_nulls)
-    return in_place.unionByName(join_lookup(others, quiet, on, match_nulls=match_nulls))
+    listed, others = (
+        _gathered(join_on(rows, F.broadcast(busy.select(*on)), on, how, match_nulls=match_nulls), on)
+        for how in ("left_semi", "left_anti")
+    )
+    in_place = join_on(listed, F.broadcast(busy), on, "inner", match_nulls=match_nulls)
+    return in_place.unionByName(join_lookup(others, quiet.hint("merge"), on, match_nulls=match_nulls))
 
 
 def join_salted(
@@ -145,6 +149,13 @@ def join_salted(
     return join_on(salted.drop(size), repeated.drop(size), [*on, salt], how, match_nulls=match_nulls).drop(salt)
 
 
+def _gathered(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``rows`` with equal keys adjacent in each task. Sorting by one number is much faster than by the keys."""
+    once = spare_name(rows, "_once")
+    # Spark drops a sort that feeds a join, unless a generator lies between them.
+    return rows.sortWithinPartitions(F.hash(*on)).withColumn(once, F.explode(F.array(F.lit(0)))).drop(once)
+
+
 def _hot_keys(counts: DataFrame, on: Sequence[str]) -> DataFrame:
     slice_rows = int(counts.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     return (
