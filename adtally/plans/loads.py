@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.marts.revenue import REVENUE_INPUTS, revenue_mart
+from adtally.marts.revenue import MONEY, REVENUE_INPUTS, revenue_mart
 from adtally.marts.traffic import TRAFFIC_INPUTS, traffic_mart_by_day
 from adtally.quality.lookups import warn_of_repeated_keys
 from adtally.rules import DEFAULT_RULES, Rules
@@ -52,7 +52,7 @@ def load_revenue_mart(
 
     def write() -> DataFrame:
         rows = revenue_mart(spark, inputs, rules=rules)
-        return write_table(rows, target or new_target(spark, "revenue-mart"), mode, ["month"])
+        return write_table(rows, target or new_target(spark, "revenue-mart"), mode, ["month"], plain=MONEY)
 
     return _checked(inputs, REVENUE_INPUTS, write)
 

@@ -34,38 +34,42 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
 
 
 def write_table(
-    frame: DataFrame, target: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    frame: DataFrame, target: str, mode: str = "overwrite", partition_by: Sequence[str] = (), plain: Sequence[str] = ()
 ) -> DataFrame:
     """Append to a table or overwrite it, matching columns by name, and return the table as stored.
 
     An overwrite touches no stored row until all new rows have been computed and written.
+    The ``plain`` columns are stored without a dictionary; see ``table_writer``.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
     spark, name = frame.sparkSession, catalog_name(target)
     replaces = mode == "overwrite" and bool(spark.catalog.tableExists(name) if name else list_names(spark, target))
     if replaces and partition_by and not name:
-        _overwrite_partitions(frame, target, partition_by)
+        _overwrite_partitions(frame, target, partition_by, plain)
     else:
         if not name:
             _require_same_table(frame, target, partition_by)
         # Spark clears such a table before it runs the query, so the query is run first.
-        writer = table_writer(materialize(frame) if replaces else frame).mode(mode).partitionBy(*partition_by)
+        writer = table_writer(materialize(frame) if replaces else frame, plain).mode(mode).partitionBy(*partition_by)
         (writer.saveAsTable if name else writer.save)(name or target, "parquet")
     return read_table(spark, target, frame.schema)
 
 
-def replace_partitions(frame: DataFrame, folder: str, *partition_by: str) -> None:
+def replace_partitions(frame: DataFrame, folder: str, *partition_by: str, plain: Sequence[str] = ()) -> None:
     """Replace only the partitions that ``frame`` has rows for. Spark stages them and swaps them in at the end."""
     _require_same_table(frame, folder, partition_by)
-    writer = table_writer(frame).partitionBy(*partition_by)
+    writer = table_writer(frame, plain).partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
 
 
-def table_writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer that compresses with Zstandard, unless the session names another codec."""
+def table_writer(frame: DataFrame, plain: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that compresses with Zstandard, unless the session names another codec.
+
+    Name as ``plain`` the columns whose values repeat mostly in nearby rows: a dictionary only makes them larger.
+    """
     codec = frame.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
-    return frame.write.option("compression", codec)
+    return frame.write.options(compression=codec, **{f"parquet.enable.dictionary#{name}": "false" for name in plain})
 
 
 def cluster_for_writing(frame: DataFrame, partition_by: str) -> DataFrame:
@@ -73,11 +77,11 @@ def cluster_for_writing(frame: DataFrame, partition_by: str) -> DataFrame:
     return frame.hint("rebalance", partition_by)
 
 
-def _overwrite_partitions(frame: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+def _overwrite_partitions(frame: DataFrame, folder: str, partition_by: Sequence[str], plain: Sequence[str]) -> None:
     """Replace the partitions that have new rows, and then empty those that have none."""
     spark = frame.sparkSession
     old_files = set(read_table(spark, folder, frame.schema).inputFiles())
-    replace_partitions(frame, folder, *partition_by)
+    replace_partitions(frame, folder, *partition_by, plain=plain)
     stale_files = old_files.intersection(read_table(spark, folder, frame.schema).inputFiles())
     for partition in sorted({unquote(file).rpartition("/")[0] for file in stale_files}):
         frame.drop(*partition_by).limit(0).write.parquet(partition, "overwrite")
