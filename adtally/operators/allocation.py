@@ -100,10 +100,14 @@ def build_ledger(
 
     ``row_count`` and ``billable_units`` are those of the mart rows that a ledger row stands for.
     ``flight_id`` becomes text, as on the invoices. A key with a null in it belongs to no campaign.
+    One row of each key and measure has the number of its ``delivered_rows``; on the others that is null.
     """
     key = [*by, *CAMPAIGN_KEY]
     term_rows = F.col("term_rows")
     campaign_units = F.sum(term_rows * billed_count(rules)).over(Window.partitionBy(*key))
+    one_measure = Window.partitionBy(*key, "measure").orderBy("date")
+    whole = one_measure.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    delivered_rows = F.when(F.row_number().over(one_measure) == 1, F.sum("source_rows").over(whole))
     billed = (
         with_distinct_terms(summary, terms)
         .withColumn("flight_id", F.col("flight_id").cast("string"))
@@ -118,6 +122,7 @@ def build_ledger(
             (term_rows * billed_count(rules, "mart_impressions", "mart_complete_views")).alias("billable_units"),
             F.when(has_campaign_key(), campaign_units).alias("campaign_units"),
         )
+        .withColumn("delivered_rows", delivered_rows)
     )
     return join_lookup(billed, invoices.select(*key, *INVOICED), key)
 
@@ -125,9 +130,9 @@ def build_ledger(
 def campaign_totals(ledger: DataFrame) -> DataFrame:
     """The ledger reduced to what prices a delivery row: one row per campaign key and measure."""
     return with_floating_totals(
-        ledger.withColumn("flight_id", F.col("flight_id").cast("long"))
-        .groupBy(*CAMPAIGN_KEY, "measure", "term_rows", "campaign_units", *INVOICED)
-        .agg(F.sum("source_rows").alias("row_count"))
+        ledger.where(F.isnotnull("delivered_rows"))
+        .withColumns({"flight_id": F.col("flight_id").cast("long"), "row_count": F.col("delivered_rows")})
+        .select(*CAMPAIGN_KEY, "measure", "term_rows", "campaign_units", *INVOICED, "row_count")
     )
 
 
