@@ -14,6 +14,7 @@ from adtally.functions.labels import or_no_data
 from adtally.functions.measures import per_thousand, sums
 from adtally.operators.joins import join_lookup
 from adtally.rules import AUDIENCE_METRICS, NO_DATA
+from adtally.session import shuffle_partitions
 
 PERIOD = ("grain", "period_start")
 
@@ -78,16 +79,19 @@ def sum_by_dimension(
 ) -> DataFrame:
     """Sums per period, ``dimension`` and ``label``, for each of the dimensions in turn.
 
-    Apps multiply with every other dimension, while the others hardly multiply with each other. So a row is
-    summed just twice, by app and by all the rest together, and the single dimensions come from those sums.
+    Apps and campaigns multiply with every other dimension, while the others hardly multiply with each other. So
+    a row is summed by app, by campaign and by all the rest together, and the single dimensions come from those
+    sums. A label's days are then brought together once, and its weeks and months are added up in place.
     """
-    others = [name for name in dimensions if name != "app_name"]
-    groups = [others, ["app_name"]] if "app_name" in dimensions else [others]
-    by_app = F.grouping("app_name") == 0 if "app_name" in dimensions else F.lit(False)
+    large = [name for name in dimensions if name in ("flight_id", "app_name")]
+    groups = [[name for name in dimensions if name not in large], *([name] for name in large)]
+    alone = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in large), F.lit(None).cast("string"))
     daily = revenue.groupingSets([["date", *group] for group in groups], "date", *dimensions)
-    labelled = daily.agg(by_app.alias("by_app"), *sums(*measures)).select("*", dimension_labels(dimensions))
-    own_sums = labelled.where((F.col("dimension") == "app_name") == F.col("by_app"))
-    return sum_by_period(own_sums, measures, ["dimension", "label"], grains)
+    labelled = daily.agg(alone.alias("alone"), *sums(*measures)).select("*", dimension_labels(dimensions))
+    dimension = F.col("dimension")
+    own_sums = labelled.where(F.when(dimension.isin(large), dimension).eqNullSafe(F.col("alone")))
+    by_label = own_sums.repartition(shuffle_partitions(revenue.sparkSession), "dimension", "label")
+    return sum_by_period(by_label, measures, ["dimension", "label"], grains)
 
 
 def selection(first_day: date | None, last_day: date | None, filters: Filters | None) -> Column:
