@@ -102,7 +102,8 @@ class RevenueMart:
             delivery = delivery.groupBy(*keys, billing.cutoffs_passed(self.cutoffs).alias("cutoffs_passed")).agg(
                 *sums("row_count", "impressions", "complete_views", "clicks"), *last_day
             )
-        priced = self._price(delivery, self._campaigns, summed=summed)
+        # Sums need no exact invoice totals, and without them more campaigns fit a broadcast.
+        priced = self._price(delivery, self._campaigns.drop(*billing.INVOICED), summed=summed)
         return priced.selectExpr(*dimensions, "row_count", "impressions", "clicks", *MONEY)
 
     def totals(

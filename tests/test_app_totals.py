@@ -1,9 +1,27 @@
 """Revenue by app where the campaigns are too many to broadcast."""
 
 from adtally.marts.revenue import RevenueMart
-from tests.support.sessions import final_plan
+from adtally.operators import allocation
+from adtally.operators.billing import INVOICED
+from adtally.operators.joins import BROADCAST_BYTES_SETTING, join_busiest_in_place
+from adtally.reports.apps import app_revenue_concentration
+from tests.support.compare import assert_matches_definition
+from tests.support.sessions import final_plan, session_with
 
 
 def test_delivery_is_not_shuffled_by_app_and_campaign_before_it_is_priced(scaled_spark, messy_tables):
     plan = final_plan(RevenueMart(scaled_spark, messy_tables).totals(["app_id"], ["gross_blended"]))
     assert sum("Exchange hashpartitioning" in line and "app_id" in line for line in plan.splitlines()) == 1
+
+
+def test_exact_invoice_totals_take_no_room_from_the_campaigns_that_price_sums(spark, messy_tables, monkeypatch):
+    sides = []
+
+    def record(rows, side, *arguments, **options):
+        sides.append(side.columns)
+        return join_busiest_in_place(rows, side, *arguments, **options)
+
+    monkeypatch.setattr(allocation, "join_busiest_in_place", record)
+    ranked = app_revenue_concentration(session_with(spark, {BROADCAST_BYTES_SETTING: "600"}), messy_tables)
+    assert len(sides) == 1 and set(INVOICED).isdisjoint(sides[0])
+    assert_matches_definition(ranked, messy_tables, "app_revenue_concentration")
