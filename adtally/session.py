@@ -53,15 +53,17 @@ def build_session(
 def fit_tasks_to(spark: SparkSession, file_bytes: int) -> None:
     """Give the session enough tasks for a fact table of this size, so that sorts and sums stay in memory.
 
-    Nothing changes for a table that its shuffle partitions can hold, and settings made by the caller stand.
-    Adaptive execution merges the partitions of smaller shuffles again.
+    Nothing changes for a table that one scan and its shuffle partitions can hold, and settings made by the caller
+    stand. Adaptive execution merges the partitions of smaller shuffles again.
     """
     settings = spark.conf
     share = int(settings.get(FILE_BYTES_PER_PARTITION_SETTING, str(DEFAULT_FILE_BYTES_PER_PARTITION)))
     needed, current = min(file_bytes // share, MAX_PARTITIONS), settings.get(_PARTITIONS_SETTING, None)
-    if needed <= int(settings.get("spark.sql.shuffle.partitions")):
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    if needed > min(partitions, _PARTITIONS_PER_SCAN):
+        _suggest(spark, {**RECOMMENDED_SETTINGS, _SCAN_BYTES_SETTING: str(_PARTITIONS_PER_SCAN * share)})
+    if needed <= partitions:
         return
-    _suggest(spark, {**RECOMMENDED_SETTINGS, _SCAN_BYTES_SETTING: str(_PARTITIONS_PER_SCAN * share)})
     if current is None or (current == settings.get(_OWN_PARTITIONS_SETTING, None) and int(current) < needed):
         settings.set(_OWN_PARTITIONS_SETTING, str(needed))
         settings.set(_PARTITIONS_SETTING, str(needed))
