@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.labels import channel, filled
+from adtally.functions.labels import channel, filled, or_no_data
 from adtally.functions.measures import sum_where, whole_count
 from adtally.marts.schemas import TRAFFIC_SCHEMA
 from adtally.operators import traffic
@@ -19,7 +19,7 @@ from adtally.sources.tables import cluster_for_writing
 TRAFFIC_INPUTS = (REQUESTS, DELIVERY, MODELS, FORMATS, AUDIENCE)
 TRAFFIC_COUNTS = ("requests", "impressions", "clicks")
 
-# Whole days are dealt to tasks of about this many source rows, as long as no day alone exceeds the second figure.
+# Days are sliced and dealt to tasks of about this many source rows, as long as no day exceeds the second figure.
 ROWS_PER_TASK = 250_000
 MAX_DAY_ROWS = 5_000_000
 
@@ -55,9 +55,10 @@ def traffic_mart(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_
 
 
 def traffic_mart_by_day(spark: SparkSession, source: Source, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The ``traffic_mart`` with each day's rows together, ready to be written by date.
+    """The ``traffic_mart`` with each day's rows in few tasks, ready to be written by date.
 
-    One shuffle by date serves summing, pairing and writing. If a day is too large for a task, each has its own.
+    One shuffle by date and slice of the apps serves summing, pairing and writing, so a task's memory does not
+    grow with the day. If a day is so large that one app might overfill a task, each step has its own shuffle.
     """
     inputs = open_inputs(spark, source, TRAFFIC_INPUTS)
     days = union_all(map(inputs.table, FACTS)).groupBy("date").count()
@@ -65,17 +66,23 @@ def traffic_mart_by_day(spark: SparkSession, source: Source, *, rules: Rules = D
     if largest > MAX_DAY_ROWS:
         return cluster_for_writing(traffic_mart(spark, inputs, rules=rules), "date")
     tasks = max(total // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    dealt = inputs.replace({name: inputs.table(name).repartition(tasks, "date") for name in FACTS})
-    return assemble_traffic_mart(daily_requests(spark, dealt), daily_delivery(spark, dealt), inputs, rules, by_day=True)
+    app_slice = F.pmod(F.xxhash64(or_no_data("app_id")), F.lit(largest // ROWS_PER_TASK + 1))
+
+    def dealt(facts: DataFrame) -> DataFrame:
+        return facts.withColumn("slice", app_slice).repartition(tasks, "date", "slice")
+
+    requests = traffic.sum_requests(dealt(inputs.requests), inputs.models, ["slice"])
+    delivery = traffic.sum_delivery(dealt(inputs.delivery), inputs.models, ["slice"])
+    return assemble_traffic_mart(requests, delivery, inputs, rules, by=["slice"])
 
 
 def assemble_traffic_mart(
-    requests: DataFrame, delivery: DataFrame, lookups: Inputs, rules: Rules, *, by_day: bool = False
+    requests: DataFrame, delivery: DataFrame, lookups: Inputs, rules: Rules, *, by: Sequence[str] = ()
 ) -> DataFrame:
     """Build mart rows from complete daily totals. A day's rows depend on no other day."""
     shares = traffic.audience_shares(lookups.audience, rules)
-    split = traffic.split_shared_requests(requests, shares, rules, whole=True)
-    paired = traffic.pair_requests_with_delivery(split, delivery, by_day=by_day)
+    split = traffic.split_shared_requests(requests, shares, rules, whole=True, by=by)
+    paired = traffic.pair_requests_with_delivery(split, delivery, by=by)
     return with_format(paired, lookups.formats).withColumn("channel", channel(rules)).selectExpr(*TRAFFIC_SCHEMA.names)
 
 

@@ -16,14 +16,14 @@ TRAFFIC_KEY = ("date", "pad_id", "block_id", "app_id", "space_id", "model")
 DAILY_KEY = (*TRAFFIC_KEY, "surface_group")
 
 
-def sum_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
+def sum_requests(requests: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests per day, placement, app and device model."""
-    return daily_totals(requests, models, ["requests"])
+    return daily_totals(requests, models, ["requests"], by)
 
 
-def sum_delivery(delivery: DataFrame, models: DataFrame) -> DataFrame:
+def sum_delivery(delivery: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Impressions and clicks per day, placement, app and device model, over all campaigns."""
-    return daily_totals(delivery, models, ["impressions", "clicks"])
+    return daily_totals(delivery, models, ["impressions", "clicks"], by)
 
 
 def daily_totals(facts: DataFrame, models: DataFrame, counts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +59,7 @@ def logged_model_share(users: DataFrame, rules: Rules) -> DataFrame:
 
 
 def split_shared_requests(
-    daily: DataFrame, shares: DataFrame, rules: Rules, *, whole: bool = False
+    daily: DataFrame, shares: DataFrame, rules: Rules, *, whole: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
     """Turn each row of the logged model into one row for each of the two models behind it.
 
@@ -82,26 +82,26 @@ def split_shared_requests(
     )
     rows = F.when(model == rules.logged_model, both).otherwise(F.array(row(model, group, F.col("requests"))))
     split = join_lookup(daily, shares.select("date", "model", "share"), ["date", "model"]).select(
-        "date", "pad_id", "block_id", "app_id", "space_id", F.inline(rows)
+        "date", "pad_id", "block_id", "app_id", "space_id", *by, F.inline(rows)
     )
-    return _merge_hidden_model(split, rules) if rules.merge_split_rows else split
+    return _merge_hidden_model(split, rules, by) if rules.merge_split_rows else split
 
 
-def _merge_hidden_model(split: DataFrame, rules: Rules) -> DataFrame:
+def _merge_hidden_model(split: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
     group = F.when(F.col("model") == rules.hidden_model, rules.hidden_model_group)
     regrouped = split.withColumn("surface_group", F.coalesce(group, "surface_group"))
-    return regrouped.groupBy(*DAILY_KEY).agg(*sums("requests"))
+    return regrouped.groupBy(*DAILY_KEY, *by).agg(*sums("requests"))
 
 
-def pair_requests_with_delivery(requests: DataFrame, delivery: DataFrame, *, by_day: bool = False) -> DataFrame:
+def pair_requests_with_delivery(requests: DataFrame, delivery: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
     """Put the daily totals side by side, keeping the rows that only one side has.
 
     The missing side's counts stay null, and a row with a null in its key is never paired. Both sides are
-    already summed, so no key is large however skewed the raw rows are. Pass ``by_day`` if both are
-    partitioned alike by date, and should stay where they are.
+    already summed, so no key is large however skewed the raw rows are. Pass ``by`` if both are partitioned
+    alike by date and those columns, which follow from the key, and should stay where they are.
     """
-    if by_day:
-        return _pair_in_place(requests, delivery)
+    if by:
+        return _pair_in_place(requests, delivery, by)
     return (
         requests.join(delivery.withColumnRenamed("surface_group", "delivery_group"), list(TRAFFIC_KEY), "full")
         .withColumn("surface_group", F.coalesce("surface_group", "delivery_group"))
@@ -109,15 +109,15 @@ def pair_requests_with_delivery(requests: DataFrame, delivery: DataFrame, *, by_
     )
 
 
-def _pair_in_place(requests: DataFrame, delivery: DataFrame) -> DataFrame:
+def _pair_in_place(requests: DataFrame, delivery: DataFrame, by: Sequence[str]) -> DataFrame:
     """A join would shuffle both sides again by the whole key, while a grouping does not."""
-    asked = requests.select(*TRAFFIC_KEY, F.struct("surface_group", "requests").alias("asked"))
-    shown = delivery.select(*TRAFFIC_KEY, F.struct("surface_group", "impressions", "clicks").alias("shown"))
+    asked = requests.select(*TRAFFIC_KEY, *by, F.struct("surface_group", "requests").alias("asked"))
+    shown = delivery.select(*TRAFFIC_KEY, *by, F.struct("surface_group", "impressions", "clicks").alias("shown"))
     lone_side = F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in TRAFFIC_KEY)), F.isnull("asked"))
     group = F.coalesce("asked.surface_group", "shown.surface_group").alias("surface_group")
     return (
         union_all([asked, shown])
-        .groupBy(*TRAFFIC_KEY, lone_side.alias("lone_side"))
+        .groupBy(*TRAFFIC_KEY, *by, lone_side.alias("lone_side"))
         .agg(*(F.collect_list(side).alias(side) for side in ("asked", "shown")))
         .withColumn("asked", F.explode_outer("asked"))
         .withColumn("shown", F.explode_outer("shown"))

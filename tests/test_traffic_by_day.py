@@ -1,8 +1,18 @@
 """The traffic mart as it is prepared for writing."""
 
+import re
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
 from adtally.marts import traffic
+from adtally.rules import Rules
+from adtally.sources.schemas import DELIVERY, REQUESTS
 from tests.support.compare import assert_same_rows
+from tests.support.examples import lookups
 from tests.support.sessions import final_plan
+from tests.support.tables import day, records, write_tables
 
 
 def test_each_fact_is_shuffled_once_and_the_rows_are_the_same(spark, messy_tables):
@@ -16,3 +26,23 @@ def test_each_fact_is_shuffled_once_and_the_rows_are_the_same(spark, messy_table
 def test_a_day_too_large_for_a_task_is_not_gathered_in_one(spark, messy_tables, monkeypatch):
     monkeypatch.setattr(traffic, "MAX_DAY_ROWS", 1)
     assert "REPARTITION_BY_NUM" not in final_plan(traffic.traffic_mart_by_day(spark, messy_tables))
+
+
+def test_a_day_of_several_tasks_rows_is_spread_over_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(traffic, "ROWS_PER_TASK", 50)
+    apps = [(f"app {n}",) for n in range(400)]
+    facts = records("app_id", *apps, date=day(1, 1), pad_id=1, block_id=1, eid2="ey", impressions=1)
+    rows = traffic.traffic_mart_by_day(spark, write_tables(tmp_path, lookups() | {REQUESTS: facts, DELIVERY: facts}))
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 400 and max(tasks.values()) < 200
+
+
+@pytest.mark.parametrize("merged", [False, True])
+def test_sliced_days_have_the_same_rows_and_no_further_shuffle(spark, messy_tables, monkeypatch, merged):
+    monkeypatch.setattr(traffic, "ROWS_PER_TASK", 50)
+    rules = Rules(merge_split_rows=merged)
+    rows = traffic.traffic_mart_by_day(spark, messy_tables, rules=rules)
+    plan = final_plan(rows)
+    assert re.search(r"42\), (?!1\))\d+\) AS slice", plan)
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "pad_id" in line]
+    assert_same_rows(rows, traffic.traffic_mart(spark, messy_tables, rules=rules))
