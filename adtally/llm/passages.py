@@ -53,7 +53,7 @@ from adtally.llm.compact_windows import (
 from adtally.llm.rows import in_small_batches
 from adtally.llm.shared_runs import similar_spans, widened
 from adtally.llm.text import BLANK, WORD, bind, matches, splice, text_bytes
-from adtally.operators.joins import join_lookup, join_salted, spare_name, union_all
+from adtally.operators.joins import join_lookup, join_salted, join_skewed, spare_name, union_all
 from adtally.sources.workspace import materialize, releasing_shuffles
 
 # A section holds the stretches that start at this many consecutive words.
@@ -65,12 +65,13 @@ _PAIRS_AT_ONCE = 1024
 _INTERVALS = "signature long, doc_id long, section int, first short, last short"
 _SECTIONS = "doc_id long, text_hash long, section int, words binary"
 _PREFIXES = "doc_id long, section int, seeks boolean, shingle array<long>, row_count array<long>"
+_PREFIX_LISTS = ("shingle", "row_count")
 _PREFIX_FIELDS = pa.schema(
     {
         "doc_id": pa.int64(),
         "section": pa.int32(),
         "seeks": pa.bool_(),
-        **dict.fromkeys(("shingle", "row_count"), pa.list_(pa.int64())),
+        **dict.fromkeys(_PREFIX_LISTS, pa.list_(pa.int64())),
     }
 )
 _OUTCOMES = (
@@ -454,17 +455,35 @@ def _open_sections(outcomes: DataFrame, copies: DataFrame, search: PassageSearch
 def _join_rest(sections: DataFrame, search: PassageSearch) -> DataFrame:
     """The stored outcomes of all pairs of sections whose open stretches have one of their rarest shingles in common."""
     chosen = materialize(sections.mapInArrow(partial(_choose_prefixes, search), _PREFIXES))
-    prefixes = chosen.select("doc_id", "section", "seeks", F.inline(F.arrays_zip("shingle", "row_count")))
-    seekers = prefixes.where("seeks")
-    sources = prefixes.where("NOT seeks").select("shingle", F.struct("doc_id", "section").alias("source"))
-    # Each seeker counts for all holders of its shingle, so hot keys are sliced by the pairs that they make.
-    pairs = join_salted(seekers, sources.hint("merge"), ["shingle"], "inner", key_counts=seekers)
-    candidates = materialize(pairs.where("source.doc_id < doc_id").select("doc_id", "section", "source").distinct())
+    candidates = materialize(_prefix_pairs(chosen))
     closed = candidates.withColumns(dict.fromkeys(("firsts", "lasts"), F.array().cast("array<short>")))
     paired = _with_words(closed, sections.select("doc_id", "text_hash", "section", "words"))
     return materialize(paired.mapInArrow(partial(_verify, search, False), _OUTCOMES))
 
 
+def _prefix_pairs(chosen: DataFrame) -> DataFrame:
+    """Each seeking section with every earlier one that has chosen one of its shingles.
+
+    Near copies choose many of the same shingles. A pair is made only at the least of them, so it is made once.
+    """
+    place, seeking = ["doc_id", "section"], chosen.where("seeks")
+    sought = materialize(seeking.select(F.explode("shingle").alias("shingle")).distinct())
+    offered = chosen.where("NOT seeks").select(*place, F.explode("shingle").alias("shingle"))
+    lesser = F.expr("slice(prefix, 1, int(array_position(prefix, shingle)) - 1)")
+    sources = (
+        join_skewed(offered, sought, ["shingle"], "inner")
+        .groupBy(*place)
+        .agg(F.sort_array(F.collect_set("shingle")).alias("prefix"))
+        .withColumn("shingle", F.explode("prefix"))
+        .select("shingle", F.struct(*place).alias("source"), lesser.alias("source_lesser"))
+    )
+    keyed = seeking.select(*place, F.sort_array("shingle").alias("prefix"), F.inline(F.arrays_zip(*_PREFIX_LISTS)))
+    seekers = keyed.withColumn("lesser", lesser).drop("prefix")
+    # Each seeker counts for all holders of its shingle, so hot keys are sliced by the pairs that they make.
+    pairs = join_salted(seekers, sources.hint("merge"), ["shingle"], "inner", key_counts=seekers)
+    return pairs.where("source.doc_id < doc_id AND NOT arrays_overlap(lesser, source_lesser)").select(*place, "source")
+
+
 def _choose_prefixes(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     plain = ["doc_id", "text_hash", "section", "words", "cuts"]
     for batch in batches:
